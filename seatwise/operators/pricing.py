@@ -19,6 +19,7 @@ from seatwise.functions.numbers import finite, round_to_multiple
 from seatwise.functions.text import strip_code_prefix
 from seatwise.operators.joins import join_on
 from seatwise.operators.statistics import FIGURES
+from seatwise.workspace import materialize
 
 PRICED_CODE = ("phase", "route_code")
 PRICED_ROUTE = ("phase", "park_name", "branch_code", "stage", "strata", "route_code", "route_name", "tstart", "tend")
@@ -214,7 +215,7 @@ def payments(merged: DataFrame) -> DataFrame:
 
     Priced routes that share a code share one price. They are few, so only their totals are joined back.
     """
-    routes = _route_totals(merged)
+    routes = materialize(_route_totals(merged))
     shared = _code_totals(routes).where("n_routes > 1")
     totals = join_on(routes, shared, PRICED_CODE, "left").withColumns(
         {
