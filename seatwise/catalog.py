@@ -5,11 +5,22 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
-from seatwise.plans import audits, estimates, fieldwork, preparation, pricing, randomization, revisions, runs, uploads
+from seatwise.plans import (
+    audits,
+    estimates,
+    fieldwork,
+    preparation,
+    pricing,
+    randomization,
+    revisions,
+    runs,
+    steps,
+    uploads,
+)
 from seatwise.streaming import departures, roster, workbooks
 
 JOB_MODULES = (
-    *(runs, preparation, pricing, randomization, revisions, uploads, fieldwork, audits, estimates),
+    *(runs, preparation, pricing, randomization, revisions, uploads, fieldwork, audits, estimates, steps),
     *(departures, roster, workbooks),
 )
 

@@ -48,14 +48,14 @@ def forecast_last_days(accepted: DataFrame, days: int = 7, quantile: float = 0.7
     expected = _expected_logs(cells.withColumn("expected", F.lit(level).cast("double")))
     predicted = F.expm1(F.col("expected") + NormalDist().inv_cdf(quantile) * scatter)
     return expected.where("n_test > 0").select(
-        *(*ROUTE_HOUR, "n_train", "n_test"),
+        *("phase", "route_code", "hr", "n_train", "n_test"),
         F.round(F.when(predicted < 0, 0.0).otherwise(predicted), 4).alias("predicted"),
     )
 
 
 def _expected_logs(cells: DataFrame) -> DataFrame:
     """Add the hour, route and cell terms to ``expected``. A route has at most one cell per hour of the day."""
-    route = Window.partitionBy("phase", "route_code")
+    route = Window.partitionBy("route_code", "phase")
     residual = F.expr("total - n_train * expected")
     route_mean = F.try_divide(F.sum("total").over(route), F.sum("n_train").over(route))
     pattern = (

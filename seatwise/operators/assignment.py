@@ -11,7 +11,7 @@ from typing import Literal
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from seatwise.design import CONTROL, SEED, TREATMENT
+from seatwise.design import CONTROL, PILOT_STRATA, SEED, TREATMENT
 from seatwise.functions.draws import seeded_coin, seeded_draw
 from seatwise.operators import Screened
 from seatwise.operators.joins import join_on
@@ -91,6 +91,16 @@ def assign_stages(units: DataFrame, seed: int | Column = SEED) -> DataFrame:
     return assign_groups(units, "branch_code", "strata", seed, ["phase"])
 
 
+def screen_pilot(pilot_strata: DataFrame) -> Screened:
+    """``screen_units`` for the pilot, whose stages are known by name only. Equal rows count once."""
+    return screen_units(pilot_strata.distinct(), "stage")
+
+
+def assign_pilot(units: DataFrame, seed: int = SEED) -> DataFrame:
+    """``assign_groups`` by the pilot's design: half of its two strata, rounded down, and nothing elsewhere."""
+    return assign_groups(units, "stage", "stratum", seed, odd="floor", only=PILOT_STRATA)
+
+
 def sample_one_in(units: DataFrame, unit: str, stratum: str, every: int, seed: int = SEED) -> DataFrame:
     """Mark one unit in ``every`` as ``sampled`` in each stratum, rounding the ``quota`` up."""
     return (

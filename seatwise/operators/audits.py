@@ -66,7 +66,7 @@ def suggest_codes(unmatched: DataFrame) -> DataFrame:
         .where("distance >= 0")
     )
     counts = pairs.groupBy("phase", "roster_code").agg(F.count("*").alias("n_candidates"))
-    return pairs.join(counts, ["phase", "roster_code"])
+    return join_on(pairs, counts, ["phase", "roster_code"])
 
 
 def key_conflicts(rows: DataFrame, subject: str, code: str, compared: Sequence[str]) -> DataFrame:

@@ -13,6 +13,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from seatwise.operators.joins import join_on
 from seatwise.workspace import materialize
 
 
@@ -35,12 +36,13 @@ def _lowest_neighbours(edges: DataFrame, node: str) -> DataFrame:
 
 def _large_star(edges: DataFrame) -> DataFrame:
     """Hand each node's higher neighbours to its lowest neighbour."""
-    return edges.join(_lowest_neighbours(edges, "low"), "low", "left").selectExpr("high", "nvl(lowest, low) AS low")
+    lowest = _lowest_neighbours(edges, "low")
+    return join_on(edges, lowest, ["low"], "left").selectExpr("high", "coalesce(lowest, low) AS low")
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Attach each node and its lower neighbours to the lowest of them."""
-    return edges.join(_lowest_neighbours(edges, "high"), "high").selectExpr(
+    return join_on(edges, _lowest_neighbours(edges, "high"), ["high"]).selectExpr(
         "IF(low = lowest, high, low) AS high", "lowest AS low"
     )
 
@@ -103,7 +105,7 @@ def _shortcut(edges: DataFrame, longest: int) -> DataFrame:
         .withColumnRenamed("node", "target")
     )
     return (
-        edges.join(only_ways, "target", "left")
+        join_on(edges, only_ways, ["target"], "left")
         .selectExpr("node", "IF(ways = 1, onward, target) AS target", "length + nvl(further, 0) AS length")
         .where(f"NOT node <=> target AND length <= {longest}")
         .groupBy("node", "target")

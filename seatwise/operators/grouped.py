@@ -1,7 +1,9 @@
 """Running a caller's pandas rule on every group of a table."""
 
+from collections import defaultdict
 from collections.abc import Callable, Sequence
 
+import numpy as np
 import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -9,11 +11,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from seatwise.operators.ordering import MAX_GROUP_ROWS_SETTING, largest_group, max_group_rows, number_rows
+from seatwise.operators.ordering import MAX_GROUP_ROWS_SETTING, max_group_rows, number_rows
 from seatwise.workspace import spread
 
 Rule = Callable[[pd.DataFrame], pd.DataFrame]
 
+# Small groups travel to Python together, in parcels of about this many rows, since every trip has a fixed cost.
+PARCEL_ROWS = 2000
+MIN_PARCELS = 32
+
 
 def group_apply(
     df: DataFrame,
@@ -33,19 +39,28 @@ def group_apply(
     if chunk_rows and not order:
         raise ValueError("chunk_rows needs an order")
     result = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-    size = largest_group(df, keys)
+    size, total = df.groupBy(*keys).count().agg(F.max("count"), F.sum("count")).fillna(0).first()
     if not chunk_rows and size > max_group_rows(df.sparkSession):
         raise ValueError(f"A group has {size} rows; pass order and chunk_rows, or raise {MAX_GROUP_ROWS_SETTING}")
     rows = number_rows(df, keys, order, size="_size", size_bound=size).drop("_size") if order else df
     rows = rows.withColumn("_chunk", F.expr(f"(position - 1) DIV {chunk_rows}" if chunk_rows else "0"))
+    rows = rows.withColumn("_parcel", F.pmod(F.xxhash64(*keys, "_chunk"), F.lit(total // PARCEL_ROWS + MIN_PARCELS)))
     result_type = to_arrow_schema(result)
 
-    def apply_rule(group: pa.Table) -> pa.Table:
-        members = (group.sort_by("position") if order else group).drop_columns([*keys, "_chunk"])
-        answer = rule(members.to_pandas(use_threads=False))
-        values = [pa.array(answer[field.name], field.type, from_pandas=True) for field in result_type]
-        labels = [pa.repeat(group[key][0], len(answer)) for key in keys]
-        return pa.table(labels + values, names=[*keys, *result_type.names])
+    def apply_rule(parcel: pa.Table) -> pa.Table:
+        parcel = parcel.sort_by("position") if order else parcel
+        groups = defaultdict(list)
+        for index, key in enumerate(parcel.select([*keys, "_chunk"]).to_pylist()):
+            groups[repr(key)].append(index)
+        members = parcel.drop_columns([*keys, "_chunk", "_parcel"]).to_pandas(use_threads=False)
+        answers = [rule(members.take(indices).reset_index(drop=True)) for indices in groups.values()]
+        origins = np.repeat([indices[0] for indices in groups.values()], [len(answer) for answer in answers])
+        values = [
+            pa.chunked_array([pa.array(answer[field.name], field.type, from_pandas=True) for answer in answers])
+            for field in result_type
+        ]
+        labels = parcel.select(keys).take(origins).columns
+        return pa.table(labels + values, names=[*keys, *result_type.names]).combine_chunks()
 
     output = StructType(df.select(*keys).schema.fields + result.fields)
-    return spread(rows, *keys, "_chunk").groupBy(*keys, "_chunk").applyInArrow(apply_rule, output)
+    return spread(rows, "_parcel").groupBy("_parcel").applyInArrow(apply_rule, output)

@@ -1,7 +1,9 @@
 """Joins in which a null key matches a null key, as it does throughout the trial's sheets.
 
 None of them forces a broadcast: every table here grows with the trial. Spark broadcasts a side that it has
-found to be small, and otherwise shuffles and splits the partitions of hot keys.
+found to be small, and otherwise shuffles and splits the partitions of hot keys. It can only split a join whose
+sides both come straight from a shuffle. A null-safe join always shuffles both afresh, so ``join_on`` is also the
+way to join an aggregate back to rows whose key may be hot.
 """
 
 from collections.abc import Mapping, Sequence

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from seatwise.design import TREATMENT
 from seatwise.functions.text import code_members, pooling_partners
 from seatwise.operators.graphs import connected_components, steps_to_goal
+from seatwise.operators.joins import join_on
 from seatwise.operators.rosters import is_eligible
 from seatwise.workspace import materialize
 
@@ -25,7 +26,7 @@ def merge_groups(route_roster: DataFrame) -> DataFrame:
         .groupBy("group_code")
         .agg(F.count_distinct("route_code").alias("group_size"), F.count_distinct("priced_code").alias("n_priced_codes"))
     )
-    return members.join(groups, "group_code").select("route_code", "group_code", "group_size", "n_priced_codes")
+    return join_on(members, groups, ["group_code"])
 
 
 def surviving_routes(route_roster: DataFrame) -> DataFrame:
@@ -35,9 +36,8 @@ def surviving_routes(route_roster: DataFrame) -> DataFrame:
     """
     routes = route_roster.where(F.isnotnull("route_code") & is_eligible())
     candidates = routes.select("route_code").distinct()
-    needs = _named_partners(routes).join(
-        candidates.selectExpr("route_code AS partner", "route_code AS target"), "partner", "left"
-    )
+    known = candidates.selectExpr("route_code AS partner", "route_code AS target")
+    needs = join_on(_named_partners(routes), known, ["partner"], "left")
     fallen = steps_to_goal(needs.selectExpr("route_code AS node", "target")).toDF("route_code", "steps")
     return candidates.join(fallen, "route_code", "left").selectExpr(
         "route_code", "steps IS NULL AS eligible", "int(steps) AS fell_in_round"
@@ -60,14 +60,14 @@ def competing_clusters(assignment: DataFrame, routes: DataFrame) -> DataFrame:
         .distinct()
     )
     firsts = services.groupBy(*service).agg(F.min("node").alias("first_node"))
-    components = connected_components(services.join(firsts, service).select("node", "first_node"))
+    components = connected_components(join_on(services, firsts, service).select("node", "first_node"))
     clustered = units.join(components, "node", "left").selectExpr(
         *stage, "group", "substr(coalesce(component, node), length(phase) + 2) AS cluster_code"
     )
     clusters = clustered.groupBy("phase", "cluster_code").agg(
         F.count("*").alias("cluster_size"), F.count_if(F.col("group") == TREATMENT).alias("n_treated")
     )
-    return clustered.join(clusters, ["phase", "cluster_code"]).selectExpr(
+    return join_on(clustered, clusters, ["phase", "cluster_code"]).selectExpr(
         *stage, "cluster_code", "cluster_size", "n_treated", "n_treated BETWEEN 1 AND cluster_size - 1 AS mixed"
     )
 

@@ -117,8 +117,9 @@ def _across_slices() -> WindowSpec:
 def _sliced(df: DataFrame, keys: Sequence[str], order: Sequence[str], slice_by: Column | None = None) -> DataFrame:
     """Add ``_slice``. Being one non-null struct, it lets the window and the join back share a shuffle."""
     if slice_by is None:
-        # Range bounds come from a sample, so the slices are fixed in storage before two steps rely on them.
-        ranges = df.repartitionByRange(*[F.asc_nulls_last(name) for name in (*keys, *order)])
-        df = materialize(ranges.withColumn("_slice", F.spark_partition_id()))
-        slice_by = F.col("_slice")
+        sorting = [F.asc_nulls_last(name) for name in (*keys, *order)]
+        ranges = df.repartitionByRange(*sorting).sortWithinPartitions(*sorting)
+        # Range bounds come from a sample, so the row ids are fixed in storage before two steps rely on them.
+        df = materialize(ranges.withColumn("_slice", F.monotonically_increasing_id()))
+        slice_by = F.expr(f"_slice DIV {max_group_rows(df.sparkSession)}")
     return df.withColumn("_slice", F.struct(F.struct(*keys).alias("group"), slice_by.alias("number")))

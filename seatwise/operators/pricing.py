@@ -68,34 +68,27 @@ def pool_route_hours(hours: DataFrame) -> DataFrame:
 
 
 def pool_roster(routes: DataFrame, stats: DataFrame) -> DataFrame:
-    """What ``pool_route_hours`` gives for all pairs of routes and statistics, without forming those pairs.
+    """What ``pool_route_hours`` gives for the in-window statistics of routes in the ``common_layout``.
 
-    Repeated rows on either side are folded into one row with a count before the join, so copies cannot multiply.
-    Also returns the departures behind each hour, ``n_obs``, and their summed headways, ``minutes``.
+    Repeated roster rows are folded into one row with a count before the join, so copies do not multiply, and the
+    joined rows are combined in the task that forms them. Also returns the departures behind each hour, ``n_obs``,
+    and their summed headways, ``minutes``.
     """
-    flat = F.col("phase") == FLAT
-    terms = (
-        routes.withColumnRenamed("taxi_park", "park_name")
-        .groupBy(
-            *("phase", "route_code", "strata", "route_code_2", "route_name_2", "tstart", "tend"),
-            *[F.when(~flat, F.col(label)).alias(f"roster_{label}") for label in LABELS],
-        )
-        .agg(F.count("*").alias("roster_rows"), F.max("route_fare").alias("route_fare"))
-    )
-    figures = stats.groupBy(
-        *("phase", "route_code", "start_hour"), *[F.when(flat, F.col(label)).alias(label) for label in LABELS]
-    ).agg(
-        F.count("*").alias("stats_rows"),
-        strict_mean("oaf").alias("oaf"),
-        strict_mean("p75_oaf").alias("p75_oaf"),
-        F.expr("sum(double(n_obs)) FILTER (WHERE n_obs > 0 AND oaf IS NOT NULL)").alias("n_obs"),
-        F.expr("sum(n_obs * oaf) FILTER (WHERE n_obs > 0)").alias("minutes"),
+    flat = f"phase = '{FLAT}'"
+    own_labels = dict(zip(LABELS, ("taxi_park", "branch_code", "stage")))
+    terms = routes.groupBy(
+        *("route_code", "phase", "strata", "route_code_2", "route_name_2", "tstart", "tend"),
+        *[F.expr(f"IF({flat}, NULL, {own}) AS roster_{label}") for label, own in own_labels.items()],
+    ).agg(F.count("*").alias("copies"), F.max("route_fare").alias("route_fare"))
+    hours = window_join(terms, stats, ("route_code", "phase")).withColumns(
+        {label: F.expr(f"IF({flat}, {label}, roster_{label})") for label in LABELS}
     )
-    hours = window_join(terms, figures, PRICED_CODE).withColumns(
-        {label: F.coalesce(label, f"roster_{label}") for label in LABELS}
+    return _pool(
+        hours,
+        F.col("copies"),
+        F.expr("sum(copies * double(n_obs)) FILTER (WHERE n_obs > 0 AND oaf IS NOT NULL) AS n_obs"),
+        F.expr("sum(copies * oaf * n_obs) FILTER (WHERE n_obs > 0) AS minutes"),
     )
-    totals = [F.expr(f"sum(roster_rows * {name}) AS {name}") for name in ("n_obs", "minutes")]
-    return _pool(hours, F.expr("double(roster_rows) * stats_rows"), *totals)
 
 
 def _pool(hours: DataFrame, weight: Column | None, *also: Column) -> DataFrame:
@@ -131,7 +124,7 @@ def unusable_overrides(target_overrides: DataFrame) -> DataFrame:
         .when(F.expr("lowest != highest"), "conflicting_targets")
     )
     return (
-        target_overrides.join(_override_spans(target_overrides), "route_code", "left")
+        join_on(target_overrides, _override_spans(target_overrides), ["route_code"], "left")
         .select("route_code", "target_freq", F.col("reason").alias("note"), reason.alias("reason"))
         .where(F.isnotnull("reason"))
     )
@@ -140,11 +133,12 @@ def unusable_overrides(target_overrides: DataFrame) -> DataFrame:
 def _with_overrides(df: DataFrame, overrides: DataFrame | None) -> DataFrame:
     if overrides is None:
         return df.withColumn("override", F.lit(None).cast("double"))
-    return df.join(overrides, list(PRICED_CODE), "left")
+    return join_on(df, overrides, PRICED_CODE, "left")
 
 
 def _hours_to_price(pooled: DataFrame, overrides: DataFrame | None) -> DataFrame:
-    mean_headway = F.avg("oaf").over(Window.partitionBy(*PRICED_ROUTE))
+    # Spark sorts fastest when the first key tells most rows apart.
+    mean_headway = F.avg("oaf").over(Window.partitionBy(*dict.fromkeys(("route_code", *PRICED_ROUTE))))
     return _with_overrides(pooled, overrides).withColumn("mean_headway", mean_headway)
 
 

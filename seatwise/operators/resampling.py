@@ -25,6 +25,8 @@ from seatwise.workspace import spread
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 BLOCK_SIZE = 2048
+# With more repeats per value than this, drawing how often each value is picked beats making every pick.
+TALLY_ABOVE = 12
 
 
 def _generator(*key: object) -> np.random.Generator:
@@ -57,6 +59,15 @@ def picks_between(start: int, end: int, size: int, picks: np.ndarray, key: tuple
     return picks_before(end) - picks_before(start)
 
 
+def _sums_of_picks(random: np.random.Generator, values: np.ndarray, counts: np.ndarray, picks: np.ndarray) -> np.ndarray:
+    """Per replicate, the sum of so many picks with replacement from ``values`` that occur ``counts`` times each."""
+    size = counts.sum()
+    if size > TALLY_ABOVE * len(values):
+        return (random.multinomial(picks, counts / size) * values).sum(axis=1)
+    picked = np.repeat(values, counts)[random.integers(size, size=(len(picks), picks.max()))]
+    return picked.sum(axis=1, where=np.arange(picks.max()) < picks[:, None])
+
+
 def bootstrap_intervals(
     accepted: DataFrame,
     seed: int = SEED,
@@ -70,7 +81,7 @@ def bootstrap_intervals(
 
     Routes with fewer than ``min_departures`` get no interval. ``size_bound`` limits a route's distinct headways.
     """
-    route = ["phase", "route_code"]
+    route = ["route_code", "phase"]
     counts = accepted.groupBy(*route, "headway").count()
     blocks = (
         running_total(counts, route, ["headway"], F.col("count"), "upto", "n", size_bound=size_bound)
@@ -87,7 +98,7 @@ def bootstrap_intervals(
             return np.array([np.nan])
         key = (seed, block.phase, block.route_code)
         picks = picks_between(end - size, end, n, np.full(replicates, n), key, replace=True)
-        shares = (_generator(*key, end).multinomial(picks, block.counts / size) * block.headways).sum(axis=1) / n
+        shares = _sums_of_picks(_generator(*key, end), block.headways, block.counts, picks) / n
         return np.sort(shares)[ends] if size == n else shares
 
     def resample_blocks(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -98,14 +109,14 @@ def bootstrap_intervals(
 
     return (
         spread(blocks, *route, "end")
-        .mapInPandas(resample_blocks, "phase string, route_code string, n long, total double, shares array<double>")
+        .mapInPandas(resample_blocks, "route_code string, phase string, n long, total double, shares array<double>")
         .select(*route, "n", "total", F.posexplode("shares").alias("replicate", "share"))
         .groupBy(*route, "n", "replicate")
         .agg(F.sum("total").alias("total"), F.sum("share").alias("mean"))
         .groupBy(*route, "n")
         .agg(F.max("total").alias("total"), F.sort_array(F.collect_list("mean")).alias("means"))
         .selectExpr(
-            *(*route, "n", "total / n AS mean_headway"),
+            *("phase", "route_code", "n", "total / n AS mean_headway"),
             f"get(means, int(ceil({tail}D * size(means))) - 1) AS low",
             f"get(means, int(ceil({1 - tail}D * size(means))) - 1) AS high",
         )

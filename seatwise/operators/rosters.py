@@ -93,18 +93,21 @@ def prepare_linked_roster(routes: DataFrame, stages: DataFrame) -> DataFrame:
     )
 
 
+def with_priced_terms(routes: DataFrame, phase: str, corrected: bool = False) -> DataFrame:
+    """Give the linked wave's rows what the flat wave's already have: a priced code and name, and a numeric fare."""
+    if phase == FLAT:
+        return routes
+    fare = read_fare("route_fare", LINKED, corrected)
+    return routes.withColumns(
+        {"route_code_2": F.col("route_code"), "route_name_2": F.col("route_name"), "route_fare": fare}
+    )
+
+
 def common_layout(roster: DataFrame, phase: str, corrected: bool = False) -> DataFrame:
     """A prepared roster of either wave under the same columns, so that both can be priced in one pass."""
     if phase == LINKED:
-        roster = roster.withColumns(
-            {
-                "taxi_park": F.col("park_name"),
-                "route_code_2": F.col("route_code"),
-                "route_name_2": F.col("route_name"),
-                "route_fare": read_fare("route_fare", LINKED, corrected),
-            }
-        )
-    return roster.select(
+        roster = roster.withColumnRenamed("park_name", "taxi_park")
+    return with_priced_terms(roster, phase, corrected).select(
         F.lit(phase).alias("phase"),
         *STAGE_COLUMNS,
         *("route_code", "route_name", "route_code_2", "route_name_2", "tstart", "tend", "route_fare"),

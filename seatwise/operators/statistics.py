@@ -71,7 +71,7 @@ def slowest_windows(stats: DataFrame, length: int = 4) -> DataFrame:
         .agg(F.avg("oaf").alias("headway"))
     )
     # From here on a stage has at most one row per hour of the day.
-    day = Window.partitionBy(*stage)
+    day = Window.partitionBy("branch_code", "phase")
     ahead = day.orderBy("start_hour").rangeBetween(0, length - 1)
     candidates = (
         hours.withColumn("headway", F.when(F.count("*").over(ahead) == length, F.avg("headway").over(ahead)))

@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from seatwise.operators.quantiles import QUARTILES, summarize_counts
 
-ROUTE_HOUR = ("phase", "route_code", "hr")
+# The code comes first because Spark sorts fastest when the first key tells most rows apart.
+ROUTE_HOUR = ("route_code", "hr", "phase")
 ROUTE_LABELS = ("park_name", "stage", "route_name")
 
 # Sketch sizes, with their errors: 0.1% of the rank, about 0.3% of the rank, and about 0.8% of the count.
@@ -27,7 +28,7 @@ def summarize_hours(accepted: DataFrame, size_bound: int | None = None) -> DataF
     labels = [F.min(label).alias(label) for label in ROUTE_LABELS]
     counts = accepted.groupBy(*ROUTE_HOUR, "headway").agg(F.count("*").alias("count"), *labels)
     hours = summarize_counts(counts, ROUTE_HOUR, "headway", QUARTILES, *labels, size_bound=size_bound)
-    day = Window.partitionBy("phase", "route_code")
+    day = Window.partitionBy("route_code", "phase")
     return hours.withColumns({label: F.min(label).over(day) for label in ROUTE_LABELS}).selectExpr(
         "phase", "park_name", "stage", "route_code", "route_name", "hr", "n", "mean", "p75 - p25 AS iqr", *QUARTILES
     )
@@ -39,13 +40,15 @@ def approximate_hours(accepted: DataFrame) -> DataFrame:
     return (
         accepted.groupBy(*ROUTE_HOUR)
         .agg(F.count("*").alias("n"), F.avg("headway").alias("mean"), estimates.alias("q"))
-        .selectExpr(*ROUTE_HOUR, "n", "mean", "q[2] - q[0] AS iqr", "q[0] AS p25", "q[1] AS p50", "q[2] AS p75")
+        .selectExpr(
+            "phase", "route_code", "hr", "n", "mean", "q[2] - q[0] AS iqr", "q[0] AS p25", "q[1] AS p50", "q[2] AS p75"
+        )
     )
 
 
 def daily_park_sketches(accepted: DataFrame) -> DataFrame:
     """One count and one mergeable quantile sketch of the headways per phase, park and day."""
-    return accepted.groupBy("phase", "park_name", "survey_day").agg(
+    return accepted.groupBy("park_name", "phase", "survey_day").agg(
         F.count("*").alias("n"), F.kll_sketch_agg_double("headway", QUANTILE_SKETCH_SIZE).alias("sketch")
     )
 

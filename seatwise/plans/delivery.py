@@ -6,9 +6,9 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from seatwise.design import FLAT, LINKED, PILOT, PILOT_STRATA, WAVES
+from seatwise.design import FLAT, LINKED, PILOT, WAVES
 from seatwise.operators import pricing
-from seatwise.operators.assignment import assign_groups, assign_stages, screen_stages, screen_units
+from seatwise.operators.assignment import assign_pilot, assign_stages, screen_pilot, screen_stages
 from seatwise.operators.rosters import STAGE_COLUMNS, STAGE_ORDER, read_fare, read_window
 from seatwise.plans.trial import Trial, with_phase
 from seatwise.sources.csv_files import read_csv, read_verbatim
@@ -106,10 +106,10 @@ def randomize_wave(phase: str, out: OutputFolder, seed: int) -> DataFrame:
 
 def randomize_pilot(pilot_strata: DataFrame, out: OutputFolder, seed: int) -> DataFrame:
     """Assign the pilot's stages, which are known by name only, publish their groups and report rejected rows."""
-    units, rejected = screen_units(pilot_strata.distinct(), "stage")
+    units, rejected = screen_pilot(pilot_strata)
     assigned, _ = run_together(
         out.spark,
-        lambda: materialize(assign_groups(units, "stage", "stratum", seed, odd="floor", only=PILOT_STRATA)),
+        lambda: materialize(assign_pilot(units, seed)),
         lambda: out.report(rejected, PILOT, "rejected_stages"),
     )
     out.publish(assigned.select("stage", "stratum", "group"), PILOT, TREATMENT_GROUPS)

@@ -71,9 +71,9 @@ class BatchTable:
             rows = join_on(rows, only, only.columns, "left_semi")
         return self.fold(rows).select(*self.schema.names)
 
-    def changes(self) -> DataFrame:
+    def changes(self, *, before: int | None = None) -> DataFrame:
         """The rows that ``read`` would fold, for questions that a plain scan can answer."""
-        return self._scan(_current(finished_folders(self.spark, self.path))).drop(BATCH)
+        return self._scan(_current(finished_folders(self.spark, self.path), before)).drop(BATCH)
 
     def written_by(self, batch: int) -> DataFrame:
         """The rows in one batch's folder: its changes, or the whole table if it made a snapshot."""

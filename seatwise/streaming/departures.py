@@ -32,6 +32,7 @@ class DepartureTable(ABC):
     """A live table that needs a departure's earlier versions to take in a new one. It logs what it has seen."""
 
     source = "departures"
+    columns = (*VERSION, "form_id", *JUDGED_ON)
 
     def __init__(self, out: OutputFolder, logged: tuple[str, ...]) -> None:
         self.out = out

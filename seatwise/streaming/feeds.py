@@ -1,10 +1,10 @@
 """Connecting a folder of arriving files to a table that is kept current."""
 
 import math
+from collections.abc import Sequence
 from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from seatwise.sources.outputs import OutputFolder
@@ -13,12 +13,14 @@ from seatwise.sources.schemas import INPUTS
 from seatwise.sources.tables import read_table, table_path
 
 BACKFILL_BATCHES = 3
+MAX_DELIVERY_ROWS = 50_000
 
 
 class LiveTable(Protocol):
-    """A stored result that can take in one more batch of its ``source`` table."""
+    """A stored result that can take in one more batch of its ``source`` table, of which it needs ``columns``."""
 
     source: str
+    columns: Sequence[str]
     out: OutputFolder
 
     def absorb(self, batch: DataFrame, batch_id: int) -> None:
@@ -50,8 +52,8 @@ def backfill(live: LiveTable, data_dir: str, batches: int = BACKFILL_BATCHES) ->
     if divided or len(table.inputFiles()) < max(batches, 2):
         path = live.out.path("deliveries")
         if not divided:
-            delivery = F.pmod(F.xxhash64(*table.columns), F.lit(batches))
-            replacing_writer(table.withColumn("delivery", delivery)).partitionBy("delivery").parquet(path)
+            rows_per_file = min(math.ceil(table.count() / batches), MAX_DELIVERY_ROWS)
+            replacing_writer(table.select(*live.columns)).option("maxRecordsPerFile", rows_per_file).parquet(path)
         table = spark.read.schema(table.schema).parquet(path)
     stream = arriving(spark, path, live.source, math.ceil(len(table.inputFiles()) / batches))
     follow(stream, live).trigger(availableNow=True).start().awaitTermination()

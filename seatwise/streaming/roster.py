@@ -32,17 +32,14 @@ class LivePaymentSheet:
     """
 
     source = "roster_edits"
+    columns = INPUTS[source].names
 
     def __init__(self, out: OutputFolder, trial: Trial) -> None:
         self.out = out
         self.trial = trial.only(FLAT)
         self.sheet = BatchTable(out.spark, out.table_path("payment_info"), STORED_SHEET, replaced(["route_code_2"]))
         self.rejected = BatchTable(out.spark, out.path("reports", "rejected_edits"), REJECTED_EDITS)
-        self.roster, _ = run_together(
-            out.spark,
-            lambda: open_roster(trial, out),
-            lambda: self.sheet.write(self._offers(trial.table("route_roster")), 0),
-        )
+        self.roster, _ = run_together(out.spark, lambda: open_roster(trial, out), self._open_sheet)
 
     def absorb(self, batch: DataFrame, batch_id: int) -> None:
         """Set the batch's invalid edits aside, merge the others and reprice what they touch."""
@@ -55,24 +52,25 @@ class LivePaymentSheet:
         """One row per priced route and window."""
         return self.sheet.read().where("offered").drop("offered")
 
+    def _open_sheet(self) -> None:
+        if self.sheet.last_batch() is None:
+            self.sheet.write(self._offers(self.trial.table("route_roster")), 0)
+
     def _apply(self, deciding: DataFrame, number: int) -> None:
-        before = self.roster.read(before=number)
-        changes = materialize(edits.newer_edits(deciding, before))
         priced_code = F.coalesce("route_code_2", "route_code").alias("route_code_2")
-
-        def reprice() -> None:
-            displaced = before.join(changes, "route_code", "left_semi")
-            touched = materialize(displaced.unionByName(changes).select(priced_code).distinct())
-            after = edits.live_routes(before.join(changes, "route_code", "left_anti").unionByName(changes))
-            members = join_on(after.withColumn("route_code_2", priced_code), touched, ["route_code_2"], "left_semi")
-            marks = touched.withColumn("offered", F.lit(False))
-            self.sheet.write(self._offers(materialize(members)).unionByName(marks, allowMissingColumns=True), number)
-
-        run_together(self.out.spark, reprice, lambda: self.roster.write(changes, number))
+        displaced = self.roster.changes(before=number).join(deciding, "route_code", "left_semi")
+        touched, _ = run_together(
+            self.out.spark,
+            lambda: materialize(displaced.unionByName(deciding).select(priced_code).distinct()),
+            lambda: self.roster.write(deciding, number),
+        )
+        routes = edits.live_routes(self.roster.read()).withColumn("route_code_2", priced_code)
+        offers = self._offers(join_on(routes, touched, ["route_code_2"], "left_semi"))
+        marks = touched.withColumn("offered", F.lit(False))
+        self.sheet.write(offers.unionByName(marks, allowMissingColumns=True), number)
 
     def _offers(self, route_roster: DataFrame) -> DataFrame:
-        stats = join_on(self.trial.table("hourly_stats"), route_roster.select("route_code"), ["route_code"], "left_semi")
-        sheet = self.trial.using(route_roster=route_roster, hourly_stats=stats).payment_sheet()
+        sheet = self.trial.using(route_roster=route_roster).payment_sheet()
         return wave_layout(sheet, FLAT).withColumn("offered", F.lit(True))
 
 

@@ -9,7 +9,7 @@ from seatwise.operators.versions import latest_row
 from seatwise.sources import workbooks
 from seatwise.sources.batch_table import BatchTable, replaced, upserted
 from seatwise.sources.outputs import OutputFolder
-from seatwise.sources.schemas import STATISTICS_SHEET
+from seatwise.sources.schemas import INPUTS, STATISTICS_SHEET
 from seatwise.streaming.feeds import backfill
 from seatwise.workspace import materialize, run_together
 
@@ -22,6 +22,7 @@ class LiveStatistics:
     """The rows of each path's newest statistics workbook. An upload that is outdated on arrival is never unpacked."""
 
     source = "workbooks"
+    columns = INPUTS[source].names
 
     def __init__(self, out: OutputFolder) -> None:
         self.out = out
