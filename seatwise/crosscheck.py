@@ -2,7 +2,7 @@
 
 Each statement is a file named for what it computes, in the ``sql`` folder beside the job. It selects from the
 input tables and from the other statements that its line ``-- uses: a, b`` lists. A line ``-- reads: a as t``
-makes statement ``a`` stand in for the input table ``t``, also in the statements that are used.
+makes statement ``a`` stand in for the table or statement ``t``, also in the statements that are used.
 """
 
 import re
@@ -26,7 +26,8 @@ def statement_names() -> list[str]:
 def statement(name: str) -> str:
     """One self-contained query for ``name``, with everything that it needs as common table expressions."""
     stand_ins = {table: statement(source) for source, table in _READS.findall(_texts()[name])}
-    parts = ",\n".join(f"{part} AS (\n{text}\n)" for part, text in {**stand_ins, **_parts(name)}.items())
+    others = {part: text for part, text in _parts(name).items() if part not in stand_ins}
+    parts = ",\n".join(f"{part} AS (\n{text}\n)" for part, text in (stand_ins | others).items())
     return f"WITH {parts}\nSELECT * FROM {name}"
 
 

@@ -65,7 +65,7 @@ def read_csv(
     The columns of ``schema`` are found by name, or under the header that ``headers`` gives for the name.
     Absent columns and cells of the wrong type are null. Without a schema, types are inferred from all cells.
     """
-    reader = spark.read.options(header=True, escape='"', multiLine=True, enforceSchema=False)
+    reader = spark.read.options(header=True, escape='"', multiLine=True)
     if schema is None:
         padded = {"ignoreLeadingWhiteSpace": True, "ignoreTrailingWhiteSpace": True}
         return reader.options(inferSchema=True, nullValue=MISSING, **padded).csv(path).replace("", None)

@@ -1,5 +1,7 @@
 """Helpers for building small inputs and comparing tables."""
 
+import csv
+import io
 import math
 from collections.abc import Iterable, Iterator, Mapping
 from contextlib import contextmanager
@@ -10,11 +12,19 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from seatwise import crosscheck
 from seatwise.sources.schemas import INPUTS
 
 
+def frame(spark: SparkSession, rows: Iterable[tuple], ddl: str) -> DataFrame:
+    """A DataFrame of these rows. Passing them through Arrow keeps Python workers out of reading it."""
+    schema = StructType.fromDDL(ddl)
+    table = pa.Table.from_pylist([dict(zip(schema.names, row)) for row in rows], to_arrow_schema(schema))
+    return spark.createDataFrame(table, schema)
+
+
 def write_inputs(folder: Path, **tables: Iterable[Mapping]) -> str:
     """A data folder with the given rows. Omitted columns are null and omitted tables are empty."""
     folder.mkdir(parents=True, exist_ok=True)
@@ -26,6 +36,17 @@ def write_inputs(folder: Path, **tables: Iterable[Mapping]) -> str:
     return str(folder)
 
 
+def published_rows(folder: Path) -> list[dict[str, str]]:
+    """The records of a CSV output in stored order, as Python's own reader sees them."""
+    texts = [part.read_bytes().decode() for part in sorted(folder.glob("*.csv"))]
+    return [row for text in texts for row in csv.DictReader(io.StringIO(text, newline=""))]
+
+
+def file_stamps(folder: Path) -> dict[Path, int]:
+    """When each file under a folder was last written."""
+    return {path: path.stat().st_mtime_ns for path in folder.rglob("*") if path.is_file()}
+
+
 def run_sql(sql: str, data_dir: str) -> pa.Table:
     """The result of a query in DuckDB, with the input tables as views."""
     with duckdb.connect() as database:
