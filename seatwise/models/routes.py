@@ -45,9 +45,10 @@ def expected_fares(routes: DataFrame) -> DataFrame:
 
 
 def inclusion_chances(routes: DataFrame, hourly_stats: DataFrame) -> DataFrame:
-    """Each surveyed route's ``probability`` of inclusion, by logistic regression on headway, fare and length.
+    """Each observed route's ``probability`` of inclusion, by logistic regression on its mean headway.
 
-    Routes are hashed into folds, and a fold is scored by a model fitted to the other folds' decisions.
+    Routes are hashed into folds, and a fold is scored by a model fitted to the other folds' decisions. Fare and
+    length are left out: they did not improve the ranking of held-out routes, and harmed it with few decisions.
     """
     headways = (
         hourly_stats.where((F.col("phase") == LINKED) & F.isnotnull(finite("mean")))
@@ -57,19 +58,16 @@ def inclusion_chances(routes: DataFrame, hourly_stats: DataFrame) -> DataFrame:
     known = materialize(
         routes.join(headways, "route_code").withColumn("fold", F.pmod(F.xxhash64("route_code"), F.lit(FOLDS)))
     )
-    # The inverse hyperbolic sine acts like a logarithm but accepts zero. A missing figure counts as average.
-    scaled = [finite(F.asinh(name)) for name in ("mean_headway", "fare", "length_km")]
-    labelled_folds, *averages = known.agg(
-        F.collect_set(F.when(F.isnotnull("label"), F.col("fold"))), *[F.avg(figure) for figure in scaled]
-    ).first()
-    features = [F.coalesce(figure - average, F.lit(0.0)) for figure, average in zip(scaled, averages)]
-    examples = known.dropna(subset="label").select("fold", "label", array_to_vector(F.array(*features)).alias("features"))
+    # The inverse hyperbolic sine acts like a logarithm but accepts any number.
+    slowness = F.asinh("mean_headway")
+    examples = known.dropna(subset="label").withColumn("features", array_to_vector(F.array(slowness)))
+    decided_folds = set(examples.agg(F.collect_set("fold")).first()[0])
 
     def log_odds_without(fold: int) -> Column:
-        if not set(labelled_folds) - {fold}:
+        if not decided_folds - {fold}:
             return F.lit(0.0)
         model = LogisticRegression(regParam=RIDGE, tol=1e-4).fit(examples.where(F.col("fold") != fold))
-        return sum((figure * float(weight) for figure, weight in zip(features, model.coefficients)), model.intercept)
+        return slowness * float(model.coefficients[0]) + model.intercept
 
     by_fold = run_together(routes.sparkSession, *[partial(log_odds_without, fold) for fold in range(FOLDS)])
     log_odds = F.get(F.array(*by_fold), F.col("fold").cast("int"))

@@ -119,7 +119,9 @@ def eligibility_outcomes(
     linked = join_on(route_list, stage_hours, ["branch_code"], "left").select(
         F.lit(LINKED),
         normalize_code("route_code"),
-        F.when(F.isnull("route_code"), "no_code").when(~is_included(), "ineligible").when(F.isnull("hours"), "no_stage"),
+        F.when(F.isnull("route_code"), "no_code")
+        .when(~is_included(), "ineligible")
+        .when(F.isnull("hours"), "no_stage"),
         "hours",
     )
     outcome = F.expr(

@@ -24,7 +24,10 @@ def merge_groups(route_roster: DataFrame) -> DataFrame:
         routes.selectExpr("route_code", "coalesce(route_code_2, route_code) AS priced_code")
         .join(members, "route_code")
         .groupBy("group_code")
-        .agg(F.count_distinct("route_code").alias("group_size"), F.count_distinct("priced_code").alias("n_priced_codes"))
+        .agg(
+            F.count_distinct("route_code").alias("group_size"),
+            F.count_distinct("priced_code").alias("n_priced_codes"),
+        )
     )
     return join_on(members, groups, ["group_code"])
 

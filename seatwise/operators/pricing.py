@@ -231,7 +231,10 @@ def weighting_effects(pooled: DataFrame, rule: PricingRule = TRIAL_RULE) -> Data
     """The priced routes of ``pool_roster`` whose target moves if every observed departure weighs the same."""
     return (
         pooled.groupBy(*PRICED_ROUTE)
-        .agg(F.avg("oaf").alias("mean_headway"), F.try_divide(F.sum("minutes"), F.sum("n_obs")).alias("weighted_headway"))
+        .agg(
+            F.avg("oaf").alias("mean_headway"),
+            F.try_divide(F.sum("minutes"), F.sum("n_obs")).alias("weighted_headway"),
+        )
         .select(
             *(*PRICED_ROUTE, "mean_headway"),
             _target("mean_headway", rule.divisor, rule.step).alias("computed_target"),

@@ -59,7 +59,9 @@ def picks_between(start: int, end: int, size: int, picks: np.ndarray, key: tuple
     return picks_before(end) - picks_before(start)
 
 
-def _sums_of_picks(random: np.random.Generator, values: np.ndarray, counts: np.ndarray, picks: np.ndarray) -> np.ndarray:
+def _sums_of_picks(
+    random: np.random.Generator, values: np.ndarray, counts: np.ndarray, picks: np.ndarray
+) -> np.ndarray:
     """Per replicate, the sum of so many picks with replacement from ``values`` that occur ``counts`` times each."""
     size = counts.sum()
     if size > TALLY_ABOVE * len(values):

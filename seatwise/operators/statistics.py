@@ -76,7 +76,8 @@ def slowest_windows(stats: DataFrame, length: int = 4) -> DataFrame:
     candidates = (
         hours.withColumn("headway", F.when(F.count("*").over(ahead) == length, F.avg("headway").over(ahead)))
         .where(F.isnotnull("headway"))
-        .withColumn("best_start", F.when(F.max("headway").over(day) - F.col("headway") <= TOLERANCE, F.col("start_hour")))
+        .withColumn("shortfall", F.max("headway").over(day) - F.col("headway"))
+        .withColumn("best_start", F.when(F.col("shortfall") <= TOLERANCE, F.col("start_hour")))
     )
     return candidates.groupBy(*stage).agg(
         F.min("best_start").alias("tstart"),

@@ -1,6 +1,6 @@
 """The files that a wave delivers, and the steps that write them."""
 
-from collections.abc import Collection
+from collections.abc import Callable, Collection
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,12 +9,12 @@ from pyspark.sql import functions as F
 from seatwise.design import FLAT, LINKED, PILOT, WAVES
 from seatwise.operators import pricing
 from seatwise.operators.assignment import assign_pilot, assign_stages, screen_pilot, screen_stages
-from seatwise.operators.rosters import STAGE_COLUMNS, STAGE_ORDER, read_fare, read_window
+from seatwise.operators.rosters import STAGE_COLUMNS, STAGE_ORDER, read_fare, read_window, with_priced_terms
 from seatwise.plans.trial import Trial, with_phase
 from seatwise.sources.csv_files import read_csv, read_verbatim
 from seatwise.sources.outputs import DISPLAY_HEADERS, OutputFolder
 from seatwise.sources.schemas import ROUTE_HOURLY_FILE, STAGE_LIST
-from seatwise.workspace import materialize, run_together
+from seatwise.workspace import alongside, materialize, run_together
 
 ROUTE_HOURLY = "route_hourly"
 MERGED_HOURLY = "merged_hourly"
@@ -66,29 +66,33 @@ def report_overrides(trial: Trial, out: OutputFolder) -> None:
 
 
 def prepare_wave(trial: Trial, phase: str, out: OutputFolder, keep: Collection[str] = ()) -> DataFrame:
-    """Write a wave's reports and its four files, except those to ``keep``, and return its payment sheet."""
+    """Write a wave's reports and its four files, except those to ``keep``, and return its payment sheet.
+
+    Roster and statistics are joined once. Each table is published while the next one is derived from it.
+    """
     trial = trial.only(phase)
+    with alongside(trial.spark) as start:
+
+        def deliver(name: str, write: Callable[[], None]) -> None:
+            if name not in keep:
+                start(write)
+
+        deliver(STAGE_STRATA, lambda: publish_stages(trial, phase, out))
+        deliver(JOINS, lambda: out.report(trial.join_counts(phase), phase, JOINS))
+        if phase == LINKED:
+            deliver(UNUSABLE_OVERRIDES, lambda: report_overrides(trial, out))
+
+        hours = materialize(trial.route_hours(phase))
+        deliver(ROUTE_HOURLY, lambda: publish_route_hours(hours, phase, out))
+
+        pooled = pricing.pool_route_hours(with_phase(with_priced_terms(hours, phase, trial.corrected), phase))
+        merged = materialize(pricing.merged_hours(pooled, trial.overrides(), trial.rule))
+        hourly_file = wave_layout(merged, phase).drop("tstart", "tend")
+        deliver(MERGED_HOURLY, lambda: out.publish(hourly_file, phase, MERGED_HOURLY))
 
-    def price() -> DataFrame:
-        merged = materialize(trial.merged_hours())
-
-        def pay() -> DataFrame:
-            sheet = materialize(wave_layout(pricing.payment_sheet(pricing.payments(merged)), phase))
-            if PAYMENT_INFO not in keep:
-                out.publish(sheet, phase, PAYMENT_INFO)
-            return sheet
-
-        publish_merged = partial(out.publish, wave_layout(merged, phase).drop("tstart", "tend"), phase, MERGED_HOURLY)
-        return pay() if MERGED_HOURLY in keep else run_together(trial.spark, pay, publish_merged)[0]
-
-    steps = [price, lambda: out.report(trial.join_counts(phase), phase, JOINS)]
-    if phase == LINKED:
-        steps.append(lambda: report_overrides(trial, out))
-    if ROUTE_HOURLY not in keep:
-        steps.append(lambda: publish_route_hours(trial.route_hours(phase), phase, out))
-    if STAGE_STRATA not in keep:
-        steps.append(lambda: publish_stages(trial, phase, out))
-    return run_together(trial.spark, *steps)[0]
+        sheet = materialize(wave_layout(pricing.payment_sheet(pricing.payments(merged)), phase))
+        deliver(PAYMENT_INFO, lambda: out.publish(sheet, phase, PAYMENT_INFO))
+    return sheet
 
 
 def randomize_wave(phase: str, out: OutputFolder, seed: int) -> DataFrame:

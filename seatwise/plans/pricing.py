@@ -51,7 +51,9 @@ def weighted_target_effect(spark: SparkSession, data_dir: str) -> DataFrame:
     return pricing.weighting_effects(Trial(spark, data_dir).pooled_hours())
 
 
-def price_sensitivity(spark: SparkSession, data_dir: str, rules: Sequence[PricingRule] = ALTERNATIVE_RULES) -> DataFrame:
+def price_sensitivity(
+    spark: SparkSession, data_dir: str, rules: Sequence[PricingRule] = ALTERNATIVE_RULES
+) -> DataFrame:
     """Total each wave's seats and cost under other targets, rounding steps and vehicle sizes."""
     trial = Trial(spark, data_dir)
     return pricing.compare_rules(trial.pooled_hours(), trial.overrides(), rules, WAVES)

@@ -40,7 +40,7 @@ def roster_edits_merge(spark: SparkSession, data_dir: str, out_dir: str | None =
 def reprice_after_edits(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the priced routes whose offer must be issued, withdrawn or changed because the roster was edited."""
     trial = Trial(spark, data_dir).only(FLAT)
-    old, new = run_together(spark, lambda: materialize(trial.payments()), lambda: materialize(_edited(trial).payments()))
+    old, new = run_together(spark, trial.payments, _edited(trial).payments)
     return wave_layout(changed_offers(old, new), FLAT)
 
 

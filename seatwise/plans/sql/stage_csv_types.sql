@@ -3,7 +3,7 @@
 WITH counted AS (
     SELECT file_id, phase, column_name, count(cell) AS n_values, count(c.file_id) - count(cell) AS n_missing,
         bool_and(regexp_full_match(cell, '-?(0|[1-9][0-9]*)(\.[0-9]+)?')) AS numbers
-    FROM (SELECT file_id, phase, unnest(['taxi_park', 'stage', 'branch_code', 'strata']) AS column_name FROM stage_files)
+    FROM (SELECT *, unnest(['taxi_park', 'stage', 'branch_code', 'strata']) AS column_name FROM stage_files)
     LEFT JOIN (
         FROM stage_csv_scan UNPIVOT INCLUDE NULLS (cell FOR column_name IN (taxi_park, stage, branch_code, strata))
     ) c USING (file_id, phase, column_name)

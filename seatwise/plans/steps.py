@@ -35,7 +35,8 @@ def route_spellings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def route_stage_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """Look up the status and stratum of every listed route's stage, to see why a route finds no active one."""
-    routes = read_table(spark, data_dir, "route_list").selectExpr("route_code", "branch_code", f"{DECISION} AS decision")
+    routes = read_table(spark, data_dir, "route_list").select("route_code", "branch_code", DECISION)
+    routes = routes.withColumnRenamed(DECISION, "decision")
     return lookup_join(routes, read_table(spark, data_dir, "stage_roster"), ["branch_code"], ["status", "strata"])
 
 

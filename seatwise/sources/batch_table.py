@@ -8,8 +8,7 @@ from pyspark.sql.types import LongType, StructField, StructType
 
 from seatwise.operators.joins import join_on
 from seatwise.operators.versions import latest_row, latest_rows
-from seatwise.sources.parquet import replacing_writer
-from seatwise.workspace import finished_folders
+from seatwise.sources.folders import folder_entries, is_finished, write_folder
 
 BATCH = "_batch"
 SNAPSHOT_EVERY = 20
@@ -61,28 +60,27 @@ class BatchTable:
 
     def last_batch(self) -> int | None:
         """The number of the newest committed batch."""
-        folders = finished_folders(self.spark, self.path)
+        folders = self._folders()
         return _number(folders[-1]) if folders else None
 
     def read(self, *, before: int | None = None, only: DataFrame | None = None) -> DataFrame:
         """The table's content, as it was ``before`` a batch, and ``only`` for the keys in that frame."""
-        rows = self._scan(_current(finished_folders(self.spark, self.path), before))
+        rows = self._scan(self._folders(before))
         if only is not None:
             rows = join_on(rows, only, only.columns, "left_semi")
         return self.fold(rows).select(*self.schema.names)
 
     def changes(self, *, before: int | None = None) -> DataFrame:
         """The rows that ``read`` would fold, for questions that a plain scan can answer."""
-        return self._scan(_current(finished_folders(self.spark, self.path), before)).drop(BATCH)
+        return self._scan(self._folders(before)).drop(BATCH)
 
     def written_by(self, batch: int) -> DataFrame:
-        """The rows in one batch's folder: its changes, or the whole table if it made a snapshot."""
-        folders = [name for name in finished_folders(self.spark, self.path) if _number(name) == batch]
-        return self._scan(folders).drop(BATCH)
+        """The rows in a committed batch's folder: its changes, or the whole table if it made a snapshot."""
+        return self._scan(self._folders(batch + 1)[-1:]).drop(BATCH)
 
     def write(self, changes: DataFrame, batch: int) -> None:
         """Commit a batch, unless it or a later one is committed already."""
-        folders = _current(finished_folders(self.spark, self.path))
+        folders = self._folders()
         if folders and _number(folders[-1]) >= batch:
             return
         number = F.lit(batch).cast("long").alias(BATCH)
@@ -90,7 +88,17 @@ class BatchTable:
         if len(folders) >= self.snapshot_every:
             whole = self.fold(self._scan(folders).unionByName(rows))
             rows, kind = whole.select(*self.schema.names, number), "snapshot"
-        replacing_writer(rows).parquet(f"{self.path}/{batch:012d}-{kind}")
+        write_folder(rows, f"{self.path}/{batch:012d}-{kind}")
+
+    def _folders(self, before: int | None = None) -> list[str]:
+        """The newest committed snapshot and the committed changes since, oldest first."""
+        folders: list[str] = []
+        for name in reversed(folder_entries(self.spark, self.path)):
+            if is_finished(self.spark, f"{self.path}/{name}") and (before is None or _number(name) < before):
+                folders.insert(0, name)
+                if name.endswith("snapshot"):
+                    break
+        return folders
 
     def _scan(self, folders: Sequence[str]) -> DataFrame:
         schema = StructType([*self.schema.fields, StructField(BATCH, LongType())])
@@ -102,10 +110,3 @@ class BatchTable:
 
 def _number(folder: str) -> int:
     return int(folder.partition("-")[0])
-
-
-def _current(folders: Sequence[str], before: int | None = None) -> list[str]:
-    """The newest snapshot and the changes since."""
-    folders = [name for name in folders if before is None or _number(name) < before]
-    snapshots = [position for position, name in enumerate(folders) if name.endswith("snapshot")]
-    return folders[max(snapshots, default=0) :]

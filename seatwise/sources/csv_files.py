@@ -9,7 +9,7 @@ from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 from seatwise.functions.numbers import plain_decimal
 from seatwise.functions.text import MISSING, clean_cell
 from seatwise.operators.columns import named
-from seatwise.sources.parquet import replacing_writer
+from seatwise.sources.folders import write_folder
 
 # Records may hold line breaks, so a file is read by one task. This keeps that task small.
 MAX_RECORDS_PER_FILE = 100_000
@@ -28,7 +28,10 @@ def write_csv(df: DataFrame, path: str, order_by: Sequence[str] = ()) -> None:
     """
     if order_by:
         df = df.orderBy(*[named(name).asc_nulls_last() for name in order_by])
-    replacing_writer(df.select(*[_as_cell(field) for field in df.schema])).options(
+    write_folder(
+        df.select(*[_as_cell(field) for field in df.schema]),
+        path,
+        "csv",
         header=True,
         escape='"',
         lineSep="\n",
@@ -39,7 +42,7 @@ def write_csv(df: DataFrame, path: str, order_by: Sequence[str] = ()) -> None:
         # A record that starts with the comment character gets quotes; one that starts with a comma has them anyway.
         comment=",",
         maxRecordsPerFile=MAX_RECORDS_PER_FILE,
-    ).csv(path)
+    )
 
 
 def _as_cell(field: StructField) -> Column:

@@ -11,8 +11,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from seatwise.sources.csv_files import write_csv
-from seatwise.sources.parquet import replacing_writer, write_table
-from seatwise.workspace import finished_folders, new_folder
+from seatwise.sources.folders import finished_folders, write_folder
+from seatwise.sources.parquet import write_table
+from seatwise.workspace import new_folder
 
 # The headers under which the published hourly files show three of their columns.
 DISPLAY_HEADERS = {
@@ -55,4 +56,4 @@ class OutputFolder:
 
     def report(self, df: DataFrame, *name: str) -> None:
         """Replace a report."""
-        replacing_writer(df).parquet(self.path("reports", *name))
+        write_folder(df, self.path("reports", *name))

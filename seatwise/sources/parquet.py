@@ -2,23 +2,16 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-
-def replacing_writer(df: DataFrame) -> DataFrameWriter:
-    """A writer that replaces its whole folder and marks it as finished, whatever the session's defaults."""
-    return (
-        df.write.mode("overwrite")
-        .option("partitionOverwriteMode", "static")
-        .option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-    )
+from seatwise.sources.folders import write_folder
 
 
 def write_table(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Replace the table at ``path`` and return it as stored."""
-    replacing_writer(df).partitionBy(*partition_by).parquet(path)
+    write_folder(df, path, partition_by=partition_by)
     return read_stored(df.sparkSession, path, df.schema)
 
 
@@ -27,7 +20,7 @@ def replace_phase(df: DataFrame, path: str, phase: str) -> None:
 
     The phase's folder is written directly. A dynamic overwrite would keep the old rows if there are no new ones.
     """
-    replacing_writer(df.where(F.col("phase") == phase).drop("phase")).parquet(f"{path}/phase={phase}")
+    write_folder(df.where(F.col("phase") == phase).drop("phase"), f"{path}/phase={phase}")
 
 
 def read_stored(spark: SparkSession, path: str, schema: StructType) -> DataFrame:

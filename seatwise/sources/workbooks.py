@@ -63,13 +63,14 @@ def unpack_current(uploads: DataFrame, wanted: Column) -> DataFrame:
 
 
 def unpack_uploads(uploads: DataFrame, only: DataFrame | None = None) -> DataFrame:
-    """Blocks of all uploads, or of those whose ``file_id`` is in ``only``.
+    """Blocks of all uploads, or of those whose ``file_id`` is listed, once, in ``only``.
 
     A file that cannot be read gives a single block that names its ``problem``.
     """
-    files = spread(uploads, "file_id")
+    # One shuffle of the contents serves to spread the work, to drop repeated deliveries and to join.
+    files = spread(uploads, "file_id").dropDuplicates(["file_id"])
     if only is not None:
-        files = files.join(only, "file_id", "left_semi")
+        files = files.join(only, "file_id")
     schema = StructType(files.select(*UPLOAD).schema.fields + StructType.fromDDL(xlsx.BLOCK_SCHEMA).fields)
     arrow_schema = to_arrow_schema(schema)
     unpack = xlsx.unpack

@@ -12,13 +12,13 @@ from seatwise.operators.departures import is_late, judge
 from seatwise.operators.quantiles import summarize_counts
 from seatwise.operators.summaries import ROUTE_HOUR, distinct_headways
 from seatwise.operators.versions import latest_row
-from seatwise.plans.trial import Trial
+from seatwise.plans.trial import Trial, with_phase
 from seatwise.sources.batch_table import BatchTable, summed, upserted
 from seatwise.sources.outputs import OutputFolder
 from seatwise.sources.parquet import read_stored
 from seatwise.sources.schemas import INPUTS
 from seatwise.streaming.feeds import backfill
-from seatwise.workspace import run_together
+from seatwise.workspace import alongside
 
 VERSION = ("obs_id", "submitted_at")
 JUDGED_ON = ("phase", "route_code", "departed_at", "hr", "headway")
@@ -41,7 +41,9 @@ class DepartureTable(ABC):
     def absorb(self, batch: DataFrame, batch_id: int) -> None:
         """Log the batch, and update the result for the departures that it touches."""
         earlier = self.log.read(before=batch_id, only=batch.select("obs_id"))
-        run_together(self.out.spark, lambda: self.log.write(batch, batch_id), lambda: self.update(earlier, batch, batch_id))
+        with alongside(self.out.spark) as start:
+            start(lambda: self.log.write(batch, batch_id))
+            self.update(earlier, batch, batch_id)
 
     @abstractmethod
     def update(self, earlier: DataFrame, batch: DataFrame, batch_id: int) -> None:
@@ -174,7 +176,7 @@ class TargetCompliance(TalliedFigures):
 
 def hourly_targets(flat_roster: DataFrame, merged: DataFrame) -> DataFrame:
     """The strictest target for each observed route code and hour. A merged route passes its own to its members."""
-    members = flat_roster.select(F.lit(FLAT), "route_code_2", "route_code").distinct().toDF("phase", "route_code", "member")
+    members = with_phase(flat_roster.selectExpr("route_code_2 AS route_code", "route_code AS member").distinct(), FLAT)
     return (
         merged.groupBy("phase", "route_code", "start_hour")
         .agg(F.min("target_freq_route").alias("target"))

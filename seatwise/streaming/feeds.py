@@ -7,8 +7,8 @@ from typing import Protocol
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
+from seatwise.sources.folders import is_finished, write_folder
 from seatwise.sources.outputs import OutputFolder
-from seatwise.sources.parquet import replacing_writer
 from seatwise.sources.schemas import INPUTS
 from seatwise.sources.tables import read_table, table_path
 
@@ -46,15 +46,13 @@ def backfill(live: LiveTable, data_dir: str, batches: int = BACKFILL_BATCHES) ->
 
     A table of enough files is streamed where it lies. One of fewer files is first divided into deliveries.
     """
-    spark, path = live.out.spark, table_path(data_dir, live.source)
+    spark, deliveries = live.out.spark, live.out.path("deliveries")
     table = read_table(spark, data_dir, live.source)
-    divided = "deliveries" in live.out.finished()
-    if divided or len(table.inputFiles()) < max(batches, 2):
-        path = live.out.path("deliveries")
-        if not divided:
-            rows_per_file = min(math.ceil(table.count() / batches), MAX_DELIVERY_ROWS)
-            replacing_writer(table.select(*live.columns)).option("maxRecordsPerFile", rows_per_file).parquet(path)
-        table = spark.read.schema(table.schema).parquet(path)
-    stream = arriving(spark, path, live.source, math.ceil(len(table.inputFiles()) / batches))
+    if len(table.inputFiles()) < max(batches, 2) and not is_finished(spark, deliveries):
+        rows_per_file = min(math.ceil(table.count() / batches), MAX_DELIVERY_ROWS)
+        write_folder(table.select(*live.columns), deliveries, maxRecordsPerFile=rows_per_file)
+    path = deliveries if is_finished(spark, deliveries) else table_path(data_dir, live.source)
+    files = spark.read.schema(table.schema).parquet(path).inputFiles()
+    stream = arriving(spark, path, live.source, math.ceil(len(files) / batches))
     follow(stream, live).trigger(availableNow=True).start().awaitTermination()
     return live.read()

@@ -3,15 +3,18 @@
 import re
 import tempfile
 import uuid
-from collections.abc import Callable
-from concurrent.futures import ThreadPoolExecutor
+from collections.abc import Callable, Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import Any
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
-SUCCESS_MARKER = "_SUCCESS"
+MAX_CONCURRENT_ACTIONS = 8
+
+Action = Callable[[], Any]
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -48,23 +51,26 @@ def spread(df: DataFrame, *keys: str) -> DataFrame:
     return df.repartition(tasks, *keys)
 
 
-def finished_folders(spark: SparkSession, parent: str) -> list[str]:
-    """Names of the folders directly under ``parent`` whose write was committed, in ascending order."""
-    context = spark.sparkContext
-    hadoop_path = context._jvm.org.apache.hadoop.fs.Path
-    root = hadoop_path(parent)
-    files = root.getFileSystem(context._jsc.hadoopConfiguration())
-    if not files.exists(root):
-        return []
-    children = [status.getPath() for status in files.listStatus(root) if status.isDirectory()]
-    return sorted(child.getName() for child in children if files.exists(hadoop_path(child, SUCCESS_MARKER)))
+@contextmanager
+def alongside(spark: SparkSession) -> Iterator[Callable[[Action], Future]]:
+    """Yield a function that starts a Spark action without waiting for it.
+
+    Leaving the block waits for all started actions, and then raises the first failure among them.
+    """
+    started: list[Future] = []
+    with ThreadPoolExecutor(MAX_CONCURRENT_ACTIONS) as pool:
 
+        def start(action: Action) -> Future:
+            started.append(pool.submit(inheritable_thread_target(spark)(action)))
+            return started[-1]
 
-def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
-    """Submit independent Spark actions side by side and return their results in order.
+        yield start
+    for future in started:
+        future.result()
 
-    All actions run to their end before the first failure is raised.
-    """
-    with ThreadPoolExecutor(max(len(actions), 1)) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+
+def run_together(spark: SparkSession, *actions: Action) -> list[Any]:
+    """Run independent Spark actions side by side and return their results in order."""
+    with alongside(spark) as start:
+        futures = [start(action) for action in actions]
     return [future.result() for future in futures]

@@ -10,11 +10,13 @@ from datetime import datetime, timedelta
 
 NAN, INF = float("nan"), float("inf")
 
-NAMES = ["north gate", "AB-CD (3RD LANE)", "o'NEIL's", 'the "big", one', "two\nlines", " padded ", "NA", "", "ÉÑ ŋa", None]
+NAMES = ["north gate", "AB-CD (3RD LANE)", "o'NEIL's", 'the "big", one', "two\nlines", " padded "]
+NAMES += ["NA", "", "ÉÑ ŋa", None]
 PARKS = ["old", "old", "old", "new", "#1 park", "a, b", "NA", "", None]
 STRATA = ["A", "A", "A", "A", "B", "B", "C", "a", "NA", "", None]
 FLAT_WINDOWS = ["9-1"] * 6 + ["10-2", "8-12", "11 - 3", "3-7", "9-13-2", "9am-1pm", "9", "NA", "22-30", "0-4", None]
-LINKED_WINDOWS = ["9am-1pm"] * 5 + ["10am-2pm", "6am-10am", "11AM-3PM", "12 pm - 4 pm", "1pm-7pm", "12am-11", "NA", None]
+LINKED_WINDOWS = ["9am-1pm"] * 5 + ["10am-2pm", "6am-10am", "11AM-3PM", "12 pm - 4 pm", "1pm-7pm", "12am-11"]
+LINKED_WINDOWS += ["NA", None]
 FARES = ["1000", "2500.0", " 3000 ", "1500.5", "0", "9000-10000", "3000-varies", "4000-", "2,500", "1e3", "NA", None]
 HEADWAYS = [None, NAN, INF, -3.0, 0.0, 2.5, 900.0] + [float(minutes) for minutes in range(3, 40, 2)]
 # The night in which clocks in New York skip an hour.
@@ -108,7 +110,8 @@ def odd_tables(seed: int) -> dict[str, list[dict]]:
             record = [cells.get(name, pick(PARKS)) for name in header]
             writer.writerow(mostly(record, record[1:], [*record, "spare"]) or [])
         content = pick(["", "\N{BYTE ORDER MARK}"]) + text.getvalue()
-        return {"file_id": number, "phase": pick(["phase2", "phase3"]), "file_path": f"{number}.csv", "content": content}
+        phase = pick(["phase2", "phase3"])
+        return {"file_id": number, "phase": phase, "file_path": f"{number}.csv", "content": content}
 
     return {
         "departures": with_copies(departures),

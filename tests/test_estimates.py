@@ -95,7 +95,8 @@ def test_bootstrap_intervals_match_plain_resampling(spark, data_dir, accepted):
 def test_a_route_in_many_blocks_is_resampled_as_one_and_repeatably(spark):
     rng = np.random.default_rng(1)
     values = np.concatenate([rng.exponential(20, 3 * resampling.BLOCK_SIZE), np.full(3000, 5.0)])
-    departures = frame(spark, [("p", "hot", value) for value in values], "phase string, route_code string, headway double")
+    rows = [("p", "hot", value) for value in values]
+    departures = frame(spark, rows, "phase string, route_code string, headway double")
     (row,) = resampling.bootstrap_intervals(departures).collect()
     assert row.mean_headway == pytest.approx(values.mean())
     assert brackets_the_bootstrap(row, values)
@@ -157,11 +158,12 @@ def test_p_values_match_plain_reassignment(spark, data_dir):
         strata = [units for _, units in baselines[baselines["phase"] == row.phase].groupby("strata", dropna=False)]
         values = pd.concat(strata)[row.measure].to_numpy()
         treated = np.hstack(
-            [rng.random((4000, len(units))).argsort() < (len(units) + rng.integers(2, size=(4000, 1))) // 2 for units in strata]
+            [rng.random((4000, n)).argsort() < (n + rng.integers(2, size=(4000, 1))) // 2 for n in map(len, strata)]
         )
         sides = [np.ma.masked_invalid(np.where(side, values, np.nan)).mean(axis=1) for side in (treated, ~treated)]
         gaps = abs(sides[0] - sides[1]).filled(np.inf)
-        assert row.difference == pytest.approx(balance.loc[row[:2], "mean_treatment"] - balance.loc[row[:2], "mean_control"])
+        means = balance.loc[row[:2]]
+        assert row.difference == pytest.approx(means["mean_treatment"] - means["mean_control"])
         assert row.p_value == pytest.approx(np.mean(gaps >= abs(row.difference) - 1e-9), abs=0.06)
 
 
@@ -179,8 +181,9 @@ def test_filled_hours_equal_a_dense_least_squares_fit(spark, data_dir):
 
 
 def test_an_hour_is_filled_only_along_a_chain_of_observations(spark):
-    observed = [("a", 7, 10.0), ("a", 8, 20.0), ("b", 8, 5.0), ("b", 9, 15.0), ("c", 15, 8.0), ("c", 16, 4.0), ("d", 16, 1.0)]
-    stats = frame(spark, [("p", *row) for row in observed], "phase string, route_code string, start_hour int, oaf double")
+    observed = [("a", 7, 10), ("a", 8, 20), ("b", 8, 5), ("b", 9, 15), ("c", 15, 8), ("c", 16, 4), ("d", 16, 1)]
+    rows = [("p", *row) for row in observed]
+    stats = frame(spark, rows, "phase string, route_code string, start_hour int, oaf double")
     expected = [("a", 9, 2, 60.0), ("d", 15, 1, 2.0), ("a", 15, 2, None), ("a", 0, 2, None), ("new", 8, 0, None)]
     wanted = frame(spark, [("p", *row[:2]) for row in expected], "phase string, route_code string, start_hour int")
     assert_same_rows(estimate_hours(wanted, stats, ["p"]).drop("phase"), expected)
@@ -222,7 +225,8 @@ def least_scatter(points: np.ndarray, k: int) -> float:
         centres = rng.choice(points, k, replace=False)
         for _ in range(25):
             gaps = ((points[:, None] - centres) ** 2).sum(axis=2)
-            centres = np.array([points[gaps.argmin(axis=1) == label].mean(axis=0) for label in set(gaps.argmin(axis=1))])
+            nearest = gaps.argmin(axis=1)
+            centres = np.array([points[nearest == label].mean(axis=0) for label in set(nearest)])
         best = min(best, gaps.min(axis=1).sum())
     return best
 
@@ -266,7 +270,8 @@ def test_inclusion_chances_rank_and_average_well_on_unseen_routes(spark, sample_
 
 
 def test_a_route_is_scored_without_its_own_label(spark, odd_data):
-    routes, stats = describe_routes(read_table(spark, odd_data, "route_list")), read_table(spark, odd_data, "hourly_stats")
+    routes = describe_routes(read_table(spark, odd_data, "route_list"))
+    stats = read_table(spark, odd_data, "hourly_stats")
     before = {row.route_code: row for row in inclusion_chances(routes, stats).collect()}
     code = min(code for code, row in before.items() if row.label == 1)
     flipped = routes.withColumn("label", F.when(F.col("route_code") == code, 0).otherwise(F.col("label")))

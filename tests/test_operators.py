@@ -25,7 +25,8 @@ TINY_BATCHES = {"spark.sql.execution.arrow.maxRecordsPerBatch": 2}
 
 @pytest.fixture(params=[4, 10_000], ids=["sliced", "whole"])
 def either_path(request, spark):
-    with configured(spark, {MAX_GROUP_ROWS_SETTING: request.param, "spark.sql.adaptive.coalescePartitions.enabled": False}):
+    settings = {MAX_GROUP_ROWS_SETTING: request.param, "spark.sql.adaptive.coalescePartitions.enabled": False}
+    with configured(spark, settings):
         yield
 
 
@@ -179,5 +180,6 @@ def test_suggestions_are_all_pairs_within_one_edit(spark):
     near = [(a, b, apart) for a in listed for b in observed if (apart := distance(plain(a), plain(b))) <= 1]
     candidates = Counter(a for a, _, _ in near)
     rows = [("p", code, ROSTER_ONLY) for code in listed] + [("p", code, SURVEY_ONLY) for code in observed]
-    found = suggest_codes(frame(spark, [*rows, ("q", "a", SURVEY_ONLY)], "phase string, route_code string, side string"))
+    rows.append(("q", "a", SURVEY_ONLY))
+    found = suggest_codes(frame(spark, rows, "phase string, route_code string, side string"))
     assert_same_rows(found, [("p", a, b, apart, candidates[a]) for a, b, apart in near])

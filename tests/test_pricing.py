@@ -3,6 +3,7 @@
 import pytest
 
 from seatwise.design import FLAT, LINKED, PricingRule
+from seatwise.operators.rosters import DECISION
 from seatwise.plans import pricing, steps
 from seatwise.plans.trial import Trial
 from tests.support import assert_same_rows, write_inputs
@@ -10,7 +11,8 @@ from tests.support import assert_same_rows, write_inputs
 
 def hours(phase, code, figures, stage="12: Hilltop"):
     return [
-        {"phase": phase, "park_name": "old", "stage": stage, "route_code": code, "hr": hr, "n": n, "mean": mean, "p75": p75}
+        {"phase": phase, "park_name": "old", "stage": stage, "route_code": code}
+        | {"hr": hr, "n": n, "mean": mean, "p75": p75}
         for hr, n, mean, p75 in figures
     ]
 
@@ -26,7 +28,7 @@ def flat_route(code, window="9-1", fare="1000", merged=None, decision="Yes"):
 
 
 def linked_route(code, branch, fares):
-    return {"route_code": code, "branch_code": branch, "fares": fares, "final_ish_decision_for_stage_meetings": "include"}
+    return {"route_code": code, "branch_code": branch, "fares": fares, DECISION: "include"}
 
 
 @pytest.fixture(scope="module")
@@ -122,7 +124,8 @@ def test_refused_excepted_and_misread_routes_get_no_offer(offers):
 
 def test_the_corrected_reading_recovers_evening_windows_and_high_fares(spark, data_dir):
     sheet = pricing.linked_payment_corrected(spark, data_dir).select("route_code", "tend", "payment_value")
-    assert_same_rows(sheet, [("by_hand", "13:00", 70000.0), ("disputed", "13:00", 28000.0), ("evening", "19:00", 7000.0)])
+    expected = [("by_hand", "13:00", 70000.0), ("disputed", "13:00", 28000.0), ("evening", "19:00", 7000.0)]
+    assert_same_rows(sheet, expected)
 
 
 def test_weighting_would_lower_the_pooled_target(spark, data_dir):

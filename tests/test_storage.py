@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from seatwise import workspace
 from seatwise.sources.batch_table import BatchTable, appended, replaced, summed, upserted
+from seatwise.sources.folders import write_folder
 from seatwise.sources.parquet import read_stored, replace_phase
 from tests.support import assert_same_rows, file_stamps, frame
 
@@ -81,3 +82,12 @@ def test_replacing_a_phase_leaves_the_others_untouched(spark, tmp_path):
     # A made-up broken file in the other phase shows that it is not opened.
     (tmp_path / "phase=q" / "broken.parquet").write_text("not a table")
     assert read_stored(spark, str(tmp_path), table.schema).where("phase = 'p'").count() == 4
+
+
+def test_a_path_that_is_no_earlier_output_is_never_replaced(spark, tmp_path):
+    notes = tmp_path / "notes.txt"
+    notes.write_text("keep me")
+    for path in (tmp_path, notes):
+        with pytest.raises(FileExistsError, match="notes.txt"):
+            write_folder(spark.range(3), str(path))
+    assert notes.read_text() == "keep me"

@@ -76,7 +76,8 @@ def test_an_invalid_correction_withdraws_a_route_hour(spark, odd_data, tmp_path)
     accepted = stated("departure_ingest", odd_data).drop_columns("survey_day").to_pylist()[0]
     sent = accepted["departed_at"]
     live, inbox = departures.HourlyFigures(OutputFolder(spark, str(tmp_path / "out"))), tmp_path / "inbox"
-    for year, headway, expected in [(2026, 8.0, [(1, 8.0)]), (2028, None, []), (2027, 9.0, []), (2029, 4.0, [(1, 4.0)])]:
+    arrivals = [(2026, 8.0, [(1, 8.0)]), (2028, None, []), (2027, 9.0, []), (2029, 4.0, [(1, 4.0)])]
+    for year, headway, expected in arrivals:
         version = {**accepted, "headway": headway, "submitted_at": sent.replace(year=year)}
         data_dir = write_inputs(tmp_path / str(year), departures=[version])
         deliver(pq.read_table(f"{data_dir}/departures.parquet"), inbox, str(year))

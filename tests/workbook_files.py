@@ -32,7 +32,7 @@ def build_workbook(sheets: dict[str, list[list]]) -> bytes:
         return f'<c r="{address}" t="{kind}">{inner}</c>'
 
     def row(number: int, values: list) -> str:
-        cells = [cell(f"{letters}{number}", value) for letters, value in zip(COLUMN_LETTERS, values) if value is not None]
+        cells = [cell(f"{at}{number}", value) for at, value in zip(COLUMN_LETTERS, values) if value is not None]
         return f'<row r="{number}">{"".join(cells)}</row>'
 
     def links(*targets: tuple[str, str]) -> str:
@@ -45,20 +45,24 @@ def build_workbook(sheets: dict[str, list[list]]) -> bytes:
     with zipfile.ZipFile(content, "w") as package:
         for part, name in parts.items():
             rows = "".join(row(number, values) for number, values in enumerate(sheets[name], 1))
-            package.writestr(part[1:], f'<worksheet xmlns="{SHEET_NAMESPACE}"><sheetData>{rows}</sheetData></worksheet>')
+            sheet = f'<worksheet xmlns="{SHEET_NAMESPACE}"><sheetData>{rows}</sheetData></worksheet>'
+            package.writestr(part[1:], sheet)
         package.writestr("_rels/.rels", links(("officeDocument", "xl/workbook.xml")))
         package.writestr(
             "xl/workbook.xml",
             f'<workbook xmlns="{SHEET_NAMESPACE}" xmlns:r="{LINK_NAMESPACE}"><sheets>{tabs}</sheets></workbook>',
         )
         package.writestr(
-            "xl/_rels/workbook.xml.rels", links(("sharedStrings", "strings.xml"), *[("worksheet", part) for part in parts])
+            "xl/_rels/workbook.xml.rels",
+            links(("sharedStrings", "strings.xml"), *[("worksheet", part) for part in parts]),
         )
         package.writestr("xl/strings.xml", f'<sst xmlns="{SHEET_NAMESPACE}">{"".join(strings)}</sst>')
     return content.getvalue()
 
 
-def upload(file_id: int, path: str, content: bytes, kind: str = "statistics", phase: str = "phase2", day: int = 1) -> dict:
+def upload(
+    file_id: int, path: str, content: bytes, kind: str = "statistics", phase: str = "phase2", day: int = 1
+) -> dict:
     """A row of the ``workbooks`` table."""
     return {
         "file_id": file_id,
