@@ -20,8 +20,8 @@ from seatwise.plans import (
 from seatwise.streaming import departures, roster, workbooks
 
 JOB_MODULES = (
-    *(runs, preparation, pricing, randomization, revisions, uploads, fieldwork, audits, estimates, steps),
-    *(departures, roster, workbooks),
+    runs, preparation, pricing, randomization, revisions, uploads, fieldwork, audits, estimates, steps,
+    departures, roster, workbooks,
 )
 
 

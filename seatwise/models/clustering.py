@@ -124,7 +124,7 @@ def _describe(labelled: DataFrame, group: str, axes: int, k: int) -> DataFrame:
         )
         .withColumn("short", F.expr(f"size(ranked) < {k} AND largest IS NOT NULL"))
         .selectExpr(
-            *(group, "short", "ranked.label AS labels", "ranked.mean AS means"),
+            group, "short", "ranked.label AS labels", "ranked.mean AS means",
             "IF(short, concat(array_remove(ranked.mean, largest.mean), largest.extremes), ranked.mean) AS centres",
         )
     )

@@ -48,7 +48,7 @@ def forecast_last_days(accepted: DataFrame, days: int = 7, quantile: float = 0.7
     expected = _expected_logs(cells.withColumn("expected", F.lit(level).cast("double")))
     predicted = F.expm1(F.col("expected") + NormalDist().inv_cdf(quantile) * scatter)
     return expected.where("n_test > 0").select(
-        *("phase", "route_code", "hr", "n_train", "n_test"),
+        "phase", "route_code", "hr", "n_train", "n_test",
         F.round(F.when(predicted < 0, 0.0).otherwise(predicted), 4).alias("predicted"),
     )
 

@@ -30,7 +30,7 @@ def estimate_hours(wanted: DataFrame, stats: DataFrame, phases: Sequence[str]) -
         {"effects": F.create_map(*effects)[F.col("phase")], "islands": F.create_map(*islands)[F.col("phase")]}
     ).withColumn("level", F.expr("aggregate(cells, total, (rest, cell) -> rest - cell.n * effects[cell.hour]) / n"))
     return wanted.join(fitted, _ROUTE, "left").selectExpr(
-        *(*_ROUTE, "start_hour", "coalesce(n, 0) AS n_observed"),
+        *_ROUTE, "start_hour", "coalesce(n, 0) AS n_observed",
         "IF(islands[start_hour] = islands[cells[0].hour], exp(level + effects[start_hour]), NULL) AS estimated_headway",
     )
 

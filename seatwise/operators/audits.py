@@ -51,7 +51,7 @@ def suggest_codes(unmatched: DataFrame) -> DataFrame:
             .selectExpr("*", "explode(sequence(0, length(plain))) AS kept")
             .selectExpr("*", "explode(IF(kept < length(plain), array(0, 1), array(0))) AS skipped")
             .selectExpr(
-                *("phase", f"route_code AS {name}_code"),
+                "phase", f"route_code AS {name}_code",
                 "xxhash64(kept, left(plain, kept), substr(plain, kept + skipped + 1)) AS entry",
             )
         )

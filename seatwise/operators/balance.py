@@ -50,7 +50,7 @@ def compare_groups(assigned: DataFrame, by: Sequence[str] = ("phase",)) -> DataF
             ]
         )
         .selectExpr(
-            *(*by, "measure", "n_treatment", "n_control", "mean_treatment", "mean_control"),
+            *by, "measure", "n_treatment", "n_control", "mean_treatment", "mean_control",
             """CASE WHEN least(n_treatment, n_control) > 1 AND (varies_treatment OR varies_control)
                THEN try_divide(mean_treatment - mean_control, sqrt((variance_treatment + variance_control) / 2))
                END AS std_diff""",

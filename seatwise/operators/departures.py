@@ -65,7 +65,7 @@ def clock_issues(departures: DataFrame) -> DataFrame:
         with_previous(timed, ["form_id"], ["departed_at", "obs_id"], size_bound=size_bound)
         .where(F.isnotnull("previous") & F.isnotnull(issue))
         .select(
-            *("obs_id", "form_id", F.col("previous.obs_id").alias("previous_obs_id"), headway.alias("headway")),
+            "obs_id", "form_id", F.col("previous.obs_id").alias("previous_obs_id"), headway.alias("headway"),
             (seconds / 60).alias("clock_gap"),
             issue.alias("issue"),
         )
@@ -75,7 +75,7 @@ def clock_issues(departures: DataFrame) -> DataFrame:
 def observer_scores(departures: DataFrame) -> DataFrame:
     """Per observer: forms and departures, and how many were accepted, rounded, corrected or late."""
     versions = departures.select(
-        *("obs_id", "submitted_at", "observer_id", "form_id", "departed_at", "headway"),
+        "obs_id", "submitted_at", "observer_id", "form_id", "departed_at", "headway",
         F.isnull(rejection_reason()).alias("accepted"),
     )
     history = [varies("headway").alias("corrected"), F.min("submitted_at").alias("first_submitted_at")]

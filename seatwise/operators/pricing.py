@@ -35,13 +35,15 @@ def window_join(roster: DataFrame, stats: DataFrame, keys: Sequence[str] = ("rou
     """Pair each roster row with the statistics of its route from ``tstart`` up to, not including, ``tend``.
 
     Windows are unrolled into hours, so only wanted pairs are formed and a busy route spreads over its hours.
-    Rows without a code all match one another; the statistics among them are salted by their headway.
+    Rows without a code all match one another; the statistics among them are salted by their headway. Both sides
+    grow with the trial, and statistics compress so well that Spark would take them for small, so it is told to merge.
     """
     uncoded = F.isnull("route_code")
-    salts = F.sequence(F.lit(0), F.when(uncoded, UNCODED_SALTS - 1).otherwise(0))
-    hours = roster.withColumn("start_hour", F.explode(window_hours("tstart", "tend")))
-    salted = stats.withColumn("_salt", F.when(uncoded, F.pmod(F.hash("oaf"), F.lit(UNCODED_SALTS))).otherwise(0))
-    return join_on(hours.withColumn("_salt", F.explode(salts)), salted, [*keys, "start_hour", "_salt"]).drop("_salt")
+    every_salt = F.explode(F.sequence(F.lit(0), F.when(uncoded, UNCODED_SALTS - 1).otherwise(0)))
+    own_salt = F.when(uncoded, F.pmod(F.hash("oaf"), F.lit(UNCODED_SALTS))).otherwise(0)
+    hours = roster.withColumn("start_hour", F.explode(window_hours("tstart", "tend"))).withColumn("_salt", every_salt)
+    pairs = join_on(hours.hint("merge"), stats.withColumn("_salt", own_salt), [*keys, "start_hour", "_salt"])
+    return pairs.drop("_salt")
 
 
 def route_hours(roster: DataFrame, stats: DataFrame, phase: str) -> DataFrame:
@@ -53,9 +55,9 @@ def route_hours(roster: DataFrame, stats: DataFrame, phase: str) -> DataFrame:
     else:
         pairs, merged = window_join(roster, stats.drop(*labels)), ()
     return pairs.select(
-        *(*LABELS, "route_code", "route_name", *merged, "strata", "treat_route", "treatment_window", "start_hour"),
+        *LABELS, "route_code", "route_name", *merged, "strata", "treat_route", "treatment_window", "start_hour",
         F.lit(1).alias("in_treatment_window"),
-        *("n_obs", *FIGURES.values(), "route_fare", "tstart", "tend"),
+        "n_obs", *FIGURES.values(), "route_fare", "tstart", "tend",
     )
 
 
@@ -77,7 +79,7 @@ def pool_roster(routes: DataFrame, stats: DataFrame) -> DataFrame:
     flat = f"phase = '{FLAT}'"
     own_labels = dict(zip(LABELS, ("taxi_park", "branch_code", "stage")))
     terms = routes.groupBy(
-        *("route_code", "phase", "strata", "route_code_2", "route_name_2", "tstart", "tend"),
+        "route_code", "phase", "strata", "route_code_2", "route_name_2", "tstart", "tend",
         *[F.expr(f"IF({flat}, NULL, {own}) AS roster_{label}") for label, own in own_labels.items()],
     ).agg(F.count("*").alias("copies"), F.max("route_fare").alias("route_fare"))
     hours = window_join(terms, stats, ("route_code", "phase")).withColumns(
@@ -164,7 +166,7 @@ def target_headways(
     routes = pooled.groupBy(*PRICED_ROUTE).agg(F.avg("oaf").alias("mean_headway"))
     routes = routes.withColumn("computed_target", _target("mean_headway", rule.divisor, rule.step))
     return _with_overrides(routes, overrides).selectExpr(
-        *(*PRICED_ROUTE, "mean_headway", "computed_target"),
+        *PRICED_ROUTE, "mean_headway", "computed_target",
         "override IS NOT NULL AS overridden",
         "coalesce(override, computed_target) AS target_freq_route",
     )
@@ -176,7 +178,7 @@ def merged_hours(pooled: DataFrame, overrides: DataFrame | None = None, rule: Pr
         _hours_to_price(pooled, overrides)
         .withColumn("target_freq_route", F.coalesce("override", _target("mean_headway", rule.divisor, rule.step)))
         .select(
-            *(*PRICED_ROUTE, "start_hour", "oaf", "p75_oaf", "max_route_fare", "target_freq_route"),
+            *PRICED_ROUTE, "start_hour", "oaf", "p75_oaf", "max_route_fare", "target_freq_route",
             _seats(rule.capacity).alias("calculated_payments"),
         )
     )
@@ -236,7 +238,7 @@ def weighting_effects(pooled: DataFrame, rule: PricingRule = TRIAL_RULE) -> Data
             F.try_divide(F.sum("minutes"), F.sum("n_obs")).alias("weighted_headway"),
         )
         .select(
-            *(*PRICED_ROUTE, "mean_headway"),
+            *PRICED_ROUTE, "mean_headway",
             _target("mean_headway", rule.divisor, rule.step).alias("computed_target"),
             "weighted_headway",
             _target("weighted_headway", rule.divisor, rule.step).alias("weighted_target"),

@@ -118,7 +118,7 @@ def bootstrap_intervals(
         .groupBy(*route, "n")
         .agg(F.max("total").alias("total"), F.sort_array(F.collect_list("mean")).alias("means"))
         .selectExpr(
-            *("phase", "route_code", "n", "total / n AS mean_headway"),
+            "phase", "route_code", "n", "total / n AS mean_headway",
             f"get(means, int(ceil({tail}D * size(means))) - 1) AS low",
             f"get(means, int(ceil({1 - tail}D * size(means))) - 1) AS high",
         )
@@ -167,7 +167,7 @@ def permutation_test(
         .agg(F.sum("total").alias("total"), F.sum("n").alias("n"))
     )
     observed = balance_table(assigned, phases).selectExpr(
-        *("phase", "measure", "mean_treatment - mean_control AS difference", "n_treatment + n_control AS n_all"),
+        "phase", "measure", "mean_treatment - mean_control AS difference", "n_treatment + n_control AS n_all",
         "n_treatment * mean_treatment + n_control * mean_control AS total_all",
     )
     gap = F.expr("abs(try_divide(total, n) - try_divide(total_all - total, n_all - n))")

@@ -47,7 +47,7 @@ def prepare_flat_roster(route_roster: DataFrame, corrected: bool = False) -> Dat
     """Eligible routes with window and fare parsed. A route that is not merged is priced under its own code."""
     window = read_window("final_treatment_window", FLAT, corrected)
     return route_roster.where(is_eligible()).select(
-        *("taxi_park", "park_name", "stage", "branch_code", "strata", "route_code", "route_name"),
+        "taxi_park", "park_name", "stage", "branch_code", "strata", "route_code", "route_name",
         F.coalesce("route_code_2", "route_code").alias("route_code_2"),
         title_case(F.coalesce("route_name_2", "route_name")).alias("route_name_2"),
         "treat_route",
@@ -71,7 +71,7 @@ def active_stages(stage_roster: DataFrame, excluded_queues: DataFrame, corrected
 def included_routes(route_list: DataFrame) -> DataFrame:
     """The coded, included rows of the route sheet, with their code spelled as in the statistics."""
     return route_list.where(F.isnotnull("route_code") & is_included()).select(
-        *("branch_code", "stage_code", "census_route_id", "route_length"),
+        "branch_code", "stage_code", "census_route_id", "route_length",
         normalize_code("route_code").alias("route_code"),
         F.col("routes").alias("route_name"),
         F.col("fares").alias("route_fare"),
@@ -86,10 +86,10 @@ def prepare_linked_roster(routes: DataFrame, stages: DataFrame) -> DataFrame:
     """
     return join_on(routes, stages, ["branch_code"], "left").select(
         F.col("taxi_park").alias("park_name"),
-        *("branch_code", "stage_code", "stage", "strata", "treat_route", "route_name", "route_code"),
-        *("census_route_id", "route_length", "route_fare"),
+        "branch_code", "stage_code", "stage", "strata", "treat_route", "route_name", "route_code",
+        "census_route_id", "route_length", "route_fare",
         null_if_missing("final_time_window").alias("treatment_window"),
-        *("tstart", "tend"),
+        "tstart", "tend",
     )
 
 
@@ -110,7 +110,7 @@ def common_layout(roster: DataFrame, phase: str, corrected: bool = False) -> Dat
     return with_priced_terms(roster, phase, corrected).select(
         F.lit(phase).alias("phase"),
         *STAGE_COLUMNS,
-        *("route_code", "route_name", "route_code_2", "route_name_2", "tstart", "tend", "route_fare"),
+        "route_code", "route_name", "route_code_2", "route_name_2", "tstart", "tend", "route_fare",
     )
 
 

@@ -34,7 +34,7 @@ def prepare_stats(hourly_stats: DataFrame, stage_exceptions: DataFrame | None =
     if stage_exceptions is not None:
         hourly_stats = apply_stage_exceptions(hourly_stats, stage_exceptions)
     return hourly_stats.select(
-        *("phase", "park_name", extract_branch_code("stage").alias("branch_code"), "stage", "route_code", "route_name"),
+        "phase", "park_name", extract_branch_code("stage").alias("branch_code"), "stage", "route_code", "route_name",
         F.col("hr").alias("start_hour"),
         F.col("n").alias("n_obs"),
         *[finite(figure).alias(name) for figure, name in FIGURES.items()],

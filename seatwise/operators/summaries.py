@@ -84,7 +84,7 @@ def cumulative_coverage(accepted: DataFrame) -> DataFrame:
     )
     so_far = Window.partitionBy("phase").orderBy("survey_day")
     return daily.select(
-        *("phase", "survey_day", F.sum("n").over(so_far).alias("n_departures")),
+        "phase", "survey_day", F.sum("n").over(so_far).alias("n_departures"),
         *[F.hll_sketch_estimate(F.hll_union_agg(name).over(so_far)).alias(name) for name in covered],
     )
 

@@ -12,8 +12,8 @@ from seatwise.sources.outputs import OutputFolder
 from seatwise.sources.tables import read_table
 
 CLEAN_COLUMNS = (
-    *("obs_id", "form_id", "observer_id", "phase", "park_name", "stage", "route_code", "route_name"),
-    *("departed_at", "survey_day", "hr", "headway"),
+    "obs_id", "form_id", "observer_id", "phase", "park_name", "stage", "route_code", "route_name",
+    "departed_at", "survey_day", "hr", "headway",
 )
 BACKCHECK_ONE_IN = 10
 

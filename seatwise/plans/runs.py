@@ -2,21 +2,22 @@
 
 from collections.abc import Sequence
 from functools import partial
+from itertools import chain
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from seatwise.design import FLAT, LINKED, PHASES, PILOT, SEED, TRIAL_RULE, PricingRule
+from seatwise.design import FLAT, LINKED, PHASES, PILOT, SEED, TRIAL_RULE, WAVES, PricingRule
 from seatwise.operators.departures import latest_versions
-from seatwise.operators.summaries import ROUTE_LABELS, distinct_headways, summarize_hours
 from seatwise.plans import delivery
 from seatwise.plans.delivery import PAYMENT_INFO, PREPARED_FILES, TREATMENT_GROUPS
+from seatwise.plans.fieldwork import hourly_summary
 from seatwise.plans.trial import Trial
 from seatwise.sources import workbooks
 from seatwise.sources.csv_files import count_records
 from seatwise.sources.outputs import OutputFolder
 from seatwise.sources.tables import require_columns
-from seatwise.workspace import materialize, run_together
+from seatwise.workspace import alongside, materialize, run_together
 
 PHASE_INPUTS = {
     PILOT: ("pilot_strata",),
@@ -67,47 +68,60 @@ def payment_from_departures(
 ) -> DataFrame:
     """Price both waves from raw field observations: the seats that halve each route's headway, and their cost."""
     trial, out = Trial(spark, data_dir, rule=rule), OutputFolder(spark, out_dir)
-    departures = trial.table("departures")
-    latest, size_bound = run_together(
-        spark, lambda: materialize(latest_versions(departures, *ROUTE_LABELS)), lambda: distinct_headways(departures)
-    )
-    hourly, _ = run_together(
-        spark,
-        lambda: out.store(summarize_hours(latest.where("reason IS NULL"), size_bound), "hourly_stats", ["phase"]),
-        lambda: out.report(latest.where("reason IS NOT NULL"), "rejected_departures"),
-    )
-    sheet = materialize(trial.using(hourly_stats=hourly).payment_sheet())
-    delivery.publish_waves(sheet, out, PAYMENT_INFO)
+    rejected = latest_versions(trial.table("departures"), "form_id").where(F.isnotnull("reason"))
+    with alongside(spark) as start:
+        start(lambda: out.report(rejected, "rejected_departures"))
+        hourly = out.store(hourly_summary(spark, data_dir), "hourly_stats", ["phase"])
+        sheet = materialize(trial.using(hourly_stats=hourly).payment_sheet())
+        delivery.publish_waves(sheet, out, PAYMENT_INFO)
     return sheet
 
 
 def run_trial(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, phases: Sequence[str] = PHASES, seed: int = SEED
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    phases: Sequence[str] = PHASES,
+    seed: int = SEED,
+    stop_after_preparing: str | None = None,
 ) -> DataFrame:
     """Prepare and randomize the given phases, and return the number of records in each delivered file.
 
-    Started again on the same ``out_dir``, it keeps every finished output and redoes the others.
+    ``stop_after_preparing`` a wave leaves its draw and all later phases undone, so that its stage list can be
+    looked over first. Started again on the same ``out_dir``, after such a stop or after a failure, the run keeps
+    every finished output and makes the others.
     """
     trial, out = Trial(spark, data_dir), OutputFolder(spark, out_dir)
+    if not phases or not set(phases) <= set(PHASES):
+        raise ValueError(f"phases must be among {PHASES}, not {phases}")
+    phases = [phase for phase in PHASES if phase in phases]
+    if stop_after_preparing not in (None, *set(phases) & set(WAVES)):
+        raise ValueError(f"{stop_after_preparing} is not a wave that this run prepares")
     _open_run(trial, out, phases, seed)
-    return _complete_run(trial, out, phases, seed)
 
+    def deliver(phase: str) -> list[str]:
+        if phase != PILOT:
+            _prepare(trial, out, phase)
+        if phase != stop_after_preparing:
+            _randomize(trial, out, phase, seed)
+        return [out.path(phase, name) for name in out.finished(phase)]
 
-def trial_run_resumable(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, phases: Sequence[str] = PHASES, seed: int = SEED
-) -> DataFrame:
-    """Run the trial in two sittings: stop once the flat wave is prepared, then resume from the stored files."""
-    trial, out = Trial(spark, data_dir), OutputFolder(spark, out_dir)
-    _open_run(trial, out, phases, seed)
-    first_sitting = {PILOT: partial(_randomize, trial, out, PILOT, seed), FLAT: partial(_prepare, trial, out, FLAT)}
-    run_together(spark, *[step for phase, step in first_sitting.items() if phase in phases])
-    return run_trial(spark, data_dir, out.root, phases, seed)
+    due = phases[: phases.index(stop_after_preparing) + 1] if stop_after_preparing else phases
+    folders = run_together(spark, *[partial(deliver, phase) for phase in due])
+    return count_records(spark, list(chain(*folders))).selectExpr(
+        "split_part(folder, '/', -2) AS phase", "split_part(folder, '/', -1) AS output", "n_rows"
+    )
+
+
+def trial_run_resumable(spark: SparkSession, data_dir: str, out_dir: str | None = None, seed: int = SEED) -> DataFrame:
+    """Run the whole trial in two sittings: stop once the flat wave is prepared, then resume from the stored files."""
+    out_dir = OutputFolder(spark, out_dir).root
+    run_trial(spark, data_dir, out_dir, seed=seed, stop_after_preparing=FLAT)
+    return run_trial(spark, data_dir, out_dir, seed=seed)
 
 
 def _open_run(trial: Trial, out: OutputFolder, phases: Sequence[str], seed: int) -> None:
     """Check the inputs, and that the folder does not hold a run with other settings, before anything is written."""
-    if not phases or not set(phases) <= set(PHASES):
-        raise ValueError(f"phases must be among {PHASES}, not {phases}")
     require_columns(trial.spark, trial.data_dir, {name for phase in phases for name in PHASE_INPUTS[phase]})
     settings = f"seed {seed} on {str(trial.data_dir).rstrip('/')}"
     if RUN_SETTINGS not in out.finished("tables"):
@@ -118,24 +132,6 @@ def _open_run(trial: Trial, out: OutputFolder, phases: Sequence[str], seed: int)
         raise ValueError(f"{out.root} holds a run with {started_with}; it cannot be resumed with {settings}")
 
 
-def _complete_run(trial: Trial, out: OutputFolder, phases: Sequence[str], seed: int) -> DataFrame:
-    def complete(phase: str) -> None:
-        if phase != PILOT:
-            _prepare(trial, out, phase)
-        _randomize(trial, out, phase, seed)
-
-    phases = [phase for phase in PHASES if phase in phases]
-    run_together(trial.spark, *[partial(complete, phase) for phase in phases])
-    folders = [
-        out.path(phase, name)
-        for phase in phases
-        for name in ((TREATMENT_GROUPS,) if phase == PILOT else (*PREPARED_FILES, TREATMENT_GROUPS))
-    ]
-    return count_records(trial.spark, folders).selectExpr(
-        "split_part(folder, '/', -2) AS phase", "split_part(folder, '/', -1) AS output", "n_rows"
-    )
-
-
 def _prepare(trial: Trial, out: OutputFolder, phase: str) -> None:
     finished = {*out.finished(phase), *out.finished("reports", phase)}
     if not finished >= {*PREPARED_FILES, *delivery.PREPARATION_REPORTS[phase]}:

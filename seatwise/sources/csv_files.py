@@ -8,7 +8,7 @@ from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
 from seatwise.functions.numbers import plain_decimal
 from seatwise.functions.text import MISSING, clean_cell
-from seatwise.operators.columns import named
+from seatwise.operators.columns import clean_names, named
 from seatwise.sources.folders import write_folder
 
 # Records may hold line breaks, so a file is read by one task. This keeps that task small.
@@ -60,23 +60,28 @@ def _as_cell(field: StructField) -> Column:
     return cell.alias(field.name)
 
 
+def read_csv_cells(spark: SparkSession, path: str, **options) -> DataFrame:
+    """Files that share one header, as text under the headers as typed."""
+    return spark.read.options(header=True, escape='"', multiLine=True, **options).csv(path)
+
+
 def read_csv(
     spark: SparkSession, path: str, schema: StructType | None = None, headers: Mapping[str, str] | None = None
 ) -> DataFrame:
     """Read files that share one header. Cells lose outer spaces; empty cells and ``NA`` are null.
 
-    The columns of ``schema`` are found by name, or under the header that ``headers`` gives for the name.
+    A column of ``schema`` is found by its cleaned header, or under the header that ``headers`` gives for its name.
     Absent columns and cells of the wrong type are null. Without a schema, types are inferred from all cells.
     """
-    reader = spark.read.options(header=True, escape='"', multiLine=True)
     if schema is None:
-        padded = {"ignoreLeadingWhiteSpace": True, "ignoreTrailingWhiteSpace": True}
-        return reader.options(inferSchema=True, nullValue=MISSING, **padded).csv(path).replace("", None)
-    cells = reader.csv(path)
+        trimming = {"ignoreLeadingWhiteSpace": True, "ignoreTrailingWhiteSpace": True}
+        typed = read_csv_cells(spark, path, inferSchema=True, nullValue=MISSING, **trimming)
+        return typed.withColumns({name: clean_cell(named(name)) for name, kind in typed.dtypes if kind == "string"})
+    names = {header: name for name, header in (headers or {}).items()}
+    cells = clean_names(read_csv_cells(spark, path).withColumnsRenamed(names))
 
     def column(field: StructField) -> Column:
-        header = (headers or {}).get(field.name, field.name)
-        text = clean_cell(named(header)) if header in cells.columns else F.lit(None)
+        text = clean_cell(field.name) if field.name in cells.columns else F.lit(None)
         return text.try_cast(field.dataType).alias(field.name)
 
     return cells.select(*[column(field) for field in schema])

@@ -3,6 +3,7 @@
 import re
 from collections.abc import Sequence
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
 
 SUCCESS_MARKER = "_SUCCESS"
@@ -11,17 +12,28 @@ SUCCESS_MARKER = "_SUCCESS"
 _WRITTEN_BY_SPARK = re.compile(r"part-.*|\w+=.*|_SUCCESS|_temporary|__magic.*|\..*\.crc|\.spark-staging-.*")
 
 
+def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+    """Hadoop's file system for a path, and the path in Hadoop's terms. PySpark has no file system API of its own."""
+    context = spark.sparkContext
+    location = getattr(context._jvm, "org.apache.hadoop.fs.Path")(path)
+    return location.getFileSystem(context._jsc.hadoopConfiguration()), location
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder at ``path``."""
+    files, location = _locate(spark, path)
+    return files.exists(location)
+
+
 def folder_entries(spark: SparkSession, path: str) -> list[str]:
     """The names in a folder in ascending order; none if it does not exist."""
-    context = spark.sparkContext
-    folder = context._jvm.org.apache.hadoop.fs.Path(path)
-    files = folder.getFileSystem(context._jsc.hadoopConfiguration())
+    files, folder = _locate(spark, path)
     return sorted(status.getPath().getName() for status in files.listStatus(folder)) if files.exists(folder) else []
 
 
 def is_finished(spark: SparkSession, path: str) -> bool:
     """Whether a write to this folder was committed."""
-    return bool(folder_entries(spark, f"{path}/{SUCCESS_MARKER}"))
+    return exists(spark, f"{path}/{SUCCESS_MARKER}")
 
 
 def finished_folders(spark: SparkSession, parent: str) -> list[str]:

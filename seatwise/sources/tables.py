@@ -1,30 +1,64 @@
-"""The input tables of a data folder, each stored as ``<name>.parquet``."""
+"""The input tables of a data folder.
+
+A table is the Parquet file or folder ``<name>.parquet``. Where there is none, the files that the field offices
+keep are read as they are::
+
+    <name>.csv                          any flat table, with headers in any style and order
+    workbooks/<phase>/<kind>/**.xlsx    where the kind is roster or statistics
+    stage_files/<phase>/**.csv
+"""
 
 from collections.abc import Iterable
-from functools import partial
+from functools import partial, reduce
 from itertools import chain
 
 from pyspark.sql import DataFrame, SparkSession
 
+from seatwise.design import WAVES
+from seatwise.operators.columns import clean_names
+from seatwise.sources.csv_files import read_csv, read_csv_cells
+from seatwise.sources.folders import exists
 from seatwise.sources.schemas import INPUTS
+from seatwise.sources.stage_lists import read_stage_folder
+from seatwise.sources.workbooks import ROSTER, STATISTICS, read_workbook_folder
 from seatwise.workspace import run_together
 
 
-def table_path(data_dir: str, name: str) -> str:
-    """Where the table lies; it may be one file or a folder of files."""
-    return f"{str(data_dir).rstrip('/')}/{name}.parquet"
+def table_path(data_dir: str, name: str, suffix: str = ".parquet") -> str:
+    """Where a table lies."""
+    return f"{str(data_dir).rstrip('/')}/{name}{suffix}"
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """An input table under its declared schema."""
-    return spark.read.schema(INPUTS[name]).parquet(table_path(data_dir, name))
+    if exists(spark, path := table_path(data_dir, name)):
+        return spark.read.schema(INPUTS[name]).parquet(path)
+    if exists(spark, path := table_path(data_dir, name, ".csv")):
+        return read_csv(spark, path, INPUTS[name])
+    if folders := _uploaded_folders(spark, table_path(data_dir, name, ""), name):
+        return reduce(DataFrame.unionByName, folders)
+    raise FileNotFoundError(f"{data_dir} holds no table {name}")
+
+
+def _uploaded_folders(spark: SparkSession, root: str, name: str) -> list[DataFrame]:
+    phases = [phase for phase in WAVES if exists(spark, f"{root}/{phase}")]
+    if name == "stage_files":
+        return [read_stage_folder(spark, f"{root}/{phase}", phase) for phase in phases]
+    if name == "workbooks":
+        folders = [(f"{root}/{phase}/{kind}", phase, kind) for phase in phases for kind in (ROSTER, STATISTICS)]
+        return [read_workbook_folder(spark, path, phase, kind) for path, phase, kind in folders if exists(spark, path)]
+    return []
 
 
 def require_columns(spark: SparkSession, data_dir: str, names: Iterable[str]) -> None:
-    """Raise if a table lacks a declared column, which ``read_table`` would silently fill with nulls."""
+    """Raise if a flat table lacks a declared column, which ``read_table`` would silently fill with nulls."""
 
     def absent_from(name: str) -> list[str]:
-        stored = {column.lower() for column in spark.read.parquet(table_path(data_dir, name)).columns}
+        stored = []
+        if exists(spark, path := table_path(data_dir, name)):
+            stored = [column.lower() for column in spark.read.parquet(path).columns]
+        elif exists(spark, path := table_path(data_dir, name, ".csv")):
+            stored = clean_names(read_csv_cells(spark, path)).columns
         return [f"{name}.{column}" for column in INPUTS[name].names if column not in stored]
 
     absent = sorted(chain(*run_together(spark, *[partial(absent_from, name) for name in names])))

@@ -22,6 +22,7 @@ from seatwise.workspace import alongside
 
 VERSION = ("obs_id", "submitted_at")
 JUDGED_ON = ("phase", "route_code", "departed_at", "hr", "headway")
+MAX_BROADCAST_IDS = 1_000_000
 
 
 def _departure_fields(*names: str) -> StructType:
@@ -40,10 +41,18 @@ class DepartureTable(ABC):
 
     def absorb(self, batch: DataFrame, batch_id: int) -> None:
         """Log the batch, and update the result for the departures that it touches."""
-        earlier = self.log.read(before=batch_id, only=batch.select("obs_id"))
         with alongside(self.out.spark) as start:
             start(lambda: self.log.write(batch, batch_id))
-            self.update(earlier, batch, batch_id)
+            self.update(self._earlier_versions(batch, batch_id), batch, batch_id)
+
+    def _earlier_versions(self, batch: DataFrame, batch_id: int) -> DataFrame:
+        """The log is only scanned where its ids overlap the batch's, and is not shuffled unless the batch is large."""
+        logged = self.log.read(before=batch_id)
+        if batch_id == 0:
+            return logged
+        rows, lowest, highest = batch.selectExpr("count(*)", "min(obs_id)", "max(obs_id)").first()
+        ids = batch.select("obs_id").hint("broadcast" if rows <= MAX_BROADCAST_IDS else "merge")
+        return logged.where(F.col("obs_id").between(lowest, highest)).join(ids, "obs_id", "left_semi")
 
     @abstractmethod
     def update(self, earlier: DataFrame, batch: DataFrame, batch_id: int) -> None:

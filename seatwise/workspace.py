@@ -17,12 +17,16 @@ MAX_CONCURRENT_ACTIONS = 8
 Action = Callable[[], Any]
 
 
+def _is_local(spark: SparkSession) -> bool:
+    return re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master) is not None
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach. Only a local session may fall back to a temporary one."""
     context = spark.sparkContext
     folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
     if not folder:
-        if not re.fullmatch(r"local(\[.*\])?", context.master):
+        if not _is_local(spark):
             raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder that all executors share")
         folder = tempfile.mkdtemp(prefix="seatwise-")
     if context.getCheckpointDir() is None:
@@ -44,10 +48,13 @@ def materialize(df: DataFrame) -> DataFrame:
 def spread(df: DataFrame, *keys: str) -> DataFrame:
     """Partition by ``keys`` over all cores, for rows that are small for the work they cause.
 
-    Adaptive execution sizes tasks by bytes and would hand such rows to too few tasks.
+    Adaptive execution sizes tasks by bytes and would hand such rows to too few tasks. A cluster may still gain
+    executors, so there the configured number of shuffle partitions counts too.
     """
     spark = df.sparkSession
-    tasks = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    tasks = spark.sparkContext.defaultParallelism
+    if not _is_local(spark):
+        tasks = max(tasks, int(spark.conf.get("spark.sql.shuffle.partitions")))
     return df.repartition(tasks, *keys)
 
 

@@ -16,6 +16,7 @@ STATED_JOBS = sorted(set(jobs()) & set(crosscheck.statement_names()))
 UNUSUAL_SETTINGS = {
     MAX_GROUP_ROWS_SETTING: "3",
     "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
     "spark.sql.shuffle.partitions": "3",
     "spark.sql.ansi.enabled": "false",
     "spark.sql.session.timeZone": "America/New_York",

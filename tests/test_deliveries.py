@@ -153,3 +153,11 @@ def test_assignments_are_stored_with_their_seed(spark, odd_data, tmp_path):
     randomization.rerandomize_for_balance(spark, odd_data, str(tmp_path), seed=11)
     chosen = pq.read_table(tmp_path / "tables/balanced_assignment").to_pylist()
     assert {row["seed"] - row["attempt"] for row in chosen} == {10}
+
+
+def test_a_run_can_stop_before_a_draw(spark, odd_data, tmp_path):
+    manifest = runs.run_trial(spark, odd_data, str(tmp_path), stop_after_preparing=FLAT)
+    assert_same_rows(manifest.groupBy("phase").count(), [(PILOT, 1), (FLAT, 4)])
+    assert not (tmp_path / FLAT / "treatment_groups").exists()
+    with pytest.raises(ValueError, match="not a wave that this run prepares"):
+        runs.run_trial(spark, odd_data, str(tmp_path), [PILOT], stop_after_preparing=FLAT)

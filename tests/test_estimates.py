@@ -296,8 +296,8 @@ def test_no_fare_is_expected_from_a_single_length(spark):
 @pytest.mark.parametrize(
     "job",
     [
-        *(estimates.unobserved_hours_fill, estimates.headway_forecast, estimates.strata_from_profiles),
-        *(estimates.eligibility_model, fieldwork.headway_bootstrap_interval, fieldwork.park_quartiles_rollup),
+        estimates.unobserved_hours_fill, estimates.headway_forecast, estimates.strata_from_profiles,
+        estimates.eligibility_model, fieldwork.headway_bootstrap_interval, fieldwork.park_quartiles_rollup,
     ],
 )
 def test_no_input_gives_no_estimates(spark, tmp_path, job):

@@ -146,8 +146,8 @@ def test_a_draw_can_be_recomputed_by_hand(check):
 def test_headers_become_snake_case():
     typed = ["routeCode 2", "% full", "Chair's N°", "Café #", "2nd", "??", "a", "A", "a_2", None, "a "]
     assert headers.unique_names(typed) == [
-        *("route_code_2", "percent_full", "chairs_n", "cafe_number", "x2nd", "x"),
-        *("a", "a_2", "a_2_2", None, "a_3"),
+        "route_code_2", "percent_full", "chairs_n", "cafe_number", "x2nd", "x",
+        "a", "a_2", "a_2_2", None, "a_3",
     ]
 
 
