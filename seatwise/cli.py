@@ -6,7 +6,7 @@ from collections.abc import Sequence
 from dataclasses import fields
 
 from seatwise.catalog import jobs
-from seatwise.design import PHASES, PricingRule
+from seatwise.design import PHASES, WAVES, PricingRule
 from seatwise.session import build_session
 
 
@@ -20,6 +20,7 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--out", dest="out_dir", help="folder for the files that the job delivers")
     run.add_argument("--seed", type=int, help="seed of the random draws")
     run.add_argument("--phases", nargs="+", choices=PHASES, help="phases to run")
+    run.add_argument("--stop-after-preparing", choices=WAVES, help="stop before this wave's draw")
     run.add_argument("--divisor", type=float, help="the target is the mean headway over this number")
     run.add_argument("--step", type=int, help="targets are multiples of this many minutes")
     run.add_argument("--capacity", type=int, help="seats in a vehicle")
@@ -41,7 +42,7 @@ def main(argv: Sequence[str] | None = None) -> None:
 
     job = known[args.job]
     given = {name: value for name, value in vars(args).items() if value is not None}
-    options = {name: given[name] for name in ("out_dir", "seed", "phases") if name in given}
+    options = {name: given[name] for name in ("out_dir", "seed", "phases", "stop_after_preparing") if name in given}
     if terms := {term.name: given[term.name] for term in fields(PricingRule) if term.name in given}:
         try:
             options["rule"] = PricingRule(**terms)

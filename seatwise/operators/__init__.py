@@ -1,4 +1,7 @@
-"""Transformations from DataFrames to DataFrames. They read no inputs and publish no outputs."""
+"""Transformations from DataFrames to DataFrames. They read no inputs and publish no outputs.
+
+Most are lazy. Those that use a table twice checkpoint it, and those that must know a group's size count it.
+"""
 
 from typing import NamedTuple
 

@@ -135,6 +135,7 @@ def eligibility_outcomes(
         join_on(flat.union(linked), _surveyed_hours(stats), _ROUTE, "left")
         .groupBy("phase", outcome.alias("outcome"))
         .agg(F.count("*").alias("n_rows"))
+        # The window spans one row per outcome.
         .withColumn("share", F.col("n_rows") / F.sum("n_rows").over(Window.partitionBy("phase")))
     )
 

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from seatwise.operators import Screened
+from seatwise.operators.joins import join_on
 from seatwise.operators.versions import latest_row, latest_rows
 
 UPSERT = "upsert"
@@ -60,5 +61,5 @@ def live_routes(resolved: DataFrame) -> DataFrame:
 def apply_edits(route_roster: DataFrame, edits: DataFrame) -> DataFrame:
     """The roster after all valid edits, without storing anything."""
     deciding = screen_edits(edits).accepted
-    untouched = stamp_unedited(route_roster).join(deciding, "route_code", "left_anti")
+    untouched = join_on(stamp_unedited(route_roster), deciding, ["route_code"], "left_anti")
     return live_routes(untouched.unionByName(deciding)).select(*route_roster.columns, "edit_id")

@@ -139,9 +139,9 @@ def _with_overrides(df: DataFrame, overrides: DataFrame | None) -> DataFrame:
 
 
 def _hours_to_price(pooled: DataFrame, overrides: DataFrame | None) -> DataFrame:
-    # Spark sorts fastest when the first key tells most rows apart.
-    mean_headway = F.avg("oaf").over(Window.partitionBy(*dict.fromkeys(("route_code", *PRICED_ROUTE))))
-    return _with_overrides(pooled, overrides).withColumn("mean_headway", mean_headway)
+    # The code goes first because Spark sorts fastest when the first key tells most rows apart.
+    route = Window.partitionBy("route_code", *[key for key in PRICED_ROUTE if key != "route_code"])
+    return _with_overrides(pooled, overrides).withColumn("mean_headway", F.avg("oaf").over(route))
 
 
 def _target(headway: str, divisor: Column | float, step: Column | float) -> Column:
@@ -154,9 +154,9 @@ def _seats(capacity: Column | float) -> Column:
 
 def _with_price(df: DataFrame) -> DataFrame:
     """Add the whole seats paid for and their cost, from ``mean_seats`` and ``max_route_fare``."""
-    return df.withColumn("paid_seats", round_to_multiple("mean_seats").try_cast("long")).withColumn(
-        "payment_value", F.expr("paid_seats * max_route_fare + 0D")
-    )
+    seats = round_to_multiple("mean_seats").try_cast("long")
+    # Adding zero keeps negative seats at a fare of 0 from costing -0.0.
+    return df.withColumns({"paid_seats": seats, "payment_value": seats * F.col("max_route_fare") + 0.0})
 
 
 def target_headways(
@@ -193,33 +193,22 @@ def _route_totals(merged: DataFrame) -> DataFrame:
     )
 
 
-def _code_totals(route_totals: DataFrame) -> DataFrame:
-    return route_totals.groupBy(*PRICED_CODE).agg(
-        F.count("*").alias("n_routes"),
-        strict_max("fare").alias("max_route_fare"),
-        F.try_divide(F.sum("seats"), F.sum("hours")).alias("mean_seats"),
+def _code_prices(route_totals: DataFrame) -> DataFrame:
+    codes = route_totals.groupBy(*PRICED_CODE).agg(
+        strict_max("fare").alias("max_route_fare"), F.try_divide(F.sum("seats"), F.sum("hours")).alias("mean_seats")
     )
+    return _with_price(codes).select(*PRICED_CODE, *PRICE)
 
 
 def paid_seats(merged: DataFrame) -> DataFrame:
     """Per priced code: the highest fare, the rounded mean of the hourly seats, and their product."""
-    return _with_price(_code_totals(_route_totals(merged))).select(*PRICED_CODE, *PRICE)
+    return _code_prices(_route_totals(merged))
 
 
 def payments(merged: DataFrame) -> DataFrame:
-    """One row per priced route with its target and the ``paid_seats`` of its code.
-
-    Priced routes that share a code share one price. They are few, so only their totals are joined back.
-    """
+    """One row per priced route with its own target and the ``paid_seats`` of its code, which routes may share."""
     routes = materialize(_route_totals(merged))
-    shared = _code_totals(routes).where("n_routes > 1")
-    totals = join_on(routes, shared, PRICED_CODE, "left").withColumns(
-        {
-            "max_route_fare": F.expr("IF(n_routes IS NULL, fare, max_route_fare)"),
-            "mean_seats": F.expr("IF(n_routes IS NULL, try_divide(seats, hours), mean_seats)"),
-        }
-    )
-    return _with_price(totals).select(*PRICED_ROUTE, "target_freq_route", *PRICE)
+    return join_on(routes, _code_prices(routes), PRICED_CODE).select(*PRICED_ROUTE, "target_freq_route", *PRICE)
 
 
 def payment_sheet(priced: DataFrame) -> DataFrame:
@@ -265,6 +254,7 @@ def compare_rules(
         .groupBy(*PRICED_CODE, *terms)
         .agg(strict_max("max_route_fare").alias("max_route_fare"), F.avg(_seats(F.col("capacity"))).alias("mean_seats"))
     )
+    # A blank row for each phase and rule keeps those in the result under which nothing is priced.
     blanks = pooled.sparkSession.range(1).select(F.explode(F.lit(list(phases))).alias("phase"))
     return (
         _with_price(codes)

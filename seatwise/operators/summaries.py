@@ -82,6 +82,7 @@ def cumulative_coverage(accepted: DataFrame) -> DataFrame:
         F.count("*").alias("n"),
         *[F.hll_sketch_agg(value, DISTINCT_SKETCH_BITS).alias(name) for name, value in covered.items()],
     )
+    # The window spans one row per day.
     so_far = Window.partitionBy("phase").orderBy("survey_day")
     return daily.select(
         "phase", "survey_day", F.sum("n").over(so_far).alias("n_departures"),

@@ -88,7 +88,8 @@ def _rows(package: zipfile.ZipFile, part: str, shared: list[str | None]) -> Iter
             if letters not in columns:
                 columns[letters] = reduce(lambda left, letter: left * 26 + ord(letter) - 64, letters.upper(), 0)
             column = columns[letters] or column + 1
-            values[column] = _value(cell, namespace, shared)
+            if (value := _value(cell, namespace, shared)) is not None:
+                values[column] = value
         row.clear()
         if not values:
             continue

@@ -88,6 +88,7 @@ class TalliedFigures(DepartureTable):
     """
 
     group: tuple[str, ...]
+    group_size: str
     counters: tuple[str, ...] = ("count",)
     tally_schema: str
     figure_schema: str
@@ -105,8 +106,8 @@ class TalliedFigures(DepartureTable):
         self.figures.write(self.summarize(self.tallies.read(only=touched)), batch_id)
 
     def read(self) -> DataFrame:
-        """One row per group that has anything to count. The first figure is that count."""
-        return self.figures.read().where(F.col(self.figures.schema.names[len(self.group)]) > 0)
+        """One row per group that still has anything to count."""
+        return self.figures.read().where(F.col(self.group_size) > 0)
 
     @abstractmethod
     def tally(self, earlier: DataFrame, batch: DataFrame) -> DataFrame:
@@ -137,6 +138,7 @@ class HourlyFigures(TalliedFigures):
     """Count, mean and exact upper quartile of the accepted headways per route and hour."""
 
     group = ROUTE_HOUR
+    group_size = "n"
     tally_schema = "phase string, route_code string, hr int, headway double, count long"
     figure_schema = "phase string, route_code string, hr int, n long, mean double, p75 double"
 
@@ -155,6 +157,7 @@ class TargetCompliance(TalliedFigures):
     """
 
     group = ("phase", "route_code", "survey_day")
+    group_size = "n_departures"
     tally_schema = "phase string, route_code string, survey_day date, excess double, count long"
     figure_schema = (
         "phase string, route_code string, survey_day date, n_departures long, n_on_target long, excess_minutes double"
@@ -201,6 +204,7 @@ class Intake(TalliedFigures):
     """Per phase and hour of submission: rows received, distinct versions and forms, and late versions."""
 
     group = ("phase", "hour_start")
+    group_size = "n_rows"
     counters = ("n_rows", "n_versions", "n_late")
     tally_schema = "phase string, hour_start timestamp_ntz, form_id long, n_rows long, n_versions long, n_late long"
     figure_schema = "phase string, hour_start timestamp_ntz, n_rows long, n_versions long, n_forms long, n_late long"

@@ -58,7 +58,7 @@ class LivePaymentSheet:
 
     def _apply(self, deciding: DataFrame, number: int) -> None:
         priced_code = F.coalesce("route_code_2", "route_code").alias("route_code_2")
-        displaced = self.roster.changes(before=number).join(deciding, "route_code", "left_semi")
+        displaced = join_on(self.roster.changes(before=number), deciding, ["route_code"], "left_semi")
         touched, _ = run_together(
             self.out.spark,
             lambda: materialize(displaced.unionByName(deciding).select(priced_code).distinct()),
