@@ -34,8 +34,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     parser, known = _parser(), jobs()
     args = parser.parse_args(argv)
     if args.command == "list":
-        for name, job in known.items():
-            print(f"{name:<30}{inspect.getdoc(job).splitlines()[0]}")
+        print("\n".join(f"{name:<30}{inspect.getdoc(job).splitlines()[0]}" for name, job in known.items()))
         return
     if args.job not in known:
         parser.error(f"there is no job {args.job!r}; see 'seatwise list'")

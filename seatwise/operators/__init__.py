@@ -3,9 +3,11 @@
 Most are lazy. Those that use a table twice checkpoint it, and those that must know a group's size count it.
 """
 
+from collections.abc import Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 class Screened(NamedTuple):
@@ -13,3 +15,8 @@ class Screened(NamedTuple):
 
     accepted: DataFrame
     rejected: DataFrame
+
+
+def blank_rows(spark: SparkSession, phases: Sequence[str]) -> DataFrame:
+    """One row per ``phase``. Added before an aggregation, it keeps a phase without data in the report."""
+    return spark.range(1, numPartitions=1).select(F.explode(F.lit(list(phases))).alias("phase"))

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from seatwise.design import CONTROL, SEED, TREATMENT
 from seatwise.functions.numbers import TOLERANCE
+from seatwise.operators import blank_rows
 from seatwise.operators.assignment import assign_stages
 from seatwise.operators.grouped import group_apply
 
@@ -60,7 +61,7 @@ def compare_groups(assigned: DataFrame, by: Sequence[str] = ("phase",)) -> DataF
 
 def balance_table(assigned: DataFrame, phases: Sequence[str]) -> DataFrame:
     """``compare_groups`` with rows for all of ``phases``, including those without units."""
-    blanks = assigned.sparkSession.range(1).select(F.explode(F.lit(list(phases))).alias("phase"))
+    blanks = blank_rows(assigned.sparkSession, phases)
     return compare_groups(assigned.select("phase", "group", *MEASURES).unionByName(blanks, allowMissingColumns=True))
 
 

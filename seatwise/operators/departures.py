@@ -7,7 +7,7 @@ from seatwise.functions.aggregates import varies
 from seatwise.functions.clock import is_hour_of_day, seconds_between
 from seatwise.functions.numbers import TOLERANCE, finite
 from seatwise.operators.ordering import largest_group, with_previous
-from seatwise.operators.versions import latest_row
+from seatwise.operators.versions import latest_row, latest_with_history
 
 LATE_AFTER_SECONDS = 24 * 60 * 60
 CLOCK_SLACK_SECONDS = 60
@@ -81,7 +81,7 @@ def observer_scores(departures: DataFrame) -> DataFrame:
     history = [varies("headway").alias("corrected"), F.min("submitted_at").alias("first_submitted_at")]
     rounded = F.col("accepted") & (F.col("headway") % GUESSING_STEP == 0)
     return (
-        latest_row(versions, ["obs_id"], ["submitted_at"], *history)
+        latest_with_history(versions, ["obs_id"], "submitted_at", *history)
         .groupBy("observer_id")
         .agg(
             F.count_distinct("form_id").alias("n_forms"),

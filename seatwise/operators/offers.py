@@ -83,7 +83,7 @@ def budget(assignment: DataFrame, priced: DataFrame) -> DataFrame:
         .agg(*[F.expr(total).alias(name) for name, total in figures.items()])
     )
     # A rollup of no rows has no grand total, so one blank row is added and its subtotals are dropped again.
-    blank = priced.sparkSession.range(1).toDF("n_rows")
+    blank = priced.sparkSession.range(1, numPartitions=1).toDF("n_rows")
     level = F.expr("CASE grouping_id() WHEN 0 THEN 'park' WHEN 1 THEN 'group' WHEN 3 THEN 'phase' ELSE 'total' END")
     return (
         parks.unionByName(blank, allowMissingColumns=True)

@@ -17,6 +17,7 @@ from seatwise.functions.aggregates import strict_max, strict_mean, sum_or_zero
 from seatwise.functions.clock import hour_label, window_hours
 from seatwise.functions.numbers import finite, round_to_multiple
 from seatwise.functions.text import strip_code_prefix
+from seatwise.operators import blank_rows
 from seatwise.operators.joins import join_on
 from seatwise.operators.statistics import FIGURES
 from seatwise.workspace import materialize
@@ -254,12 +255,11 @@ def compare_rules(
         .groupBy(*PRICED_CODE, *terms)
         .agg(strict_max("max_route_fare").alias("max_route_fare"), F.avg(_seats(F.col("capacity"))).alias("mean_seats"))
     )
-    # A blank row for each phase and rule keeps those in the result under which nothing is priced.
-    blanks = pooled.sparkSession.range(1).select(F.explode(F.lit(list(phases))).alias("phase"))
+    blanks = blank_rows(pooled.sparkSession, phases).selectExpr("phase", each_rule)
     return (
         _with_price(codes)
         .where(F.isnotnull("payment_value"))
-        .unionByName(blanks.selectExpr("phase", each_rule), allowMissingColumns=True)
+        .unionByName(blanks, allowMissingColumns=True)
         .groupBy("phase", *terms)
         .agg(
             F.count("payment_value").alias("n_priced"),

@@ -2,20 +2,26 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from seatwise.operators.joins import join_on
 
 
-def latest_row(df: DataFrame, keys: Sequence[str], order: Sequence[str], *also: Column) -> DataFrame:
-    """One row per key, the last by ``order``, with any aggregates over the key's rows given as ``also``.
+def latest_row(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """One row per key: the last by ``order``.
 
-    Each task reduces a key to one row before the shuffle, however many versions or copies it has.
+    Spark runs a window that is filtered on its first row as a group limit: each task reduces a key to one row
+    before the shuffle, however many versions or copies it has. That is faster on wide rows than ``max_by``.
     """
-    values = F.struct(*[name for name in df.columns if name not in keys])
-    latest = F.max_by(values, order[0] if len(order) == 1 else F.struct(*order))
-    return df.groupBy(*keys).agg(latest.alias("_latest"), *also).select("*", "_latest.*").drop("_latest")
+    newest_first = Window.partitionBy(*keys).orderBy(*[F.desc(name) for name in order])
+    return df.withColumn("_age", F.row_number().over(newest_first)).where("_age = 1").drop("_age")
+
+
+def latest_with_history(df: DataFrame, keys: Sequence[str], order: str, *history: Column) -> DataFrame:
+    """The last row of each key by ``order``, with the aggregates in ``history`` over all of the key's rows."""
+    latest = F.max_by(F.struct(*[name for name in df.columns if name not in keys]), order)
+    return df.groupBy(*keys).agg(latest.alias("_latest"), *history).select("*", "_latest.*").drop("_latest")
 
 
 def latest_rows(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from collections.abc import Iterable, Mapping
 from dataclasses import dataclass, field, replace
-from functools import reduce
+from functools import cached_property, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -77,6 +77,10 @@ class Trial:
 
     def routes(self) -> DataFrame:
         """The eligible routes of all waves, in one layout."""
+        return self._routes
+
+    @cached_property
+    def _routes(self) -> DataFrame:
         return stack(rosters.common_layout(self.roster(phase), phase, self.corrected) for phase in self.waves)
 
     def route_hours(self, phase: str) -> DataFrame:

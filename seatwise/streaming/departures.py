@@ -11,7 +11,7 @@ from seatwise.functions.clock import start_of_hour
 from seatwise.operators.departures import is_late, judge
 from seatwise.operators.quantiles import summarize_counts
 from seatwise.operators.summaries import ROUTE_HOUR, distinct_headways
-from seatwise.operators.versions import latest_row
+from seatwise.operators.versions import latest_with_history
 from seatwise.plans.trial import Trial, with_phase
 from seatwise.sources.batch_table import BatchTable, summed, upserted
 from seatwise.sources.outputs import OutputFolder
@@ -73,7 +73,7 @@ class CurrentDepartures(DepartureTable):
     def update(self, earlier: DataFrame, batch: DataFrame, batch_id: int) -> None:
         versions = earlier.unionByName(batch.select(*earlier.columns)).distinct()
         history = [F.min("submitted_at").alias("first_submitted_at"), F.count("*").alias("n_versions")]
-        self.current.write(latest_row(versions, ["obs_id"], ["submitted_at"], *history), batch_id)
+        self.current.write(latest_with_history(versions, ["obs_id"], "submitted_at", *history), batch_id)
 
     def read(self) -> DataFrame:
         """One row per departure."""

@@ -56,7 +56,8 @@ def test_departures_are_pruned_and_reduced_before_their_first_shuffle(plans_of):
     (columns,) = re.findall(r"ReadSchema: struct<(.*)>", plan)
     needed = {"obs_id", "submitted_at", "phase", "route_code", "departed_at", "hr", "headway"}
     assert set(re.findall(r"(\w+):", columns)) == needed
-    assert "partial_max_by" in plan and plan.count("Exchange") == 2
+    assert re.search(r"Exchange hashpartitioning\(obs_id.*\n.*WindowGroupLimit.*Partial", plan)
+    assert plan.count("Exchange") == 2
 
 
 def test_filters_reach_the_scans(plans_of):
