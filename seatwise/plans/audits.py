@@ -14,24 +14,37 @@ STAGE_FACTS = ("stage", "strata", "taxi_park")
 
 
 def join_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count the matched, unmatched and multiplied rows of each join in the preparation."""
+    """Count the matched, unmatched and multiplied rows of each join in the preparation.
+
+    The left side is always the routes. ``max_fanout`` is the most rows that a single route was joined to.
+    """
     trial = Trial(spark, data_dir)
     return stack(trial.join_counts(phase) for phase in WAVES)
 
 
 def unmatched_routes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List eligible routes without statistics, and observed routes that no roster knows."""
+    """List eligible routes without statistics, and observed routes that no roster knows.
+
+    ``side`` says which table has the code, and ``n_rows`` how often.
+    """
     tables = [read_table(spark, data_dir, name) for name in ("route_roster", "route_list", "hourly_stats")]
     return audits.unmatched_codes(*tables)
 
 
 def route_code_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Suggest the observed route that a mistyped roster code was meant to be, so it is not left unpriced."""
+    """Suggest the observed route that a mistyped roster code was meant to be, so it is not left unpriced.
+
+    Case, hyphens and outer spaces aside, the two codes differ in at most one character. A suggestion is safest when
+    ``n_candidates`` is 1.
+    """
     return audits.suggest_codes(unmatched_routes(spark, data_dir))
 
 
 def roster_key_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find routes and stages that occur more than once after cleaning, and where their rows disagree."""
+    """Find routes and stages that occur more than once after cleaning, and where their rows disagree.
+
+    ``differing`` names the columns at odds, and is empty where the rows are plain repeats.
+    """
     trial = Trial(spark, data_dir)
     as_text = [f"string({name}) AS {name}" for name in ROUTE_FACTS]
     routes = stack(with_phase(trial.roster(phase).selectExpr("route_code", *as_text), phase) for phase in WAVES)
@@ -41,7 +54,11 @@ def roster_key_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def eligibility_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Account for every roster row: how many reach pricing, and at which step the others drop out."""
+    """Account for every roster row: how many reach pricing, and at which step the others drop out.
+
+    A row's ``outcome`` is the first of no_code, ineligible, no_stage, no_window, no_statistics, no_hours and priced
+    that applies.
+    """
     trial = Trial(spark, data_dir)
     return audits.eligibility_outcomes(
         trial.table("route_roster"), trial.table("route_list"), trial.active_stages(), trial.stats()
@@ -49,21 +66,35 @@ def eligibility_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def window_coverage_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the subsidy hours for which an eligible route has no headway, as work for the observers."""
+    """List the subsidy hours for which an eligible route has no headway, as work for the observers.
+
+    The ``reason`` says what the statistics lack: the whole route, that hour, or only the figure.
+    """
     trial = Trial(spark, data_dir)
     return audits.coverage_gaps(trial.routes(), trial.stats())
 
 
 def stats_validate(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Check the delivered hourly statistics for impossible, missing and repeated figures."""
+    """Check the delivered hourly statistics for impossible, missing and repeated figures.
+
+    One row per route, hour and broken ``rule``, with the number of rows that break it.
+    """
     return broken_rules(read_table(spark, data_dir, "hourly_stats"))
 
 
 def merge_groups_from_notes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Work out from the decision notes which routes must be priced as one, and whether the roster does so."""
+    """Work out from the decision notes which routes must be priced as one, and whether the roster does so.
+
+    Notes tie routes together in both directions and through any number of others. The roster agrees with them where
+    ``n_priced_codes`` is 1.
+    """
     return links.merge_groups(read_table(spark, data_dir, "route_roster"))
 
 
 def conditional_eligibility(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find routes that lose their eligibility because a route they must be pooled with has none."""
+    """Find routes that lose their eligibility because a route they must be pooled with has none.
+
+    Losses spread: ``fell_in_round`` is 1 for a route whose partner was never eligible, 2 for one that needed that
+    route, and so on.
+    """
     return links.surviving_routes(read_table(spark, data_dir, "route_roster"))

@@ -22,22 +22,35 @@ def unobserved_hours_fill(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def headway_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Predict each route-hour's upper-quartile headway in the latest week from the weeks before it."""
+    """Predict each route-hour's upper-quartile headway in the latest week from the weeks before it.
+
+    The latest week is held out, so the predictions can be scored against what was then observed.
+    """
     accepted = accepted_departures(read_table(spark, data_dir, "departures"))
     return forecast_last_days(accepted, days=7, quantile=0.75).withColumnRenamed("predicted", "predicted_p75")
 
 
 def strata_from_profiles(spark: SparkSession, data_dir: str, seed: int = SEED) -> DataFrame:
-    """Form seven strata for a new draw from stages with similar morning, midday and evening headways."""
+    """Form seven strata for a new draw from stages with similar morning, midday and evening headways.
+
+    Each wave is clustered alone, and stratum 1 holds its most frequently served stages.
+    """
     return profile_strata(day_profiles(Trial(spark, data_dir).stats()), seed=seed)
 
 
 def eligibility_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Learn from past decisions which routes suit the subsidy, and score all routes, undecided ones included."""
+    """Learn from past decisions which routes suit the subsidy, and score all routes, undecided ones included.
+
+    ``label`` is 1 for an included route, 0 for an excluded one and otherwise null. No route is scored by a model that
+    saw its own label.
+    """
     routes = describe_routes(read_table(spark, data_dir, "route_list"))
     return inclusion_chances(routes, read_table(spark, data_dir, "hourly_stats"))
 
 
 def fare_from_length(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Learn the fare per kilometre, to propose missing fares and expose overstated ones."""
+    """Learn the fare per kilometre, to propose missing fares and expose overstated ones.
+
+    ``fare_ratio`` is the stated fare over the one expected for the route's length.
+    """
     return expected_fares(describe_routes(read_table(spark, data_dir, "route_list")))

@@ -31,7 +31,11 @@ def departure_ingest(spark: SparkSession, data_dir: str, out_dir: str | None = N
 
 
 def hourly_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Summarize the accepted headways per route and hour of the day: the table that pricing starts from."""
+    """Summarize the accepted headways per route and hour of the day: the table that pricing starts from.
+
+    Quartiles are exact and no outlier is removed. A route that was written down under several park, stage or route
+    names gets the first of each in text order.
+    """
     raw = read_table(spark, data_dir, "departures")
     accepted = departures.accepted_departures(raw, *summaries.ROUTE_LABELS)
     return summaries.summarize_hours(accepted, summaries.distinct_headways(raw))
@@ -43,7 +47,10 @@ def hourly_quartiles_approx(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def park_quartiles_rollup(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Store a small headway sketch per park and day, and report weeks, parks and waves from the sketches alone."""
+    """Store a small headway sketch per park and day, and report weeks, parks and waves from the sketches alone.
+
+    Counts are exact; the median and upper quartile are estimates. Weeks start on Monday.
+    """
     daily = summaries.daily_park_sketches(_accepted(spark, data_dir, "park_name"))
     return summaries.roll_up_sketches(OutputFolder(spark, out_dir).store(daily, "daily_park_sketches"))
 
@@ -54,7 +61,10 @@ def survey_coverage_approx(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def baseline_drift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compare each route's newly observed headways with the baseline that its subsidy was priced on."""
+    """Compare each route's newly observed headways with the baseline that its subsidy was priced on.
+
+    Only hours that both sources cover are compared. A ``ratio`` below 1 means that vehicles now leave sooner.
+    """
     return summaries.drift_from_baseline(_accepted(spark, data_dir), Trial(spark, data_dir).stats())
 
 
@@ -65,12 +75,20 @@ def headway_bootstrap_interval(spark: SparkSession, data_dir: str, seed: int = S
 
 
 def headway_clock_check(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find written headways that the departure times contradict, or could supply."""
+    """Find written headways that the departure times contradict, or could supply.
+
+    A departure is compared with the one before it on the same form. The ``issue`` is ``missing`` if it has no
+    headway, and ``mismatch`` if the headway is more than a minute off the clock.
+    """
     return departures.clock_issues(read_table(spark, data_dir, "departures"))
 
 
 def observer_quality(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score each observer's work for unusable, rounded, corrected and late entries."""
+    """Score each observer's work for unusable, rounded, corrected and late entries.
+
+    Many multiples of five minutes suggest guessing rather than timing. An entry is late if its first version came
+    more than a day after the departure.
+    """
     return departures.observer_scores(read_table(spark, data_dir, "departures"))
 
 

@@ -21,7 +21,11 @@ FARE_CELLS = {FLAT: ("route_roster", "route_fare"), LINKED: ("route_list", "fare
 
 
 def window_parse(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show the hours that each distinct typed window stands for, by the trial's rule and with am and pm honoured."""
+    """Show the hours that each distinct typed window stands for, by the trial's rule and with am and pm honoured.
+
+    ``tstart`` and ``tend`` are what pricing uses. Where ``clock_start`` or ``clock_end`` differs, the window was
+    misread.
+    """
 
     def readings(phase: str, table: str, column: str) -> DataFrame:
         clock = read_window("window_text", phase, corrected=True)
@@ -33,7 +37,10 @@ def window_parse(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def fare_parse(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show the amount that each distinct typed fare stands for, by the trial's rule and as the true highest fare."""
+    """Show the amount that each distinct typed fare stands for, by the trial's rule and as the true highest fare.
+
+    ``fare`` is what pricing uses. Where ``top_fare`` differs, a list was misread.
+    """
     return stack(
         _count_texts(read_table(spark, data_dir, table), phase, column, "fare_text").withColumns(
             {"fare": read_fare("fare_text", phase), "top_fare": read_fare("fare_text", phase, corrected=True)}
@@ -52,7 +59,10 @@ def stats_prepare(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def slowest_window(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Propose each stage's treatment window: the four consecutive hours in which its passengers wait longest."""
+    """Propose each stage's treatment window: the four consecutive hours in which its passengers wait longest.
+
+    A stage is left out unless it was observed in four hours in a row; ``n_candidates`` counts such runs.
+    """
     return slowest_windows(Trial(spark, data_dir).stats())
 
 
@@ -67,7 +77,11 @@ def linked_roster_prepare(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stage_strata(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Publish each wave's stages to randomize, and return them with their position in the published list."""
+    """Publish each wave's stages to randomize, and return them with their position in the published list.
+
+    A stage is listed as soon as it has an eligible route. The list is sorted as text by stratum, park, code and
+    label, so a code with two labels or strata shows up twice.
+    """
     stages = materialize(Trial(spark, data_dir).stages())
     numbered, _ = run_together(
         spark,
@@ -78,12 +92,18 @@ def stage_strata(spark: SparkSession, data_dir: str, out_dir: str | None = None)
 
 
 def flat_route_hourly(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Publish the flat wave's hourly statistics that fall inside an eligible route's treatment window."""
+    """Publish the flat wave's hourly statistics that fall inside an eligible route's treatment window.
+
+    Park, stage and route names are those of the statistics. Hours that nobody observed get no row.
+    """
     return _published_route_hours(Trial(spark, data_dir), FLAT, OutputFolder(spark, out_dir))
 
 
 def linked_route_hourly(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Publish the linked wave's hourly statistics that fall inside the window of an included route's stage."""
+    """Publish the linked wave's hourly statistics that fall inside the window of an included route's stage.
+
+    All labels are those of the roster, and the fare is still the text that was typed.
+    """
     return _published_route_hours(Trial(spark, data_dir), LINKED, OutputFolder(spark, out_dir))
 
 
@@ -94,7 +114,10 @@ def _published_route_hours(trial: Trial, phase: str, out: OutputFolder) -> DataF
 
 
 def route_hourly_csv_reload(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Publish both waves' hourly files, then read the two layouts back as one table that can be priced again."""
+    """Publish both waves' hourly files, then read the two layouts back as one table that can be priced again.
+
+    Reading trims the text and parses windows and fares anew, since the files do not hold the parsed values.
+    """
     trial, out = Trial(spark, data_dir), OutputFolder(spark, out_dir)
 
     def round_trip(phase: str) -> DataFrame:

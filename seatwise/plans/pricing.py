@@ -54,7 +54,10 @@ def weighted_target_effect(spark: SparkSession, data_dir: str) -> DataFrame:
 def price_sensitivity(
     spark: SparkSession, data_dir: str, rules: Sequence[PricingRule] = ALTERNATIVE_RULES
 ) -> DataFrame:
-    """Total each wave's seats and cost under other targets, rounding steps and vehicle sizes."""
+    """Total each wave's seats and cost under other targets, rounding steps and vehicle sizes.
+
+    One row per wave and rule. A priced code counts once, however many rows of the sheet it has.
+    """
     trial = Trial(spark, data_dir)
     return pricing.compare_rules(trial.pooled_hours(), trial.overrides(), rules, WAVES)
 
@@ -83,19 +86,29 @@ def phase_store_replace(spark: SparkSession, data_dir: str, out_dir: str | None
 
 
 def payment_review(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Flag offers to check before they go out: no price, no seats, no target, or one code on several rows."""
+    """Flag offers to check before they go out: no price, no seats, no target, or one code on several rows.
+
+    One row per priced code and ``issue``; a code with nothing to check has none.
+    """
     return offers.doubtful_offers(Trial(spark, data_dir).payment_sheet())
 
 
 def treated_stage_offers(spark: SparkSession, data_dir: str, seed: int = SEED) -> DataFrame:
-    """List what the field team offers at each treated stage."""
+    """List what the field team offers at each treated stage.
+
+    A treated stage without any offer is listed too, with zeros, so that the gap is seen before the visit.
+    """
     return offers.visit_list(*_groups_and_payments(Trial(spark, data_dir), seed))
 
 
 def subsidy_budget(spark: SparkSession, data_dir: str, seed: int = SEED) -> DataFrame:
-    """Total the subsidy's hourly and daily cost by wave, group and park."""
+    """Total the subsidy's hourly and daily cost by wave, group and park.
+
+    ``level`` tells the subtotals apart. The daily cost is the hourly cost times the length of the window. Routes of
+    stages that were not randomized count as ``Unassigned``.
+    """
     return offers.budget(*_groups_and_payments(Trial(spark, data_dir), seed))
 
 
 def _groups_and_payments(trial: Trial, seed: int) -> list[DataFrame]:
-    return run_together(trial.spark, lambda: materialize(trial.assignment(seed)), lambda: materialize(trial.payments()))
+    return run_together(trial.spark, lambda: materialize(trial.assignment(seed)), trial.payments)

@@ -24,7 +24,11 @@ def pilot_randomize(spark: SparkSession, data_dir: str, out_dir: str | None = No
 
 
 def phase_randomize(spark: SparkSession, data_dir: str, out_dir: str | None = None, seed: int = SEED) -> DataFrame:
-    """Publish both waves' stage lists, treat half of every stratum in them, and publish the groups."""
+    """Publish both waves' stage lists, treat half of every stratum in them, and publish the groups.
+
+    The draw reads the published lists back, so it randomizes exactly what was announced. A coin decides the last
+    place of an odd stratum. Stages with a null or repeated code are reported instead.
+    """
     trial, out = Trial(spark, data_dir), OutputFolder(spark, out_dir)
 
     def randomize(phase: str) -> DataFrame:
@@ -38,7 +42,11 @@ def phase_randomize(spark: SparkSession, data_dir: str, out_dir: str | None = No
 def stage_files_randomize(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, seed: int = SEED
 ) -> DataFrame:
-    """Pool the CSV stage lists that the parks sent in, treat half of every stratum, and publish the groups."""
+    """Pool the CSV stage lists that the parks sent in, treat half of every stratum, and publish the groups.
+
+    Strata span files, and a stage that is sent twice unchanged counts once. Malformed records and stages with a null
+    or conflicting code are reported.
+    """
     out = OutputFolder(spark, out_dir)
     stages, malformed = scan_stage_lists(read_table(spark, data_dir, "stage_files"))
     units, rejected = screen_stages(materialize(stages.drop("file_id").distinct()))
@@ -53,7 +61,10 @@ def stage_files_randomize(
 
 
 def assignment_auditable(spark: SparkSession, data_dir: str, out_dir: str | None = None, seed: int = SEED) -> DataFrame:
-    """Store the assignment with every draw, rank and quota, so that anyone can recompute it from the seed."""
+    """Store the assignment with every draw, rank and quota, so that anyone can recompute it from the seed.
+
+    A stage is treated if the ``draw_rank`` of its ``draw`` within the stratum does not exceed the ``quota``.
+    """
     out = OutputFolder(spark, out_dir)
     units, rejected = screen_stages(materialize(Trial(spark, data_dir).stages()))
     columns = ("phase", "branch_code", "strata", "stratum_size", "draw", "draw_rank", "quota", "group", "seed")
@@ -66,12 +77,18 @@ def assignment_auditable(spark: SparkSession, data_dir: str, out_dir: str | None
 
 
 def stage_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give each randomized stage its mean headway, fare and seats before the trial."""
+    """Give each randomized stage its mean headway, fare and seats before the trial.
+
+    The means are taken over the stage's priced route-hours, and are null for a stage that has none.
+    """
     return Trial(spark, data_dir).baselines()
 
 
 def assignment_balance(spark: SparkSession, data_dir: str, seed: int = SEED) -> DataFrame:
-    """Compare treated and control stages on their baseline measures."""
+    """Compare treated and control stages on their baseline measures.
+
+    One row per wave and measure. ``std_diff`` is the gap between the group means in standard deviations.
+    """
     return balance.balance_table(assign_stages(materialize(stage_baseline(spark, data_dir)), seed), WAVES)
 
 
@@ -84,7 +101,11 @@ def balance_permutation_test(spark: SparkSession, data_dir: str, seed: int = SEE
 def rerandomize_for_balance(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, seed: int = SEED
 ) -> DataFrame:
-    """Redraw each wave until its groups are balanced, and store the chosen draw with its seed."""
+    """Redraw each wave until its groups are balanced, and store the chosen draw with its seed.
+
+    ``attempt`` 1 is the published draw, and each further one adds 1 to the seed. ``imbalance`` is the largest
+    standardized difference; if fifty draws all fail, the best is kept with ``balanced`` false.
+    """
     chosen = balance.rerandomize(materialize(stage_baseline(spark, data_dir)), WAVES, seed).select(
         "phase", "branch_code", "strata", "group", "attempt", "imbalance", "balanced", "seed"
     )
@@ -97,7 +118,10 @@ def stratum_matched_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def cross_phase_overlap(spark: SparkSession, data_dir: str, seed: int = SEED) -> DataFrame:
-    """Find stages enrolled in both waves, also inside compound codes, and whether their group switched."""
+    """Find stages enrolled in both waves, also inside compound codes, and whether their group switched.
+
+    A stage that was treated in one wave is no clean control in the other. One row per pair of codes.
+    """
     stages = materialize(Trial(spark, data_dir).stages())
     groups = assign_stages(screen_stages(stages).accepted, seed).select("phase", "branch_code", "group")
     enrolled = stages.select("phase", "branch_code").distinct().join(groups, ["phase", "branch_code"], "left")
@@ -105,6 +129,10 @@ def cross_phase_overlap(spark: SparkSession, data_dir: str, seed: int = SEED) ->
 
 
 def competing_stage_clusters(spark: SparkSession, data_dir: str, seed: int = SEED) -> DataFrame:
-    """Cluster stages that compete for the same passengers, and show where treated and control stages mix."""
+    """Cluster stages that compete for the same passengers, and show where treated and control stages mix.
+
+    Stages compete if they serve the same destination from the same park. In a ``mixed`` cluster, the subsidy can draw
+    passengers away from a control stage and so distort the comparison.
+    """
     trial = Trial(spark, data_dir)
     return links.competing_clusters(trial.assignment(seed), trial.routes())

@@ -29,7 +29,11 @@ def open_roster(trial: Trial, out: OutputFolder, name: str = "route_roster") ->
 
 
 def roster_edits_merge(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Merge late, repeated and conflicting edits into the stored flat roster, and return it."""
+    """Merge late, repeated and conflicting edits into the stored flat roster, and return it.
+
+    Per route, the edit that was made last decides, whenever it arrived; ``edit_id`` names it. The merge is committed
+    as a whole, and edits without a route or a known kind are reported.
+    """
     trial, out = Trial(spark, data_dir), OutputFolder(spark, out_dir)
     deciding, rejected = edits.screen_edits(trial.table("roster_edits"))
     roster, _ = run_together(spark, lambda: open_roster(trial, out), lambda: out.report(rejected, "rejected_edits"))
@@ -38,14 +42,20 @@ def roster_edits_merge(spark: SparkSession, data_dir: str, out_dir: str | None =
 
 
 def reprice_after_edits(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the priced routes whose offer must be issued, withdrawn or changed because the roster was edited."""
+    """List the priced routes whose offer must be issued, withdrawn or changed because the roster was edited.
+
+    An offer is its fare, seats, windows and targets. A new name or stratum alone changes nothing.
+    """
     trial = Trial(spark, data_dir).only(FLAT)
     old, new = run_together(spark, trial.payments, _edited(trial).payments)
     return wave_layout(changed_offers(old, new), FLAT)
 
 
 def assignment_extend(spark: SparkSession, data_dir: str, out_dir: str | None = None, seed: int = SEED) -> DataFrame:
-    """Randomize the stages that edits added to the flat wave, leaving every announced group as it is."""
+    """Randomize the stages that edits added to the flat wave, leaving every announced group as it is.
+
+    The first draw is stored as ``batch`` 1. Newcomers are drawn among themselves as the next batch.
+    """
     trial, out = Trial(spark, data_dir).only(FLAT), OutputFolder(spark, out_dir)
     announced = BatchTable(spark, out.table_path("announced_groups"), ANNOUNCED_GROUPS)
     first, later = trial.units(), _edited(trial).units()

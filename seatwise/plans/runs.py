@@ -30,24 +30,40 @@ RUN_SETTINGS = "run_settings"
 def flat_phase_prepare(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, rule: PricingRule = TRIAL_RULE
 ) -> DataFrame:
-    """Prepare the flat-roster wave: write its four files and return the seats to buy per route, with their cost."""
+    """Prepare the flat-roster wave: write its four files and return the seats to buy per route, with their cost.
+
+    The result is the payment sheet, with one row per priced route and window. The rows that the join of roster and
+    statistics matched and lost are reported beside the files.
+    """
     return delivery.prepare_wave(Trial(spark, data_dir, rule=rule), FLAT, OutputFolder(spark, out_dir))
 
 
 def linked_phase_prepare(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, rule: PricingRule = TRIAL_RULE
 ) -> DataFrame:
-    """Prepare the linked-roster wave, hand-set targets included: write its four files and return its payments."""
+    """Prepare the linked-roster wave, hand-set targets included: write its four files and return its payments.
+
+    The result is the payment sheet, with one row per route, stage and window. Join counts and the hand-set targets
+    that could not be applied are reported beside the files.
+    """
     return delivery.prepare_wave(Trial(spark, data_dir, rule=rule), LINKED, OutputFolder(spark, out_dir))
 
 
 def flat_phase_from_workbooks(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Prepare the flat-roster wave straight from the parks' uploaded workbooks."""
+    """Prepare the flat-roster wave straight from the parks' uploaded workbooks.
+
+    The newest upload of each path counts, and the sheets of all parks are taken together. A faulty file is reported
+    and does not stop the run.
+    """
     return _prepare_from_workbooks(Trial(spark, data_dir), FLAT, OutputFolder(spark, out_dir))
 
 
 def linked_phase_from_workbooks(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Prepare the linked-roster wave straight from the parks' uploaded workbooks."""
+    """Prepare the linked-roster wave straight from the parks' uploaded workbooks.
+
+    Each roster workbook holds a stage sheet and a route sheet. Excluded queues and hand-set targets still come from
+    their tables.
+    """
     return _prepare_from_workbooks(Trial(spark, data_dir), LINKED, OutputFolder(spark, out_dir))
 
 
@@ -66,7 +82,11 @@ def _prepare_from_workbooks(trial: Trial, phase: str, out: OutputFolder) -> Data
 def payment_from_departures(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, rule: PricingRule = TRIAL_RULE
 ) -> DataFrame:
-    """Price both waves from raw field observations: the seats that halve each route's headway, and their cost."""
+    """Price both waves from raw field observations: the seats that halve each route's headway, and their cost.
+
+    The hourly summary of the accepted departures is stored and takes the place of the baseline statistics. Rejected
+    departures are reported, and each wave's payment sheet is published.
+    """
     trial, out = Trial(spark, data_dir, rule=rule), OutputFolder(spark, out_dir)
     rejected = latest_versions(trial.table("departures"), "form_id").where(F.isnotnull("reason"))
     with alongside(spark) as start:

@@ -16,12 +16,18 @@ def workbook_headers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def workbook_stats_scan(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Read the first sheet of every current statistics workbook into one typed table, and report faulty files."""
+    """Read the first sheet of every current statistics workbook into one typed table, and report faulty files.
+
+    Each row carries the ``file_id`` and ``sheet_row`` that it came from.
+    """
     return workbooks.statistics_rows(_checked_blocks(spark, data_dir, workbooks.STATISTICS, out_dir)).drop("file_path")
 
 
 def workbook_roster_scan(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Read the roster sheets of every current workbook cell by cell, and report faulty files."""
+    """Read the roster sheets of every current workbook cell by cell, and report faulty files.
+
+    One row per filled cell, as text and under the cleaned name of its column.
+    """
     return workbooks.roster_cells(_checked_blocks(spark, data_dir, workbooks.ROSTER, out_dir))
 
 
@@ -32,7 +38,11 @@ def _checked_blocks(spark: SparkSession, data_dir: str, kind: str, out_dir: str
 
 
 def workbook_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Tell the field offices which uploads are usable, which are superseded and which must be sent again."""
+    """Tell the field offices which uploads are usable, which are superseded and which must be sent again.
+
+    ``status`` is the first of superseded, unreadable, missing_sheet, missing_column and ok that applies, and
+    ``missing`` names the absent sheets or columns.
+    """
     uploads = read_table(spark, data_dir, "workbooks")
     current = workbooks.current_ids(uploads)
     superseded = uploads.join(current, "file_id", "left_anti").select(
@@ -43,7 +53,10 @@ def workbook_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stage_csv_scan(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Read all hand-edited CSV stage lists into one table, and report their malformed records."""
+    """Read all hand-edited CSV stage lists into one table, and report their malformed records.
+
+    All cells stay text, so codes such as ``007`` keep their form.
+    """
     stages, malformed = scan_stage_lists(read_table(spark, data_dir, "stage_files"))
     OutputFolder(spark, out_dir).report(malformed, "malformed_records")
     return stages

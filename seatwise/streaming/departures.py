@@ -231,17 +231,27 @@ class Intake(TalliedFigures):
 
 
 def stream_departure_upsert(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Keep a table of each departure's latest version while forms, resends and corrections stream in."""
+    """Keep a table of each departure's latest version while forms, resends and corrections stream in.
+
+    An older version that arrives late never replaces a newer one, and an exact repeat changes nothing.
+    """
     return backfill(CurrentDepartures(OutputFolder(spark, out_dir).stream("current_departures")), data_dir)
 
 
 def stream_hourly_summary(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Keep the headway figures that pricing needs up to date while observations stream in."""
+    """Keep the headway figures that pricing needs up to date while observations stream in.
+
+    A correction replaces the headway that it corrects, and an invalid one withdraws it.
+    """
     return backfill(HourlyFigures(OutputFolder(spark, out_dir).stream("hourly_figures")), data_dir)
 
 
 def stream_target_compliance(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Track, per route and day, how many departures in the subsidy hours meet their target headway."""
+    """Track, per route and day, how many departures in the subsidy hours meet their target headway.
+
+    A route that is merged with others is held to their common target. Departures in hours without a target are left
+    out.
+    """
     out = OutputFolder(spark, out_dir).stream("target_compliance")
     return backfill(TargetCompliance(out, Trial(spark, data_dir)), data_dir)
 

@@ -75,6 +75,9 @@ class LivePaymentSheet:
 
 
 def stream_roster_reprice(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Keep the flat wave's payment sheet current while roster edits stream in."""
+    """Keep the flat wave's payment sheet current while roster edits stream in.
+
+    When a route joins or leaves a merged route, the other members are repriced with it.
+    """
     out = OutputFolder(spark, out_dir).stream("payment_sheet")
     return backfill(LivePaymentSheet(out, Trial(spark, data_dir)), data_dir)

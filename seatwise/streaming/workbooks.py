@@ -55,7 +55,10 @@ class LiveStatistics:
 
 
 def stream_workbook_arrivals(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Load statistics workbooks as they are uploaded, and summarize the resulting table by file and route."""
+    """Load statistics workbooks as they are uploaded, and summarize the resulting table by file and route.
+
+    A newer upload replaces all rows of its path, even if it is unreadable and has none of its own.
+    """
     rows = backfill(LiveStatistics(OutputFolder(spark, out_dir).stream("workbook_statistics")), data_dir)
     return rows.groupBy("file_path", "route_code", "file_id").agg(
         F.count("*").alias("n_rows"), sum_or_zero("n").alias("n_obs"), F.avg("mean").alias("mean_headway")

@@ -1,4 +1,6 @@
-"""The command line."""
+"""The command line and the list of jobs."""
+
+from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
@@ -36,3 +38,8 @@ def test_wrong_arguments_are_explained(capsys, arguments, complaint):
     with pytest.raises(SystemExit):
         main(["run", *arguments, "--data", "anywhere"])
     assert complaint in capsys.readouterr().err
+
+
+def test_the_readme_describes_every_job():
+    readme = (Path(__file__).parents[1] / "README.md").read_text(encoding="utf-8")
+    assert [name for name in jobs() if f"| `{name}` |" not in readme] == []
