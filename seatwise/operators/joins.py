@@ -1,9 +1,9 @@
 """Joins in which a null key matches a null key, as it does throughout the trial's sheets.
 
-None of them forces a broadcast: every table here grows with the trial. Spark broadcasts a side that it has
-found to be small, and otherwise shuffles and splits the partitions of hot keys. It can only split a join whose
-sides both come straight from a shuffle. A null-safe join always shuffles both afresh, so ``join_on`` is also the
-way to join an aggregate back to rows whose key may be hot.
+Every table here grows with the trial, so none is broadcast unchecked. Spark broadcasts a side that it has found
+to be small, and otherwise shuffles and splits the partitions of hot keys. It can only split a join whose sides
+both come straight from a shuffle. A null-safe join always shuffles both afresh, so ``join_on`` is also the way to
+join an aggregate back to rows whose key may be hot.
 """
 
 from collections.abc import Mapping, Sequence
@@ -15,6 +15,8 @@ from seatwise.operators.columns import quoted
 
 Keys = Sequence[str] | Mapping[str, str]
 
+MAX_BROADCAST_KEYS = 500_000
+
 
 def _pairs(keys: Keys) -> dict[str, str]:
     pairs = dict(keys) if isinstance(keys, Mapping) else {key: key for key in keys}
@@ -51,6 +53,15 @@ def membership_flag(df: DataFrame, members: DataFrame, keys: Sequence[str], flag
     return marked.withColumn(flag, F.isnotnull(flag))
 
 
+def restrict(df: DataFrame, wanted: DataFrame, n_wanted: int) -> DataFrame:
+    """The rows whose keys occur in ``wanted``, which the caller has counted.
+
+    A few keys are broadcast, so that ``df`` is not shuffled just to lose most of its rows.
+    """
+    keys = F.broadcast(wanted) if n_wanted <= MAX_BROADCAST_KEYS else wanted.distinct().hint("merge")
+    return join_on(df, keys, wanted.columns, "left_semi")
+
+
 def join_audit(left: DataFrame, right: DataFrame, keys: Keys, how: str = "inner") -> DataFrame:
     """One row that counts what a join would match, lose and multiply. The join itself is never run."""
     kept = {"inner": "0", "left": "left_only", "right": "right_only", "full": "left_only + right_only"}[how]

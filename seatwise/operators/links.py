@@ -18,7 +18,8 @@ def _named_partners(routes: DataFrame) -> DataFrame:
 def merge_groups(route_roster: DataFrame) -> DataFrame:
     """Routes tied together by pooling notes, with the number of codes under which the roster prices each group."""
     routes = route_roster.where(F.isnotnull("route_code"))
-    links = _named_partners(routes).join(routes.selectExpr("route_code AS partner"), "partner", "left_semi")
+    known = routes.select("route_code").distinct()
+    links = join_on(_named_partners(routes), known, {"partner": "route_code"}, "left_semi")
     members = connected_components(links).toDF("route_code", "group_code")
     groups = (
         routes.selectExpr("route_code", "coalesce(route_code_2, route_code) AS priced_code")

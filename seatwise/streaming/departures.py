@@ -9,6 +9,7 @@ from pyspark.sql.types import StructType
 from seatwise.design import FLAT, LINKED
 from seatwise.functions.clock import start_of_hour
 from seatwise.operators.departures import is_late, judge
+from seatwise.operators.joins import restrict
 from seatwise.operators.quantiles import summarize_counts
 from seatwise.operators.summaries import ROUTE_HOUR, distinct_headways
 from seatwise.operators.versions import latest_with_history
@@ -22,7 +23,6 @@ from seatwise.workspace import alongside
 
 VERSION = ("obs_id", "submitted_at")
 JUDGED_ON = ("phase", "route_code", "departed_at", "hr", "headway")
-MAX_BROADCAST_IDS = 1_000_000
 
 
 def _departure_fields(*names: str) -> StructType:
@@ -51,8 +51,7 @@ class DepartureTable(ABC):
         if batch_id == 0:
             return logged
         rows, lowest, highest = batch.selectExpr("count(*)", "min(obs_id)", "max(obs_id)").first()
-        ids = batch.select("obs_id").hint("broadcast" if rows <= MAX_BROADCAST_IDS else "merge")
-        return logged.where(F.col("obs_id").between(lowest, highest)).join(ids, "obs_id", "left_semi")
+        return restrict(logged.where(F.col("obs_id").between(lowest, highest)), batch.select("obs_id"), rows)
 
     @abstractmethod
     def update(self, earlier: DataFrame, batch: DataFrame, batch_id: int) -> None:

@@ -6,7 +6,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from seatwise.design import FLAT
 from seatwise.operators import edits
-from seatwise.operators.joins import join_on
+from seatwise.operators.joins import join_on, restrict
 from seatwise.plans.delivery import wave_layout
 from seatwise.plans.revisions import open_roster
 from seatwise.plans.trial import Trial
@@ -54,7 +54,7 @@ class LivePaymentSheet:
 
     def _open_sheet(self) -> None:
         if self.sheet.last_batch() is None:
-            self.sheet.write(self._offers(self.trial.table("route_roster")), 0)
+            self.sheet.write(_offers(self.trial), 0)
 
     def _apply(self, deciding: DataFrame, number: int) -> None:
         priced_code = F.coalesce("route_code_2", "route_code").alias("route_code_2")
@@ -65,13 +65,15 @@ class LivePaymentSheet:
             lambda: self.roster.write(deciding, number),
         )
         routes = edits.live_routes(self.roster.read()).withColumn("route_code_2", priced_code)
-        offers = self._offers(join_on(routes, touched, ["route_code_2"], "left_semi"))
+        members = materialize(join_on(routes, touched, ["route_code_2"], "left_semi"))
+        stats = restrict(self.trial.table("hourly_stats"), members.select("route_code"), members.count())
+        offers = _offers(self.trial.using(route_roster=members, hourly_stats=stats))
         marks = touched.withColumn("offered", F.lit(False))
         self.sheet.write(offers.unionByName(marks, allowMissingColumns=True), number)
 
-    def _offers(self, route_roster: DataFrame) -> DataFrame:
-        sheet = self.trial.using(route_roster=route_roster).payment_sheet()
-        return wave_layout(sheet, FLAT).withColumn("offered", F.lit(True))
+
+def _offers(trial: Trial) -> DataFrame:
+    return wave_layout(trial.payment_sheet(), FLAT).withColumn("offered", F.lit(True))
 
 
 def stream_roster_reprice(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import DataFrame, DataFrameWriter
 
 from seatwise.catalog import jobs
-from seatwise.operators.joins import join_on
+from seatwise.operators.joins import MAX_BROADCAST_KEYS, join_on, restrict
 from seatwise.operators.ordering import MAX_GROUP_ROWS_SETTING, number_rows
 from seatwise.operators.pricing import window_join
 from tests.support import configured
@@ -90,3 +90,9 @@ def test_one_large_group_is_numbered_by_many_tasks(spark):
         tasks = number_rows(rows, ["key"], ["id"]).selectExpr("spark_partition_id() AS task", "position").toPandas()
     assert sorted(tasks["position"]) == list(range(1, 8001))
     assert tasks["task"].value_counts().max() < 2000
+
+
+@pytest.mark.parametrize(("counted", "join"), [(3, "BroadcastHashJoin"), (MAX_BROADCAST_KEYS + 1, "SortMergeJoin")])
+def test_keys_are_broadcast_only_while_they_are_few(spark, counted, join):
+    kept = restrict(spark.range(10), spark.range(3), counted)
+    assert join in plan_of(kept) and kept.count() == 3
