@@ -1,6 +1,6 @@
 """Following chains of links between routes or stages.
 
-Both algorithms repeat joins over the whole edge table and checkpoint it between passes. Within a pass, each
+Both algorithms repeat joins over the whole edge table and store it between passes. Within a pass, each
 task also settles whatever it can inside one Arrow batch. Edges are ranged by code for that, because linked codes
 tend to sort together; this saves passes but is not needed for the result.
 """
@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from seatwise.operators.joins import join_on
-from seatwise.workspace import materialize
+from seatwise.workspace import materialize_table
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -26,7 +26,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     edges = links.toDF("a", "b").where("a != b").selectExpr("greatest(a, b) AS high", "least(a, b) AS low")
     edges = _merged_locally(edges)
     while not _is_stars(edges):
-        edges = _merged_locally(_small_star(materialize(_large_star(edges))))
+        edges = _merged_locally(_small_star(materialize_table(_large_star(edges))))
     return edges.union(edges.select("low", "low").distinct()).toDF("node", "component")
 
 
@@ -70,7 +70,7 @@ def _merged_locally(edges: DataFrame) -> DataFrame:
             yield pd.DataFrame({"high": list(parents), "low": [root(parents, node) for node in parents]})
 
     ranged = edges.distinct().repartitionByRange("low", "high").sortWithinPartitions("low")
-    return materialize(ranged.mapInPandas(to_stars, "high string, low string"))
+    return materialize_table(ranged.mapInPandas(to_stars, "high string, low string"))
 
 
 def steps_to_goal(edges: DataFrame) -> DataFrame:
@@ -79,7 +79,7 @@ def steps_to_goal(edges: DataFrame) -> DataFrame:
     ``edges`` has the text columns ``node`` and ``target``; a null target is a goal. Runs of nodes with a single
     way on are halved in every pass, so a plain chain needs passes logarithmic in its length.
     """
-    edges = materialize(edges.select("node", "target").distinct().withColumn("length", F.lit(1).cast("long")))
+    edges = materialize_table(edges.select("node", "target").distinct().withColumn("length", F.lit(1).cast("long")))
     reached = _relaxed(edges.withColumn("beyond", F.when(F.isnull("target"), 0).cast("long")))
     longest = None
     while True:
@@ -87,7 +87,7 @@ def steps_to_goal(edges: DataFrame) -> DataFrame:
         if offers.where("beyond IS NOT NULL AND (steps IS NULL OR length + beyond < steps)").isEmpty():
             return reached
         longest = longest or edges.count()
-        edges = materialize(_shortcut(edges, longest))
+        edges = materialize_table(_shortcut(edges, longest))
         reached = _relaxed(_with_target_steps(edges, reached), reached)
 
 
@@ -136,4 +136,4 @@ def _relaxed(edges: DataFrame, reached: DataFrame | None = None) -> DataFrame:
     ranged = edges.repartitionByRange("node", "target").sortWithinPartitions("node")
     found = ranged.mapInPandas(search, "node string, steps long")
     found = found if reached is None else found.unionByName(reached)
-    return materialize(found.groupBy("node").agg(F.min("steps").alias("steps")))
+    return materialize_table(found.groupBy("node").agg(F.min("steps").alias("steps")))

@@ -45,6 +45,17 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def materialize_table(df: DataFrame) -> DataFrame:
+    """Like ``materialize``, but as a Parquet table, whose real size Spark then knows. Loops need this form.
+
+    A checkpoint keeps the size that was estimated for its plan. Every self-join squares that number, so after a few
+    dozen passes it has millions of digits and planning never ends.
+    """
+    path = new_folder(df.sparkSession)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def spread(df: DataFrame, *keys: str) -> DataFrame:
     """Partition by ``keys`` over all cores, for rows that are small for the work they cause.
 

@@ -141,6 +141,11 @@ def test_a_large_group_is_chunked_or_refused(spark):
             group_apply(rows, ["key"], ends, "first long, last long")
 
 
+def estimated_bytes(df) -> int:
+    """If this compounds from pass to pass, long chains take longer to plan than to run."""
+    return df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+
+
 @pytest.mark.parametrize("settings", [{}, TINY_BATCHES], ids=["one_batch", "tiny_batches"])
 def test_components_of_a_long_chain_a_hub_and_a_ring(spark, settings):
     names = [f"n{number}" for number in random.Random(1).sample(range(10_000), 400)]
@@ -150,6 +155,7 @@ def test_components_of_a_long_chain_a_hub_and_a_ring(spark, settings):
     with configured(spark, settings):
         found = connected_components(frame(spark, links, "a string, b string"))
     assert_same_rows(found, [(node, min(part)) for part in (chain, star, ring) for node in part])
+    assert estimated_bytes(found) < 2**20
 
 
 @pytest.mark.parametrize("settings", [{}, TINY_BATCHES], ids=["one_batch", "tiny_batches"])
@@ -163,7 +169,9 @@ def test_steps_to_goal_equal_a_breadth_first_search(spark, settings):
     while frontier := {node for node, target in edges if target in frontier and node not in steps}:
         steps |= dict.fromkeys(frontier, max(steps.values(), default=0) + 1)
     with configured(spark, settings):
-        assert_same_rows(steps_to_goal(frame(spark, edges, "node string, target string")), steps.items())
+        found = steps_to_goal(frame(spark, edges, "node string, target string"))
+    assert_same_rows(found, steps.items())
+    assert estimated_bytes(found) < 2**20
 
 
 def test_suggestions_are_all_pairs_within_one_edit(spark):
