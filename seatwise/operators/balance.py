@@ -68,7 +68,7 @@ def balance_table(assigned: DataFrame, phases: Sequence[str]) -> DataFrame:
 class Attempt(NamedTuple):
     """How one draw of a phase turned out."""
 
-    number: int
+    attempt: int
     imbalance: float
     balanced: bool
 
@@ -79,34 +79,36 @@ def rerandomize(baselines: DataFrame, phases: Sequence[str], seed: int = SEED, m
     A draw is balanced if no standardized difference exceeds 2 / sqrt(units). Several seeds are tried per pass
     over the data, and only one figure per phase and seed is fetched.
     """
-    tried: dict[str, list[Attempt]] = {phase: [] for phase in phases}
-    unsettled = list(phases)
-    for first in range(0, max_attempts, ATTEMPTS_PER_PASS):
-        seeds = F.sequence(F.lit(seed + first), F.lit(seed + min(first + ATTEMPTS_PER_PASS, max_attempts) - 1))
-        copies = baselines.where(F.col("phase").isin(unsettled)).withColumn("seed", F.explode(seeds))
-        for row in _imbalances(assign_stages(copies, F.col("seed")), baselines).collect():
-            tried[row.phase].append(Attempt(row.seed - seed + 1, row.imbalance, row.imbalance <= 2 / math.sqrt(row.n)))
-        unsettled = [phase for phase in unsettled if tried[phase] and not _choose(tried[phase]).balanced]
-        if not unsettled:
-            break
-
-    choice = F.lit(None).cast("struct<attempt int, imbalance double, balanced boolean>")
-    for phase, attempts in tried.items():
-        if attempts:
-            fields = zip(("attempt", "imbalance", "balanced"), _choose(attempts))
-            chosen = F.struct(*[F.lit(value).alias(name) for name, value in fields])
-            choice = F.when(F.col("phase") == phase, chosen).otherwise(choice)
-    units = baselines.where(F.col("phase").isin(*phases)).withColumn("choice", choice).select("*", "choice.*")
-    return assign_stages(units.drop("choice"), F.col("attempt").cast("long") + (seed - 1))
-
-
-def _imbalances(attempts: DataFrame, baselines: DataFrame) -> DataFrame:
-    return (
-        compare_groups(attempts, ["phase", "seed"])
-        .groupBy("phase", "seed")
-        .agg(F.expr("coalesce(max(abs(std_diff)), 0D)").alias("imbalance"))
-        .join(baselines.groupBy("phase").agg(F.count("*").alias("n")), "phase")
-    )
+    outcome = F.lit(None).cast("struct<attempt int, imbalance double, balanced boolean>")
+    for phase, best in _best_attempts(baselines, phases, seed, max_attempts).items():
+        literal = F.struct(*[F.lit(value).alias(name) for name, value in best._asdict().items()])
+        outcome = F.when(F.col("phase") == phase, literal).otherwise(outcome)
+    units = baselines.where(F.col("phase").isin(*phases)).withColumns({name: outcome[name] for name in Attempt._fields})
+    return _draw_attempts(units, seed)
+
+
+def _draw_attempts(units: DataFrame, seed: int) -> DataFrame:
+    """Assign each row under the seed of its ``attempt``; attempt 1 uses ``seed`` itself."""
+    return assign_stages(units, F.col("attempt").cast("long") + (seed - 1))
+
+
+def _best_attempts(baselines: DataFrame, phases: Sequence[str], seed: int, max_attempts: int) -> dict[str, Attempt]:
+    """The attempt to keep for each phase that has units."""
+    sizes = dict(baselines.where(F.col("phase").isin(*phases)).groupBy("phase").count().collect())
+    tried: dict[str, list[Attempt]] = {phase: [] for phase in sizes}
+    unsettled, untried = list(sizes), list(range(1, max_attempts + 1))
+    while unsettled and untried:
+        numbers, untried = untried[:ATTEMPTS_PER_PASS], untried[ATTEMPTS_PER_PASS:]
+        copies = baselines.where(F.col("phase").isin(unsettled)).withColumn("attempt", F.explode(F.lit(numbers)))
+        imbalances = (
+            compare_groups(_draw_attempts(copies, seed), ["phase", "attempt"])
+            .groupBy("phase", "attempt")
+            .agg(F.expr("coalesce(max(abs(std_diff)), 0D)"))
+        )
+        for phase, attempt, imbalance in imbalances.collect():
+            tried[phase].append(Attempt(attempt, imbalance, imbalance <= 2 / math.sqrt(sizes[phase])))
+        unsettled = [phase for phase in unsettled if not _choose(tried[phase]).balanced]
+    return {phase: _choose(attempts) for phase, attempts in tried.items()}
 
 
 def _choose(attempts: Sequence[Attempt]) -> Attempt:

@@ -27,7 +27,8 @@ def departure_ingest(spark: SparkSession, data_dir: str, out_dir: str | None = N
     latest = departures.latest_versions(raw, "form_id", "observer_id", *summaries.ROUTE_LABELS)
     status = F.when(F.isnull("reason"), "clean").otherwise("quarantine")
     stored = OutputFolder(spark, out_dir).store(latest.withColumn("status", status), "departures", ["status", "phase"])
-    return stored.where("status = 'clean'").select(*CLEAN_COLUMNS)
+    # A partition whose value is the empty text reads back as null.
+    return stored.where("status = 'clean'").fillna({"phase": ""}).select(*CLEAN_COLUMNS)
 
 
 def hourly_summary(spark: SparkSession, data_dir: str) -> DataFrame:

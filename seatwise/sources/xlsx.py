@@ -11,7 +11,7 @@ import zipfile
 import zlib
 from collections.abc import Iterator
 from decimal import Decimal
-from functools import reduce
+from string import ascii_uppercase
 from xml.etree import ElementTree
 
 from seatwise.functions.headers import unique_names
@@ -75,6 +75,7 @@ def _links(package: zipfile.ZipFile, part: str) -> dict[str, str]:
 
 
 def _rows(package: zipfile.ZipFile, part: str, shared: list[str | None]) -> Iterator[SheetRow]:
+    """The rows that hold a value. A row or cell that gives no address follows the one before it."""
     number = 0
     columns = {"": 0}
     for _, row in ElementTree.iterparse(package.open(part)):
@@ -86,7 +87,7 @@ def _rows(package: zipfile.ZipFile, part: str, shared: list[str | None]) -> Iter
         for cell in row.findall(f"{namespace}c"):
             letters = cell.get("r", "").rstrip("0123456789")
             if letters not in columns:
-                columns[letters] = reduce(lambda left, letter: left * 26 + ord(letter) - 64, letters.upper(), 0)
+                columns[letters] = _column_number(letters)
             column = columns[letters] or column + 1
             if (value := _value(cell, namespace, shared)) is not None:
                 values[column] = value
@@ -100,6 +101,11 @@ def _rows(package: zipfile.ZipFile, part: str, shared: list[str | None]) -> Iter
         yield number, [_plain(value) if flag else value for value, flag in zip(dense, is_number)], is_number
 
 
+def _column_number(letters: str) -> int:
+    """1 for ``A`` and 27 for ``AA``."""
+    return sum((ascii_uppercase.index(letter) + 1) * 26**place for place, letter in enumerate(letters.upper()[::-1]))
+
+
 def _value(cell: ElementTree.Element, namespace: str, shared: list[str | None]) -> str | float | None:
     """The stored value, which for a formula is its last result. Empty and error cells have none."""
     kind = cell.get("t", "n")

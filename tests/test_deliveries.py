@@ -161,3 +161,28 @@ def test_a_run_can_stop_before_a_draw(spark, odd_data, tmp_path):
     assert not (tmp_path / FLAT / "treatment_groups").exists()
     with pytest.raises(ValueError, match="not a wave that this run prepares"):
         runs.run_trial(spark, odd_data, str(tmp_path), [PILOT], stop_after_preparing=FLAT)
+
+
+def test_pricing_from_departures_leaves_its_statistics_rejects_and_sheets(spark, odd_data, tmp_path):
+    sheet = runs.payment_from_departures(spark, odd_data, str(tmp_path))
+    summary = stated("hourly_summary", odd_data)
+    assert_same_rows(spark.read.parquet(f"{tmp_path}/tables/hourly_stats").select(*summary.column_names), summary)
+    n_rejected = stated("latest_departures", odd_data).num_rows - stated("departure_ingest", odd_data).num_rows
+    assert pq.read_table(tmp_path / "reports/rejected_departures").num_rows == n_rejected
+    published = [(phase, len(published_rows(tmp_path / phase / "payment_info"))) for phase in (FLAT, LINKED)]
+    assert_same_rows(sheet.groupBy("phase").count(), published)
+
+
+def test_randomizing_stage_files_reports_what_it_left_out(spark, odd_data, tmp_path):
+    groups = randomization.stage_files_randomize(spark, odd_data, str(tmp_path))
+    published = [
+        (phase, row["branch_code"], row["group"])
+        for phase in (FLAT, LINKED)
+        for row in published_rows(tmp_path / phase / "treatment_groups")
+    ]
+    assert_same_rows(groups.select("phase", "branch_code", "group"), published)
+    reasons = {report.name: set(pq.read_table(report)["reason"].to_pylist()) for report in tmp_path.glob("reports/*")}
+    assert reasons == {
+        "malformed_records": {"too_few_fields", "too_many_fields"},
+        "rejected_stages": {"no_key", "repeated_key"},
+    }
