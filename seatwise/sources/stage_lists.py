@@ -7,7 +7,7 @@ from seatwise.functions.text import clean_cell
 from seatwise.operators import Screened
 from seatwise.operators.joins import join_on
 from seatwise.sources.csv_files import split_fields, split_records, unquote
-from seatwise.workspace import materialize
+from seatwise.workspace import materialize, spread
 
 # The headers under which each column is accepted, the preferred one first.
 HEADERS = {
@@ -33,6 +33,9 @@ def read_stage_folder(spark: SparkSession, path: str, phase: str) -> DataFrame:
 
 def scan_stage_lists(files: DataFrame) -> Screened:
     """The stages of all files, as text. A record with more or fewer fields than its header is rejected."""
+    # A table stored in fewer files than there are cores would otherwise be parsed by as few tasks.
+    if len(files.inputFiles()) < files.sparkSession.sparkContext.defaultParallelism:
+        files = spread(files, "file_id")
     records = split_records(files).withColumn("fields", split_fields(F.col("record")))
     surplus = F.size("fields") - F.size("header")
 
