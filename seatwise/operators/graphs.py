@@ -7,21 +7,28 @@ tend to sort together; this saves passes but is not needed for the result.
 
 import heapq
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
+import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from seatwise.operators.joins import join_on
+from seatwise.operators.ordering import max_group_rows
+from seatwise.operators.skew import join_summaries
 from seatwise.workspace import materialize_table
 
 
 def connected_components(links: DataFrame) -> DataFrame:
     """For each ``node`` linked to another, its ``component``: the smallest node that it is connected with.
 
-    ``links`` has two text columns. Alternating large-star and small-star steps (Kiveris et al., 2014) turn every
-    component into a star around its smallest node in few passes, without ever adding edges.
+    ``links`` has two columns of one type, text or whole numbers. Alternating large-star and small-star steps
+    (Kiveris et al., 2014) turn every component into a star around its smallest node in few passes, without ever
+    adding edges.
     """
     edges = links.toDF("a", "b").where("a != b").selectExpr("greatest(a, b) AS high", "least(a, b) AS low")
     edges = _merged_locally(edges)
@@ -30,19 +37,21 @@ def connected_components(links: DataFrame) -> DataFrame:
     return edges.union(edges.select("low", "low").distinct()).toDF("node", "component")
 
 
-def _lowest_neighbours(edges: DataFrame, node: str) -> DataFrame:
-    return edges.groupBy(F.col("high").alias(node)).agg(F.min("low").alias("lowest"))
+def _with_lowest_neighbour(edges: DataFrame, end: str, other_end: str) -> DataFrame:
+    """Add ``lowest``: the smallest among one end of each edge and all its neighbours."""
+    neighbours = edges.selectExpr(f"stack(2, high, low, low, low) AS ({end}, neighbour)")
+    lowest = neighbours.groupBy(end).agg(F.min("neighbour").alias("lowest"), F.count("*").alias("degree"))
+    return join_summaries(edges, lowest, [end], "degree", other_end)
 
 
 def _large_star(edges: DataFrame) -> DataFrame:
     """Hand each node's higher neighbours to its lowest neighbour."""
-    lowest = _lowest_neighbours(edges, "low")
-    return join_on(edges, lowest, ["low"], "left").selectExpr("high", "coalesce(lowest, low) AS low")
+    return _with_lowest_neighbour(edges, "low", "high").selectExpr("high", "lowest AS low")
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Attach each node and its lower neighbours to the lowest of them."""
-    return join_on(edges, _lowest_neighbours(edges, "high"), ["high"]).selectExpr(
+    return _with_lowest_neighbour(edges, "high", "low").selectExpr(
         "IF(low = lowest, high, low) AS high", "lowest AS low"
     )
 
@@ -54,23 +63,41 @@ def _is_stars(edges: DataFrame) -> bool:
 
 
 def _merged_locally(edges: DataFrame) -> DataFrame:
-    def to_stars(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        def root(parents: dict[str, str], node: str) -> str:
-            while node in parents:
-                parents[node] = parents.get(parents[node], parents[node])
-                node = parents[node]
-            return node
-
-        for batch in batches:
-            parents: dict[str, str] = {}
-            for high, low in zip(batch["high"], batch["low"]):
-                lower, higher = sorted((root(parents, high), root(parents, low)))
-                if lower != higher:
-                    parents[higher] = lower
-            yield pd.DataFrame({"high": list(parents), "low": [root(parents, node) for node in parents]})
-
-    ranged = edges.distinct().repartitionByRange("low", "high").sortWithinPartitions("low")
-    return materialize_table(ranged.mapInPandas(to_stars, "high string, low string"))
+    """Replace each parcel of edges by the stars of the components that it forms on its own."""
+
+    def to_stars(parcel: pa.Table) -> pa.RecordBatch:
+        ends = pa.chunked_array(parcel["high"].chunks + parcel["low"].chunks)
+        nodes = pc.unique(ends).sort()
+        pairs = pc.index_in(ends, nodes).to_numpy().reshape(2, -1)
+        roots = np.arange(len(nodes))
+        while pairs.size:
+            np.minimum.at(roots, pairs.max(axis=0), pairs.min(axis=0))
+            while not np.array_equal(onward := roots[roots], roots):
+                roots = onward
+            pairs = roots[pairs]
+            pairs = pairs[:, pairs[0] != pairs[1]]
+        joined = np.flatnonzero(roots != np.arange(len(nodes)))
+        return pa.record_batch({"high": nodes.take(joined), "low": nodes.take(roots[joined])}, parcel.schema)
+
+    edges = materialize_table(edges)
+    return materialize_table(_map_parcels(edges, edges.count(), ["low", "high"], to_stars, edges.schema))
+
+
+def _map_parcels(
+    rows: DataFrame, n_rows: int, order: list[str], work: Callable[[pa.Table], pa.RecordBatch], schema: StructType | str
+) -> DataFrame:
+    """Apply ``work`` to parcels of neighbouring rows, each about as large as one task may hold."""
+    limit = max_group_rows(rows.sparkSession)
+
+    def parcels(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for first in batches:
+            parcel = [first]
+            while sum(map(len, parcel)) < limit and (batch := next(batches, None)) is not None:
+                parcel.append(batch)
+            yield work(pa.Table.from_batches(parcel))
+
+    ranged = rows.repartitionByRange(*order).coalesce(n_rows // limit + 1).sortWithinPartitions(*order)
+    return ranged.mapInArrow(parcels, schema)
 
 
 def steps_to_goal(edges: DataFrame) -> DataFrame:

@@ -88,10 +88,9 @@ def with_previous(
     if _all_small(df, keys, size_bound):
         return df.withColumn("previous", F.lag(place).over(_window(keys, order)))
     rows = _sliced(df, keys, order)
-    nulls_last = F.struct(*[part for name in order for part in (F.isnull(name), name)])
     handovers = (
         rows.groupBy("_slice")
-        .agg(F.max_by(place, nulls_last).alias("_last"))
+        .agg(F.max_by(place, _nulls_last(order)).alias("_last"))
         .select("_slice", F.lag("_last").over(_across_slices()).alias("_handover"))
     )
     return (
@@ -102,6 +101,29 @@ def with_previous(
     )
 
 
+def carry_forward(df: DataFrame, keys: Sequence[str], order: Sequence[str], value: str) -> DataFrame:
+    """Fill each null in the column ``value`` with the last value before it in its group. Always works in slices."""
+    rows = _sliced(df, keys, order)
+    place = F.when(F.isnotnull(value), _nulls_last(order))
+    earlier_slices = _across_slices().rowsBetween(Window.unboundedPreceding, -1)
+    handovers = (
+        rows.groupBy("_slice")
+        .agg(F.max_by(value, place).alias("_last"))
+        .select("_slice", F.last("_last", ignorenulls=True).over(earlier_slices).alias("_handover"))
+    )
+    so_far = _window(["_slice"], order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return (
+        rows.withColumn(value, F.last(value, ignorenulls=True).over(so_far))
+        .join(handovers, "_slice")
+        .withColumn(value, F.coalesce(value, "_handover"))
+        .drop("_slice", "_handover")
+    )
+
+
+def _nulls_last(order: Sequence[str]) -> Column:
+    return F.struct(*[part for name in order for part in (F.isnull(name), name)])
+
+
 def _all_small(df: DataFrame, keys: Sequence[str], size_bound: int | None) -> bool:
     return (largest_group(df, keys) if size_bound is None else size_bound) <= max_group_rows(df.sparkSession)
 
