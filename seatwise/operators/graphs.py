@@ -1,26 +1,25 @@
-"""Following chains of links between routes or stages.
+"""Following chains of links between nodes, such as routes or stages.
 
-Both algorithms repeat joins over the whole edge table and store it between passes. Within a pass, each
-task also settles whatever it can inside one Arrow batch. Edges are ranged by code for that, because linked codes
-tend to sort together; this saves passes but is not needed for the result.
+Both algorithms work in passes, and within a pass each task settles whatever it can inside a *parcel* of as many edges
+as one task may hold. Edges are ranged by node for that, because linked codes tend to sort together; this saves passes
+but is not needed for the result. There is no limit on the number of passes.
 """
 
 import heapq
 from collections import defaultdict
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
+from itertools import count
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
-from seatwise.operators.joins import join_on
+from seatwise.operators.joins import join_on, restrict
 from seatwise.operators.ordering import max_group_rows
 from seatwise.operators.skew import join_summaries
-from seatwise.workspace import materialize_table
+from seatwise.workspace import materialize_table, new_folder
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -31,10 +30,17 @@ def connected_components(links: DataFrame) -> DataFrame:
     adding edges.
     """
     edges = links.toDF("a", "b").where("a != b").selectExpr("greatest(a, b) AS high", "least(a, b) AS low")
-    edges = _merged_locally(edges)
-    while not _is_stars(edges):
-        edges = _merged_locally(_small_star(materialize_table(_large_star(edges))))
-    return edges.union(edges.select("low", "low").distinct()).toDF("node", "component")
+    while True:
+        edges = materialize_table(edges)
+        n_parcels = _parcels_for(edges)
+        edges = _merged_locally(edges, n_parcels)
+        if n_parcels == 1 or _is_stars(edges):
+            return edges.union(edges.select("low", "low").distinct()).toDF("node", "component")
+        edges = _small_star(materialize_table(_large_star(edges)))
+
+
+def _parcels_for(edges: DataFrame) -> int:
+    return edges.count() // max_group_rows(edges.sparkSession) + 1
 
 
 def _with_lowest_neighbour(edges: DataFrame, end: str, other_end: str) -> DataFrame:
@@ -62,8 +68,9 @@ def _is_stars(edges: DataFrame) -> bool:
     return ends.groupBy("node").agg(F.expr("any(points) AND count(*) > 1").alias("open")).where("open").isEmpty()
 
 
-def _merged_locally(edges: DataFrame) -> DataFrame:
+def _merged_locally(edges: DataFrame, n_parcels: int) -> DataFrame:
     """Replace each parcel of edges by the stars of the components that it forms on its own."""
+    limit = max_group_rows(edges.sparkSession)
 
     def to_stars(parcel: pa.Table) -> pa.RecordBatch:
         ends = pa.chunked_array(parcel["high"].chunks + parcel["low"].chunks)
@@ -79,88 +86,78 @@ def _merged_locally(edges: DataFrame) -> DataFrame:
         joined = np.flatnonzero(roots != np.arange(len(nodes)))
         return pa.record_batch({"high": nodes.take(joined), "low": nodes.take(roots[joined])}, parcel.schema)
 
-    edges = materialize_table(edges)
-    return materialize_table(_map_parcels(edges, edges.count(), ["low", "high"], to_stars, edges.schema))
-
-
-def _map_parcels(
-    rows: DataFrame, n_rows: int, order: list[str], work: Callable[[pa.Table], pa.RecordBatch], schema: StructType | str
-) -> DataFrame:
-    """Apply ``work`` to parcels of neighbouring rows, each about as large as one task may hold."""
-    limit = max_group_rows(rows.sparkSession)
-
-    def parcels(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for first in batches:
             parcel = [first]
             while sum(map(len, parcel)) < limit and (batch := next(batches, None)) is not None:
                 parcel.append(batch)
-            yield work(pa.Table.from_batches(parcel))
+            yield to_stars(pa.Table.from_batches(parcel))
 
-    ranged = rows.repartitionByRange(*order).coalesce(n_rows // limit + 1).sortWithinPartitions(*order)
-    return ranged.mapInArrow(parcels, schema)
+    ranged = edges.repartitionByRange("low", "high") if n_parcels > 1 else edges
+    return materialize_table(ranged.coalesce(n_parcels).sortWithinPartitions("low").mapInArrow(merge, edges.schema))
 
 
 def steps_to_goal(edges: DataFrame) -> DataFrame:
     """For each ``node`` from which directed edges lead to a goal, the fewest ``steps`` that takes.
 
-    ``edges`` has the text columns ``node`` and ``target``; a null target is a goal. Runs of nodes with a single
-    way on are halved in every pass, so a plain chain needs passes logarithmic in its length.
+    ``edges`` has the text columns ``node`` and ``target``; a null target is a goal. The edges are stored once. A pass
+    starts from the *frontier*, the nodes whose steps the pass before has lowered, and writes only the next frontier.
     """
+    spark = edges.sparkSession
     edges = materialize_table(edges.select("node", "target").distinct().withColumn("length", F.lit(1).cast("long")))
-    reached = _relaxed(edges.withColumn("beyond", F.when(F.isnull("target"), 0).cast("long")))
-    longest = None
-    while True:
-        offers = _with_target_steps(edges, reached).join(reached, "node", "left")
-        if offers.where("beyond IS NOT NULL AND (steps IS NULL OR length + beyond < steps)").isEmpty():
-            return reached
-        longest = longest or edges.count()
-        edges = materialize_table(_shortcut(edges, longest))
-        reached = _relaxed(_with_target_steps(edges, reached), reached)
-
-
-def _with_target_steps(edges: DataFrame, reached: DataFrame) -> DataFrame:
-    known = edges.join(reached.toDF("target", "beyond"), "target", "left")
-    return known.withColumn("beyond", F.expr("IF(target IS NULL, 0, beyond)"))
-
-
-def _shortcut(edges: DataFrame, longest: int) -> DataFrame:
-    """Lead edges past targets that have one way on. An edge longer than any path only circles, and is dropped."""
-    only_ways = (
-        edges.groupBy("node")
-        .agg(F.count("*").alias("ways"), F.max("target").alias("onward"), F.max("length").alias("further"))
-        .where("ways = 1")
-        .withColumnRenamed("node", "target")
-    )
-    return (
-        join_on(edges, only_ways, ["target"], "left")
-        .selectExpr("node", "IF(ways = 1, onward, target) AS target", "length + nvl(further, 0) AS length")
-        .where(f"NOT node <=> target AND length <= {longest}")
-        .groupBy("node", "target")
-        .agg(F.min("length").alias("length"))
-    )
-
-
-def _relaxed(edges: DataFrame, reached: DataFrame | None = None) -> DataFrame:
-    """The best known steps per node after a shortest-path search inside each batch of edges."""
-
-    def search(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            sources = defaultdict(list)
-            for node, target, length in zip(batch["node"], batch["target"], batch["length"]):
-                sources[target].append((node, length))
-            starts = batch.dropna(subset="beyond")
-            queue = sorted(zip(starts["length"] + starts["beyond"].astype("int64"), starts["node"]))
-            settled: dict[str, int] = {}
-            while queue:
-                steps, node = heapq.heappop(queue)
-                if node not in settled:
-                    settled[node] = steps
-                    for source, length in sources[node]:
-                        heapq.heappush(queue, (steps + length, source))
-            if settled:
-                yield pd.DataFrame({"node": list(settled), "steps": list(settled.values())})
-
-    ranged = edges.repartitionByRange("node", "target").sortWithinPartitions("node")
-    found = ranged.mapInPandas(search, "node string, steps long")
-    found = found if reached is None else found.unionByName(reached)
-    return materialize_table(found.groupBy("node").agg(F.min("steps").alias("steps")))
+    n_parcels = _parcels_for(edges)
+    shortened = _past_only_ways(edges) if n_parcels > 1 else edges
+    ranged = shortened.repartitionByRange(n_parcels, "node", "target")
+    edges = materialize_table(ranged.withColumn("parcel", F.spark_partition_id()))
+
+    folder = new_folder(spark)
+    reader = spark.read.schema("node string, steps long")
+    frontier = spark.range(1, numPartitions=1).selectExpr("string(NULL) AS node", "id AS steps")
+    for number in count():
+        frontier.write.parquet(path := f"{folder}/pass={number}")
+        frontier, reached = reader.parquet(path), reader.parquet(folder)
+        if not (n_lowered := frontier.count()):
+            return reached.where(F.isnotnull("node")).groupBy("node").agg(F.min("steps").alias("steps"))
+        ends = frontier.toDF("target", "beyond")
+        starts = join_on(restrict(edges, ends.select("target"), n_lowered), ends, ["target"])
+        offers = materialize_table(_searched(restrict(edges, starts.select("parcel").distinct(), n_parcels), starts))
+        known = restrict(reached, offers.select("node"), offers.count()).groupBy("node").agg(F.min("steps").alias("best"))
+        frontier = offers.join(known, "node", "left").where("best IS NULL OR steps < best").drop("best")
+
+
+def _past_only_ways(edges: DataFrame) -> DataFrame:
+    """Lead edges past runs of nodes with one way on. Runs are halved in each pass; one longer than any path circles."""
+
+    def onward(rows: DataFrame) -> DataFrame:
+        return join_on(rows, ways.toDF("target", "onward", "further"), ["target"], "left").selectExpr(
+            "node", "IF(further IS NULL, target, onward) AS target", "length + nvl(further, 0) AS length"
+        )
+
+    ways = edges.groupBy("node").agg(F.max("target").alias("target"), F.sum("length").alias("length"))
+    ways = materialize_table(ways.where("length = 1"))
+    longest = ways.count()
+    while not join_on(ways, ways.selectExpr("node AS target"), ["target"], "left_semi").isEmpty():
+        ways = materialize_table(onward(ways).where(f"NOT node <=> target AND length <= {longest}"))
+    return onward(edges)
+
+
+def _searched(edges: DataFrame, starts: DataFrame) -> DataFrame:
+    """The fewest steps per node that a search finds from ``starts`` without leaving a parcel."""
+
+    def search(parcel: pa.Table) -> pa.Table:
+        sources, queue, settled = defaultdict(list), [], {}
+        for edge in parcel.to_pylist():
+            if edge["beyond"] is None:
+                sources[edge["target"]].append(edge)
+            else:
+                heapq.heappush(queue, (edge["beyond"] + edge["length"], edge["node"]))
+        while queue:
+            steps, node = heapq.heappop(queue)
+            if node not in settled:
+                settled[node] = steps
+                for edge in sources[node]:
+                    heapq.heappush(queue, (steps + edge["length"], edge["node"]))
+        return pa.table({"node": list(settled), "steps": list(settled.values())})
+
+    parcels = edges.unionByName(starts, allowMissingColumns=True).groupBy("parcel")
+    return parcels.applyInArrow(search, "node string, steps long").groupBy("node").agg(F.min("steps").alias("steps"))
