@@ -62,7 +62,7 @@ def _card(value: Column, permute: Permutation) -> Column:
 
     digits = _digits(value)
     body = F.left(digits, F.length(digits) - 1)
-    valid = digits.rlike("^[2-6]") & (completed(body) == digits)
+    valid = digits.rlike(r"^([2-6]|\d{16}$)") & (completed(body) == digits)
     return F.when(valid, _refilled(value, let(_permuted_after(body, 1, permute), completed)))
 
 
@@ -92,16 +92,18 @@ def _social_security(value: Column, permute: Permutation) -> Column:
 
 
 def _north_american_phone(value: Column, permute: Permutation) -> Column:
-    """Area code and exchange run from 200 to 999. A leading 1 stays."""
+    """Area code and exchange run from 200 to 999. After ``+1`` lower ones count too, and stay low. A leading 1 stays."""
 
     def written(new: Column) -> Column:
         country = F.left(digits, F.length(digits) - 10)
-        return _refilled(value, F.format_string("%s%d%d%04d", country, new[0] + 200, new[1] + 200, new[2]))
+        return _refilled(value, F.format_string("%s%03d%03d%04d", country, new[0] + lows[0], new[1] + lows[1], new[2]))
 
     digits = _digits(value)
     area, exchange, line = (F.substring(digits, *span).cast("int") for span in ((-10, 3), (-7, 3), (-4, 4)))
-    moved = permute(F.array(area - 200, exchange - 200, line), F.lit([800, 800, 10_000]))
-    return F.when((area >= 200) & (exchange >= 200), let(moved, written))
+    lows = [F.when(code >= 200, 200).otherwise(0) for code in (area, exchange)]
+    radices = [F.when(code >= 200, 800).otherwise(200) for code in (area, exchange)]
+    moved = permute(F.array(area - lows[0], exchange - lows[1], line), F.array(*radices, F.lit(10_000)))
+    return F.when(value.startswith("+1") | (F.least(area, exchange) >= 200), let(moved, written))
 
 
 def _international_phone(value: Column, permute: Permutation) -> Column:
