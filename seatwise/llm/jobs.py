@@ -20,6 +20,18 @@ PSEUDONYM_KEY_SETTING = "spark.seatwise.pseudonymSecret"
 # Public, and so only good for trying the job out.
 TRIAL_PSEUDONYM_KEY = "seatwise-trial-key"
 
+# The result of ``exact_duplicate_groups`` in DuckDB's SQL, to check it on data that fits one machine.
+EXACT_DUPLICATE_GROUPS_SQL = r"""
+WITH digests AS (
+    SELECT doc_id, length(coalesce(text, '')) AS code_points,
+        sha256(regexp_replace(coalesce(text, ''), '[\x20\x09-\x0D]', '', 'g')) AS text_sha256
+    FROM documents
+)
+SELECT doc_id, first_value(doc_id) OVER (PARTITION BY text_sha256 ORDER BY code_points DESC, doc_id) AS keep_id,
+    count(*) OVER (PARTITION BY text_sha256) AS group_size, doc_id = keep_id AS kept, text_sha256
+FROM digests
+"""
+
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str = "documents") -> DataFrame:
     """The Parquet table ``<name>.parquet`` of a data folder."""
