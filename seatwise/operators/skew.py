@@ -39,7 +39,8 @@ def join_summaries(
     hot = summaries.where(is_hot).select(*keys, F.struct(*values).alias("_hot"))
     # The salt is 0 throughout. As a literal it would be folded out of the join keys, and nothing would be scattered.
     others = summaries.where(~is_hot).select(*keys, is_hot.cast("long").alias("_salt"), F.struct(*values).alias("_own"))
-    salted = join_on(rows, F.broadcast(hot), keys, "left").withColumn(
+    candidates = rows if how == "left" else sieve(rows, summaries, keys)
+    salted = join_on(candidates, F.broadcast(hot), keys, "left").withColumn(
         "_salt", F.when(F.isnull("_hot"), 0).otherwise(F.xxhash64(salt))
     )
     joined = join_on(salted, others.hint("shuffle_hash"), [*keys, "_salt"], "left")
