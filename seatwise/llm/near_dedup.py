@@ -1,8 +1,8 @@
 """Near duplicates, by one-permutation MinHash with star-shaped candidate edges.
 
 1. One pass gives each document a bucket in each band. Only these numbers are shuffled for the whole corpus.
-2. Every bucket becomes a star: its members are paired with its centre, the one with the fewest shingles, and not with
-   one another. A document thus has at most one candidate per band, however many copies of it there are.
+2. Every bucket becomes a star: its members are paired with its centre, the one with the smallest id, and not with one
+   another. A document thus has at most one candidate per band, however many copies of it there are.
 3. Each candidate is confirmed on the two full shingle sets, and the links are closed into components.
 4. A star that then still spans several components may hide a link between two of its members. Among the documents of
    such stars, an exact prefix filter (Xiao et al., 2008) finds every link that would join two components.
@@ -25,6 +25,8 @@ from seatwise.workspace import materialize_table
 
 # A large star, or the holders of a frequent shingle, are dealt into lanes of about this many documents.
 LANE_ROWS = 64
+# The exact search first tries about this many partners per document, and then each time this many times more.
+PARTNERS_PER_PASS = 16
 
 
 def near_duplicates(
@@ -61,10 +63,7 @@ def _components(texts: DataFrame, sketches: DataFrame, rule: MinHashRule) -> Dat
     unsettled = materialize_table(_unsettled(edges, components))
     if unsettled.isEmpty():
         return components
-    further = materialize_table(_prefix_edges(_prefixes(unsettled, texts, rule), rule))
-    if further.isEmpty():
-        return components
-    return _closed(components.union(_confirmed(further, texts, rule)))
+    return _completed(components, _prefixes(unsettled, texts, rule), texts, rule)
 
 
 def _sketches(texts: DataFrame, rule: MinHashRule) -> DataFrame:
@@ -82,16 +81,16 @@ def _sketches(texts: DataFrame, rule: MinHashRule) -> DataFrame:
 def _star_edges(sketches: DataFrame, rule: MinHashRule) -> DataFrame:
     """The distinct pairs of a ``centre`` and a ``member``, their largest ``crowd``, and whether their sizes fit."""
     members = sketches.select("key", "size", F.explode("buckets").alias("bucket"))
-    # Most buckets hold one document. A bare count finds the others far more cheaply than the search for centres.
-    members = sieve(members, members.groupBy("bucket").count().where("count > 1"), ["bucket"])
-    members = materialize_table(members)
-    stars = members.groupBy("bucket").agg(F.min(F.struct("size", "key")).alias("hub"), F.count("*").alias("crowd"))
+    stars = members.groupBy("bucket").agg(
+        F.min("key").alias("centre"), F.min_by("size", "key").alias("centre_size"), F.count("*").alias("crowd")
+    )
     needed, out_of = rule.ratio
+    fits = F.least("size", "centre_size") * out_of >= F.greatest("size", "centre_size") * needed
     return (
         join_summaries(members, stars.where("crowd > 1"), ["bucket"], "crowd", "key")
-        .where("key != hub.key")
-        .groupBy(F.col("hub.key").alias("centre"), F.col("key").alias("member"))
-        .agg(F.max("crowd").alias("crowd"), F.expr(f"any(hub.size * {out_of} >= size * {needed})").alias("fits"))
+        .where("key != centre")
+        .groupBy("centre", F.col("key").alias("member"))
+        .agg(F.max("crowd").alias("crowd"), F.bool_or(fits).alias("fits"))
     )
 
 
@@ -111,8 +110,7 @@ def _confirmed(edges: DataFrame, texts: DataFrame, rule: MinHashRule) -> DataFra
     members = edges.select("centre", _lane("member").alias("lane"), F.col("member").alias("key"))
     seats = members.union(members.select("centre", "lane", "centre").distinct())
     return (
-        sieve(texts, _ends(edges), ["key"])
-        .join(seats.hint("shuffle_hash"), "key")
+        texts.join(seats.hint("shuffle_hash"), "key")
         .repartition("centre", "lane")
         .sortWithinPartitions("centre", F.col("key") != F.col("centre"))
         .mapInArrow(confirm, "centre long, key long")
@@ -120,48 +118,85 @@ def _confirmed(edges: DataFrame, texts: DataFrame, rule: MinHashRule) -> DataFra
 
 
 def _unsettled(edges: DataFrame, components: DataFrame) -> DataFrame:
-    """The ``key``, ``component`` and ``component_size`` of the documents in stars that span several components."""
+    """The ``key`` and ``component`` of the documents in stars that span several components."""
     seats = materialize_table(_labelled(_ends(edges).distinct(), components))
     stars = seats.groupBy("centre").agg(
         F.count("*").alias("crowd"), F.expr("min(component) != max(component)").alias("divided")
     )
-    documents = join_summaries(seats, stars.where("divided"), ["centre"], "crowd", "key")
-    documents = materialize_table(documents.select("key", "component").distinct())
-    sizes = documents.groupBy("component").agg(F.count("*").alias("component_size"))
-    return join_summaries(documents, sizes, ["component"], "component_size", "key")
+    in_divided = join_summaries(seats, stars.where("divided"), ["centre"], "crowd", "key")
+    return in_divided.select("key", "component").distinct()
 
 
 def _prefixes(documents: DataFrame, texts: DataFrame, rule: MinHashRule) -> DataFrame:
     """The shingles of each document that could be the rarest one it shares with a link in another component.
 
-    ``reach`` counts a shingle and the document's more frequent ones, and so bounds the overlap that begins there.
-    Shingles that only one component holds count for nothing. That ends the search for documents which merely share a
-    passage, however many they are.
+    ``reach`` counts a shingle and the document's more frequent ones, and so bounds the overlap that begins there. It
+    ``leads`` if that is enough for a link with a larger document. Shingles that only one component holds count for
+    nothing. That ends the search for documents which merely share a passage, however many they are.
     """
 
     def shingle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             sets = pa.array([found.view(np.int64) for found in _shingle_sets(batch, rule)])
-            yield batch.select(["key", "component", "component_size"]).append_column("shingles", sets)
+            yield batch.select(["key", "component"]).append_column("shingles", sets)
 
     with_text = sieve(texts, documents, ["key"]).join(documents.hint("shuffle_hash"), "key")
-    sets = with_text.mapInArrow(shingle, "key long, component long, component_size long, shingles array<long>")
+    sets = with_text.mapInArrow(shingle, "key long, component long, shingles array<long>")
     holdings = materialize_table(sets).selectExpr(
         "* EXCEPT (shingles)", "bigint(size(shingles)) AS size", "explode(shingles) AS shingle"
     )
     frequencies = holdings.groupBy("shingle").agg(
-        F.count("*").alias("crowd"),
-        F.max_by("component", "component_size").alias("main"),
-        F.expr("min(component) != max(component)").alias("shared"),
+        F.count("*").alias("holders"), F.expr("min(component) != max(component)").alias("shared")
     )
-    shared = join_summaries(holdings.drop("component_size"), frequencies.where("shared"), ["shingle"], "crowd", "key")
-    reach = F.row_number().over(Window.partitionBy("key").orderBy(F.desc("crowd"), "shingle")).cast("long")
+    shared = join_summaries(holdings, frequencies.where("shared"), ["shingle"], "holders", "key")
+    reach = F.row_number().over(Window.partitionBy("key").orderBy(F.desc("holders"), "shingle")).cast("long")
     needed, out_of = rule.ratio
-    return materialize_table(shared.withColumn("reach", reach).where(f"reach * {out_of} >= size * {needed}"))
+    return materialize_table(
+        shared.select("key", "size", "shingle", reach.alias("reach"))
+        .where(f"reach * {out_of} >= size * {needed}")
+        .withColumn("leads", F.expr(f"reach * {needed + out_of} >= size * {2 * needed}"))
+    )
+
+
+def _completed(components: DataFrame, prefixes: DataFrame, texts: DataFrame, rule: MinHashRule) -> DataFrame:
+    """The components once every document has had its turn as the centre of those that share a prefix shingle with it.
+
+    Turns come in random order, in passes of growing size. The first few centres join up what is alike, so that the
+    many later ones find their partners in their own component already and form no pairs.
+    """
+    prefixes = prefixes.withColumn("turn", F.shiftrightunsigned(F.xxhash64("key"), 11) / float(1 << 53))
+    done = 0.0
+    while done < 1:
+        waiting = _labelled(prefixes.where(F.col("turn") >= done), components)
+        entries = materialize_table(join_summaries(waiting, _contested(waiting), ["shingle"], "crowd", "key"))
+        partners = entries.agg(F.avg("partners")).first()[0]
+        if partners is None:
+            break
+        done = max(done * PARTNERS_PER_PASS, done + (1 - done) * PARTNERS_PER_PASS / partners)
+        edges = materialize_table(_prefix_edges(entries, F.col("turn") < done, rule))
+        if not edges.isEmpty():
+            components = _closed(components.union(_confirmed(edges, sieve(texts, _ends(edges), ["key"]), rule)))
+    return components
+
+
+def _contested(entries: DataFrame) -> DataFrame:
+    """Per shingle that could join components: its ``crowd``, ``main`` component and mean ``partners`` per holder."""
+    pairs = F.sum("leading") * F.sum("holding") - F.sum(F.col("leading") * F.col("holding"))
+    return (
+        entries.groupBy("shingle", "component")
+        .agg(F.count("*").alias("holding"), F.count_if("leads").cast("decimal(19, 0)").alias("leading"))
+        .groupBy("shingle")
+        .agg(
+            F.sum("holding").alias("crowd"),
+            F.max_by("component", "holding").alias("main"),
+            (2 * pairs.cast("double") / F.sum("holding")).alias("partners"),
+        )
+        .where("partners > 0")
+    )
 
 
-def _prefix_edges(prefixes: DataFrame, rule: MinHashRule) -> DataFrame:
-    """Pairs from different components that share a shingle early enough in both to be a link.
+def _prefix_edges(entries: DataFrame, is_centre: Column, rule: MinHashRule) -> DataFrame:
+    """Each centre with the later documents of other components that share a shingle early enough to be a link.
 
     The holders in a shingle's main component each sit in one lane, and all other holders visit every lane. Lanes meet
     their negatives, so the main component never meets itself and the others meet one another once, in lane 0.
@@ -169,13 +204,13 @@ def _prefix_edges(prefixes: DataFrame, rule: MinHashRule) -> DataFrame:
     needed, out_of = rule.ratio
     every_lane = F.sequence(-F.ceil(F.col("crowd") / LANE_ROWS), F.lit(0))
     lanes = F.when(F.col("component") == F.col("main"), F.array(_lane("key") + 1)).otherwise(every_lane)
-    entries = prefixes.withColumn("lane", F.explode(lanes))
-    smaller = entries.where(f"reach * {needed + out_of} >= size * {2 * needed}")
-    condition = f"""a.shingle = b.shingle AND a.lane = -b.lane AND a.component != b.component
-        AND (a.size, a.key) < (b.size, b.key)
+    entries = entries.withColumn("lane", F.explode(lanes))
+    centres = entries.where(is_centre).selectExpr("*", "explode(IF(leads, array(true, false), array(true))) AS led")
+    condition = f"""a.shingle = b.shingle AND a.lane = -b.lane AND a.led = b.leads
+        AND a.component != b.component AND (a.turn, a.key) < (b.turn, b.key)
         AND least(a.reach, b.reach) * {needed + out_of} >= (a.size + b.size) * {needed}"""
     return (
-        smaller.alias("a")
+        centres.alias("a")
         .join(entries.alias("b").hint("merge"), F.expr(condition))
         .groupBy(F.col("a.key").alias("centre"), F.col("b.key").alias("member"))
         .agg(F.max("a.crowd").alias("crowd"))
