@@ -6,7 +6,6 @@ exactly once, with all that was said before it as context.
 """
 
 import re
-import sys
 from collections.abc import Collection, Iterator
 from typing import Any
 
@@ -42,7 +41,7 @@ def rotate_perspectives(
     """One row per ``conv_id``, ``part`` and ``perspective``, with its ``messages``: ``role``, ``name`` and ``content``.
 
     A dialogue of over ``max_turns`` turns continues in further parts, each with a row for everyone who speaks in it.
-    No turn is lost, and no task holds a whole long dialogue. Turns of ``system_speakers`` stay system messages. A turn
+    No turn is lost, and no task has to hold a whole dialogue. Turns of ``system_speakers`` stay system messages. A turn
     without a speaker is an unnamed user's. Neither has a perspective, so a part with no other turns gives no row.
 
     A null text is empty. Turns with the same number are ordered by speaker and text, and turns without one come last.
@@ -89,20 +88,20 @@ def render_examples(dialogues: DataFrame, tokenizer: Tokenizer) -> DataFrame:
     def render(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         encode = tokenizer.encoder(special_tokens=False)
         for batch in batches:
-            yield pa.array((_example(row.as_py() or [], encode, tokenizer.size) for row in batch), shape, size=len(batch))
+            yield pa.array([_example(row.as_py() or [], encode, tokenizer.size) for row in batch], shape)
 
     rendered = dialogues.withColumn("messages", render("messages"))
     return rendered.withColumns({name: F.col("messages")[name] for name in schema.names}).drop("messages")
 
 
 def _with_part(rows: DataFrame, order: list[str], max_turns: int) -> DataFrame:
-    """Add ``part``. Only the turns of long dialogues are numbered for that, in slices."""
+    """Add ``part``. Only the turns of long dialogues are numbered for that, the longest in slices."""
     long_ones = materialize_table(rows.groupBy("conv_id").count().where(F.col("count") > max_turns))
     whole = F.lit(0).cast("long").alias("part")
     if long_ones.isEmpty():
         return rows.select("*", whole)
     flagged = flag_possible(rows, long_ones, ["conv_id"], "is_long")
-    numbered = number_rows(flagged.where("is_long").distinct(), ["conv_id"], order, size_bound=sys.maxsize)
+    numbered = number_rows(materialize_table(flagged.where("is_long").distinct()), ["conv_id"], order)
     divided = numbered.selectExpr(*rows.columns, f"(position - 1) DIV {max_turns} AS part")
     return flagged.where("NOT is_long").select(*rows.columns, whole).union(divided)
 

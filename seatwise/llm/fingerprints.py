@@ -42,12 +42,14 @@ def with_fingerprint(
         sketch = F.when(F.size(words) > 0, F.sort_array(F.array_distinct(sampled))).otherwise(F.array())
         return F.struct(F.xxhash64(words).alias("digest"), sketch.alias("sketch"))
 
-    return docs.withColumn(output_col, let(F.array_remove(F.split(F.lower(text_or_empty(text_col)), BLANKS), ""), of_words))
+    pieces = F.split(F.lower(text_or_empty(text_col)), BLANKS)
+    return docs.withColumn(output_col, let(F.array_remove(pieces, ""), of_words))
 
 
 def coarsened(fingerprint: Column, scale: int) -> Column:
     """The fingerprint that the same text has at a larger ``scale``."""
-    return fingerprint.withField("sketch", F.filter(fingerprint["sketch"], lambda value: value <= HIGHEST_HASH // scale))
+    sampled = F.filter(fingerprint["sketch"], lambda value: value <= HIGHEST_HASH // scale)
+    return fingerprint.withField("sketch", sampled)
 
 
 def resemblance(left: Column, right: Column) -> Column:

@@ -13,7 +13,7 @@ MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
 @dataclass(frozen=True)
 class MinHashRule:
-    """Texts are linked if the Jaccard similarity of their sets of ``shingle_words``-word shingles reaches ``threshold``.
+    """Texts are linked if the Jaccard similarity of their ``shingle_words``-word shingles reaches ``threshold``.
 
     A signature has ``bands * band_rows`` values, and two texts meet if they agree on a whole band. With the defaults,
     a pair exactly at the threshold fails to meet about 6 times in 100,000, and a pair at 0.85 once in 4 million.

@@ -57,7 +57,7 @@ def _card(value: Column, permute: Permutation) -> Column:
 
     def completed(body: Column) -> Column:
         weighted = F.transform(F.reverse(_singly(body)), lambda digit, place: digit * (2 - place % 2))
-        total = F.aggregate(weighted, F.lit(0), lambda so_far, term: so_far + F.when(term > 9, term - 9).otherwise(term))
+        total = F.aggregate(weighted, F.lit(0), lambda so_far, term: so_far + term - 9 * (term > 9).cast("int"))
         return F.concat(body, F.pmod(-total, F.lit(10)).cast("string"))
 
     digits = _digits(value)
@@ -92,7 +92,7 @@ def _social_security(value: Column, permute: Permutation) -> Column:
 
 
 def _north_american_phone(value: Column, permute: Permutation) -> Column:
-    """Area code and exchange run from 200 to 999. After ``+1`` lower ones count too, and stay low. A leading 1 stays."""
+    """Area code and exchange run from 200 to 999. After ``+1`` lower ones count too, and stay low."""
 
     def written(new: Column) -> Column:
         country = F.left(digits, F.length(digits) - 10)

@@ -96,6 +96,7 @@ def judge_captures(
 def _in_force(visits: DataFrame, intervals: DataFrame) -> DataFrame:
     """Each visit with every ``entry`` that covers its address at its instant, and that entry's ``specificity``."""
     labels, segments = F.col("at.labels"), F.col("at.segments")
+    domain, folder = F.slice(labels, -F.col("n_labels"), F.col("n_labels")), F.slice(segments, 1, F.col("n_segments"))
     probes = (
         visits.withColumn("at", _address(F.col("address")))
         .where(F.size(labels) > 0)
@@ -103,9 +104,7 @@ def _in_force(visits: DataFrame, intervals: DataFrame) -> DataFrame:
         .withColumn("n_segments", F.explode(F.sequence(F.lit(0), F.size(segments))))
         .select(
             *visits.columns,
-            _spelled(F.expr("slice(at.labels, -n_labels, n_labels)"), F.expr("slice(at.segments, 1, n_segments)")).alias(
-                "pattern"
-            ),
+            _spelled(domain, folder).alias("pattern"),
             F.struct("n_labels", "n_segments").alias("specificity"),
             F.lit(True).alias("is_probe"),
         )
@@ -124,9 +123,8 @@ def _in_force(visits: DataFrame, intervals: DataFrame) -> DataFrame:
 def _address(url: Column) -> Column:
     """The ``labels`` of a URL's host and the ``segments`` of its path."""
     host, path = (F.regexp_extract(F.lower(F.coalesce(url.cast("string"), F.lit(""))), _URL, part) for part in (1, 2))
-    return F.struct(
-        F.array_remove(F.split(host, r"\."), "").alias("labels"), F.array_remove(F.split(path, "/"), "").alias("segments")
-    )
+    labels, segments = F.array_remove(F.split(host, r"\."), ""), F.array_remove(F.split(path, "/"), "")
+    return F.struct(labels.alias("labels"), segments.alias("segments"))
 
 
 def _spelled(labels: Column, segments: Column) -> Column:

@@ -22,7 +22,8 @@ def learnt_texts(example) -> list[str]:
 
 
 def test_each_of_three_speakers_becomes_the_assistant(spark):
-    turns = [(1, 2, "bo b", "Hi 𝒳"), (1, 0, "system", "Be kind"), (1, 1, "ann", "Hello"), (1, 3, "cy", f"x{END}{START}")]
+    turns = [(1, 2, "bo b", "Hi 𝒳"), (1, 0, "system", "Be kind"), (1, 1, "ann", "Hello")]
+    turns.append((1, 3, "cy", f"x{END}{START}"))
     examples = render_examples(rotate_perspectives(frame(spark, turns, TURNS)), Tokenizer()).collect()
     by_speaker = {example.perspective: example for example in examples}
     assert by_speaker["ann"].text == (

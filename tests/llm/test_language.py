@@ -43,7 +43,8 @@ def test_close_languages_are_told_apart_within_their_family(spark, model):
 def test_the_whole_text_counts_and_only_letters_do(spark, model):
     opening = prose("ru", 1, BLOCK_CHARS // 4)
     texts = [f"{opening} {prose('pt', 1, BLOCK_CHARS)}", None, "", "12 + 3 ☃ _", "𝒳"]
-    found = identify_languages(with_clashing_columns(texts_table(spark, texts), "score"), model).orderBy("doc_id").collect()
+    docs = with_clashing_columns(texts_table(spark, texts), "score")
+    found = identify_languages(docs, model).orderBy("doc_id").collect()
     assert [row.lang_pred for row in found[:4]] == ["pt", "und", "und", "und"]
     assert [row.score for row in found[1:4]] == [0, 0, 0] and found[4].lang_pred in SYLLABLES
 

@@ -19,9 +19,10 @@ def uniform(*parts: object) -> float:
 
 
 def poisson_quantile(rate: float, probability: float) -> int:
-    count, reached = 0, 0.0
-    while rate and (reached := reached + math.exp(count * math.log(rate) - rate - math.lgamma(count + 1))) <= probability:
+    count, reached = 0, math.exp(-rate)
+    while reached <= probability:
         count += 1
+        reached += math.exp(count * math.log(rate) - rate - math.lgamma(count + 1))
     return count
 
 

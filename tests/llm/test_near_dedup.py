@@ -39,7 +39,8 @@ def hard_texts() -> list[str | None]:
         lists.append([changed.get(place, word) for place, word in enumerate(crowd)])
     lists += [words(5, 30)] * 80 + [passage + words(300 + seed, rng.randint(6, 25)) for seed in range(60)]
     lists += [edge, edge[:81], words(6, 101), words(6, 80)]
-    texts = [" ".join(found) for found in lists] + [None, "", " ", "Word", "word\n", "É", "é", "a\xa0b", "a b", "A\x0bB"]
+    texts = [" ".join(found) for found in lists]
+    texts += [None, "", " ", "Word", "word\n", "É", "é", "a\xa0b", "a b", "A\x0bB"]
     rng.shuffle(texts)
     return texts
 

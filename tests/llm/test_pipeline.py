@@ -24,7 +24,8 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, sample_data):
     def planted_after(name: str) -> list[int]:
         return [doc_id for doc_id in (-9, -8, -7, -6) if ids[name][doc_id]]
 
-    assert [planted_after(name) for name in ("language_id", "exact_dedup", "near_dedup")] == [[-9, -8, -7], [-9, -7], [-9]]
+    assert planted_after("language_id") == [-9, -8, -7]
+    assert planted_after("exact_dedup") == [-9, -7] and planted_after("near_dedup") == [-9]
     assert ids["language_id"].total() > 0.98 * ids["input"].total()
     assert ids["near_dedup"] < ids["exact_dedup"] < ids["language_id"]
     assert set(ids["mixing"]) <= set(ids["near_dedup"]) and max(ids["mixing"].values()) > 2

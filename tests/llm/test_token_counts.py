@@ -16,8 +16,8 @@ def counts(spark, *rows):
 
 def test_odd_documents_are_counted_by_each_tokenizer(spark):
     both = [Tokenizer(), Tokenizer("byte_bpe_multi_50k.tiktoken")]
-    encoders = {tokenizer.version: tokenizer.encoder() for tokenizer in both}
-    expected = [(row[0], "key", name, len(encode(row[1] or ""))) for row in ODD_ROWS for name, encode in encoders.items()]
+    encoders = {tokenizer.version: tokenizer.encoder() for tokenizer in both}.items()
+    expected = [(row[0], "key", name, len(encode(row[1] or ""))) for row in ODD_ROWS for name, encode in encoders]
     counted = count_tokens(odd_documents(spark).withColumn("n_tokens", F.lit("old")).coalesce(1), *both)
     assert_same_rows(counted.select("doc_id", "key", "tokenizer", "n_tokens"), expected)
     assert count_tokens(no_documents(spark), *both).count() == 0

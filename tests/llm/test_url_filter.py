@@ -40,13 +40,14 @@ def test_verdicts_equal_a_replay_of_the_list(spark, settings):
     rng = random.Random(5)
     most_specific_first = ["www.a.example/x", "www.a.example", "a.example/x/y", "a.example/x", "a.example", "example"]
     entries = [(rng.choice(most_specific_first), rng.choice(ACTIONS), day(rng.randint(3, 20)), None) for _ in range(50)]
-    hosts, paths = ["a.example", "www.a.example", "m.www.a.example", "ba.example", "a.test"], ["", "/x", "/xy", "/x/y/z"]
+    hosts = ["a.example", "www.a.example", "m.www.a.example", "ba.example", "a.test"]
+    paths = ["", "/x", "/xy", "/x/y/z"]
     visits = [(rng.choice(hosts), rng.choice(paths), day(rng.randint(1, 22))) for _ in range(400)]
 
     def verdict(host: str, path: str, time: datetime) -> tuple[bool, str | None]:
         for pattern in most_specific_first:
             domain, slash, folder = pattern.partition("/")
-            past = [(at, ACTIONS.index(action)) for listed, action, at, _ in entries if listed == pattern and at <= time]
+            past = [(at, ACTIONS.index(action)) for name, action, at, _ in entries if name == pattern and at <= time]
             covers = f".{host}".endswith(f".{domain}") and f"{path}/".startswith(f"{slash}{folder}/")
             if covers and past and ACTIONS[max(past)[1]] != "remove":
                 return ACTIONS[max(past)[1]] == "block", pattern
@@ -77,7 +78,8 @@ def test_odd_captures(spark):
     captures = with_clashing_columns(frame(spark, rows, f"{CAPTURES}, wanted boolean"), "address", "entry", "reason")
     found = judge_captures(captures, entries).collect()
     assert len(found) == len(rows) and [row.url for row in found if row.blocked != row.wanted] == []
-    assert {(row.address, row.entry, row.reason) for row in found} == {("address", "entry", "spam"), ("address", "entry", None)}
+    assert {(row.address, row.entry) for row in found} == {("address", "entry")}
+    assert {row.reason for row in found} == {"spam", None}
 
 
 def test_empty_tables(spark):
