@@ -11,12 +11,11 @@ from pyspark.sql import functions as F
 
 from seatwise.design import SEED
 from seatwise.operators.statistics import DAY_PARTS
-from seatwise.workspace import materialize
+from seatwise.workspace import materialize, materialize_table
 
 GRID_CELLS = 32_768
 STARTS = 8
 START_PASSES = 60
-MAX_PASSES = 100
 # Refinement ends when at most this share of a group's points lies closer to another cluster's mean.
 SETTLED_SHARE = 0.03
 
@@ -32,18 +31,19 @@ def cluster_points(points: DataFrame, group: str, axes: int, k: int, seed: int =
     """Add each row's ``cluster`` within its non-null text ``group``, by the array column ``point``.
 
     A group gets ``k`` non-empty clusters, or one per distinct point if it has fewer. They are numbered from 1 by
-    the sum of their mean's coordinates.
+    the sum of their mean's coordinates. Refinement also ends once a pass brings the points no closer to their means.
     """
     points = materialize(points)
     centres = materialize(_starting_centres(_grid_summary(points, group, axes), group, k, seed))
-    for _ in range(MAX_PASSES):
+    least_scatter = float("inf")
+    while True:
         labelled = points.join(centres, group).withColumn("label", _nearest("centres")).drop("centres")
-        clusters = materialize(_describe(labelled, group, axes, k))
+        clusters = materialize_table(_describe(labelled, group, axes, k))
         numbered = labelled.join(clusters, group).withColumn("cluster", F.expr("int(array_position(labels, label))"))
-        if _settled(numbered, group):
+        unsettled, scatter = _progress(numbered, group)
+        if not (unsettled and scatter < least_scatter):
             return numbered.select(*points.columns, "cluster")
-        centres = clusters.select(group, "centres")
-    raise RuntimeError(f"The clusters did not settle in {MAX_PASSES} passes")
+        centres, least_scatter = clusters.select(group, "centres"), scatter
 
 
 def _distances(centres: str) -> Column:
@@ -130,12 +130,13 @@ def _describe(labelled: DataFrame, group: str, axes: int, k: int) -> DataFrame:
     )
 
 
-def _settled(numbered: DataFrame, group: str) -> bool:
+def _progress(numbered: DataFrame, group: str) -> tuple[bool | None, float | None]:
+    """Whether any group is unsettled, and the summed squared distance of all points to their cluster's mean."""
     astray = F.expr("avg(IF(array_min(gaps) < gaps[cluster - 1] - 1E-18, 1, 0))")
     return (
         numbered.withColumn("gaps", _distances("means"))
         .groupBy(group)
-        .agg((F.bool_or("short") | (astray > SETTLED_SHARE)).alias("open"))
-        .where("open")
-        .isEmpty()
+        .agg((F.bool_or("short") | (astray > SETTLED_SHARE)).alias("open"), F.expr("sum(gaps[cluster - 1]) AS scatter"))
+        .agg(F.bool_or("open"), F.sum("scatter"))
+        .first()
     )

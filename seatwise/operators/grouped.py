@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from seatwise.operators.ordering import MAX_GROUP_ROWS_SETTING, max_group_rows, number_rows
+from seatwise.operators.ordering import number_rows
 from seatwise.workspace import spread
 
 Rule = Callable[[pd.DataFrame], pd.DataFrame]
@@ -20,6 +20,15 @@ Rule = Callable[[pd.DataFrame], pd.DataFrame]
 PARCEL_ROWS = 2000
 MIN_PARCELS = 32
 
+# pandas would turn a column of these types into floats or objects as soon as it holds a null.
+NULLABLE_TYPES = {
+    pa.bool_(): pd.BooleanDtype(),
+    pa.int8(): pd.Int8Dtype(),
+    pa.int16(): pd.Int16Dtype(),
+    pa.int32(): pd.Int32Dtype(),
+    pa.int64(): pd.Int64Dtype(),
+}
+
 
 def group_apply(
     df: DataFrame,
@@ -32,16 +41,14 @@ def group_apply(
 ) -> DataFrame:
     """Stack what ``rule`` returns for each group, under ``schema`` and preceded by the group's keys.
 
-    The rule sees the group's other columns. With ``order``, rows are sorted and have a ``position`` from 1.
-    A rule that only needs neighbouring rows should also give ``chunk_rows``: it then gets that many consecutive
-    rows at a time and works on groups of any size. Without it, a group too large for one task is an error.
+    The rule sees the other columns of its whole group and nothing else, with whole numbers exact also beside nulls.
+    With ``order``, rows are sorted and have a ``position`` from 1. A group has to fit one worker's memory, unless the
+    rule only needs neighbouring rows and says so by ``chunk_rows``: it then gets that many consecutive rows at a time.
     """
     if chunk_rows and not order:
         raise ValueError("chunk_rows needs an order")
     result = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     size, total = df.groupBy(*keys).count().agg(F.max("count"), F.sum("count")).fillna(0).first()
-    if not chunk_rows and size > max_group_rows(df.sparkSession):
-        raise ValueError(f"A group has {size} rows; pass order and chunk_rows, or raise {MAX_GROUP_ROWS_SETTING}")
     rows = number_rows(df, keys, order, size="_size", size_bound=size).drop("_size") if order else df
     rows = rows.withColumn("_chunk", F.expr(f"(position - 1) DIV {chunk_rows}" if chunk_rows else "0"))
     rows = rows.withColumn("_parcel", F.pmod(F.xxhash64(*keys, "_chunk"), F.lit(total // PARCEL_ROWS + MIN_PARCELS)))
@@ -52,8 +59,11 @@ def group_apply(
         groups = defaultdict(list)
         for index, key in enumerate(parcel.select([*keys, "_chunk"]).to_pylist()):
             groups[repr(key)].append(index)
-        members = parcel.drop_columns([*keys, "_chunk", "_parcel"]).to_pandas(use_threads=False)
-        answers = [rule(members.take(indices).reset_index(drop=True)) for indices in groups.values()]
+        members = parcel.drop_columns([*keys, "_chunk", "_parcel"]).combine_chunks()
+        answers = [
+            rule(members.take(indices).to_pandas(use_threads=False, types_mapper=NULLABLE_TYPES.get))
+            for indices in groups.values()
+        ]
         origins = np.repeat([indices[0] for indices in groups.values()], [len(answer) for answer in answers])
         values = [
             pa.chunked_array([pa.array(answer[field.name], field.type, from_pandas=True) for answer in answers])
