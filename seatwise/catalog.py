@@ -16,12 +16,13 @@ from seatwise.plans import (
     runs,
     steps,
     uploads,
+    waves,
 )
-from seatwise.streaming import departures, roster, workbooks
+from seatwise.streaming import departures, enrolment, roster, workbooks
 
 JOB_MODULES = (
-    runs, preparation, pricing, randomization, revisions, uploads, fieldwork, audits, estimates, steps,
-    departures, roster, workbooks,
+    runs, waves, preparation, pricing, randomization, revisions, uploads, fieldwork, audits, estimates, steps,
+    departures, enrolment, roster, workbooks,
 )
 
 

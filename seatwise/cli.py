@@ -6,9 +6,11 @@ from collections.abc import Sequence
 from dataclasses import fields
 
 from seatwise.catalog import jobs
-from seatwise.design import PHASES, WAVES, PricingRule
+from seatwise.design import FLAT, LINKED, PHASES, WAVES, PricingRule, Wave
 from seatwise.session import build_session
 
+LAYOUTS = {"flat": FLAT, "linked": LINKED}
+
 
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="seatwise", description="Price and randomize a shared-taxi field trial.")
@@ -21,6 +23,9 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--seed", type=int, help="seed of the random draws")
     run.add_argument("--phases", nargs="+", choices=PHASES, help="phases to run")
     run.add_argument("--stop-after-preparing", choices=WAVES, help="stop before this wave's draw")
+    run.add_argument("--wave", help="name of a wave of your own")
+    run.add_argument("--layout", choices=LAYOUTS, default="flat", help="roster layout of that wave")
+    run.add_argument("--filed-under", help="phase that its statistics and workbooks carry, if not its name")
     run.add_argument("--divisor", type=float, help="the target is the mean headway over this number")
     run.add_argument("--step", type=int, help="targets are multiples of this many minutes")
     run.add_argument("--capacity", type=int, help="seats in a vehicle")
@@ -42,12 +47,17 @@ def main(argv: Sequence[str] | None = None) -> None:
     job = known[args.job]
     given = {name: value for name, value in vars(args).items() if value is not None}
     options = {name: given[name] for name in ("out_dir", "seed", "phases", "stop_after_preparing") if name in given}
-    if terms := {term.name: given[term.name] for term in fields(PricingRule) if term.name in given}:
-        try:
-            options["rule"] = PricingRule(**terms)
-        except ValueError as error:
-            parser.error(str(error))
     accepted = inspect.signature(job).parameters
+    try:
+        if terms := {term.name: given[term.name] for term in fields(PricingRule) if term.name in given}:
+            options["rule"] = PricingRule(**terms)
+        if args.wave:
+            wave = Wave(args.wave, LAYOUTS[args.layout], args.filed_under)
+            options |= {"waves": [wave]} if "waves" in accepted else {"wave": wave}
+    except ValueError as error:
+        parser.error(str(error))
+    if "wave" in accepted and not args.wave:
+        parser.error(f"{args.job} needs a name for the wave; give it with --wave")
     if refused := sorted(set(options) - set(accepted)):
         parser.error(f"{args.job} takes no {' or '.join(refused)}")
     if "out_dir" in accepted and "out_dir" not in options:

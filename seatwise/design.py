@@ -1,5 +1,7 @@
 """The fixed choices of the trial: its waves, its published seed and its pricing rule."""
 
+import re
+from collections.abc import Mapping
 from dataclasses import dataclass
 
 PILOT = "phase1"
@@ -36,3 +38,44 @@ class PricingRule:
 
 
 TRIAL_RULE = PricingRule()
+
+# The sheets of each layout's roster workbook, and the input tables that they hold.
+ROSTER_SHEETS = {
+    FLAT: {"route roster_v2": "route_roster"},
+    LINKED: {"stage roster": "stage_roster", "phase 3 route list": "route_list"},
+}
+
+
+@dataclass(frozen=True)
+class Wave:
+    """A wave's ``name`` gives its folder and enters its draws. Its ``layout``, ``FLAT`` or ``LINKED``, sets its rules.
+
+    ``filed_under`` is the phase that its statistics and workbooks carry, and ``sheets`` maps the names of its roster
+    sheets to the tables that they hold. They default to the name and to the layout's usual sheets.
+    """
+
+    name: str
+    layout: str
+    filed_under: str | None = None
+    sheets: Mapping[str, str] | None = None
+
+    def __post_init__(self) -> None:
+        if not re.fullmatch(r"[^\W_][\w .-]*", self.name) or self.name in ("reports", "streams", "tables"):
+            raise ValueError(f"{self.name!r} cannot name a wave's folder")
+        if self.layout not in WAVES:
+            raise ValueError(f"The layout must be one of {WAVES}, not {self.layout!r}")
+        if sorted(self.roster_sheets.values()) != sorted(ROSTER_SHEETS[self.layout].values()):
+            raise ValueError(f"Name one sheet for each of {', '.join(ROSTER_SHEETS[self.layout].values())}")
+
+    @property
+    def source_phase(self) -> str:
+        """The ``phase`` of this wave's rows in the input tables."""
+        return self.filed_under or self.name
+
+    @property
+    def roster_sheets(self) -> Mapping[str, str]:
+        """The table in each of this wave's roster sheets."""
+        return self.sheets or ROSTER_SHEETS[self.layout]
+
+
+TRIAL_WAVES = tuple(Wave(phase, phase) for phase in WAVES)

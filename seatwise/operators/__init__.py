@@ -8,6 +8,7 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 
 class Screened(NamedTuple):
@@ -20,3 +21,9 @@ class Screened(NamedTuple):
 def blank_rows(spark: SparkSession, phases: Sequence[str]) -> DataFrame:
     """One row per ``phase``. Added before an aggregation, it keeps a phase without data in the report."""
     return spark.range(1, numPartitions=1).select(F.explode(F.lit(list(phases))).alias("phase"))
+
+
+def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
+    """An empty table, which the optimizer knows to be empty."""
+    nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in schema]
+    return spark.range(1).select(*nulls).where(F.lit(False))

@@ -8,17 +8,14 @@ phase, whose values are randomized independently of one another.
 from collections.abc import Sequence
 from typing import Literal
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from seatwise.design import CONTROL, PILOT_STRATA, SEED, TREATMENT
 from seatwise.functions.draws import seeded_coin, seeded_draw
 from seatwise.operators import Screened
 from seatwise.operators.joins import join_on
-from seatwise.operators.ordering import number_rows
-
-# The leading hexadecimal digits of a draw cut every stratum into 4096 equal slices.
-SLICE_DIGITS = 3
+from seatwise.operators.ordering import number_rows, running_total
 
 
 def screen_units(rows: DataFrame, unit: str, scope: Sequence[str] = ()) -> Screened:
@@ -42,14 +39,7 @@ def rank_by_draw(
     """
     drawn = units.withColumn("seed", F.lit(seed).cast("long"))
     drawn = drawn.withColumn("draw", seeded_draw(F.col("seed"), "unit", *scope, unit))
-    return number_rows(
-        drawn,
-        ["seed", *scope, stratum],
-        ["draw", unit],
-        "draw_rank",
-        "stratum_size",
-        slice_by=F.substring("draw", 1, SLICE_DIGITS),
-    )
+    return number_rows(drawn, ["seed", *scope, stratum], ["draw", unit], "draw_rank", "stratum_size")
 
 
 def assign_groups(
@@ -91,6 +81,24 @@ def assign_stages(units: DataFrame, seed: int | Column = SEED) -> DataFrame:
     return assign_groups(units, "branch_code", "strata", seed, ["phase"])
 
 
+def enrol_in_order(newcomers: DataFrame, sizes: DataFrame, intake: str, seed: int = SEED) -> DataFrame:
+    """Add the ``group`` of stages that join their strata later, one ``intake`` after another in ascending order.
+
+    ``sizes`` has the ``count`` of each stratum before them. A stratum always holds the quota of its size, so an intake
+    has as many places as the quota grows by, and all intakes can be drawn at once. An intake must fit one task.
+    """
+    stratum = ["phase", "strata"]
+    intakes = newcomers.groupBy(*stratum, intake).agg(F.count("*").alias("_joining"))
+    intakes = running_total(intakes, stratum, [intake], F.col("_joining"), "_joined", "_all")
+    size_and_coin = F.coalesce("count", F.lit(0)) + F.col("_joined") + seeded_coin(seed, *stratum).cast("long")
+    places = F.floor(size_and_coin / 2) - F.floor((size_and_coin - F.col("_joining")) / 2)
+    intakes = join_on(intakes, sizes, stratum, "left").select(*stratum, intake, places.alias("_places"))
+    draw = seeded_draw(seed, "unit", "phase", "branch_code")
+    by_draw = Window.partitionBy(*stratum, intake).orderBy(draw, "branch_code")
+    group = F.when(F.row_number().over(by_draw) <= F.col("_places"), TREATMENT).otherwise(CONTROL)
+    return join_on(newcomers, intakes, [*stratum, intake]).withColumn("group", group).drop("_places")
+
+
 def screen_pilot(pilot_strata: DataFrame) -> Screened:
     """``screen_units`` for the pilot, whose stages are known by name only. Equal rows count once."""
     return screen_units(pilot_strata.distinct(), "stage")

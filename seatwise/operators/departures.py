@@ -6,8 +6,9 @@ from pyspark.sql import functions as F
 from seatwise.functions.aggregates import varies
 from seatwise.functions.clock import is_hour_of_day, seconds_between
 from seatwise.functions.numbers import TOLERANCE, finite
-from seatwise.operators.ordering import largest_group, with_previous
+from seatwise.operators.ordering import largest_group, max_group_rows, with_previous
 from seatwise.operators.versions import latest_row, latest_with_history
+from seatwise.workspace import materialize_table
 
 LATE_AFTER_SECONDS = 24 * 60 * 60
 CLOCK_SLACK_SECONDS = 60
@@ -56,6 +57,8 @@ def clock_issues(departures: DataFrame) -> DataFrame:
     timed = latest_row(versions, ["obs_id"], ["submitted_at"]).where(F.isnotnull("departed_at")).drop("submitted_at")
     # Counting the raw rows of a form bounds its departures without running the shuffle above twice.
     size_bound = largest_group(departures, ["form_id"])
+    if size_bound > max_group_rows(departures.sparkSession):
+        timed = materialize_table(timed)
     seconds = seconds_between("previous.departed_at", "departed_at").cast("double")
     headway = finite("headway")
     issue = F.when(F.isnull(headway), "missing").when(

@@ -121,8 +121,9 @@ def steps_to_goal(edges: DataFrame) -> DataFrame:
         ends = frontier.toDF("target", "beyond")
         starts = join_on(restrict(edges, ends.select("target"), n_lowered), ends, ["target"])
         offers = materialize_table(_searched(restrict(edges, starts.select("parcel").distinct(), n_parcels), starts))
-        known = restrict(reached, offers.select("node"), offers.count()).groupBy("node").agg(F.min("steps").alias("best"))
-        frontier = offers.join(known, "node", "left").where("best IS NULL OR steps < best").drop("best")
+        known = restrict(reached, offers.select("node"), offers.count())
+        best = known.groupBy("node").agg(F.min("steps").alias("best"))
+        frontier = offers.join(best, "node", "left").where("best IS NULL OR steps < best").drop("best")
 
 
 def _past_only_ways(edges: DataFrame) -> DataFrame:

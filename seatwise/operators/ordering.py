@@ -1,18 +1,20 @@
 """Positions, running totals and predecessors inside ordered groups of any size.
 
-A window hands a whole group to one task. These operators do that only for groups known to be small. Otherwise
-they cut each group into *slices* of consecutive rows, work on the slices side by side, and pass on just one
-summary row per slice. The result is the same either way.
+A window hands a whole group to one task. These operators do that only for groups known to be small. They cut each
+large group into *slices* of consecutive rows, work on the slices side by side, and pass on just one summary row per
+slice. The result is the same either way.
 
-``order`` must put the rows of a group in a total order; it sorts ascending with nulls last. ``size_bound`` is
-a known limit on the rows in any group, which saves counting them.
+``order`` sorts ascending with nulls last, and rows that tie in it take their places in any order. The rows are read
+more than once, first to find the large groups, so store them if they are costly. ``size_bound`` is a known limit on
+the rows in any group, which can save that count.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from seatwise.operators.skew import flag_possible
 from seatwise.workspace import materialize
 
 MAX_GROUP_ROWS_SETTING = "spark.seatwise.maxGroupRows"
@@ -37,33 +39,29 @@ def running_total(
     running: str,
     total: str,
     *,
-    slice_by: Column | None = None,
     size_bound: int | None = None,
 ) -> DataFrame:
-    """Add the sum of ``weight`` up to and including each row as ``running``, and over its group as ``total``.
-
-    ``slice_by`` names the slices where the caller knows a value that rises with ``order`` and spreads evenly.
-    """
+    """Add the sum of ``weight`` up to and including each row as ``running``, and over its group as ``total``."""
 
     def with_sums(rows: DataFrame, window: WindowSpec, value: Column) -> DataFrame:
         so_far = window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
         whole = window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
         return rows.withColumns({running: F.sum(value).over(so_far), total: F.sum(value).over(whole)})
 
-    if slice_by is None and _all_small(df, keys, size_bound):
-        return with_sums(df, _window(keys, order), weight)
-    rows = _sliced(df, keys, order, slice_by)
-    weights = rows.groupBy("_slice").agg(F.sum(weight).alias("_weight"))
-    offsets = with_sums(weights, _across_slices(), F.col("_weight")).select(
-        "_slice", (F.col(running) - F.col("_weight")).alias("_offset"), total
-    )
-    return (
-        with_sums(rows, _window(["_slice"], order), weight)
-        .drop(total)
-        .join(offsets, "_slice")
-        .withColumn(running, F.col(running) + F.col("_offset"))
-        .drop("_slice", "_offset")
-    )
+    def in_slices(rows: DataFrame) -> DataFrame:
+        weights = rows.groupBy("_slice").agg(F.sum(weight).alias("_weight"))
+        offsets = with_sums(weights, _across_slices(), F.col("_weight")).select(
+            "_slice", (F.col(running) - F.col("_weight")).alias("_offset"), total
+        )
+        return (
+            with_sums(rows, _window(["_slice"], order), weight)
+            .drop(total)
+            .join(offsets.hint("shuffle_hash"), "_slice")
+            .withColumn(running, F.col(running) + F.col("_offset"))
+            .drop("_slice", "_offset")
+        )
+
+    return _by_size(df, keys, order, size_bound, lambda rows: with_sums(rows, _window(keys, order), weight), in_slices)
 
 
 def number_rows(
@@ -73,11 +71,10 @@ def number_rows(
     position: str = "position",
     size: str = "group_size",
     *,
-    slice_by: Column | None = None,
     size_bound: int | None = None,
 ) -> DataFrame:
     """Add each row's ``position`` in its group, from 1, and the group's ``size``."""
-    return running_total(df, keys, order, F.lit(1), position, size, slice_by=slice_by, size_bound=size_bound)
+    return running_total(df, keys, order, F.lit(1), position, size, size_bound=size_bound)
 
 
 def with_previous(
@@ -85,20 +82,24 @@ def with_previous(
 ) -> DataFrame:
     """Add ``previous``: a struct of the ``order`` columns of the row before, null for a group's first row."""
     place = F.struct(*order)
-    if _all_small(df, keys, size_bound):
-        return df.withColumn("previous", F.lag(place).over(_window(keys, order)))
-    rows = _sliced(df, keys, order)
-    handovers = (
-        rows.groupBy("_slice")
-        .agg(F.max_by(place, _nulls_last(order)).alias("_last"))
-        .select("_slice", F.lag("_last").over(_across_slices()).alias("_handover"))
-    )
-    return (
-        rows.withColumn("previous", F.lag(place).over(_window(["_slice"], order)))
-        .join(handovers, "_slice")
-        .withColumn("previous", F.coalesce("previous", "_handover"))
-        .drop("_slice", "_handover")
-    )
+
+    def whole(rows: DataFrame) -> DataFrame:
+        return rows.withColumn("previous", F.lag(place).over(_window(keys, order)))
+
+    def in_slices(rows: DataFrame) -> DataFrame:
+        handovers = (
+            rows.groupBy("_slice")
+            .agg(F.max_by(place, _nulls_last(order)).alias("_last"))
+            .select("_slice", F.lag("_last").over(_across_slices()).alias("_handover"))
+        )
+        return (
+            rows.withColumn("previous", F.lag(place).over(_window(["_slice"], order)))
+            .join(handovers.hint("shuffle_hash"), "_slice")
+            .withColumn("previous", F.coalesce("previous", "_handover"))
+            .drop("_slice", "_handover")
+        )
+
+    return _by_size(df, keys, order, size_bound, whole, in_slices)
 
 
 def carry_forward(df: DataFrame, keys: Sequence[str], order: Sequence[str], value: str) -> DataFrame:
@@ -114,7 +115,7 @@ def carry_forward(df: DataFrame, keys: Sequence[str], order: Sequence[str], valu
     so_far = _window(["_slice"], order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     return (
         rows.withColumn(value, F.last(value, ignorenulls=True).over(so_far))
-        .join(handovers, "_slice")
+        .join(handovers.hint("shuffle_hash"), "_slice")
         .withColumn(value, F.coalesce(value, "_handover"))
         .drop("_slice", "_handover")
     )
@@ -124,8 +125,21 @@ def _nulls_last(order: Sequence[str]) -> Column:
     return F.struct(*[part for name in order for part in (F.isnull(name), name)])
 
 
-def _all_small(df: DataFrame, keys: Sequence[str], size_bound: int | None) -> bool:
-    return (largest_group(df, keys) if size_bound is None else size_bound) <= max_group_rows(df.sparkSession)
+def _by_size(
+    df: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    size_bound: int | None,
+    whole: Callable[[DataFrame], DataFrame],
+    in_slices: Callable[[DataFrame], DataFrame],
+) -> DataFrame:
+    limit = max_group_rows(df.sparkSession)
+    large = df.groupBy(*keys).agg(F.count("*").alias("_rows")).where(F.col("_rows") > limit)
+    if (size_bound is not None and size_bound <= limit) or large.isEmpty():
+        return whole(df)
+    flagged = flag_possible(df, materialize(large), keys, "_large")
+    small_groups, large_groups = (flagged.where(F.col("_large") == flag).drop("_large") for flag in (False, True))
+    return whole(small_groups).unionByName(in_slices(_sliced(large_groups, keys, order)))
 
 
 def _window(keys: Sequence[str], order: Sequence[str]) -> WindowSpec:
@@ -136,12 +150,11 @@ def _across_slices() -> WindowSpec:
     return _window(["_slice.group"], ["_slice.number"])
 
 
-def _sliced(df: DataFrame, keys: Sequence[str], order: Sequence[str], slice_by: Column | None = None) -> DataFrame:
+def _sliced(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Add ``_slice``. Being one non-null struct, it lets the window and the join back share a shuffle."""
-    if slice_by is None:
-        sorting = [F.asc_nulls_last(name) for name in (*keys, *order)]
-        ranges = df.repartitionByRange(*sorting).sortWithinPartitions(*sorting)
-        # Range bounds come from a sample, so the row ids are fixed in storage before two steps rely on them.
-        df = materialize(ranges.withColumn("_slice", F.monotonically_increasing_id()))
-        slice_by = F.expr(f"_slice DIV {max_group_rows(df.sparkSession)}")
-    return df.withColumn("_slice", F.struct(F.struct(*keys).alias("group"), slice_by.alias("number")))
+    sorting = [F.asc_nulls_last(name) for name in (*keys, *order)]
+    ranges = df.repartitionByRange(*sorting).sortWithinPartitions(*sorting)
+    # Range bounds come from a sample, so the row ids are fixed in storage before two steps rely on them.
+    df = materialize(ranges.withColumn("_slice", F.monotonically_increasing_id()))
+    number = F.expr(f"_slice DIV {max_group_rows(df.sparkSession)}").alias("number")
+    return df.withColumn("_slice", F.struct(F.struct(*keys).alias("group"), number))

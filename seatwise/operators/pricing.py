@@ -19,6 +19,7 @@ from seatwise.functions.numbers import finite, round_to_multiple
 from seatwise.functions.text import strip_code_prefix
 from seatwise.operators import blank_rows
 from seatwise.operators.joins import join_on
+from seatwise.operators.rosters import merger_columns
 from seatwise.operators.statistics import FIGURES
 from seatwise.workspace import materialize
 
@@ -30,18 +31,21 @@ PRICE = ("max_route_fare", "paid_seats", "payment_value")
 LABELS = ("park_name", "branch_code", "stage")
 
 UNCODED_SALTS = 32
+# What tells statistics without a code apart, out of the columns that pricing reads anyway.
+SALTED_BY = ("park_name", "stage", "oaf", "p75_oaf")
 
 
 def window_join(roster: DataFrame, stats: DataFrame, keys: Sequence[str] = ("route_code",)) -> DataFrame:
     """Pair each roster row with the statistics of its route from ``tstart`` up to, not including, ``tend``.
 
     Windows are unrolled into hours, so only wanted pairs are formed and a busy route spreads over its hours.
-    Rows without a code all match one another; the statistics among them are salted by their headway. Both sides
+    Rows without a code all match one another; the statistics among them are salted by their content. Both sides
     grow with the trial, and statistics compress so well that Spark would take them for small, so it is told to merge.
     """
     uncoded = F.isnull("route_code")
     every_salt = F.explode(F.sequence(F.lit(0), F.when(uncoded, UNCODED_SALTS - 1).otherwise(0)))
-    own_salt = F.when(uncoded, F.pmod(F.hash("oaf"), F.lit(UNCODED_SALTS))).otherwise(0)
+    content = F.hash(*[name for name in SALTED_BY if name in stats.columns])
+    own_salt = F.when(uncoded, F.pmod(content, F.lit(UNCODED_SALTS))).otherwise(0)
     hours = roster.withColumn("start_hour", F.explode(window_hours("tstart", "tend"))).withColumn("_salt", every_salt)
     pairs = join_on(hours.hint("merge"), stats.withColumn("_salt", own_salt), [*keys, "start_hour", "_salt"])
     return pairs.drop("_salt")
@@ -51,10 +55,8 @@ def route_hours(roster: DataFrame, stats: DataFrame, phase: str) -> DataFrame:
     """The in-window statistics of one wave's prepared roster, in that wave's published layout."""
     labels = (*LABELS, "route_name")
     stats = stats.where(F.col("phase") == phase)
-    if phase == FLAT:
-        pairs, merged = window_join(roster.drop(*labels), stats), ("route_code_2", "route_name_2")
-    else:
-        pairs, merged = window_join(roster, stats.drop(*labels)), ()
+    pairs = window_join(roster.drop(*labels), stats) if phase == FLAT else window_join(roster, stats.drop(*labels))
+    merged = merger_columns(roster)
     return pairs.select(
         *LABELS, "route_code", "route_name", *merged, "strata", "treat_route", "treatment_window", "start_hour",
         F.lit(1).alias("in_treatment_window"),

@@ -19,7 +19,7 @@ from seatwise.design import SEED
 from seatwise.functions.numbers import TOLERANCE
 from seatwise.operators.balance import MEASURES, balance_table
 from seatwise.operators.ordering import running_total
-from seatwise.workspace import spread
+from seatwise.workspace import materialize_table, spread
 
 # Tasks receive this module's code with the job, so the package need not be installed on executors.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -77,16 +77,15 @@ def bootstrap_intervals(
     replicates: int = 400,
     tail: float = 0.05,
     min_departures: int = 20,
-    size_bound: int | None = None,
 ) -> DataFrame:
     """Per route: departures, mean headway, and the bootstrap interval that leaves ``tail`` outside at each end.
 
-    Routes with fewer than ``min_departures`` get no interval. ``size_bound`` limits a route's distinct headways.
+    Routes with fewer than ``min_departures`` get no interval.
     """
     route = ["route_code", "phase"]
-    counts = accepted.groupBy(*route, "headway").count()
+    counts = materialize_table(accepted.groupBy(*route, "headway").count())
     blocks = (
-        running_total(counts, route, ["headway"], F.col("count"), "upto", "n", size_bound=size_bound)
+        running_total(counts, route, ["headway"], F.col("count"), "upto", "n")
         .groupBy(*route, "n", F.expr(f"(upto - 1) DIV {BLOCK_SIZE}").alias("block"))
         .agg(F.max("upto").alias("end"), F.sort_array(F.collect_list(F.struct("headway", "count"))).alias("tally"))
         .selectExpr(*route, "n", "end", "tally.headway AS headways", "tally.count AS counts")

@@ -43,13 +43,25 @@ def is_included() -> Column:
     return F.col(DECISION).eqNullSafe(INCLUDED)
 
 
+def merger_columns(routes: DataFrame) -> list[str]:
+    """The merged code and name, if these routes have them."""
+    return [name for name in ("route_code_2", "route_name_2") if name in routes.columns]
+
+
+def _priced_under(own_code: Column, own_name: Column) -> list[Column]:
+    """The merged code and the title-cased merged name. Each falls back, on its own, to that of the route."""
+    return [
+        F.coalesce("route_code_2", own_code).alias("route_code_2"),
+        title_case(F.coalesce("route_name_2", own_name)).alias("route_name_2"),
+    ]
+
+
 def prepare_flat_roster(route_roster: DataFrame, corrected: bool = False) -> DataFrame:
     """Eligible routes with window and fare parsed. A route that is not merged is priced under its own code."""
     window = read_window("final_treatment_window", FLAT, corrected)
     return route_roster.where(is_eligible()).select(
         "taxi_park", "park_name", "stage", "branch_code", "strata", "route_code", "route_name",
-        F.coalesce("route_code_2", "route_code").alias("route_code_2"),
-        title_case(F.coalesce("route_name_2", "route_name")).alias("route_name_2"),
+        *_priced_under(F.col("route_code"), F.col("route_name")),
         "treat_route",
         null_if_missing("final_treatment_window").alias("treatment_window"),
         *[hour.alias(name) for name, hour in window.items()],
@@ -68,7 +80,7 @@ def active_stages(stage_roster: DataFrame, excluded_queues: DataFrame, corrected
     )
 
 
-def included_routes(route_list: DataFrame) -> DataFrame:
+def included_routes(route_list: DataFrame, mergers: bool = False) -> DataFrame:
     """The coded, included rows of the route sheet, with their code spelled as in the statistics."""
     return route_list.where(F.isnotnull("route_code") & is_included()).select(
         "branch_code", "stage_code", "census_route_id", "route_length",
@@ -76,9 +88,16 @@ def included_routes(route_list: DataFrame) -> DataFrame:
         F.col("routes").alias("route_name"),
         F.col("fares").alias("route_fare"),
         F.col(DECISION).alias("treat_route"),
+        *(_priced_under(normalize_code("route_code"), F.col("routes")) if mergers else ()),
     )
 
 
+def repair_codes(routes: DataFrame, repairs: DataFrame) -> DataFrame:
+    """Give each route whose code is a repair's ``roster_code`` that repair's ``survey_code``, exactly as spelled."""
+    matched = routes.join(repairs.selectExpr("roster_code AS route_code", "survey_code"), "route_code", "left")
+    return matched.withColumn("route_code", F.coalesce("survey_code", "route_code")).select(routes.columns)
+
+
 def prepare_linked_roster(routes: DataFrame, stages: DataFrame) -> DataFrame:
     """Give ``included_routes`` the park, name, stratum and window of their ``active_stages``.
 
@@ -89,7 +108,7 @@ def prepare_linked_roster(routes: DataFrame, stages: DataFrame) -> DataFrame:
         "branch_code", "stage_code", "stage", "strata", "treat_route", "route_name", "route_code",
         "census_route_id", "route_length", "route_fare",
         null_if_missing("final_time_window").alias("treatment_window"),
-        "tstart", "tend",
+        "tstart", "tend", *merger_columns(routes),
     )
 
 
@@ -97,10 +116,8 @@ def with_priced_terms(routes: DataFrame, phase: str, corrected: bool = False) ->
     """Give the linked wave's rows what the flat wave's already have: a priced code and name, and a numeric fare."""
     if phase == FLAT:
         return routes
-    fare = read_fare("route_fare", LINKED, corrected)
-    return routes.withColumns(
-        {"route_code_2": F.col("route_code"), "route_name_2": F.col("route_name"), "route_fare": fare}
-    )
+    own = {} if merger_columns(routes) else {"route_code_2": F.col("route_code"), "route_name_2": F.col("route_name")}
+    return routes.withColumns({**own, "route_fare": read_fare("route_fare", LINKED, corrected)})
 
 
 def common_layout(roster: DataFrame, phase: str, corrected: bool = False) -> DataFrame:

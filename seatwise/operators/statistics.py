@@ -10,6 +10,7 @@ from seatwise.design import FLAT
 from seatwise.functions.clock import is_hour_of_day
 from seatwise.functions.numbers import TOLERANCE, finite
 from seatwise.functions.text import extract_branch_code
+from seatwise.operators.joins import membership_flag
 
 # The delivered headway figures and their names in the published files.
 FIGURES = {"mean": "oaf", "iqr": "iqr_oaf", "p25": "p25_oaf", "p50": "p50_oaf", "p75": "p75_oaf"}
@@ -21,12 +22,10 @@ DAY_PARTS = {"morning": (7, 10), "midday": (11, 14), "evening": (15, 18)}
 
 def apply_stage_exceptions(hourly_stats: DataFrame, stage_exceptions: DataFrame) -> DataFrame:
     """In the flat wave, a listed stage counts only with its listed routes, and a row needs a stage to count."""
-    flat = hourly_stats.where(f"phase = '{FLAT}' AND stage IS NOT NULL")
-    return (
-        hourly_stats.where(f"phase != '{FLAT}'")
-        .unionByName(flat.join(stage_exceptions, "stage", "left_anti"))
-        .unionByName(flat.join(stage_exceptions, ["stage", "route_code"], "left_semi"))
-    )
+    marked = membership_flag(hourly_stats, stage_exceptions, ["stage"], "restricted")
+    marked = membership_flag(marked, stage_exceptions, ["stage", "route_code"], "listed")
+    counts = f"phase != '{FLAT}' OR (phase = '{FLAT}' AND stage IS NOT NULL AND (listed OR NOT restricted))"
+    return marked.where(counts).drop("restricted", "listed")
 
 
 def prepare_stats(hourly_stats: DataFrame, stage_exceptions: DataFrame | None = None) -> DataFrame:

@@ -3,7 +3,9 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from seatwise.operators.joins import join_on
 from seatwise.operators.quantiles import QUARTILES, summarize_counts
+from seatwise.workspace import materialize_table
 
 # The code comes first because Spark sorts fastest when the first key tells most rows apart.
 ROUTE_HOUR = ("route_code", "hr", "phase")
@@ -15,21 +17,18 @@ QUANTILE_SKETCH_SIZE = 1024
 DISTINCT_SKETCH_BITS = 14
 
 
-def distinct_headways(departures: DataFrame) -> int:
-    """About how many different headways were written down, from a scan of that column alone."""
-    return departures.agg(F.approx_count_distinct("headway")).first()[0]
-
-
-def summarize_hours(accepted: DataFrame, size_bound: int | None = None) -> DataFrame:
+def summarize_hours(accepted: DataFrame) -> DataFrame:
     """Count, mean and exact quartiles per route and hour, in the layout of ``hourly_stats``.
 
-    Equal headways are counted before the shuffle. ``size_bound`` limits the distinct headways of a route-hour.
+    The departures are read once, and equal ones are counted before the shuffle. Figures and labels then come from that
+    tally apart, because the minimum of a text would make Spark sort in every aggregation.
     """
-    labels = [F.min(label).alias(label) for label in ROUTE_LABELS]
-    counts = accepted.groupBy(*ROUTE_HOUR, "headway").agg(F.count("*").alias("count"), *labels)
-    hours = summarize_counts(counts, ROUTE_HOUR, "headway", QUARTILES, *labels, size_bound=size_bound)
-    day = Window.partitionBy("route_code", "phase")
-    return hours.withColumns({label: F.min(label).over(day) for label in ROUTE_LABELS}).selectExpr(
+    route = ["route_code", "phase"]
+    tally = materialize_table(accepted.groupBy(*ROUTE_HOUR, "headway", *ROUTE_LABELS).count())
+    hours = summarize_counts(tally.drop(*ROUTE_LABELS), ROUTE_HOUR, "headway", QUARTILES)
+    spellings = tally.select(*route, *ROUTE_LABELS).distinct()
+    labels = spellings.groupBy(*route).agg(*[F.min(label).alias(label) for label in ROUTE_LABELS])
+    return join_on(hours, labels, route).selectExpr(
         "phase", "park_name", "stage", "route_code", "route_name", "hr", "n", "mean", "p75 - p25 AS iqr", *QUARTILES
     )
 

@@ -14,8 +14,17 @@ def latest_row(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Data
     Spark runs a window that is filtered on its first row as a group limit: each task reduces a key to one row
     before the shuffle, however many versions or copies it has. That is faster on wide rows than ``max_by``.
     """
-    newest_first = Window.partitionBy(*keys).orderBy(*[F.desc(name) for name in order])
-    return df.withColumn("_age", F.row_number().over(newest_first)).where("_age = 1").drop("_age")
+    return _first_row(df, keys, [F.desc(name) for name in order])
+
+
+def earliest_row(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """One row per key: the first by ``order``."""
+    return _first_row(df, keys, [F.asc(name) for name in order])
+
+
+def _first_row(df: DataFrame, keys: Sequence[str], sorting: Sequence[Column]) -> DataFrame:
+    place = F.row_number().over(Window.partitionBy(*keys).orderBy(*sorting))
+    return df.withColumn("_place", place).where("_place = 1").drop("_place")
 
 
 def latest_with_history(df: DataFrame, keys: Sequence[str], order: str, *history: Column) -> DataFrame:

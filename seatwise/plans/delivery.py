@@ -6,11 +6,12 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from seatwise.design import FLAT, LINKED, PILOT, WAVES
+from seatwise.design import FLAT, LINKED, PILOT, WAVES, Wave
 from seatwise.operators import pricing
 from seatwise.operators.assignment import assign_pilot, assign_stages, screen_pilot, screen_stages
 from seatwise.operators.rosters import STAGE_COLUMNS, STAGE_ORDER, read_fare, read_window, with_priced_terms
-from seatwise.plans.trial import Trial, with_phase
+from seatwise.plans.trial import HAND_KEPT_LISTS, PHASE_INPUTS, Trial, with_phase
+from seatwise.sources import workbooks
 from seatwise.sources.csv_files import read_csv, read_verbatim
 from seatwise.sources.outputs import DISPLAY_HEADERS, OutputFolder
 from seatwise.sources.schemas import ROUTE_HOURLY_FILE, STAGE_LIST
@@ -27,14 +28,14 @@ JOINS = "joins"
 UNUSABLE_OVERRIDES = "unusable_overrides"
 PREPARATION_REPORTS = {FLAT: (JOINS,), LINKED: (JOINS, UNUSABLE_OVERRIDES)}
 
-# The flat wave merges routes, and its files call the priced route by these names.
+# The files of a wave that merges routes call the priced route by these names.
 MERGED_NAMES = {"route_code": "route_code_2", "route_name": "route_name_2"}
 
 
-def wave_layout(df: DataFrame, phase: str) -> DataFrame:
+def wave_layout(df: DataFrame, phase: str, linked_mergers: bool = False) -> DataFrame:
     """One wave's rows of a table of priced routes or stages, under the column names of that wave's files."""
     rows = df.where(F.col("phase") == phase).drop("phase")
-    return rows.withColumnsRenamed(MERGED_NAMES) if phase == FLAT else rows
+    return rows.withColumnsRenamed(MERGED_NAMES) if phase == FLAT or linked_mergers else rows
 
 
 def publish_waves(df: DataFrame, out: OutputFolder, name: str, order_by: tuple[str, ...] = ()) -> None:
@@ -55,43 +56,70 @@ def reload_route_hours(spark: SparkSession, path: str, phase: str) -> DataFrame:
     return with_phase(hours.withColumns({**unmerged, **parsed}), phase)
 
 
-def publish_stages(trial: Trial, phase: str, out: OutputFolder) -> None:
-    """Publish the sorted stage list from which a wave is randomized."""
-    out.publish(trial.only(phase).stages().drop("phase"), phase, STAGE_STRATA, STAGE_ORDER)
+def publish_stages(trial: Trial, phase: str, out: OutputFolder, name: str | None = None) -> None:
+    """Publish the sorted stage list from which a wave is randomized, under its own ``name`` if it has one."""
+    out.publish(trial.only(phase).stages().drop("phase"), name or phase, STAGE_STRATA, STAGE_ORDER)
 
 
-def report_overrides(trial: Trial, out: OutputFolder) -> None:
+def report_overrides(trial: Trial, out: OutputFolder, name: str = LINKED) -> None:
     """Report the hand-set targets that are not applied."""
-    out.report(pricing.unusable_overrides(trial.table("target_overrides")), LINKED, UNUSABLE_OVERRIDES)
+    out.report(pricing.unusable_overrides(trial.table("target_overrides")), name, UNUSABLE_OVERRIDES)
+
+
+def load_workbooks(trial: Trial, wave: Wave, out: OutputFolder) -> Trial:
+    """The trial with a wave's roster and statistics taken from its current workbooks. Faulty files are reported."""
+    trial.require("workbooks", *set(PHASE_INPUTS[wave.layout]) & set(HAND_KEPT_LISTS))
+    phase, rosters = wave.source_phase, {wave.source_phase: wave.roster_sheets}
+    blocks = materialize(workbooks.unpack_current(trial.table("workbooks"), F.col("phase") == phase, rosters))
+    sheets = workbooks.input_tables(blocks, phase, rosters)
+    # Stored as tables, the sheets have known sizes by which their joins can be planned.
+    *tables, _ = run_together(
+        trial.spark,
+        *[partial(out.store, rows, f"{wave.name}_{name}") for name, rows in sheets.items()],
+        lambda: out.report(workbooks.faulty_uploads(blocks, rosters), wave.name, "faulty_workbooks"),
+    )
+    return trial.using(**dict(zip(sheets, tables)))
+
+
+def deliver_wave(trial: Trial, wave: Wave, out: OutputFolder, seed: int) -> tuple[DataFrame, DataFrame]:
+    """Write all five files of a wave, and return its payment sheet and its assignment."""
+    own = trial.table("hourly_stats").where(F.col("phase") == wave.source_phase).withColumn("phase", F.lit(wave.layout))
+    sheet = prepare_wave(trial.using(hourly_stats=own), wave.layout, out, name=wave.name)
+    return sheet, randomize_wave(wave.name, out, seed)
 
 
-def prepare_wave(trial: Trial, phase: str, out: OutputFolder, keep: Collection[str] = ()) -> DataFrame:
+def prepare_wave(
+    trial: Trial, phase: str, out: OutputFolder, keep: Collection[str] = (), name: str | None = None
+) -> DataFrame:
     """Write a wave's reports and its four files, except those to ``keep``, and return its payment sheet.
 
-    Roster and statistics are joined once. Each table is published while the next one is derived from it.
+    The wave follows the rules of ``phase`` and is delivered under that, or under a ``name`` of its own. Roster and
+    statistics are joined once. Each table is published while the next one is derived from it.
     """
-    trial = trial.only(phase)
+    trial, name = trial.only(phase).require(*PHASE_INPUTS[phase]), name or phase
+    in_layout = partial(wave_layout, phase=phase, linked_mergers=trial.linked_mergers)
+    # Planned before the first write, so that a substitute table which lacks a column stops the wave here.
+    hours, overrides = trial.route_hours(phase), trial.overrides()
     with alongside(trial.spark) as start:
 
-        def deliver(name: str, write: Callable[[], None]) -> None:
-            if name not in keep:
+        def deliver(output: str, write: Callable[[], None]) -> None:
+            if output not in keep:
                 start(write)
 
-        deliver(STAGE_STRATA, lambda: publish_stages(trial, phase, out))
-        deliver(JOINS, lambda: out.report(trial.join_counts(phase), phase, JOINS))
+        deliver(STAGE_STRATA, lambda: publish_stages(trial, phase, out, name))
+        deliver(JOINS, lambda: out.report(trial.join_counts(phase, name), name, JOINS))
         if phase == LINKED:
-            deliver(UNUSABLE_OVERRIDES, lambda: report_overrides(trial, out))
+            deliver(UNUSABLE_OVERRIDES, lambda: report_overrides(trial, out, name))
 
-        hours = materialize(trial.route_hours(phase))
-        deliver(ROUTE_HOURLY, lambda: publish_route_hours(hours, phase, out))
+        hours = materialize(hours)
+        deliver(ROUTE_HOURLY, lambda: publish_route_hours(hours, name, out))
 
         pooled = pricing.pool_route_hours(with_phase(with_priced_terms(hours, phase, trial.corrected), phase))
-        merged = materialize(pricing.merged_hours(pooled, trial.overrides(), trial.rule))
-        hourly_file = wave_layout(merged, phase).drop("tstart", "tend")
-        deliver(MERGED_HOURLY, lambda: out.publish(hourly_file, phase, MERGED_HOURLY))
+        merged = materialize(pricing.merged_hours(pooled, overrides, trial.rule))
+        deliver(MERGED_HOURLY, lambda: out.publish(in_layout(merged).drop("tstart", "tend"), name, MERGED_HOURLY))
 
-        sheet = materialize(wave_layout(pricing.payment_sheet(pricing.payments(merged)), phase))
-        deliver(PAYMENT_INFO, lambda: out.publish(sheet, phase, PAYMENT_INFO))
+        sheet = materialize(in_layout(pricing.payment_sheet(pricing.payments(merged))))
+        deliver(PAYMENT_INFO, lambda: out.publish(sheet, name, PAYMENT_INFO))
     return sheet
 
 

@@ -4,12 +4,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from seatwise.design import SEED
-from seatwise.operators import departures, summaries
+from seatwise.operators import Screened, departures, summaries
 from seatwise.operators.assignment import sample_one_in
 from seatwise.operators.resampling import bootstrap_intervals
 from seatwise.plans.trial import Trial
 from seatwise.sources.outputs import OutputFolder
 from seatwise.sources.tables import read_table
+from seatwise.workspace import materialize
 
 CLEAN_COLUMNS = (
     "obs_id", "form_id", "observer_id", "phase", "park_name", "stage", "route_code", "route_name",
@@ -23,12 +24,17 @@ def departure_ingest(spark: SparkSession, data_dir: str, out_dir: str | None = N
 
     Both are partitions of one table and are committed by one write, so no departure is in both or in neither.
     """
-    raw = read_table(spark, data_dir, "departures")
+    stored = store_departures(read_table(spark, data_dir, "departures"), OutputFolder(spark, out_dir))
+    return stored.accepted.select(*CLEAN_COLUMNS)
+
+
+def store_departures(raw: DataFrame, out: OutputFolder) -> Screened:
+    """Store the latest version of every departure by its status, and return the two parts as stored."""
     latest = departures.latest_versions(raw, "form_id", "observer_id", *summaries.ROUTE_LABELS)
     status = F.when(F.isnull("reason"), "clean").otherwise("quarantine")
-    stored = OutputFolder(spark, out_dir).store(latest.withColumn("status", status), "departures", ["status", "phase"])
     # A partition whose value is the empty text reads back as null.
-    return stored.where("status = 'clean'").fillna({"phase": ""}).select(*CLEAN_COLUMNS)
+    stored = out.store(latest.withColumn("status", status), "departures", ["status", "phase"]).fillna({"phase": ""})
+    return Screened(*[stored.where(F.col("status") == part).drop("status") for part in ("clean", "quarantine")])
 
 
 def hourly_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -37,9 +43,7 @@ def hourly_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     Quartiles are exact and no outlier is removed. A route that was written down under several park, stage or route
     names gets the first of each in text order.
     """
-    raw = read_table(spark, data_dir, "departures")
-    accepted = departures.accepted_departures(raw, *summaries.ROUTE_LABELS)
-    return summaries.summarize_hours(accepted, summaries.distinct_headways(raw))
+    return summaries.summarize_hours(_accepted(spark, data_dir, *summaries.ROUTE_LABELS))
 
 
 def hourly_quartiles_approx(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -71,8 +75,7 @@ def baseline_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def headway_bootstrap_interval(spark: SparkSession, data_dir: str, seed: int = SEED) -> DataFrame:
     """Give each route's mean headway a 90 percent interval, to show which targets rest on little evidence."""
-    raw = read_table(spark, data_dir, "departures")
-    return bootstrap_intervals(departures.accepted_departures(raw), seed, size_bound=summaries.distinct_headways(raw))
+    return bootstrap_intervals(_accepted(spark, data_dir), seed)
 
 
 def headway_clock_check(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -95,7 +98,7 @@ def observer_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def backcheck_sample(spark: SparkSession, data_dir: str, seed: int = SEED) -> DataFrame:
     """Draw exactly a tenth of each observer's forms, rounded up, for a supervisor to check."""
-    forms = departures.list_forms(read_table(spark, data_dir, "departures"))
+    forms = materialize(departures.list_forms(read_table(spark, data_dir, "departures")))
     return sample_one_in(forms, "form_id", "observer_id", BACKCHECK_ONE_IN, seed).selectExpr(
         "form_id", "observer_id", "stratum_size AS n_forms", "quota", "sampled"
     )

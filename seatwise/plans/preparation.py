@@ -119,9 +119,10 @@ def route_hourly_csv_reload(spark: SparkSession, data_dir: str, out_dir: str | N
     Reading trims the text and parses windows and fares anew, since the files do not hold the parsed values.
     """
     trial, out = Trial(spark, data_dir), OutputFolder(spark, out_dir)
+    hours = {phase: trial.route_hours(phase) for phase in WAVES}
 
     def round_trip(phase: str) -> DataFrame:
-        delivery.publish_route_hours(trial.route_hours(phase), phase, out)
+        delivery.publish_route_hours(hours[phase], phase, out)
         return delivery.reload_route_hours(spark, out.path(phase, delivery.ROUTE_HOURLY), phase)
 
     return stack(run_together(spark, *[partial(round_trip, phase) for phase in WAVES]))

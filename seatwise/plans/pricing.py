@@ -1,18 +1,21 @@
 """Jobs that set targets, price the subsidy and put the prices to use."""
 
 from collections.abc import Sequence
+from dataclasses import replace
 from functools import partial
 from itertools import product
 
 from pyspark.sql import DataFrame, SparkSession
 
 from seatwise.design import LINKED, SEED, TRIAL_RULE, WAVES, PricingRule
-from seatwise.operators import offers, pricing
+from seatwise.operators import audits, no_rows, offers, pricing
+from seatwise.operators.joins import membership_flag
 from seatwise.plans import delivery
-from seatwise.plans.trial import Trial, stack, with_phase
+from seatwise.plans.trial import PRICING_INPUTS, Trial, stack, with_phase
 from seatwise.sources.csv_files import read_records
 from seatwise.sources.outputs import OutputFolder
 from seatwise.sources.parquet import read_stored, replace_phase
+from seatwise.sources.schemas import ROUTE_ROSTER
 from seatwise.workspace import materialize, run_together
 
 # Every combination of three divisors, three rounding steps and two vehicle sizes.
@@ -23,7 +26,7 @@ def target_headway(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, rule: PricingRule = TRIAL_RULE
 ) -> DataFrame:
     """Set each priced route's target headway, show where a hand-set one applies and report the unusable ones."""
-    trial = Trial(spark, data_dir)
+    trial = Trial(spark, data_dir).require(*PRICING_INPUTS)
     targets, _ = run_together(
         spark,
         lambda: pricing.target_headways(trial.pooled_hours(), trial.overrides(), rule),
@@ -46,6 +49,20 @@ def linked_payment_corrected(spark: SparkSession, data_dir: str) -> DataFrame:
     return Trial(spark, data_dir, corrected=True).only(LINKED).payment_sheet().drop("phase")
 
 
+def route_list_code_repair(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Price the linked wave after repairing every mistyped route code for which there is just one suggestion.
+
+    Statistics and hand-set targets then match the repaired code. ``repaired`` marks the offers gained in this way; the
+    others are those of the plain preparation.
+    """
+    trial = Trial(spark, data_dir).only(LINKED)
+    surveyed = trial.table("hourly_stats").where(f"phase = '{LINKED}'")
+    unmatched = audits.unmatched_codes(no_rows(spark, ROUTE_ROSTER), trial.table("route_list"), surveyed)
+    repairs = materialize(audits.suggest_codes(unmatched).where("n_candidates = 1"))
+    sheet = replace(trial, code_repairs=repairs).payment_sheet().drop("phase")
+    return membership_flag(sheet, repairs.selectExpr("survey_code AS route_code"), ["route_code"], "repaired")
+
+
 def weighted_target_effect(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the routes whose target would move if each hourly figure weighed as much as its observations."""
     return pricing.weighting_effects(Trial(spark, data_dir).pooled_hours())
@@ -71,7 +88,7 @@ def payment_csv_export(spark: SparkSession, data_dir: str, out_dir: str | None =
 
 def phase_store_replace(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Store both payment sheets in one table, then replace only the linked wave by its corrected prices."""
-    trial, path = Trial(spark, data_dir), OutputFolder(spark, out_dir).table_path("payments")
+    trial, path = Trial(spark, data_dir).require(*PRICING_INPUTS), OutputFolder(spark, out_dir).table_path("payments")
 
     def store(phase: str) -> None:
         replace_phase(trial.only(phase).payment_sheet(), path, phase)

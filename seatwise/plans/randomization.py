@@ -5,12 +5,13 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from seatwise.design import FLAT, LINKED, SEED, WAVES
-from seatwise.operators import balance, links
+from seatwise.operators import balance, effects, links
 from seatwise.operators.assignment import assign_stages, screen_stages
+from seatwise.operators.departures import accepted_departures
 from seatwise.operators.resampling import permutation_test
 from seatwise.operators.rosters import STAGE_COLUMNS
 from seatwise.plans import delivery
-from seatwise.plans.trial import Trial, stack
+from seatwise.plans.trial import ROSTER_INPUTS, Trial, stack
 from seatwise.sources.outputs import OutputFolder
 from seatwise.sources.stage_lists import scan_stage_lists
 from seatwise.sources.tables import read_table
@@ -29,7 +30,7 @@ def phase_randomize(spark: SparkSession, data_dir: str, out_dir: str | None = No
     The draw reads the published lists back, so it randomizes exactly what was announced. A coin decides the last
     place of an odd stratum. Stages with a null or repeated code are reported instead.
     """
-    trial, out = Trial(spark, data_dir), OutputFolder(spark, out_dir)
+    trial, out = Trial(spark, data_dir).require(*ROSTER_INPUTS), OutputFolder(spark, out_dir)
 
     def randomize(phase: str) -> DataFrame:
         delivery.publish_stages(trial, phase, out)
@@ -136,3 +137,14 @@ def competing_stage_clusters(spark: SparkSession, data_dir: str, seed: int = SEE
     """
     trial = Trial(spark, data_dir)
     return links.competing_clusters(trial.assignment(seed), trial.routes())
+
+
+def treatment_effect(spark: SparkSession, data_dir: str, seed: int = SEED) -> DataFrame:
+    """Estimate by how many minutes assignment to the subsidy changes a stage's headway in the subsidy hours.
+
+    Treated stages are compared with the controls of their own stratum, per wave and pooled. A negative ``effect`` means
+    that vehicles leave sooner. ``std_error`` allows the stages to vary unequally.
+    """
+    trial = Trial(spark, data_dir)
+    outcomes = effects.stage_outcomes(accepted_departures(trial.table("departures")), trial.routes())
+    return effects.stratified_effect(trial.assignment(seed).join(outcomes, ["phase", "branch_code"]), WAVES)

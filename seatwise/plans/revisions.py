@@ -23,7 +23,7 @@ ANNOUNCED_GROUPS = "branch_code string, strata string, batch int, group string,
 
 def open_roster(trial: Trial, out: OutputFolder, name: str = "route_roster") -> BatchTable:
     """The stored flat roster. Its batch 0 is the roster as it was taken, which is written if it is not there yet."""
-    roster = BatchTable(trial.spark, out.table_path(name), STAMPED_ROSTER, edits.resolve_edits)
+    roster = BatchTable(trial.spark, out.table_path(name), STAMPED_ROSTER, edits.resolve_edits, "route_code")
     roster.write(edits.stamp_unedited(trial.table("route_roster")), 0)
     return roster
 
@@ -34,7 +34,7 @@ def roster_edits_merge(spark: SparkSession, data_dir: str, out_dir: str | None =
     Per route, the edit that was made last decides, whenever it arrived; ``edit_id`` names it. The merge is committed
     as a whole, and edits without a route or a known kind are reported.
     """
-    trial, out = Trial(spark, data_dir), OutputFolder(spark, out_dir)
+    trial, out = Trial(spark, data_dir).require("route_roster", "roster_edits"), OutputFolder(spark, out_dir)
     deciding, rejected = edits.screen_edits(trial.table("roster_edits"))
     roster, _ = run_together(spark, lambda: open_roster(trial, out), lambda: out.report(rejected, "rejected_edits"))
     roster.write(edits.newer_edits(deciding, roster.read()), roster.last_batch() + 1)

@@ -7,23 +7,16 @@ from itertools import chain
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from seatwise.design import FLAT, LINKED, PHASES, PILOT, SEED, TRIAL_RULE, WAVES, PricingRule
-from seatwise.operators.departures import latest_versions
+from seatwise.design import FLAT, LINKED, PHASES, PILOT, SEED, TRIAL_RULE, WAVES, PricingRule, Wave
+from seatwise.operators.summaries import ROUTE_LABELS, summarize_hours
 from seatwise.plans import delivery
 from seatwise.plans.delivery import PAYMENT_INFO, PREPARED_FILES, TREATMENT_GROUPS
-from seatwise.plans.fieldwork import hourly_summary
-from seatwise.plans.trial import Trial
-from seatwise.sources import workbooks
+from seatwise.plans.fieldwork import store_departures
+from seatwise.plans.trial import HAND_KEPT_LISTS, PHASE_INPUTS, ROSTER_INPUTS, Trial
 from seatwise.sources.csv_files import count_records
 from seatwise.sources.outputs import OutputFolder
-from seatwise.sources.tables import require_columns
 from seatwise.workspace import alongside, materialize, run_together
 
-PHASE_INPUTS = {
-    PILOT: ("pilot_strata",),
-    FLAT: ("hourly_stats", "route_roster", "stage_exceptions"),
-    LINKED: ("hourly_stats", "stage_roster", "route_list", "excluded_queues", "target_overrides"),
-}
 RUN_SETTINGS = "run_settings"
 
 
@@ -49,6 +42,20 @@ def linked_phase_prepare(
     return delivery.prepare_wave(Trial(spark, data_dir, rule=rule), LINKED, OutputFolder(spark, out_dir))
 
 
+def linked_phase_with_mergers(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, route_list: DataFrame | None = None
+) -> DataFrame:
+    """Prepare the linked-roster wave with merged routes: those that share a ``route_code_2`` are priced as one.
+
+    The route sheet, stored or given, needs ``route_code_2`` and ``route_name_2``; a null stands for the route's own.
+    Inclusion, stage and fare still belong to each member, and a hand-set target must name the merged code.
+    """
+    trial = Trial(spark, data_dir, linked_mergers=True)
+    if route_list is not None:
+        trial = trial.using(route_list=route_list)
+    return delivery.prepare_wave(trial, LINKED, OutputFolder(spark, out_dir))
+
+
 def flat_phase_from_workbooks(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Prepare the flat-roster wave straight from the parks' uploaded workbooks.
 
@@ -68,15 +75,7 @@ def linked_phase_from_workbooks(spark: SparkSession, data_dir: str, out_dir: str
 
 
 def _prepare_from_workbooks(trial: Trial, phase: str, out: OutputFolder) -> DataFrame:
-    blocks = materialize(workbooks.unpack_current(trial.table("workbooks"), F.col("phase") == phase))
-    sheets = workbooks.input_tables(blocks, phase)
-    # Stored as tables, the sheets have known sizes by which their joins can be planned.
-    *tables, _ = run_together(
-        trial.spark,
-        *[partial(out.store, rows, f"{phase}_{name}") for name, rows in sheets.items()],
-        lambda: out.report(workbooks.faulty_uploads(blocks), phase, "faulty_workbooks"),
-    )
-    return delivery.prepare_wave(trial.using(**dict(zip(sheets, tables))), phase, out)
+    return delivery.prepare_wave(delivery.load_workbooks(trial, Wave(phase, phase), out), phase, out)
 
 
 def payment_from_departures(
@@ -84,14 +83,15 @@ def payment_from_departures(
 ) -> DataFrame:
     """Price both waves from raw field observations: the seats that halve each route's headway, and their cost.
 
-    The hourly summary of the accepted departures is stored and takes the place of the baseline statistics. Rejected
-    departures are reported, and each wave's payment sheet is published.
+    The departures are judged once and stored. The hourly summary of the accepted ones takes the place of the baseline
+    statistics, the rejected ones are reported, and each wave's payment sheet is published.
     """
-    trial, out = Trial(spark, data_dir, rule=rule), OutputFolder(spark, out_dir)
-    rejected = latest_versions(trial.table("departures"), "form_id").where(F.isnotnull("reason"))
+    trial = Trial(spark, data_dir, rule=rule).require("departures", *ROSTER_INPUTS, *HAND_KEPT_LISTS)
+    out = OutputFolder(spark, out_dir)
+    accepted, rejected = store_departures(trial.table("departures"), out)
     with alongside(spark) as start:
-        start(lambda: out.report(rejected, "rejected_departures"))
-        hourly = out.store(hourly_summary(spark, data_dir), "hourly_stats", ["phase"])
+        start(lambda: out.report(rejected.drop(*ROUTE_LABELS), "rejected_departures"))
+        hourly = out.store(summarize_hours(accepted), "hourly_stats", ["phase"])
         sheet = materialize(trial.using(hourly_stats=hourly).payment_sheet())
         delivery.publish_waves(sheet, out, PAYMENT_INFO)
     return sheet
@@ -142,7 +142,7 @@ def trial_run_resumable(spark: SparkSession, data_dir: str, out_dir: str | None
 
 def _open_run(trial: Trial, out: OutputFolder, phases: Sequence[str], seed: int) -> None:
     """Check the inputs, and that the folder does not hold a run with other settings, before anything is written."""
-    require_columns(trial.spark, trial.data_dir, {name for phase in phases for name in PHASE_INPUTS[phase]})
+    trial.require(*[name for phase in phases for name in PHASE_INPUTS[phase]])
     settings = f"seed {seed} on {str(trial.data_dir).rstrip('/')}"
     if RUN_SETTINGS not in out.finished("tables"):
         out.store(trial.spark.range(1, numPartitions=1).select(F.lit(settings).alias("settings")), RUN_SETTINGS)

@@ -117,8 +117,9 @@ def payment_info(spark: SparkSession, data_dir: str, rule: PricingRule = TRIAL_R
 
 def payment_from_published_hours(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Price both waves from their published hourly files, as an outside reader of those files would."""
+    overrides = Trial(spark, data_dir).overrides()
     pooled = pricing.pool_route_hours(route_hourly_csv_reload(spark, data_dir, out_dir))
-    return pricing.payment_sheet(pricing.payments(pricing.merged_hours(pooled, Trial(spark, data_dir).overrides())))
+    return pricing.payment_sheet(pricing.payments(pricing.merged_hours(pooled, overrides)))
 
 
 def treatment_groups(spark: SparkSession, data_dir: str, seed: int = SEED) -> DataFrame:

@@ -2,19 +2,29 @@
 
 from collections.abc import Iterable, Mapping
 from dataclasses import dataclass, field, replace
-from functools import cached_property, reduce
+from functools import cached_property, partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from seatwise.design import FLAT, LINKED, SEED, TRIAL_RULE, WAVES, PricingRule
+from seatwise.design import FLAT, LINKED, PILOT, SEED, TRIAL_RULE, WAVES, PricingRule
 from seatwise.operators import Screened, pricing, rosters
 from seatwise.operators.assignment import assign_stages, screen_stages
 from seatwise.operators.balance import stage_baselines
 from seatwise.operators.joins import join_audit
 from seatwise.operators.statistics import prepare_stats
+from seatwise.sources.schemas import MERGING_ROUTE_LIST
 from seatwise.sources.tables import read_table
-from seatwise.workspace import materialize
+from seatwise.workspace import materialize, run_together
+
+ROSTER_INPUTS = ("route_roster", "stage_roster", "route_list", "excluded_queues")
+HAND_KEPT_LISTS = ("stage_exceptions", "excluded_queues", "target_overrides")
+PHASE_INPUTS = {
+    PILOT: ("pilot_strata",),
+    FLAT: ("hourly_stats", "route_roster", "stage_exceptions"),
+    LINKED: ("hourly_stats", "stage_roster", "route_list", "excluded_queues", "target_overrides"),
+}
+PRICING_INPUTS = (*PHASE_INPUTS[FLAT], *PHASE_INPUTS[LINKED])
 
 
 def stack(frames: Iterable[DataFrame]) -> DataFrame:
@@ -32,7 +42,8 @@ class Trial:
     """The inputs in ``data_dir`` and the tables that follow from them, for the chosen ``waves``.
 
     ``substitutes`` stand in for stored inputs by name. With ``corrected``, am and pm are honoured and fare lists
-    are compared as numbers, which the trial itself did not do.
+    are compared as numbers, which the trial itself did not do. Two more options concern the linked wave: with
+    ``linked_mergers`` its route sheet names merged routes, and ``code_repairs`` replace mistyped codes.
     """
 
     spark: SparkSession
@@ -41,6 +52,10 @@ class Trial:
     rule: PricingRule = TRIAL_RULE
     corrected: bool = False
     substitutes: Mapping[str, DataFrame] = field(default_factory=dict)
+    linked_mergers: bool = False
+    code_repairs: DataFrame | None = None
+    # Shared by all trials derived from this one, so that a table is listed and checked once.
+    _opened: dict[tuple, DataFrame] = field(default_factory=dict, repr=False, compare=False)
 
     def only(self, phase: str) -> "Trial":
         """The same trial, limited to one wave."""
@@ -52,7 +67,17 @@ class Trial:
 
     def table(self, name: str) -> DataFrame:
         """An input table."""
-        return self.substitutes[name] if name in self.substitutes else read_table(self.spark, self.data_dir, name)
+        if name in self.substitutes:
+            return self.substitutes[name]
+        merging = name == "route_list" and self.linked_mergers
+        if (key := (self.data_dir, name, merging)) not in self._opened:
+            self._opened[key] = read_table(self.spark, self.data_dir, name, MERGING_ROUTE_LIST if merging else None)
+        return self._opened[key]
+
+    def require(self, *names: str) -> "Trial":
+        """This trial, once these inputs are known to exist with all their columns. Jobs call it before they write."""
+        run_together(self.spark, *[partial(self.table, name) for name in dict.fromkeys(names)])
+        return self
 
     def stats(self) -> DataFrame:
         """The prepared hourly statistics. Only the flat wave needs the stage exceptions."""
@@ -67,7 +92,8 @@ class Trial:
 
     def included_routes(self) -> DataFrame:
         """The linked wave's included routes."""
-        return rosters.included_routes(self.table("route_list"))
+        routes = rosters.included_routes(self.table("route_list"), self.linked_mergers)
+        return routes if self.code_repairs is None else rosters.repair_codes(routes, self.code_repairs)
 
     def roster(self, phase: str) -> DataFrame:
         """One wave's eligible routes, in that wave's own layout."""
@@ -87,12 +113,13 @@ class Trial:
         """One wave's statistics inside its routes' treatment windows."""
         return pricing.route_hours(self.roster(phase), self.only(phase).stats(), phase)
 
-    def join_counts(self, phase: str) -> DataFrame:
+    def join_counts(self, phase: str, wave_name: str | None = None) -> DataFrame:
         """One row for each join of a wave's preparation, with its matched and unmatched rows."""
         audits = {"statistics": join_audit(self.roster(phase), self.only(phase).stats(), ["route_code"])}
         if phase == LINKED:
             audits["stages"] = join_audit(self.included_routes(), self.active_stages(), ["branch_code"], "left")
-        return stack(audit.select(F.lit(f"{phase}_{name}").alias("join_name"), "*") for name, audit in audits.items())
+        label = wave_name or phase
+        return stack(audit.select(F.lit(f"{label}_{name}").alias("join_name"), "*") for name, audit in audits.items())
 
     def overrides(self) -> DataFrame | None:
         """The usable hand-set targets, which only the linked wave has."""

@@ -1,18 +1,48 @@
 """Jobs that read the workbooks and CSV files which field offices send in."""
 
+from collections.abc import Sequence
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from seatwise.plans.trial import stack
 from seatwise.sources import workbooks
 from seatwise.sources.outputs import OutputFolder
 from seatwise.sources.stage_lists import infer_column_types, scan_stage_lists
 from seatwise.sources.tables import read_table
-from seatwise.workspace import materialize
+from seatwise.workspace import materialize, run_together
+
+# The sheets in which routes and their fares, lengths or headways stand; None is each workbook's first.
+ROUTE_SHEETS = ("route roster", "phase 3 route list", None)
+ROUTE_COLUMNS = "branch_code string, route_code string, route_fare double, route_length double, p75 double"
 
 
 def workbook_headers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show the unique snake_case name that each typed header of each uploaded sheet gets."""
-    return workbooks.header_cells(workbooks.unpack_uploads(read_table(spark, data_dir, "workbooks")))
+    return workbooks.header_cells(workbooks.unpack_uploads(read_table(spark, data_dir, "workbooks"), headers_only=True))
+
+
+def workbook_sheet_read(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    sheets: Sequence[str | None] = ROUTE_SHEETS,
+    columns: str = ROUTE_COLUMNS,
+) -> DataFrame:
+    """Read chosen columns from chosen sheets of every current workbook, and report the files that lack a sheet.
+
+    ``request`` is the name that was asked for, or ``first``.
+    """
+    uploads = read_table(spark, data_dir, "workbooks")
+
+    def read(sheet: str | None) -> list[DataFrame]:
+        request = F.lit(sheet or "first").alias("request")
+        return [table.select(request, "*") for table in workbooks.read_sheet(uploads, columns, sheet)]
+
+    rows, faults = map(stack, zip(*run_together(spark, *[partial(read, sheet) for sheet in sheets])))
+    OutputFolder(spark, out_dir).report(faults, "unread_sheets")
+    return rows
 
 
 def workbook_stats_scan(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -48,7 +78,7 @@ def workbook_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     superseded = uploads.join(current, "file_id", "left_anti").select(
         "file_id", "file_path", F.lit("superseded").alias("status")
     )
-    checked = workbooks.check_uploads(workbooks.unpack_uploads(uploads, only=current))
+    checked = workbooks.check_uploads(workbooks.unpack_uploads(uploads, current, workbooks.needed_sheets()))
     return checked.drop("problem").unionByName(superseded, allowMissingColumns=True)
 
 

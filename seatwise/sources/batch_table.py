@@ -1,16 +1,26 @@
-"""A Parquet table that grows by numbered batches of changes."""
+"""A Parquet table that grows by numbered batches of changes.
 
+    <path>/<batch>-of-<buckets>/_layer=<bucket>-changes/     what the batch changed in that bucket
+    <path>/<batch>-of-<buckets>/_layer=<bucket>-snapshot/    now and then: the whole bucket as it was before
+"""
+
+from collections import defaultdict
 from collections.abc import Callable, Sequence
+from itertools import chain
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
-from seatwise.operators.joins import join_on
+from seatwise.functions import ColumnOrName
+from seatwise.operators import no_rows
+from seatwise.operators.joins import restrict
 from seatwise.operators.versions import latest_row, latest_rows
-from seatwise.sources.folders import folder_entries, is_finished, write_folder
+from seatwise.sources.folders import SUCCESS_MARKER, folder_entries, write_folder
+from seatwise.workspace import task_count
 
 BATCH = "_batch"
+LAYER = "_layer"
 SNAPSHOT_EVERY = 20
 
 Fold = Callable[[DataFrame], DataFrame]
@@ -39,9 +49,12 @@ def summed(keys: Sequence[str], counters: Sequence[str]) -> Fold:
 class BatchTable:
     """Each batch is a folder that is written once and never changed; ``fold`` says how batches combine.
 
-    Only committed folders are read, so a writer that stops leaves the table as it was, and a batch that is
-    delivered again changes nothing. Every ``snapshot_every`` batches the whole table is written instead of the
-    changes, after which earlier folders are no longer read. There must be one writer at a time.
+    Only committed folders are read, so a writer that stops leaves the table as it was, and a batch that is delivered
+    again changes nothing. There must be one writer at a time.
+
+    Rows are dealt into buckets by ``bucket_by``, which must be equal for rows that fold together. The number of
+    buckets is the session's ``task_count`` at the first write. A look-up opens only the buckets of its keys, and a
+    bucket is compacted after ``snapshot_every`` batches have changed it. An ``appended`` table is never rewritten.
     """
 
     def __init__(
@@ -50,63 +63,90 @@ class BatchTable:
         path: str,
         schema: StructType | str,
         fold: Fold = appended,
+        bucket_by: ColumnOrName | None = None,
         snapshot_every: int = SNAPSHOT_EVERY,
     ) -> None:
         self.spark = spark
         self.path = path
         self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
         self.fold = fold
+        self.bucket_by = bucket_by
         self.snapshot_every = snapshot_every
+        self._committed: dict[str, list[str]] = {}
 
-    def last_batch(self) -> int | None:
-        """The number of the newest committed batch."""
-        folders = self._folders()
-        return _number(folders[-1]) if folders else None
+    def last_batch(self, before: int | None = None) -> int | None:
+        """The number of the newest committed batch, or of the newest ``before`` that one."""
+        return max(map(_number, self._folders(before)), default=None)
 
     def read(self, *, before: int | None = None, only: DataFrame | None = None) -> DataFrame:
         """The table's content, as it was ``before`` a batch, and ``only`` for the keys in that frame."""
-        rows = self._scan(self._folders(before))
-        if only is not None:
-            rows = join_on(rows, only, only.columns, "left_semi")
+        layers = self._layers(before)
+        if only is None or not layers:
+            rows = self._scan(list(chain(*layers.values())))
+        else:
+            touched = dict(only.groupBy(self._bucket()).count().collect())
+            opened = self._scan([layer for bucket in touched for layer in layers[bucket]])
+            rows = restrict(opened, only, sum(touched.values()))
         return self.fold(rows).select(*self.schema.names)
 
-    def changes(self, *, before: int | None = None) -> DataFrame:
-        """The rows that ``read`` would fold, for questions that a plain scan can answer."""
-        return self._scan(self._folders(before)).drop(BATCH)
-
-    def written_by(self, batch: int) -> DataFrame:
-        """The rows in a committed batch's folder: its changes, or the whole table if it made a snapshot."""
-        return self._scan(self._folders(batch + 1)[-1:]).drop(BATCH)
+    def written_by(self, batch: int | None) -> DataFrame:
+        """The changes that a batch committed."""
+        layers = chain(*[layers for folder, layers in self._folders().items() if _number(folder) == batch])
+        return self._scan([layer for layer in layers if layer.endswith("changes")]).drop(BATCH)
 
     def write(self, changes: DataFrame, batch: int) -> None:
         """Commit a batch, unless it or a later one is committed already."""
-        folders = self._folders()
-        if folders and _number(folders[-1]) >= batch:
+        if (last := self.last_batch()) is not None and last >= batch:
             return
-        number = F.lit(batch).cast("long").alias(BATCH)
-        rows, kind = changes.select(*self.schema.names, number), "changes"
-        if len(folders) >= self.snapshot_every:
-            whole = self.fold(self._scan(folders).unionByName(rows))
-            rows, kind = whole.select(*self.schema.names, number), "snapshot"
-        write_folder(rows, f"{self.path}/{batch:012d}-{kind}")
-
-    def _folders(self, before: int | None = None) -> list[str]:
-        """The newest committed snapshot and the committed changes since, oldest first."""
-        folders: list[str] = []
-        for name in reversed(folder_entries(self.spark, self.path)):
-            if is_finished(self.spark, f"{self.path}/{name}") and (before is None or _number(name) < before):
-                folders.insert(0, name)
-                if name.endswith("snapshot"):
-                    break
-        return folders
-
-    def _scan(self, folders: Sequence[str]) -> DataFrame:
+        bucket = self._bucket()
+
+        def layer(rows: DataFrame, kind: str, number: int) -> DataFrame:
+            name = F.concat_ws("-", bucket, F.lit(kind)).alias(LAYER)
+            return rows.select(*self.schema.names, F.lit(number).cast("long").alias(BATCH), name)
+
+        rows = layer(changes, "changes", batch)
+        due = [found for found in self._layers().values() if _count_changes(found) >= self.snapshot_every]
+        if due and self.fold is not appended:
+            rows = rows.union(layer(self.fold(self._scan(list(chain(*due)))), "snapshot", last))
+        if self.bucket_by is not None:
+            rows = rows.hint("rebalance", LAYER)
+        write_folder(rows, f"{self.path}/{batch:018d}-of-{self._n_buckets()}", partition_by=[LAYER])
+
+    def _n_buckets(self) -> int:
+        for folder in self._committed:
+            return int(folder.rpartition("-")[2])
+        return 1 if self.bucket_by is None else task_count(self.spark)
+
+    def _bucket(self) -> Column:
+        return F.pmod(F.xxhash64(F.lit(0) if self.bucket_by is None else self.bucket_by), F.lit(self._n_buckets()))
+
+    def _folders(self, before: int | None = None) -> dict[str, list[str]]:
+        """The layers of each committed folder, oldest first. A committed folder is listed only once."""
+        committed = dict(self._committed)
+        for folder in set(folder_entries(self.spark, self.path)) - committed.keys():
+            if SUCCESS_MARKER in (entries := folder_entries(self.spark, f"{self.path}/{folder}")):
+                committed[folder] = [f"{self.path}/{folder}/{name}" for name in entries[::-1] if name.startswith(LAYER)]
+        self._committed = committed
+        return {folder: committed[folder] for folder in sorted(committed) if before is None or _number(folder) < before}
+
+    def _layers(self, before: int | None = None) -> dict[int, list[str]]:
+        """Per bucket: its newest snapshot, and the changes since."""
+        layers = defaultdict(list)
+        for layer in chain(*self._folders(before).values()):
+            bucket, kind = layer.rpartition("=")[2].split("-")
+            if kind == "snapshot":
+                layers[int(bucket)].clear()
+            layers[int(bucket)].append(layer)
+        return layers
+
+    def _scan(self, layers: Sequence[str]) -> DataFrame:
         schema = StructType([*self.schema.fields, StructField(BATCH, LongType())])
-        if not folders:
-            nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in schema]
-            return self.spark.range(1).select(*nulls).where(F.lit(False))
-        return self.spark.read.schema(schema).parquet(*[f"{self.path}/{name}" for name in folders])
+        return self.spark.read.schema(schema).parquet(*layers) if layers else no_rows(self.spark, schema)
 
 
 def _number(folder: str) -> int:
     return int(folder.partition("-")[0])
+
+
+def _count_changes(layers: Sequence[str]) -> int:
+    return sum(layer.endswith("changes") for layer in layers)

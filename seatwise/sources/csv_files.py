@@ -9,7 +9,7 @@ from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 from seatwise.functions.numbers import plain_decimal
 from seatwise.functions.text import MISSING, clean_cell
 from seatwise.operators.columns import clean_names, named
-from seatwise.sources.folders import write_folder
+from seatwise.sources.folders import Reader, as_source, write_folder
 
 # Records may hold line breaks, so a file is read by one task. This keeps that task small.
 MAX_RECORDS_PER_FILE = 100_000
@@ -60,25 +60,32 @@ def _as_cell(field: StructField) -> Column:
     return cell.alias(field.name)
 
 
-def read_csv_cells(spark: SparkSession, path: str, **options) -> DataFrame:
-    """Files that share one header, as text under the headers as typed."""
-    return spark.read.options(header=True, escape='"', multiLine=True, **options).csv(path)
-
-
 def read_csv(
-    spark: SparkSession, path: str, schema: StructType | None = None, headers: Mapping[str, str] | None = None
+    spark: SparkSession,
+    path: str,
+    schema: StructType | None = None,
+    headers: Mapping[str, str] | None = None,
+    *,
+    complete: bool = False,
+    multiline: bool = True,
+    reader: Reader | None = None,
 ) -> DataFrame:
     """Read files that share one header. Cells lose outer spaces; empty cells and ``NA`` are null.
 
     A column of ``schema`` is found by its cleaned header, or under the header that ``headers`` gives for its name.
-    Absent columns and cells of the wrong type are null. Without a schema, types are inferred from all cells.
+    An absent column is null, or an error if the files must be ``complete``. Cells of the wrong type are null. Without
+    a schema, types are inferred from all cells. A file whose header differs from the others' fails the read.
+
+    With ``multiline``, quoted cells may hold line breaks, but each file is one task. Without it, files are split.
     """
     if schema is None:
         trimming = {"ignoreLeadingWhiteSpace": True, "ignoreTrailingWhiteSpace": True}
-        typed = read_csv_cells(spark, path, inferSchema=True, nullValue=MISSING, **trimming)
+        typed = _read_checked(spark, path, reader, multiLine=multiline, inferSchema=True, nullValue=MISSING, **trimming)
         return typed.withColumns({name: clean_cell(named(name)) for name, kind in typed.dtypes if kind == "string"})
     names = {header: name for name, header in (headers or {}).items()}
-    cells = clean_names(read_csv_cells(spark, path).withColumnsRenamed(names))
+    cells = clean_names(_read_checked(spark, path, reader, multiLine=multiline).withColumnsRenamed(names))
+    if complete and (absent := [name for name in schema.names if name not in cells.columns]):
+        raise ValueError(f"Input columns are missing from {path}: {', '.join(absent)}")
 
     def column(field: StructField) -> Column:
         text = clean_cell(field.name) if field.name in cells.columns else F.lit(None)
@@ -87,6 +94,17 @@ def read_csv(
     return cells.select(*[column(field) for field in schema])
 
 
+def _read_checked(spark: SparkSession, path: str, reader: Reader | None, **options) -> DataFrame:
+    """The files under the header of one of them. Unless told to compare the others with it, Spark goes by position."""
+    options |= {"header": True, "escape": '"'}
+    source, found = as_source(spark, path), spark.read.csv(path, **options).schema
+    # Spark makes up a name for an unnamed last column, which no file would match.
+    unnamed = f"_c{len(found) - 1}"
+    expected = StructType([StructField("" if field.name == unnamed else field.name, field.dataType) for field in found])
+    is_one_file = source != path
+    return (reader or spark.read).csv(source, expected, enforceSchema=is_one_file, **options).toDF(*found.names)
+
+
 def split_records(files: DataFrame) -> DataFrame:
     """Turn each file's ``content`` into one row per data ``record``, with the file's ``header`` cells.
 

@@ -4,7 +4,10 @@ import re
 from collections.abc import Sequence
 
 from py4j.java_gateway import JavaObject
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql.streaming import DataStreamReader
+
+Reader = DataFrameReader | DataStreamReader
 
 SUCCESS_MARKER = "_SUCCESS"
 
@@ -25,6 +28,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return files.exists(location)
 
 
+def as_source(spark: SparkSession, path: str) -> str:
+    """A path in the form that streams can read too. They take no single file, but a pattern that matches only it."""
+    files, location = _locate(spark, path)
+    return f"{path[:-1]}[{path[-1]}]" if files.isFile(location) else path
+
+
 def folder_entries(spark: SparkSession, path: str) -> list[str]:
     """The names in a folder in ascending order; none if it does not exist."""
     files, folder = _locate(spark, path)
@@ -41,14 +50,16 @@ def finished_folders(spark: SparkSession, parent: str) -> list[str]:
     return [name for name in folder_entries(spark, parent) if is_finished(spark, f"{parent}/{name}")]
 
 
-def write_folder(df: DataFrame, path: str, form: str = "parquet", partition_by: Sequence[str] = (), **options) -> None:
-    """Write ``df`` in place of any earlier output at ``path``, and mark the folder as finished.
-
-    A path that holds anything but an earlier output is refused, so a mistyped one cannot cost anybody their files.
-    """
-    foreign = [name for name in folder_entries(df.sparkSession, path) if not _WRITTEN_BY_SPARK.fullmatch(name)]
+def refuse_foreign(spark: SparkSession, path: str) -> None:
+    """Raise if a path holds anything but an earlier output, so that a mistyped one cannot cost anybody their files."""
+    foreign = [name for name in folder_entries(spark, path) if not _WRITTEN_BY_SPARK.fullmatch(name)]
     if foreign:
         raise FileExistsError(f"{path} is not an earlier output, as it holds {foreign[0]}")
+
+
+def write_folder(df: DataFrame, path: str, form: str = "parquet", partition_by: Sequence[str] = (), **options) -> None:
+    """Write ``df`` in place of any earlier output at ``path``, and mark the folder as finished."""
+    refuse_foreign(df.sparkSession, path)
     (
         df.write.option("partitionOverwriteMode", "static")
         .option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)

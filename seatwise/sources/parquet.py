@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from seatwise.sources.folders import write_folder
+from seatwise.sources.folders import refuse_foreign, write_folder
+from seatwise.workspace import materialize
 
 
 def write_table(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
@@ -18,9 +19,15 @@ def write_table(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> D
 def replace_phase(df: DataFrame, path: str, phase: str) -> None:
     """Replace one phase of a table by the rows of ``df`` in that phase; other phases are not touched.
 
-    The phase's folder is written directly. A dynamic overwrite would keep the old rows if there are no new ones.
+    The new rows are complete before the old ones go, so a failed replacement leaves the phase as it was. A dynamic
+    overwrite does that, but would keep the old rows if there are no new ones; the folder is then emptied directly.
     """
-    write_folder(df.where(F.col("phase") == phase).drop("phase"), f"{path}/phase={phase}")
+    rows, folder = materialize(df.where(F.col("phase") == phase)), f"{path}/phase={phase}"
+    if rows.isEmpty():
+        write_folder(rows.drop("phase"), folder)
+    else:
+        refuse_foreign(df.sparkSession, folder)
+        rows.write.option("partitionOverwriteMode", "dynamic").parquet(path, "overwrite", "phase")
 
 
 def read_stored(spark: SparkSession, path: str, schema: StructType) -> DataFrame:

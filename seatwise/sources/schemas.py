@@ -77,3 +77,5 @@ INPUTS = {
     ),
     "stage_files": StructType(_fields(LongType(), "file_id") + _text("phase file_path content")),
 }
+# The route sheet of a linked wave that merges routes.
+MERGING_ROUTE_LIST = StructType(INPUTS["route_list"].fields + _text("route_code_2 route_name_2"))

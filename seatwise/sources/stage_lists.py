@@ -7,6 +7,7 @@ from seatwise.functions.text import clean_cell
 from seatwise.operators import Screened
 from seatwise.operators.joins import join_on
 from seatwise.sources.csv_files import split_fields, split_records, unquote
+from seatwise.sources.folders import Reader
 from seatwise.workspace import materialize, spread
 
 # The headers under which each column is accepted, the preferred one first.
@@ -21,9 +22,9 @@ HEADERS = {
 _NUMBER = r"^-?(0|[1-9][0-9]*)(\.[0-9]+)?\z"
 
 
-def read_stage_folder(spark: SparkSession, path: str, phase: str) -> DataFrame:
+def read_stage_folder(spark: SparkSession, path: str, phase: str | Column, reader: Reader | None = None) -> DataFrame:
     """The CSV files under a folder or glob, in the layout of the ``stage_files`` table."""
-    return spark.read.text(path, wholetext=True, recursiveFileLookup=True, pathGlobFilter="*.csv").select(
+    return (reader or spark.read).text(path, wholetext=True, recursiveFileLookup=True, pathGlobFilter="*.csv").select(
         F.xxhash64("_metadata.file_path").alias("file_id"),
         F.lit(phase).alias("phase"),
         "_metadata.file_path",
@@ -44,10 +45,12 @@ def scan_stage_lists(files: DataFrame) -> Screened:
         return clean_cell(unquote(F.try_element_at("fields", F.coalesce(*positions).cast("int"))))
 
     cells = [cell(headers).alias(name) for name, headers in HEADERS.items()]
-    reason = F.when(surplus > 0, "too_many_fields").otherwise("too_few_fields")
+    reason = F.when(surplus > 0, "too_many_fields").when(surplus < 0, "too_few_fields").alias("reason")
+    evidence = [F.when(surplus != 0, F.col(name)).alias(name) for name in ("file_path", "record")]
+    parsed = materialize(records.select("file_id", "phase", *cells, *evidence, reason))
     return Screened(
-        accepted=records.where(surplus == 0).select("file_id", "phase", *cells),
-        rejected=records.where(surplus != 0).select("file_id", "file_path", "record", reason.alias("reason")),
+        accepted=parsed.where(F.isnull("reason")).select("file_id", "phase", *HEADERS),
+        rejected=parsed.where(F.isnotnull("reason")).select("file_id", "file_path", "record", "reason"),
     )
 
 

@@ -8,20 +8,20 @@ keep are read as they are::
     stage_files/<phase>/**.csv
 """
 
-from collections.abc import Iterable
-from functools import partial, reduce
-from itertools import chain
-
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from seatwise.design import WAVES
-from seatwise.operators.columns import clean_names
-from seatwise.sources.csv_files import read_csv, read_csv_cells
-from seatwise.sources.folders import exists
+from seatwise.sources.csv_files import read_csv
+from seatwise.sources.folders import Reader, as_source, exists
 from seatwise.sources.schemas import INPUTS
 from seatwise.sources.stage_lists import read_stage_folder
 from seatwise.sources.workbooks import ROSTER, STATISTICS, read_workbook_folder
-from seatwise.workspace import run_together
+
+# Set to false where no cell holds a line break. A large CSV table is then read by many tasks.
+MULTILINE_CSV_SETTING = "spark.seatwise.csv.multiLine"
+UPLOADED_TABLES = ("workbooks", "stage_files")
 
 
 def table_path(data_dir: str, name: str, suffix: str = ".parquet") -> str:
@@ -29,38 +29,46 @@ def table_path(data_dir: str, name: str, suffix: str = ".parquet") -> str:
     return f"{str(data_dir).rstrip('/')}/{name}{suffix}"
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """An input table under its declared schema."""
-    if exists(spark, path := table_path(data_dir, name)):
-        return spark.read.schema(INPUTS[name]).parquet(path)
-    if exists(spark, path := table_path(data_dir, name, ".csv")):
-        return read_csv(spark, path, INPUTS[name])
-    if folders := _uploaded_folders(spark, table_path(data_dir, name, ""), name):
-        return reduce(DataFrame.unionByName, folders)
+def read_table(
+    spark: SparkSession, data_dir: str, name: str, schema: StructType | None = None, reader: Reader | None = None
+) -> DataFrame:
+    """An input table under its declared schema; as a stream if ``reader`` is ``spark.readStream``.
+
+    A table that lacks a declared column is refused. Spark would fill it with nulls, and a job would then replace good
+    outputs by empty ones.
+    """
+    schema, reader, path = schema or INPUTS[name], reader or spark.read, _locate(spark, data_dir, name)
+    if path.endswith(".parquet"):
+        stored = _parquet_columns(spark, path)
+        if absent := [f"{name}.{column}" for column in schema.names if stored and column not in stored]:
+            raise ValueError(f"Input columns are missing: {', '.join(absent)}")
+        return reader.schema(schema).parquet(as_source(spark, path)).select(*schema.names)
+    if path.endswith(".csv"):
+        multiline = spark.conf.get(MULTILINE_CSV_SETTING, "true").lower() != "false"
+        return read_csv(spark, path, schema, complete=True, multiline=multiline, reader=reader)
+    folders = F.split(F.substring_index("_metadata.file_path", f"/{name}/", -1), "/")
+    if name == "stage_files":
+        return read_stage_folder(spark, f"{path}/*/*", folders[0], reader)
+    return read_workbook_folder(spark, f"{path}/*/{{{ROSTER},{STATISTICS}}}", folders[0], folders[1], reader)
+
+
+def table_files(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """One row for each file in which a table is stored, as listed now."""
+    return spark.read.format("binaryFile").option("recursiveFileLookup", True).load(_locate(spark, data_dir, name))
+
+
+def _locate(spark: SparkSession, data_dir: str, name: str) -> str:
+    for suffix in (".parquet", "" if name in UPLOADED_TABLES else ".csv"):
+        if exists(spark, path := table_path(data_dir, name, suffix)):
+            return path
     raise FileNotFoundError(f"{data_dir} holds no table {name}")
 
 
-def _uploaded_folders(spark: SparkSession, root: str, name: str) -> list[DataFrame]:
-    phases = [phase for phase in WAVES if exists(spark, f"{root}/{phase}")]
-    if name == "stage_files":
-        return [read_stage_folder(spark, f"{root}/{phase}", phase) for phase in phases]
-    if name == "workbooks":
-        folders = [(f"{root}/{phase}/{kind}", phase, kind) for phase in phases for kind in (ROSTER, STATISTICS)]
-        return [read_workbook_folder(spark, path, phase, kind) for path, phase, kind in folders if exists(spark, path)]
-    return []
-
-
-def require_columns(spark: SparkSession, data_dir: str, names: Iterable[str]) -> None:
-    """Raise if a flat table lacks a declared column, which ``read_table`` would silently fill with nulls."""
-
-    def absent_from(name: str) -> list[str]:
-        stored = []
-        if exists(spark, path := table_path(data_dir, name)):
-            stored = [column.lower() for column in spark.read.parquet(path).columns]
-        elif exists(spark, path := table_path(data_dir, name, ".csv")):
-            stored = clean_names(read_csv_cells(spark, path)).columns
-        return [f"{name}.{column}" for column in INPUTS[name].names if column not in stored]
-
-    absent = sorted(chain(*run_together(spark, *[partial(absent_from, name) for name in names])))
-    if absent:
-        raise ValueError(f"Input columns are missing: {', '.join(absent)}")
+def _parquet_columns(spark: SparkSession, path: str) -> list[str]:
+    """The stored columns, those of partition folders included; none for a folder without files."""
+    try:
+        return [column.lower() for column in spark.read.parquet(path).columns]
+    except AnalysisException as error:
+        if error.getCondition() == "UNABLE_TO_INFER_SCHEMA":
+            return []
+        raise

@@ -2,10 +2,10 @@
 
 Files are unpacked side by side into *blocks*, each holding up to a thousand rows of one sheet together with
 that sheet's headers. Everything after that is a projection of the blocks, so no cell is ever shuffled to meet
-its header.
+its header. Only the sheets that a job needs are decoded, and a fault in another sheet goes unnoticed.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping, Sequence
 
 import pyarrow as pa
 from pyspark import cloudpickle
@@ -14,13 +14,17 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StringType, StructField, StructType
 
-from seatwise.design import FLAT, LINKED
+from seatwise.design import ROSTER_SHEETS
 from seatwise.functions import headers
 from seatwise.functions.aggregates import sum_or_zero
+from seatwise.functions.numbers import to_number
 from seatwise.functions.text import MISSING
+from seatwise.operators import Screened
+from seatwise.operators.skew import sieve
 from seatwise.sources import xlsx
+from seatwise.sources.folders import Reader
 from seatwise.sources.schemas import INPUTS, STATISTICS_SHEET
-from seatwise.workspace import spread
+from seatwise.workspace import materialize, spread
 
 # Tasks receive the unpacking code with the job, so the package need not be installed on executors.
 cloudpickle.register_pickle_by_value(xlsx)
@@ -29,18 +33,19 @@ cloudpickle.register_pickle_by_value(headers)
 STATISTICS = "statistics"
 ROSTER = "roster"
 
-# The sheets of each wave's roster workbook and the input tables that they hold.
-ROSTER_SHEETS = {
-    FLAT: {"route roster_v2": "route_roster"},
-    LINKED: {"stage roster": "stage_roster", "phase 3 route list": "route_list"},
-}
-
 UPLOAD = ("file_id", "phase", "kind", "file_path")
+BINARY_FILE = "path string, modificationTime timestamp, length long, content binary"
+
+# Per phase: the names of its roster sheets, and the input table that each holds.
+RosterSheets = Mapping[str, Mapping[str, str]]
 
 
-def read_workbook_folder(spark: SparkSession, path: str, phase: str, kind: str) -> DataFrame:
+def read_workbook_folder(
+    spark: SparkSession, path: str, phase: str | Column = "", kind: str | Column = "", reader: Reader | None = None
+) -> DataFrame:
     """The XLSX files under a folder or glob, in the layout of the ``workbooks`` table."""
-    files = spark.read.format("binaryFile").options(recursiveFileLookup=True, pathGlobFilter="*.xlsx").load(path)
+    reader = reader or spark.read
+    files = reader.load(path, "binaryFile", BINARY_FILE, recursiveFileLookup=True, pathGlobFilter="*.xlsx")
     return files.select(
         F.xxhash64("path", "modificationTime").alias("file_id"),
         F.lit(phase).alias("phase"),
@@ -57,54 +62,93 @@ def current_ids(uploads: DataFrame) -> DataFrame:
     return uploads.groupBy("file_path").agg(newest.alias("file_id")).select("file_id")
 
 
-def unpack_current(uploads: DataFrame, wanted: Column) -> DataFrame:
-    """Blocks of the newest upload of each path, if that upload is ``wanted``; an older one never stands in."""
-    return unpack_uploads(uploads.where(wanted), only=current_ids(uploads))
+def read_sheet(uploads: DataFrame, schema: StructType | str, sheet: str | None = None) -> Screened:
+    """The sheet of this name, or the first, of each path's newest workbook as one table; and the files without it.
+
+    Every row that holds a cell comes with its ``file_id``, ``sheet`` and ``sheet_row``. The columns of ``schema`` are
+    found by their cleaned headers, and an absent one is null. A number column also takes text that is a plain amount.
+    """
+    schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    blocks = materialize(unpack_uploads(uploads, current_ids(uploads), F.array(F.lit(sheet))))
+    reason = F.when(F.isnull("problem"), "missing_sheet").otherwise("unreadable").alias("reason")
+    return Screened(
+        accepted=sheet_table(blocks, schema, origin=("file_id", "sheet", "sheet_row"), numbers_in_text=True),
+        rejected=blocks.where(F.isnull("sheet")).select("file_id", "file_path", reason, "problem"),
+    )
+
 
+def unpack_current(uploads: DataFrame, wanted: Column, rosters: RosterSheets = ROSTER_SHEETS) -> DataFrame:
+    """The needed sheets of the newest upload of each path, if that is ``wanted``; an older one never stands in."""
+    return unpack_uploads(uploads.where(wanted), current_ids(uploads), needed_sheets(rosters))
 
-def unpack_uploads(uploads: DataFrame, only: DataFrame | None = None) -> DataFrame:
+
+def needed_sheets(rosters: RosterSheets = ROSTER_SHEETS) -> Column:
+    """The sheets that the trial reads of an upload: the first of statistics, and those of its phase of a roster."""
+    return F.when(F.col("kind") == STATISTICS, F.array(F.lit(None))).otherwise(_roster_sheets(rosters))
+
+
+def unpack_uploads(
+    uploads: DataFrame, only: DataFrame | None = None, sheets: Column | None = None, *, headers_only: bool = False
+) -> DataFrame:
     """Blocks of all uploads, or of those whose ``file_id`` is listed, once, in ``only``.
 
-    A file that cannot be read gives a single block that names its ``problem``.
+    ``sheets`` is an array of the sheet names to decode, in which null stands for the first; by default all are. A file
+    that cannot be read gives a single block that names its ``problem``.
     """
-    # One shuffle of the contents serves to spread the work, to drop repeated deliveries and to join.
-    files = spread(uploads, "file_id").dropDuplicates(["file_id"])
+    # Unwanted files are mostly dropped where they are read. One shuffle of the others then serves to spread the work,
+    # to drop repeated deliveries and to join.
+    files = uploads if only is None else sieve(uploads, only, ["file_id"])
+    files = spread(files, "file_id").dropDuplicates(["file_id"])
     if only is not None:
         files = files.join(only, "file_id")
     schema = StructType(files.select(*UPLOAD).schema.fields + StructType.fromDDL(xlsx.BLOCK_SCHEMA).fields)
     arrow_schema = to_arrow_schema(schema)
     unpack = xlsx.unpack
 
+    def unpack_file(upload: dict, content: bytes) -> list[pa.RecordBatch]:
+        def compact(block: dict) -> pa.RecordBatch:
+            return pa.RecordBatch.from_pylist([upload | block], arrow_schema)
+
+        return unpack(content, upload["sheets"], headers_only, compact)
+
     def unpack_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for upload, content in zip(batch.drop_columns("content").to_pylist(), batch["content"]):
-                blocks = [{**upload, **block} for block in unpack(content.as_py())]
-                yield pa.RecordBatch.from_pylist(blocks, schema=arrow_schema)
+                yield from unpack_file(upload, content.as_py())
 
-    return files.select(*UPLOAD, "content").mapInArrow(unpack_files, schema)
+    wanted = F.lit(sheets).cast("array<string>").alias("sheets")
+    return files.select(*UPLOAD, wanted, "content").mapInArrow(unpack_files, schema)
 
 
-def sheet_table(blocks: DataFrame, schema: StructType, *, exact_headers: bool = False) -> DataFrame:
-    """The non-empty rows of the blocks' sheets under ``schema``, with their upload and ``sheet_row``.
+def sheet_table(
+    blocks: DataFrame,
+    schema: StructType,
+    *,
+    origin: Sequence[str] = ("file_path", "file_id", "sheet_row", "phase"),
+    exact_headers: bool = False,
+    numbers_in_text: bool = False,
+) -> DataFrame:
+    """The non-empty rows of the blocks' sheets under ``schema``, after the columns that tell their ``origin``.
 
     Columns are found by cleaned name, or by their header as typed. An absent column is null, and so is a cell
     of a number column that holds no number of that type.
     """
     labels = "headers" if exact_headers else "names"
     positions = F.transform(F.lit(schema.names), lambda name: (F.array_position(labels, name) - 1).cast("int"))
-    rows = blocks.select(*UPLOAD, "rows", positions.alias("positions")).select(
-        *UPLOAD, "positions", F.inline(_filled_rows())
+    rows = blocks.select(*UPLOAD, "sheet", "rows", positions.alias("positions")).select(
+        *UPLOAD, "sheet", "positions", F.inline(_filled_rows())
     )
 
     def column(index: int, field: StructField) -> Column:
         position = F.get("positions", index)
-        cell = F.get("cells", position)
+        cell, is_number = F.get("cells", position), F.get("is_number", position)
         if isinstance(field.dataType, StringType):
             return F.when(cell != MISSING, cell).alias(field.name)
-        return F.when(F.get("is_number", position), cell.try_cast(field.dataType)).alias(field.name)
+        if numbers_in_text:
+            is_number |= to_number(cell).isNotNull()
+        return F.when(is_number, cell.try_cast(field.dataType)).alias(field.name)
 
-    columns = [column(index, field) for index, field in enumerate(schema)]
-    return rows.select("file_path", "file_id", "sheet_row", "phase", *columns)
+    return rows.select(*origin, *[column(index, field) for index, field in enumerate(schema)])
 
 
 def statistics_rows(blocks: DataFrame) -> DataFrame:
@@ -112,11 +156,11 @@ def statistics_rows(blocks: DataFrame) -> DataFrame:
     return sheet_table(blocks.where(_is_statistics_sheet()), STATISTICS_SHEET, exact_headers=True)
 
 
-def input_tables(blocks: DataFrame, phase: str) -> dict[str, DataFrame]:
+def input_tables(blocks: DataFrame, phase: str, rosters: RosterSheets = ROSTER_SHEETS) -> dict[str, DataFrame]:
     """The input tables that one wave's workbooks hold, by table name."""
     blocks = blocks.where(F.col("phase") == phase)
     sheets = {"hourly_stats": statistics_rows(blocks)}
-    for sheet, table in ROSTER_SHEETS[phase].items():
+    for sheet, table in rosters[phase].items():
         sheets[table] = sheet_table(blocks.where(_is_roster_sheet(phase, sheet)), INPUTS[table])
     return {table: rows.select(*INPUTS[table].names) for table, rows in sheets.items()}
 
@@ -137,17 +181,17 @@ def header_cells(blocks: DataFrame) -> DataFrame:
 def roster_cells(blocks: DataFrame) -> DataFrame:
     """One row per filled cell of the roster sheets that stands under a header."""
     return (
-        blocks.where(F.array_contains(_needed_sheets(), F.col("sheet")))
+        blocks.where(F.array_contains(_roster_sheets(ROSTER_SHEETS), F.col("sheet")))
         .select("file_id", "sheet", "names", F.inline("rows"))
         .selectExpr("file_id", "sheet", "sheet_row", "inline(arrays_zip(names, cells)) AS (column_name, cell_text)")
         .where(F.isnotnull("column_name") & (F.col("cell_text") != MISSING))
     )
 
 
-def check_uploads(blocks: DataFrame) -> DataFrame:
+def check_uploads(blocks: DataFrame, rosters: RosterSheets = ROSTER_SHEETS) -> DataFrame:
     """Per unpacked file: its ``status``, what is ``missing``, the rows it holds and any ``problem`` reading it."""
     absent_columns = F.when(_is_statistics_sheet(), F.array_except(F.lit(STATISTICS_SHEET.names), "headers"))
-    for phase, sheets in ROSTER_SHEETS.items():
+    for phase, sheets in rosters.items():
         for sheet, table in sheets.items():
             absent = F.array_except(F.lit(INPUTS[table].names), "names")
             absent_columns = absent_columns.when(_is_roster_sheet(phase, sheet), absent)
@@ -161,7 +205,7 @@ def check_uploads(blocks: DataFrame) -> DataFrame:
             F.array_distinct(F.flatten(F.collect_set("absent_columns"))).alias("absent_columns"),
             sum_or_zero(F.when(is_needed, F.size(_filled_rows()))).alias("n_rows"),
         )
-        .withColumn("absent_sheets", F.array_except(_needed_sheets(), "sheets"))
+        .withColumn("absent_sheets", F.array_except(_roster_sheets(rosters), "sheets"))
         .withColumn(
             "status",
             F.when(F.isnotnull("problem"), "unreadable")
@@ -184,9 +228,9 @@ def check_uploads(blocks: DataFrame) -> DataFrame:
     )
 
 
-def faulty_uploads(blocks: DataFrame) -> DataFrame:
+def faulty_uploads(blocks: DataFrame, rosters: RosterSheets = ROSTER_SHEETS) -> DataFrame:
     """The rows of ``check_uploads`` for files that should be sent again."""
-    return check_uploads(blocks).where("status != 'ok'")
+    return check_uploads(blocks, rosters).where("status != 'ok'")
 
 
 def _filled_rows() -> Column:
@@ -201,10 +245,10 @@ def _is_roster_sheet(phase: str, sheet: str) -> Column:
     return (F.col("kind") == ROSTER) & (F.col("phase") == phase) & (F.col("sheet") == sheet)
 
 
-def _needed_sheets() -> Column:
+def _roster_sheets(rosters: RosterSheets) -> Column:
     """The sheet names that an upload must have. Statistics need none, as they are read by position."""
     by_wave = [
         F.when((F.col("kind") == ROSTER) & (F.col("phase") == phase), F.lit(list(sheets)))
-        for phase, sheets in ROSTER_SHEETS.items()
+        for phase, sheets in rosters.items()
     ]
     return F.coalesce(*by_wave, F.array())

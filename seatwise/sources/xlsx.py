@@ -9,10 +9,13 @@ import posixpath
 import re
 import zipfile
 import zlib
-from collections.abc import Iterator
+from collections.abc import Callable, Collection, Iterator
 from decimal import Decimal
+from itertools import islice
 from string import ascii_uppercase
+from typing import Any
 from xml.etree import ElementTree
+from xml.parsers import expat
 
 from seatwise.functions.headers import unique_names
 
@@ -26,22 +29,34 @@ BLOCK_SCHEMA = (
 )
 
 # What the zip and XML readers raise on a damaged, encrypted or foreign file.
-_DAMAGE = (zipfile.BadZipFile, zlib.error, SyntaxError, LookupError, ValueError, EOFError, OSError, RuntimeError)
+_DAMAGE = (
+    zipfile.BadZipFile, zlib.error, expat.ExpatError, SyntaxError, LookupError, ValueError, EOFError, OSError,
+    RuntimeError,
+)
 _ESCAPED_CHARACTER = re.compile("_x(?![Dd][89A-Fa-f])([0-9A-Fa-f]{4})_")
 
 SheetRow = tuple[int, list[str | None], list[bool]]
 
 
-def unpack(content: bytes) -> list[dict]:
-    """Blocks of rows for every sheet, at least one each; or one block naming the ``problem`` of a bad file."""
+def unpack(
+    content: bytes,
+    sheets: Collection[str | None] | None = None,
+    headers_only: bool = False,
+    keep: Callable[[dict], Any] = dict,
+) -> list:
+    """Blocks of rows, at least one for each sheet that is read; or one block naming the ``problem`` of a bad file.
+
+    Only the ``sheets`` of these names are decoded, where None stands for the first; by default all. A file that has
+    none of them gives one empty block. ``keep`` can compact each block while the rest of the file is still being read.
+    """
     try:
         with zipfile.ZipFile(io.BytesIO(content)) as package:
-            return list(_blocks(package))
+            return [keep(block) for block in _blocks(package, sheets, headers_only)] or [keep({})]
     except _DAMAGE as error:
-        return [{"problem": f"{type(error).__name__}: {error}"}]
+        return [keep({"problem": f"{type(error).__name__}: {error}"})]
 
 
-def _blocks(package: zipfile.ZipFile) -> Iterator[dict]:
+def _blocks(package: zipfile.ZipFile, sheets: Collection[str | None] | None, headers_only: bool) -> Iterator[dict]:
     book = _links(package, "")["officeDocument"]
     links = _links(package, book)
     shared = []
@@ -52,12 +67,19 @@ def _blocks(package: zipfile.ZipFile) -> Iterator[dict]:
         raise ValueError("the workbook has no sheet")
     for sheet_no, tab in enumerate(tabs, start=1):
         attributes = {name.rpartition("}")[2]: value for name, value in tab.items()}
-        rows = list(_rows(package, links[attributes["id"]], shared))
-        headers = next((cells for number, cells, _ in rows if number == 1), [])
-        body = [row for row in rows if row[0] > 1]
+        if not (sheets is None or attributes["name"] in sheets or (sheet_no == 1 and None in sheets)):
+            continue
+        part = links[attributes["id"]]
+        headers = next((cells for _, cells, _ in _rows(package, part, shared, last=1)), [])
         sheet = {"sheet_no": sheet_no, "sheet": attributes["name"], "headers": headers, "names": unique_names(headers)}
-        for block_no, start in enumerate(range(0, max(len(body), 1), ROWS_PER_BLOCK)):
-            yield {**sheet, "block_no": block_no, "rows": body[start : start + ROWS_PER_BLOCK]}
+        if headers_only:
+            # A parser without handlers finds a broken sheet at a fraction of the cost of decoding it.
+            expat.ParserCreate().ParseFile(package.open(part))
+        body = iter(()) if headers_only else (row for row in _rows(package, part, shared) if row[0] > 1)
+        block_no = 0
+        while (rows := list(islice(body, ROWS_PER_BLOCK))) or not block_no:
+            yield {**sheet, "block_no": block_no, "rows": rows}
+            block_no += 1
 
 
 def _parse(package: zipfile.ZipFile, part: str) -> ElementTree.Element:
@@ -74,8 +96,8 @@ def _links(package: zipfile.ZipFile, part: str) -> dict[str, str]:
     return targets
 
 
-def _rows(package: zipfile.ZipFile, part: str, shared: list[str | None]) -> Iterator[SheetRow]:
-    """The rows that hold a value. A row or cell that gives no address follows the one before it."""
+def _rows(package: zipfile.ZipFile, part: str, shared: list[str | None], last: float = math.inf) -> Iterator[SheetRow]:
+    """The rows up to ``last`` that hold a value. A row or cell that gives no address follows the one before it."""
     number = 0
     columns = {"": 0}
     for _, row in ElementTree.iterparse(package.open(part)):
@@ -83,6 +105,8 @@ def _rows(package: zipfile.ZipFile, part: str, shared: list[str | None]) -> Iter
             continue
         namespace = row.tag.removesuffix("row")
         number = int(row.get("r", number + 1))
+        if number > last:
+            return
         values, column = {}, 0
         for cell in row.findall(f"{namespace}c"):
             letters = cell.get("r", "").rstrip("0123456789")

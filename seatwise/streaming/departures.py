@@ -9,49 +9,45 @@ from pyspark.sql.types import StructType
 from seatwise.design import FLAT, LINKED
 from seatwise.functions.clock import start_of_hour
 from seatwise.operators.departures import is_late, judge
-from seatwise.operators.joins import restrict
 from seatwise.operators.quantiles import summarize_counts
-from seatwise.operators.summaries import ROUTE_HOUR, distinct_headways
+from seatwise.operators.summaries import ROUTE_HOUR
 from seatwise.operators.versions import latest_with_history
-from seatwise.plans.trial import Trial, with_phase
+from seatwise.plans.trial import PRICING_INPUTS, Trial, with_phase
 from seatwise.sources.batch_table import BatchTable, summed, upserted
 from seatwise.sources.outputs import OutputFolder
-from seatwise.sources.parquet import read_stored
 from seatwise.sources.schemas import INPUTS
-from seatwise.streaming.feeds import backfill
-from seatwise.workspace import alongside
+from seatwise.streaming.feeds import FILE_VERSION, FILE_VERSIONS, backfill
+from seatwise.workspace import materialize
 
 VERSION = ("obs_id", "submitted_at")
 JUDGED_ON = ("phase", "route_code", "departed_at", "hr", "headway")
+# Ids are handed out in sequence. Runs of this many share a bucket, so that a small batch touches few buckets.
+ID_RUN = 4096
 
 
 def _departure_fields(*names: str) -> StructType:
-    return StructType([INPUTS["departures"][name] for name in names])
+    known = StructType(INPUTS["departures"].fields + StructType.fromDDL(FILE_VERSIONS).fields)
+    return StructType([known[name] for name in names])
 
 
 class DepartureTable(ABC):
     """A live table that needs a departure's earlier versions to take in a new one. It logs what it has seen."""
 
     source = "departures"
-    columns = (*VERSION, "form_id", *JUDGED_ON)
 
     def __init__(self, out: OutputFolder, logged: tuple[str, ...]) -> None:
         self.out = out
-        self.log = BatchTable(out.spark, out.table_path("versions"), _departure_fields(*VERSION, *logged))
+        self.id_run = F.expr(f"obs_id DIV {ID_RUN}")
+        schema = _departure_fields(*VERSION, *logged)
+        self.log = BatchTable(out.spark, out.table_path("versions"), schema, bucket_by=self.id_run)
 
     def absorb(self, batch: DataFrame, batch_id: int) -> None:
         """Log the batch, and update the result for the departures that it touches."""
-        with alongside(self.out.spark) as start:
-            start(lambda: self.log.write(batch, batch_id))
-            self.update(self._earlier_versions(batch, batch_id), batch, batch_id)
-
-    def _earlier_versions(self, batch: DataFrame, batch_id: int) -> DataFrame:
-        """The log is only scanned where its ids overlap the batch's, and is not shuffled unless the batch is large."""
-        logged = self.log.read(before=batch_id)
-        if batch_id == 0:
-            return logged
-        rows, lowest, highest = batch.selectExpr("count(*)", "min(obs_id)", "max(obs_id)").first()
-        return restrict(logged.where(F.col("obs_id").between(lowest, highest)), batch.select("obs_id"), rows)
+        self.log.write(batch, batch_id)
+        batch = self.log.written_by(batch_id)
+        # Within the buckets that are opened, the range lets Parquet skip the files that hold only other ids.
+        in_range = F.col("obs_id").between(*batch.agg(F.min("obs_id"), F.max("obs_id")).first())
+        self.update(self.log.read(before=batch_id, only=batch.select("obs_id")).where(in_range), batch, batch_id)
 
     @abstractmethod
     def update(self, earlier: DataFrame, batch: DataFrame, batch_id: int) -> None:
@@ -65,9 +61,8 @@ class CurrentDepartures(DepartureTable):
         super().__init__(out, ("form_id", *JUDGED_ON))
         schema = _departure_fields("obs_id", "form_id", *JUDGED_ON, "submitted_at")
         history = StructType.fromDDL("first_submitted_at timestamp_ntz, n_versions long")
-        self.current = BatchTable(
-            out.spark, out.table_path("current"), StructType(schema.fields + history.fields), upserted(["obs_id"])
-        )
+        schema = StructType(schema.fields + history.fields)
+        self.current = BatchTable(out.spark, out.table_path("current"), schema, upserted(["obs_id"]), self.id_run)
 
     def update(self, earlier: DataFrame, batch: DataFrame, batch_id: int) -> None:
         versions = earlier.unionByName(batch.select(*earlier.columns)).distinct()
@@ -96,8 +91,9 @@ class TalliedFigures(DepartureTable):
         super().__init__(out, logged)
         tally = StructType.fromDDL(self.tally_schema)
         keys = [name for name in tally.names if name not in self.counters]
-        self.tallies = BatchTable(out.spark, out.table_path("tallies"), tally, summed(keys, self.counters))
-        self.figures = BatchTable(out.spark, out.table_path("figures"), self.figure_schema, upserted(self.group))
+        group = F.struct(*self.group)
+        self.tallies = BatchTable(out.spark, out.table_path("tallies"), tally, summed(keys, self.counters), group)
+        self.figures = BatchTable(out.spark, out.table_path("figures"), self.figure_schema, upserted(self.group), group)
 
     def update(self, earlier: DataFrame, batch: DataFrame, batch_id: int) -> None:
         self.tallies.write(self.tally(earlier, batch), batch_id)
@@ -145,8 +141,7 @@ class HourlyFigures(TalliedFigures):
         return accepted_changes(earlier, batch).groupBy(*self.group, "headway").agg(F.sum("count").alias("count"))
 
     def summarize(self, tallies: DataFrame) -> DataFrame:
-        size_bound = distinct_headways(self.tallies.changes())
-        return summarize_counts(tallies, self.group, "headway", {"p75": 0.75}, size_bound=size_bound)
+        return summarize_counts(materialize(tallies), self.group, "headway", {"p75": 0.75})
 
 
 class TargetCompliance(TalliedFigures):
@@ -164,15 +159,18 @@ class TargetCompliance(TalliedFigures):
 
     def __init__(self, out: OutputFolder, trial: Trial) -> None:
         super().__init__(out)
-        if "targets" not in out.finished("tables"):
-            out.store(hourly_targets(trial.roster(FLAT), trial.merged_hours()), "targets")
-        schema = StructType.fromDDL("phase string, route_code string, hr int, target double")
-        self.targets = read_stored(out.spark, out.table_path("targets"), schema)
+        schema = "phase string, route_code string, hr int, target double"
+        self.targets = BatchTable(out.spark, out.table_path("targets"), schema, bucket_by="route_code")
+        if self.targets.last_batch() is None:
+            self.targets.write(hourly_targets(trial.roster(FLAT), trial.merged_hours()), 0)
 
     def tally(self, earlier: DataFrame, batch: DataFrame) -> DataFrame:
+        targets = self.targets.read(only=earlier.union(batch).select("route_code").distinct())
         return (
             accepted_changes(earlier, batch)
-            .join(self.targets, list(ROUTE_HOUR))
+            .groupBy(*self.group, "hr", "headway")
+            .agg(F.sum("count").alias("count"))
+            .join(targets, list(ROUTE_HOUR))
             .groupBy(*self.group, F.expr("greatest(headway - target, 0D)").alias("excess"))
             .agg(F.sum("count").alias("count"))
         )
@@ -209,18 +207,25 @@ class Intake(TalliedFigures):
     figure_schema = "phase string, hour_start timestamp_ntz, n_rows long, n_versions long, n_forms long, n_late long"
 
     def __init__(self, out: OutputFolder) -> None:
-        super().__init__(out, logged=())
+        super().__init__(out, ("phase", "form_id", "departed_at", *FILE_VERSION))
 
     def tally(self, earlier: DataFrame, batch: DataFrame) -> DataFrame:
-        arrived = batch.groupBy(*VERSION, "phase", "form_id", is_late().alias("late")).count()
-        seen = earlier.distinct().withColumn("seen", F.lit(True))
+        """A file that was rewritten adds only the copies of a row beyond those that it held before."""
+        version = (*VERSION, "phase", "form_id", "departed_at")
         return (
-            arrived.join(seen, list(VERSION), "left")
+            earlier.withColumn("known", F.lit(1))
+            .union(batch.withColumn("known", F.lit(0)))
+            .groupBy(*version, *FILE_VERSION)
+            .agg(F.count("*").alias("copies"), F.sum("known").alias("known"))
+            .groupBy(*version, "source_file")
+            .agg((F.max("copies") - F.max("known")).alias("added"), F.max("known").alias("known"))
+            .groupBy(*version)
+            .agg(F.sum("added").alias("added"), (F.max("known") == 0).alias("is_new"))
             .groupBy("phase", start_of_hour("submitted_at").alias("hour_start"), "form_id")
             .agg(
-                F.sum("count").alias("n_rows"),
-                F.expr("count_if(seen IS NULL)").alias("n_versions"),
-                F.expr("count_if(seen IS NULL AND late)").alias("n_late"),
+                F.sum("added").alias("n_rows"),
+                F.count_if("is_new").alias("n_versions"),
+                F.count_if(F.col("is_new") & is_late()).alias("n_late"),
             )
         )
 
@@ -252,7 +257,7 @@ def stream_target_compliance(spark: SparkSession, data_dir: str, out_dir: str |
     out.
     """
     out = OutputFolder(spark, out_dir).stream("target_compliance")
-    return backfill(TargetCompliance(out, Trial(spark, data_dir)), data_dir)
+    return backfill(TargetCompliance(out, Trial(spark, data_dir).require("departures", *PRICING_INPUTS)), data_dir)
 
 
 def stream_survey_intake(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -1,58 +1,146 @@
-"""Connecting a folder of arriving files to a table that is kept current."""
+"""Connecting the files of an input table, as they arrive, to a table that is kept current.
+
+The source is always streamed where it lies, whatever its size or layout. Spark admits files to a micro-batch up to a
+number of bytes, and a Parquet file that alone exceeds it is absorbed in several parts.
+
+Spark knows a file by its path and never reads it twice. So the feed also records each file's size and time. If a file
+was rewritten in place, the stream starts a new *generation*, in which only unseen file versions are absorbed.
+"""
 
 import math
-from collections.abc import Sequence
 from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader, DataStreamWriter
 
-from seatwise.sources.folders import is_finished, write_folder
+from seatwise.operators.joins import restrict
+from seatwise.sources.batch_table import BatchTable
+from seatwise.sources.folders import folder_entries
 from seatwise.sources.outputs import OutputFolder
 from seatwise.sources.schemas import INPUTS
-from seatwise.sources.tables import read_table, table_path
+from seatwise.sources.tables import read_table, table_files
 
+MAX_BATCH_BYTES_SETTING = "spark.seatwise.maxBatchBytes"
+DEFAULT_MAX_BATCH_BYTES = 256 << 30
+# However small its source, a backfill stores its progress about this often.
 BACKFILL_BATCHES = 3
-MAX_DELIVERY_ROWS = 50_000
+
+# The number under which a part is absorbed is made of its generation, its micro-batch and its place in that.
+MAX_PARTS = 10**3
+MAX_MICRO_BATCHES = 10**9
+
+FILE_VERSION = ["source_file", "source_version"]
+FILE_VERSIONS = "source_file string, source_version string"
+# A file's load is its size over that of a full batch.
+ABSORBED_FILES = f"{FILE_VERSIONS}, load double, n_rows long"
 
 
 class LiveTable(Protocol):
-    """A stored result that can take in one more batch of its ``source`` table, of which it needs ``columns``."""
+    """A stored result that can take in one more batch of its ``source`` table."""
 
     source: str
-    columns: Sequence[str]
     out: OutputFolder
 
     def absorb(self, batch: DataFrame, batch_id: int) -> None:
-        """Take in a batch. After a failure at any point, it can be called again with the same batch."""
+        """Take in a batch, whose rows also name their ``source_file`` and ``source_version``.
+
+        After a failure at any point, it is called again with the same batch. Rows that a later version of a file
+        repeats must not count again.
+        """
 
     def read(self) -> DataFrame:
         """The result of all batches so far."""
 
 
-def arriving(spark: SparkSession, path: str, table: str, files_per_batch: int | None = None) -> DataFrame:
+def arriving(spark: SparkSession, path: str, table: str) -> DataFrame:
     """The Parquet files that land under ``path``, as a stream with the declared schema of an input table."""
-    reader = spark.readStream.schema(INPUTS[table]).option("recursiveFileLookup", True)
-    return (reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader).parquet(path)
+    return _reader(spark, _max_batch_bytes(spark)).schema(INPUTS[table]).parquet(path)
 
 
 def follow(stream: DataFrame, live: LiveTable) -> DataStreamWriter:
-    """A writer that feeds the stream to ``live`` and resumes where it stopped. Set a trigger and start it."""
-    return stream.writeStream.foreachBatch(live.absorb).option("checkpointLocation", live.out.path("progress"))
+    """A writer that feeds a stream of files to ``live`` and resumes where it stopped. Set a trigger and start it."""
+    feed = _Feed(live)
+    return feed.writer(stream, feed.generation(), _max_batch_bytes(live.out.spark))
 
 
 def backfill(live: LiveTable, data_dir: str, batches: int = BACKFILL_BATCHES) -> DataFrame:
-    """Stream the stored source table into ``live`` in about that many batches, and return the result.
+    """Stream whatever ``live`` has not yet seen of its source table, and return the result.
 
-    A table of enough files is streamed where it lies. One of fewer files is first divided into deliveries.
+    That takes in new files and the new rows of rewritten ones. Rows that have left the source stay in the result.
     """
-    spark, deliveries = live.out.spark, live.out.path("deliveries")
-    table = read_table(spark, data_dir, live.source)
-    if len(table.inputFiles()) < max(batches, 2) and not is_finished(spark, deliveries):
-        rows_per_file = min(math.ceil(table.count() / batches), MAX_DELIVERY_ROWS)
-        write_folder(table.select(*live.columns), deliveries, maxRecordsPerFile=rows_per_file)
-    path = deliveries if is_finished(spark, deliveries) else table_path(data_dir, live.source)
-    files = spark.read.schema(table.schema).parquet(path).inputFiles()
-    stream = arriving(spark, path, live.source, math.ceil(len(files) / batches))
-    follow(stream, live).trigger(availableNow=True).start().awaitTermination()
+    spark, feed = live.out.spark, _Feed(live)
+    files = _with_origin(table_files(spark, data_dir, live.source))
+    n_bytes = files.agg(F.sum("source_bytes")).first()[0] or 1
+    batch_bytes = min(_max_batch_bytes(spark), math.ceil(n_bytes / batches))
+    stream = read_table(spark, data_dir, live.source, reader=_reader(spark, batch_bytes))
+
+    def drain(generation: int) -> None:
+        feed.writer(stream, generation, batch_bytes).trigger(availableNow=True).start().awaitTermination()
+
+    feed.note_new_files(files)
+    drain(feed.generation())
+    if not files.join(feed.known_versions(), FILE_VERSION, "left_anti").isEmpty():
+        drain(feed.generation() + 1)
     return live.read()
+
+
+class _Feed:
+    """The file versions that a live table has ``absorbed``, and those in which its files were first ``listed``."""
+
+    def __init__(self, live: LiveTable) -> None:
+        self.live, out = live, live.out
+        self.listed = BatchTable(out.spark, out.path("files", "listed"), FILE_VERSIONS)
+        self.absorbed = BatchTable(out.spark, out.path("files", "absorbed"), ABSORBED_FILES)
+
+    def generation(self) -> int:
+        return max(map(int, folder_entries(self.live.out.spark, self.live.out.path("progress"))), default=0)
+
+    def known_versions(self) -> DataFrame:
+        return self.listed.read().union(self.absorbed.read().select(FILE_VERSION))
+
+    def note_new_files(self, files: DataFrame) -> None:
+        """Record files when first seen, since one without rows would leave no trace in ``absorbed``."""
+        unknown = files.join(self.known_versions(), "source_file", "left_anti")
+        self.listed.write(unknown, (self.listed.last_batch() or 0) + 1)
+
+    def writer(self, stream: DataFrame, generation: int, batch_bytes: int) -> DataStreamWriter:
+        def deliver(batch: DataFrame, batch_id: int) -> None:
+            first = (generation * MAX_MICRO_BATCHES + batch_id) * MAX_PARTS
+            versions = batch.groupBy(FILE_VERSION).agg(
+                (F.max("source_bytes") / batch_bytes).alias("load"), (F.max("source_row") + 1).alias("n_rows")
+            )
+            if generation:
+                versions = versions.join(self.absorbed.read(before=first), FILE_VERSION, "left_anti")
+            # Recorded first, so that a retry divides the batch in the same way.
+            self.absorbed.write(versions, first)
+            versions = self.absorbed.written_by(first)
+            n_files, load, n_rows = versions.agg(F.count("*"), F.sum("load"), F.max("n_rows")).fillna(0).first()
+            rows = restrict(batch, versions.select("source_file"), n_files) if generation else batch
+            n_parts = min(math.ceil(round(load, 9)), n_rows, MAX_PARTS) or min(n_files, 1)
+            for part in range(n_parts):
+                self.live.absorb(rows.where(f"source_row * {n_parts} DIV {n_rows} = {part}"), first + part)
+
+        checkpoint = self.live.out.path("progress", str(generation))
+        return _with_origin(stream).writeStream.foreachBatch(deliver).option("checkpointLocation", checkpoint)
+
+
+def _max_batch_bytes(spark: SparkSession) -> int:
+    return int(spark.conf.get(MAX_BATCH_BYTES_SETTING, str(DEFAULT_MAX_BATCH_BYTES)))
+
+
+def _reader(spark: SparkSession, batch_bytes: int) -> DataStreamReader:
+    # By default Spark skips a file whose time is a week before the newest one's, as that of a late copy may be.
+    return spark.readStream.options(maxBytesPerTrigger=batch_bytes, maxFileAge="36500d")
+
+
+def _with_origin(rows: DataFrame) -> DataFrame:
+    """Add each row's file, that file's version and size, and the row's place in it, which only Parquet tells."""
+    is_numbered = "row_index" in rows.select("_metadata").schema[0].dataType.names
+    return rows.selectExpr(
+        "*",
+        "_metadata.file_path AS source_file",
+        "concat_ws('@', _metadata.file_size, unix_millis(_metadata.file_modification_time)) AS source_version",
+        "_metadata.file_size AS source_bytes",
+        f"{'_metadata.row_index' if is_numbered else '0L'} AS source_row",
+    )

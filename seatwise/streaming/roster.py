@@ -1,15 +1,15 @@
 """The flat wave's payment sheet over the stream of roster edits."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from seatwise.design import FLAT
 from seatwise.operators import edits
-from seatwise.operators.joins import join_on, restrict
+from seatwise.operators.joins import join_on
 from seatwise.plans.delivery import wave_layout
 from seatwise.plans.revisions import open_roster
-from seatwise.plans.trial import Trial
+from seatwise.plans.trial import PHASE_INPUTS, Trial
 from seatwise.sources.batch_table import BatchTable, replaced
 from seatwise.sources.outputs import OutputFolder
 from seatwise.sources.schemas import INPUTS
@@ -28,18 +28,26 @@ REJECTED_EDITS = StructType([*INPUTS["roster_edits"].fields, StructField("reason
 class LivePaymentSheet:
     """The stored roster and its payment sheet. A batch reprices only the codes that a route left or joined.
 
-    Batch 0 of both tables is the state before any edit, so the stream's batch n is stored as n + 1.
+    Batch 0 of each table is the state before any edit, so the stream's batch n is stored as n + 1. ``members`` lists
+    the routes that were ever priced under a code, so that a merged route is found without reading the whole roster.
     """
 
     source = "roster_edits"
-    columns = INPUTS[source].names
 
     def __init__(self, out: OutputFolder, trial: Trial) -> None:
-        self.out = out
-        self.trial = trial.only(FLAT)
-        self.sheet = BatchTable(out.spark, out.table_path("payment_info"), STORED_SHEET, replaced(["route_code_2"]))
-        self.rejected = BatchTable(out.spark, out.path("reports", "rejected_edits"), REJECTED_EDITS)
-        self.roster, _ = run_together(out.spark, lambda: open_roster(trial, out), self._open_sheet)
+        self.out, self.trial = out, trial.only(FLAT)
+        spark, path, code = out.spark, out.table_path, "route_code_2"
+        self.sheet = BatchTable(spark, path("payment_info"), STORED_SHEET, replaced([code]), code)
+        self.members = BatchTable(spark, path("members"), f"{code} string, route_code string", bucket_by=code)
+        self.stats = BatchTable(spark, path("hourly_stats"), INPUTS["hourly_stats"], bucket_by="route_code")
+        self.rejected = BatchTable(spark, out.path("reports", "rejected_edits"), REJECTED_EDITS)
+        self.roster, *_ = run_together(
+            spark,
+            lambda: open_roster(trial, out),
+            lambda: self.members.write(trial.table("route_roster").select(_priced_code(), "route_code"), 0),
+            lambda: self.stats.write(trial.table("hourly_stats").where(F.col("phase") == FLAT), 0),
+            self._open_sheet,
+        )
 
     def absorb(self, batch: DataFrame, batch_id: int) -> None:
         """Set the batch's invalid edits aside, merge the others and reprice what they touch."""
@@ -57,21 +65,29 @@ class LivePaymentSheet:
             self.sheet.write(_offers(self.trial), 0)
 
     def _apply(self, deciding: DataFrame, number: int) -> None:
-        priced_code = F.coalesce("route_code_2", "route_code").alias("route_code_2")
-        displaced = join_on(self.roster.changes(before=number), deciding, ["route_code"], "left_semi")
+        deciding = materialize(deciding)
+        before = self.roster.read(before=number, only=deciding.select("route_code"))
+        self.roster.write(edits.newer_edits(deciding, before), number)
+        applied = self.roster.written_by(number)
+        displaced = self.roster.read(before=number, only=applied.select("route_code"))
         touched, _ = run_together(
             self.out.spark,
-            lambda: materialize(displaced.unionByName(deciding).select(priced_code).distinct()),
-            lambda: self.roster.write(deciding, number),
+            lambda: materialize(displaced.union(applied).select(_priced_code()).distinct()),
+            lambda: self.members.write(applied.select(_priced_code(), "route_code"), number),
         )
-        routes = edits.live_routes(self.roster.read()).withColumn("route_code_2", priced_code)
+        candidates = self.roster.read(only=self.members.read(only=touched).select("route_code"))
+        routes = edits.live_routes(candidates).withColumn("route_code_2", _priced_code())
         members = materialize(join_on(routes, touched, ["route_code_2"], "left_semi"))
-        stats = restrict(self.trial.table("hourly_stats"), members.select("route_code"), members.count())
+        stats = self.stats.read(only=members.select("route_code"))
         offers = _offers(self.trial.using(route_roster=members, hourly_stats=stats))
         marks = touched.withColumn("offered", F.lit(False))
         self.sheet.write(offers.unionByName(marks, allowMissingColumns=True), number)
 
 
+def _priced_code() -> Column:
+    return F.coalesce("route_code_2", "route_code").alias("route_code_2")
+
+
 def _offers(trial: Trial) -> DataFrame:
     return wave_layout(trial.payment_sheet(), FLAT).withColumn("offered", F.lit(True))
 
@@ -79,7 +95,9 @@ def _offers(trial: Trial) -> DataFrame:
 def stream_roster_reprice(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Keep the flat wave's payment sheet current while roster edits stream in.
 
-    When a route joins or leaves a merged route, the other members are repriced with it.
+    When a route joins or leaves a merged route, the other members are repriced with it. An edit that is delivered
+    again, or after a newer one, changes nothing.
     """
     out = OutputFolder(spark, out_dir).stream("payment_sheet")
-    return backfill(LivePaymentSheet(out, Trial(spark, data_dir)), data_dir)
+    trial = Trial(spark, data_dir).require("roster_edits", *PHASE_INPUTS[FLAT])
+    return backfill(LivePaymentSheet(out, trial), data_dir)

@@ -9,7 +9,7 @@ from seatwise.operators.versions import latest_row
 from seatwise.sources import workbooks
 from seatwise.sources.batch_table import BatchTable, replaced, upserted
 from seatwise.sources.outputs import OutputFolder
-from seatwise.sources.schemas import INPUTS, STATISTICS_SHEET
+from seatwise.sources.schemas import STATISTICS_SHEET
 from seatwise.streaming.feeds import backfill
 from seatwise.workspace import materialize, run_together
 
@@ -22,30 +22,30 @@ class LiveStatistics:
     """The rows of each path's newest statistics workbook. An upload that is outdated on arrival is never unpacked."""
 
     source = "workbooks"
-    columns = INPUTS[source].names
 
     def __init__(self, out: OutputFolder) -> None:
         self.out = out
         schema = StructType(StructType.fromDDL(ROW_ORIGIN).fields + STATISTICS_SHEET.fields)
-        self.rows = BatchTable(out.spark, out.table_path("hourly_stats"), schema, replaced(["file_path"]))
-        self.uploads = BatchTable(out.spark, out.table_path("uploads"), DECIDING_UPLOADS, upserted(["file_path"]))
+        key = "file_path"
+        self.rows = BatchTable(out.spark, out.table_path("hourly_stats"), schema, replaced([key]), key)
+        self.uploads = BatchTable(out.spark, out.table_path("uploads"), DECIDING_UPLOADS, upserted([key]), key)
         self.faults = BatchTable(out.spark, out.path("reports", "faulty_workbooks"), FAULTS)
 
     def absorb(self, batch: DataFrame, batch_id: int) -> None:
         """Let each upload that is the newest of its path replace that path's rows, and list faulty files."""
         known = self.uploads.read(before=batch_id, only=batch.select("file_path"))
-        contenders = known.withColumn("is_new", F.lit(False)).unionByName(
-            batch.select(*known.columns, F.lit(True).alias("is_new"))
-        )
-        deciding = materialize(latest_row(contenders, ["file_path"], ["modified_at", "file_id"]).where("is_new"))
+        contenders = known.withColumn("is_known", F.lit(True)).union(batch.select(*known.columns, F.lit(False)))
+        newest = latest_row(contenders, ["file_path"], ["modified_at", "file_id", "is_known"])
+        self.uploads.write(newest.where("NOT is_known"), batch_id)
+        deciding = self.uploads.written_by(batch_id)
         statistics = batch.where(F.col("kind") == workbooks.STATISTICS)
-        blocks = materialize(workbooks.unpack_uploads(statistics, only=deciding.select("file_id")))
+        first_sheets = workbooks.unpack_uploads(statistics, deciding.select("file_id"), workbooks.needed_sheets())
+        blocks = materialize(first_sheets)
         # Every deciding upload also leaves a row without a sheet row, so that even an unreadable one replaces.
         rows = workbooks.statistics_rows(blocks).unionByName(deciding, allowMissingColumns=True)
         run_together(
             self.out.spark,
             lambda: self.rows.write(rows, batch_id),
-            lambda: self.uploads.write(deciding, batch_id),
             lambda: self.faults.write(workbooks.faulty_uploads(blocks), batch_id),
         )
 

@@ -56,17 +56,18 @@ def materialize_table(df: DataFrame) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def task_count(spark: SparkSession) -> int:
+    """Enough tasks to occupy all cores. A cluster may still gain executors, so there shuffle partitions count too."""
+    cores = spark.sparkContext.defaultParallelism
+    return cores if _is_local(spark) else max(cores, int(spark.conf.get("spark.sql.shuffle.partitions")))
+
+
 def spread(df: DataFrame, *keys: str) -> DataFrame:
     """Partition by ``keys`` over all cores, for rows that are small for the work they cause.
 
-    Adaptive execution sizes tasks by bytes and would hand such rows to too few tasks. A cluster may still gain
-    executors, so there the configured number of shuffle partitions counts too.
+    Adaptive execution sizes tasks by bytes and would hand such rows to too few tasks.
     """
-    spark = df.sparkSession
-    tasks = spark.sparkContext.defaultParallelism
-    if not _is_local(spark):
-        tasks = max(tasks, int(spark.conf.get("spark.sql.shuffle.partitions")))
-    return df.repartition(tasks, *keys)
+    return df.repartition(task_count(df.sparkSession), *keys)
 
 
 @contextmanager

@@ -3,6 +3,7 @@
 import pyarrow.parquet as pq
 import pytest
 
+from seatwise.catalog import jobs
 from seatwise.design import FLAT, LINKED, PILOT
 from seatwise.plans import fieldwork, randomization, revisions, runs
 from seatwise.sources.outputs import OutputFolder
@@ -104,6 +105,30 @@ def test_inputs_are_checked_before_anything_is_written(spark, tmp_path):
     assert_same_rows(runs.run_trial(spark, data_dir, str(tmp_path / "out"), [PILOT]), [(PILOT, "treatment_groups", 0)])
 
 
+@pytest.mark.parametrize(
+    ("job", "table", "column"),
+    [
+        ("flat_phase_prepare", "route_roster", "treat_route"),
+        ("flat_phase_prepare", "hourly_stats", "p75"),
+        ("linked_phase_from_workbooks", "target_overrides", "target_freq"),
+        ("payment_from_departures", "route_list", "fares"),
+        ("further_waves_run", "stage_roster", "status"),
+        ("phase_randomize", "stage_roster", "status"),
+        ("phase_store_replace", "route_list", "fares"),
+        ("roster_edits_merge", "route_roster", "strata"),
+        ("stream_roster_reprice", "roster_edits", "edit_kind"),
+        ("stream_hourly_summary", "departures", "headway"),
+    ],
+)
+def test_a_missing_column_stops_a_job_before_it_writes(spark, tmp_path, job, table, column):
+    data_dir = write_inputs(tmp_path / "in")
+    path = f"{data_dir}/{table}.parquet"
+    pq.write_table(pq.read_table(path).drop_columns(column), path)
+    with pytest.raises(ValueError, match=f"{table}.{column}"):
+        jobs()[job](spark, data_dir, str(tmp_path / "out"))
+    assert not (tmp_path / "out").exists()
+
+
 def test_preparing_again_replaces_only_that_wave(spark, odd_data, tmp_path):
     out = tmp_path / "out"
     runs.flat_phase_prepare(spark, odd_data, str(out))

@@ -9,18 +9,19 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from seatwise.operators import joins
+from seatwise.operators import graphs, joins
 from seatwise.operators.audits import ROSTER_ONLY, SURVEY_ONLY, suggest_codes
 from seatwise.operators.columns import clean_names, move_to_front
 from seatwise.operators.graphs import connected_components, steps_to_goal
 from seatwise.operators.grouped import group_apply
-from seatwise.operators.ordering import MAX_GROUP_ROWS_SETTING, number_rows, running_total, with_previous
+from seatwise.operators.ordering import MAX_GROUP_ROWS_SETTING, carry_forward, number_rows, running_total, with_previous
 from seatwise.operators.quantiles import QUARTILES, summarize_counts
+from seatwise.operators.skew import MAX_BROADCAST_ROWS_SETTING, join_summaries, sieve
 from seatwise.operators.versions import latest_row, latest_rows
 from tests.support import assert_same_rows, configured, frame
 
-# With batches this small, a task can settle next to nothing of a graph on its own.
-TINY_BATCHES = {"spark.sql.execution.arrow.maxRecordsPerBatch": 2}
+# With parcels this small, a task can settle only a little of a graph on its own.
+TINY_BATCHES = {"spark.sql.execution.arrow.maxRecordsPerBatch": 2, MAX_GROUP_ROWS_SETTING: 40}
 
 
 @pytest.fixture(params=[4, 10_000], ids=["sliced", "whole"])
@@ -128,7 +129,7 @@ def test_a_group_rule_may_return_any_number_of_rows(spark):
     assert_same_rows(result, [(big, 5.0, 4), (big, 7.0, 4), (None, 4.0, 2)])
 
 
-def test_a_large_group_is_chunked_or_refused(spark):
+def test_a_large_group_is_chunked_only_on_request(spark):
     rows = spark.range(11).selectExpr("'all' AS key", "10 - id AS x")
 
     def ends(chunk):
@@ -137,8 +138,43 @@ def test_a_large_group_is_chunked_or_refused(spark):
     with configured(spark, {MAX_GROUP_ROWS_SETTING: 5}):
         chunks = group_apply(rows, ["key"], ends, "first long, last long", order=["x"], chunk_rows=4)
         assert_same_rows(chunks, [("all", 0, 3), ("all", 4, 7), ("all", 8, 10)])
-        with pytest.raises(ValueError, match="A group has 11 rows"):
-            group_apply(rows, ["key"], ends, "first long, last long")
+    large = spark.range(200_000).selectExpr("'all' AS key", "id AS x")
+    assert_same_rows(group_apply(large, ["key"], ends, "first long, last long", order=["x"]), [("all", 0, 199_999)])
+
+
+def test_nulls_in_any_group_leave_large_whole_numbers_exact(spark):
+    big = 2**60 + 1
+    rows = [(key, big, [big]) for key in range(100)] + [(key, None, [None]) for key in range(50)]
+
+    def highest(group):
+        clean = not group["x"].hasnans
+        return pd.DataFrame({"x": [str(group["x"].max())], "listed": [str(group["xs"][0][0]) if clean else None]})
+
+    table = frame(spark, rows, "key int, x long, xs array<long>")
+    found = group_apply(table, ["key"], highest, "x string, listed string")
+    assert_same_rows(found, [(key, str(big), str(big) if key >= 50 else None) for key in range(100)])
+
+
+def test_values_are_carried_forward_across_slices(spark):
+    rows = [(key, place, place if place % 11 == 3 else None) for key in ("a", None) for place in range(30)]
+    with configured(spark, {MAX_GROUP_ROWS_SETTING: 4}):
+        filled = carry_forward(frame(spark, rows, "key string, place int, value int"), ["key"], ["place"], "value")
+    assert_same_rows(filled, [(key, place, place - (place - 3) % 11 if place >= 3 else None) for key, place, _ in rows])
+
+
+@pytest.mark.parametrize("how", ["inner", "left"])
+def test_a_hot_group_meets_its_summary_in_many_tasks(spark, how):
+    rows = spark.range(900).selectExpr("id", "CASE WHEN id < 500 THEN id DIV 2 WHEN id < 600 THEN id END AS key")
+    with configured(spark, {MAX_BROADCAST_ROWS_SETTING: 10, "spark.sql.adaptive.enabled": False}):
+        joined = join_summaries(rows, rows.groupBy("key").count().where("count > 1"), ["key"], "count", "id", how)
+        found = joined.selectExpr("count AS size", "spark_partition_id() AS task").collect()
+    assert Counter(row.size for row in found) == Counter({2: 500, 300: 300, None: 100 * (how == "left")})
+    assert len({row.task for row in found if row.size == 300}) == 8
+
+
+def test_a_sieve_passes_every_wanted_key_and_few_others(spark):
+    passed = {row.id for row in sieve(spark.range(5000), spark.range(0, 5000, 10), ["id"]).collect()}
+    assert passed >= set(range(0, 5000, 10)) and len(passed) < 510
 
 
 def estimated_bytes(df) -> int:
@@ -174,6 +210,18 @@ def test_steps_to_goal_equal_a_breadth_first_search(spark, settings):
     assert estimated_bytes(found) < 2**20
 
 
+def test_a_ladder_is_climbed_without_storing_its_edges_again(spark, monkeypatch):
+    codes = iter(random.Random(3).sample(range(10_000), 16))
+    rungs = [(f"r{next(codes)}", f"r{next(codes)}") for _ in range(8)]
+    edges = [(node, target) for rung, below in zip(rungs, [[None], *rungs]) for node in rung for target in below]
+    stored, store = [], graphs.materialize_table
+    monkeypatch.setattr(graphs, "materialize_table", lambda df: stored.append(df.columns) or store(df))
+    with configured(spark, {MAX_GROUP_ROWS_SETTING: 8}):
+        found = steps_to_goal(frame(spark, edges, "node string, target string"))
+    assert_same_rows(found, [(node, steps) for steps, rung in enumerate(rungs, 1) for node in rung])
+    assert sum("target" in columns for columns in stored) == 3 < stored.count(["node", "steps"])
+
+
 def test_suggestions_are_all_pairs_within_one_edit(spark):
     def distance(a: str, b: str) -> int:
         if not a or not b:

@@ -1,15 +1,17 @@
 """Properties of the physical plans on which scale depends."""
 
 import re
+from datetime import datetime
 
 import pytest
 from pyspark.sql import DataFrame, DataFrameWriter
 
 from seatwise.catalog import jobs
+from seatwise.operators import ordering
 from seatwise.operators.joins import MAX_BROADCAST_KEYS, join_on, restrict
 from seatwise.operators.ordering import MAX_GROUP_ROWS_SETTING, number_rows
 from seatwise.operators.pricing import window_join
-from tests.support import configured
+from tests.support import assert_same_rows, configured, stated, write_inputs
 
 # Makes a few thousand rows look like a large, skewed join.
 LARGE_JOINS = {
@@ -39,7 +41,8 @@ def plans_of(spark, odd_data, monkeypatch):
         monkeypatch.setattr(owner, method, recording)
 
     record(type(spark.range(1)), "checkpoint", lambda df: df)
-    record(DataFrameWriter, "save", lambda writer: writer._df)
+    for method in ("save", "parquet"):
+        record(DataFrameWriter, method, lambda writer: writer._df)
     with configured(spark, {"spark.sql.maxMetadataStringLength": 2000}):
         yield lambda name: "\n".join([plan_of(jobs()[name](spark, odd_data)), *plans])
 
@@ -60,6 +63,28 @@ def test_departures_are_pruned_and_reduced_before_their_first_shuffle(plans_of):
     assert plan.count("Exchange") == 2
 
 
+def test_pricing_reads_and_deduplicates_the_raw_departures_once(plans_of):
+    plans = plans_of("payment_from_departures")
+    assert len(re.findall(r"FileScan parquet .*departures\.parquet", plans)) == 1
+    assert plans.count("Exchange hashpartitioning(obs_id") == 1
+
+
+def test_statistics_are_scanned_once_and_small_strata_are_not_sliced(plans_of):
+    assert len(re.findall(r"FileScan parquet .*hourly_stats\.parquet", plans_of("stats_prepare"))) == 1
+    assert "_slice" not in plans_of("backcheck_sample")
+
+
+def test_only_the_hot_route_hour_is_sliced(spark, tmp_path, monkeypatch):
+    # Made-up departures with fractional headways, half of them in one route-hour.
+    seen = {"phase": "phase2", "departed_at": datetime(2025, 3, 3), "hr": 9}
+    rows = [{**seen, "obs_id": n, "route_code": f"r{n % 2 * n % 40}", "headway": n**0.5} for n in range(400)]
+    data_dir, sliced, slice_rows = write_inputs(tmp_path, departures=rows), [], ordering._sliced
+    monkeypatch.setattr(ordering, "_sliced", lambda df, *by: sliced.append(df.count()) or slice_rows(df, *by))
+    with configured(spark, {MAX_GROUP_ROWS_SETTING: 30}):
+        assert_same_rows(jobs()["hourly_summary"](spark, data_dir), stated("hourly_summary", data_dir))
+    assert sliced == [200]
+
+
 def test_filters_reach_the_scans(plans_of):
     plans = plans_of("linked_route_hourly")
     assert "EqualTo(phase,phase3)" in plans and "EqualTo(status,Working with)" in plans

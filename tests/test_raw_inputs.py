@@ -2,10 +2,11 @@
 
 import pytest
 
-from seatwise.plans import randomization, runs
-from seatwise.sources.tables import read_table
-from tests.support import assert_same_rows
-from tests.workbook_files import build_workbook
+from seatwise.design import FLAT, Wave
+from seatwise.plans import randomization, runs, waves
+from seatwise.sources.tables import MULTILINE_CSV_SETTING, read_table
+from tests.support import assert_same_rows, configured
+from tests.workbook_files import Raw, build_workbook
 
 STATISTICS = [["stage", "route_code", "hr", "mean", "p75"], ["4: Hill", "a", 9, 40, 40], ["4: Hill", "b", 9, 40, 40]]
 ROSTER = [
@@ -13,7 +14,12 @@ ROSTER = [
     ["a", "Yes", "9-1", 2000],
     ["b", "Yes", "9-1", 2000],
 ]
+STAGES = [["Branch code", "Strata"], ["4", "A"], ["5", "A"]]
 FILES = {
+    "workbooks/autumn/statistics/figures.xlsx": build_workbook({"Sheet 1": STATISTICS}),
+    "workbooks/autumn/roster/roster.xlsx": build_workbook(
+        {"scratch": [[Raw("n", "<v>no number</v>")]], "Routes": [route + stage for route, stage in zip(ROSTER, STAGES)]}
+    ),
     "workbooks/phase2/statistics/old park/figures.xlsx": build_workbook({"Sheet 1": STATISTICS}),
     "workbooks/phase2/roster/roster.xlsx": build_workbook({"notes": [], "route roster_v2": ROSTER}),
     "stage_exceptions.csv": b"Route code,Stage\na,4: Hill\n",
@@ -45,3 +51,34 @@ def test_stages_are_randomized_from_csv_files(spark, data_dir):
 def test_an_absent_table_is_named(spark, data_dir):
     with pytest.raises(FileNotFoundError, match="no table departures"):
         read_table(spark, data_dir, "departures")
+
+
+def test_a_wave_and_its_sheet_may_have_any_name(spark, data_dir, tmp_path):
+    wave = Wave("autumn", FLAT, sheets={"Routes": "route_roster"})
+    stages = waves.trial_from_workbooks(spark, data_dir, str(tmp_path), waves=[wave]).toArrow()
+    costs = stages.select(["phase", "branch_code", "hourly_cost"])
+    assert_same_rows(costs, [("autumn", "4", 14e3), ("autumn", "5", 0.0)])
+    assert sorted(stages["group"].to_pylist()) == ["Control", "Treatment"]
+    assert len(list(tmp_path.glob("autumn/*/_SUCCESS"))) == 5
+    with pytest.raises(ValueError, match="cannot name"):
+        Wave("../tables", FLAT)
+
+
+def test_csv_files_with_reordered_or_missing_headers_are_refused(spark, tmp_path):
+    folder = tmp_path / "pilot_strata.csv"
+    folder.mkdir()
+    (folder / "a.csv").write_text("stage,stratum,\nHill,A,\n")
+    assert_same_rows(read_table(spark, str(tmp_path), "pilot_strata"), [("Hill", "A")])
+    (folder / "b.csv").write_text("stratum,stage,\nB,Gate,\n")
+    with pytest.raises(Exception, match="header|FAILED_READ_FILE"):
+        read_table(spark, str(tmp_path), "pilot_strata").collect()
+    (tmp_path / "stage_exceptions.csv").write_text("stage\nHill\n")
+    with pytest.raises(ValueError, match="missing.*route_code"):
+        read_table(spark, str(tmp_path), "stage_exceptions")
+
+
+def test_a_csv_table_without_line_breaks_in_cells_is_read_by_many_tasks(spark, tmp_path):
+    (tmp_path / "pilot_strata.csv").write_text("stage,stratum\n" + "".join(f'"s,{n}",A\n' for n in range(500)))
+    with configured(spark, {MULTILINE_CSV_SETTING: False, "spark.sql.files.maxPartitionBytes": 1000}):
+        table = read_table(spark, str(tmp_path), "pilot_strata").selectExpr("stage", "spark_partition_id()").toArrow()
+    assert sorted(table[0].to_pylist()) == sorted(f"s,{n}" for n in range(500)) and len(table[1].unique()) > 3

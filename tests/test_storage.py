@@ -48,12 +48,14 @@ def test_side_by_side_actions_all_finish_before_a_failure_is_raised(spark):
     ids=["appended", "upserted", "replaced", "summed"],
 )
 def test_batches_fold_alike_across_snapshots(spark, tmp_path, fold, expected):
-    table = BatchTable(spark, str(tmp_path), ROW, fold, snapshot_every=2)
+    table = BatchTable(spark, str(tmp_path), ROW, fold, "key", snapshot_every=2)
     assert table.read().isEmpty()
     for batch in range(5):
         table.write(frame(spark, [("a", batch)] + [(None, 7 + batch)] * (batch < 2), ROW), batch)
     assert_same_rows(table.read(), expected)
-    assert {Path(file).parent.name for file in table.read().inputFiles()} == {"000000000004-snapshot"}
+    opened = table.read(only=frame(spark, [("a",)], "key string")).inputFiles()
+    batches = {int(Path(file).parents[1].name.partition("-")[0]) for file in opened}
+    assert (batches, len(opened)) == (({0, 1, 2, 3, 4}, 5) if fold is appended else ({4}, 2))
     assert_same_rows(table.read(before=1, only=frame(spark, [(None,)], "key string")), [(None, 7)])
 
 
@@ -64,7 +66,7 @@ def test_a_failed_or_repeated_batch_changes_nothing(spark, tmp_path):
         table.write(spark.range(4).select(F.raise_error("stop").cast("string").alias("key"), F.lit(1).alias("n")), 1)
     table.write(frame(spark, [("again", 1)], ROW), 0)
     table.write(frame(spark, [("unfinished", 1)], ROW), 1)
-    (tmp_path / "000000000001-changes" / "_SUCCESS").unlink()
+    max(tmp_path.glob("*/_SUCCESS")).unlink()
     assert_same_rows(table.read(), [("a", 1)])
     table.write(frame(spark, [("b", 2)], ROW), 1)
     assert_same_rows(table.read(), [("a", 1), ("b", 2)])
@@ -84,6 +86,17 @@ def test_replacing_a_phase_leaves_the_others_untouched(spark, tmp_path):
     assert read_stored(spark, str(tmp_path), table.schema).where("phase = 'p'").count() == 4
 
 
+def test_a_failed_replacement_keeps_the_old_phase(spark, tmp_path):
+    table = frame(spark, [("p", "old")], "phase string, text string")
+    replace_phase(table, str(tmp_path), "p")
+    failing = spark.range(4).selectExpr("'p' AS phase", "string(raise_error('stop')) AS text")
+    unwritable = table.withColumn("text", F.expr("make_interval(1)"))
+    for replacement in (failing, unwritable):
+        with pytest.raises(PySparkException):
+            replace_phase(replacement, str(tmp_path), "p")
+        assert_same_rows(read_stored(spark, str(tmp_path), table.schema), [("p", "old")])
+
+
 def test_a_path_that_is_no_earlier_output_is_never_replaced(spark, tmp_path):
     notes = tmp_path / "notes.txt"
     notes.write_text("keep me")

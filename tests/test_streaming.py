@@ -1,7 +1,11 @@
 """Live tables end up as their batch counterparts, whatever the order, the batches and the failures on the way."""
 
+import os
 import random
+from datetime import datetime
+from pathlib import Path
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -11,11 +15,13 @@ from seatwise.plans.trial import Trial
 from seatwise.plans.uploads import workbook_stats_scan
 from seatwise.sources.batch_table import BatchTable
 from seatwise.sources.outputs import OutputFolder
+from seatwise.sources.schemas import INPUTS
+from seatwise.sources.tables import read_table
 from seatwise.streaming import departures
-from seatwise.streaming.feeds import arriving, backfill, follow
+from seatwise.streaming.feeds import MAX_BATCH_BYTES_SETTING, arriving, backfill, follow
 from seatwise.streaming.roster import LivePaymentSheet
 from seatwise.streaming.workbooks import LiveStatistics, stream_workbook_arrivals
-from tests.support import assert_same_rows, stated, write_inputs
+from tests.support import assert_same_rows, configured, file_stamps, stated, write_inputs
 from tests.workbook_files import build_workbook, upload
 
 LIVE_TABLES = {
@@ -33,21 +39,21 @@ def deliver(table, inbox, name: str) -> None:
 
 
 def drain(live, inbox) -> None:
-    stream = arriving(live.out.spark, str(inbox), live.source, files_per_batch=1)
+    stream = arriving(live.out.spark, str(inbox), live.source)
     follow(stream, live).trigger(availableNow=True).start().awaitTermination()
 
 
 @pytest.mark.parametrize("name", LIVE_TABLES)
-def test_shuffled_arrivals_a_failure_and_a_snapshot_change_nothing(spark, odd_data, tmp_path, monkeypatch, name):
+def test_shuffled_arrivals_a_failure_and_a_snapshot_change_nothing(spark, other_odd_data, tmp_path, monkeypatch, name):
     def reopen():
-        live = LIVE_TABLES[name](OutputFolder(spark, str(tmp_path / "out")), Trial(spark, odd_data))
+        live = LIVE_TABLES[name](OutputFolder(spark, str(tmp_path / "out")), Trial(spark, other_odd_data))
         for table in vars(live).values():
             if isinstance(table, BatchTable):
                 table.snapshot_every = 2
         return live
 
     live, inbox = reopen(), tmp_path / "inbox"
-    rows = pq.read_table(f"{odd_data}/{live.source}.parquet")
+    rows = pq.read_table(f"{other_odd_data}/{live.source}.parquet")
     order = random.Random(7).sample(range(len(rows)), len(rows))
     deliver(rows.take(order[0::3]), inbox, "first")
     drain(live, inbox)
@@ -69,7 +75,7 @@ def test_shuffled_arrivals_a_failure_and_a_snapshot_change_nothing(spark, odd_da
     deliver(rows.take(order[2::3]), inbox, "third")
     live = reopen()
     drain(live, inbox)
-    assert_same_rows(live.read(), stated(name, odd_data))
+    assert_same_rows(live.read(), stated(name, other_odd_data))
 
 
 def test_an_invalid_correction_withdraws_a_route_hour(spark, odd_data, tmp_path):
@@ -127,3 +133,109 @@ def test_a_table_of_many_files_is_streamed_in_place_as_it_grows(spark, odd_data,
         figures = backfill(live, str(tmp_path), batches=2)
     assert_same_rows(figures, stated("stream_survey_intake", odd_data))
     assert not (tmp_path / "out/deliveries").exists()
+
+
+class Recorder:
+    """A live table that only keeps the batches which it is given."""
+
+    source = "departures"
+
+    def __init__(self, spark, folder) -> None:
+        self.out, self.batches = OutputFolder(spark, str(folder)), {}
+
+    def absorb(self, batch, batch_id) -> None:
+        self.batches[batch_id] = batch.select(INPUTS[self.source].names).toArrow()
+
+    def read(self):
+        return pa.concat_tables(self.batches.values())
+
+
+@pytest.mark.parametrize("n_files", [1, 2, 3, 30])
+def test_every_row_is_delivered_once_from_any_number_of_files(spark, odd_data, tmp_path, n_files):
+    rows = pq.read_table(f"{odd_data}/departures.parquet")
+    for part in range(n_files):
+        deliver(rows.take(list(range(part, len(rows), n_files))), tmp_path / "departures.parquet", str(part))
+    live = Recorder(spark, tmp_path / "out")
+    assert_same_rows(backfill(live, str(tmp_path)), rows)
+    assert len(live.batches) >= 3
+
+
+def test_partition_columns_are_kept_and_batches_are_bounded_in_bytes(spark, odd_data, tmp_path):
+    rows = pq.read_table(f"{odd_data}/departures.parquet", filters=[("phase", "in", ["phase2", "phase3"])])
+    pq.write_to_dataset(rows, tmp_path / "departures.parquet", partition_cols=["phase"])
+    n_bytes = sum(file.stat().st_size for file in tmp_path.glob("departures.parquet/*/*"))
+    live = Recorder(spark, tmp_path / "out")
+    with configured(spark, {MAX_BATCH_BYTES_SETTING: n_bytes // 5}):
+        assert_same_rows(backfill(live, str(tmp_path), batches=1), rows)
+    assert len(live.batches) >= 5
+
+
+def test_a_csv_table_and_a_late_file_with_an_old_time_are_streamed(spark, tmp_path):
+    live, folder = Recorder(spark, tmp_path / "out"), tmp_path / "departures.csv"
+    folder.mkdir()
+    for obs_id, time in ((1, 1_700_000_000), (2, 1_600_000_000)):
+        (folder / f"{obs_id}.csv").write_text(f"{','.join(INPUTS['departures'].names).upper()}\n{obs_id}{',' * 12}\n")
+        os.utime(folder / f"{obs_id}.csv", (time, time))
+        found = backfill(live, str(tmp_path))
+    assert found["obs_id"].to_pylist() == [1, 2]
+
+
+@pytest.mark.parametrize("name", LIVE_TABLES)
+def test_a_file_that_grows_in_place_adds_just_its_new_rows(spark, odd_data, tmp_path, name):
+    live = LIVE_TABLES[name](OutputFolder(spark, str(tmp_path / "out")), Trial(spark, odd_data))
+    rows = pq.read_table(f"{odd_data}/{live.source}.parquet")
+    for length in (len(rows) // 3, len(rows)):
+        pq.write_table(rows.slice(0, length), tmp_path / f"{live.source}.parquet")
+        result = backfill(live, str(tmp_path), batches=1)
+    assert_same_rows(result, stated(name, odd_data))
+
+
+def test_workbooks_are_streamed_from_a_growing_folder(spark, tmp_path):
+    folder = tmp_path / "workbooks/phase2/statistics/some park"
+    folder.mkdir(parents=True)
+    for codes in ({"a": "old", "b": "b"}, {"a": "newer", "c": "c", "d": "d"}):
+        for file, code in codes.items():
+            (folder / f"{file}.xlsx").write_bytes(build_workbook({"data": [["route_code"], [code]]}))
+        rows = backfill(LiveStatistics(OutputFolder(spark, str(tmp_path / "out"))), str(tmp_path), batches=1)
+    assert_same_rows(rows.select("phase", "route_code"), [("phase2", code) for code in ("newer", "b", "c", "d")])
+
+
+def test_an_edit_that_is_delivered_again_does_not_weigh_twice(spark, tmp_path):
+    route = {"route_code_2": "m", "treat_route": "Yes", "final_treatment_window": "9-1", "route_fare": "1000"}
+    edit = {"route_code": "a", "edit_id": 1, "edit_kind": "upsert", "edited_at": datetime(2025, 3, 3)}
+    data_dir = write_inputs(
+        tmp_path / "in",
+        route_roster=[{**route, "route_code": code} for code in "ab"],
+        roster_edits=[{**route, **edit}],
+        hourly_stats=[
+            {"phase": "phase2", "stage": "1: X", "route_code": code, "hr": 9, "mean": mean, "p75": mean}
+            for code, mean in (("a", 20), ("b", 80))
+        ],
+    )
+    live = LivePaymentSheet(OutputFolder(spark, str(tmp_path / "out")), Trial(spark, data_dir))
+    for batch_id in range(3):
+        live.absorb(read_table(spark, data_dir, "roster_edits"), batch_id)
+        assert_same_rows(live.read().select("target_freq_route"), [(25.0,)])
+    assert_same_rows(live.roster.read().select("route_code", "edit_id"), [("a", 1), ("b", None)])
+
+
+def test_a_late_correction_opens_only_its_buckets_and_the_log_is_never_rewritten(spark, tmp_path, monkeypatch):
+    def versions(runs, day: int):
+        """Made-up departures, one in each of these runs of ids and each on a route of its own."""
+        return spark.range(1).select(F.explode(F.lit(list(runs))).alias("run")).selectExpr(
+            f"run * {departures.ID_RUN}L AS obs_id", f"timestamp_ntz'2025-03-{day}' AS submitted_at", "'p' AS phase",
+            "string(run) AS route_code", "submitted_at AS departed_at", "9 AS hr", f"{day}D AS headway",
+        )
+
+    live, opened, scan = departures.HourlyFigures(OutputFolder(spark, str(tmp_path))), set(), BatchTable._scan
+    live.log.snapshot_every = 1
+    live.absorb(versions(range(60), 10), 0)
+    logged = file_stamps(tmp_path / "tables/versions")
+    with monkeypatch.context() as patch:
+        patch.setattr(BatchTable, "_scan", lambda table, paths: opened.update(map(Path, paths)) or scan(table, paths))
+        live.absorb(versions([0, 60], 20), 1)
+    for table in ("versions", "tallies"):
+        assert 1 <= len({layer.name for layer in opened if layer.parents[1].name == table}) <= 2
+    assert logged.items() < file_stamps(tmp_path / "tables/versions").items()
+    assert not list(tmp_path.glob("tables/versions/*/*snapshot"))
+    assert_same_rows(live.read().where("mean > 10").select("route_code", "n"), [("0", 1), ("60", 1)])
