@@ -75,7 +75,8 @@ def mix_sources(
         docs, weights, temperature=temperature, epochs=epochs, source_col=source_col, text_col=text_col
     )
     identity = F.coalesce(named(id_col).cast("string"), F.md5(text_or_empty(text_col)))
-    rows = docs.select(
+    added = ["copy", "shuffle_key"] if annotate else []
+    rows = docs.drop(*added).select(
         named(source_col).cast("string").alias("source"), identity.alias("identity"), F.struct("*").alias("document")
     )
     draw = _uniform(seed, "copies", "identity").alias("draw")
@@ -94,9 +95,7 @@ def mix_sources(
     )
     # The keys are uniform, so equal ranges are equally full and Spark need not sample them in a pass of its own.
     ranged = copies.repartitionById(n_partitions, F.floor(F.col("shuffle_key") * n_partitions).cast("int"))
-    added = ["copy", "shuffle_key"] if annotate else []
-    own = [F.col("document")[name].alias(name) for name in docs.drop(*added).columns]
-    return ranged.sortWithinPartitions("shuffle_key").select(*own, *added)
+    return ranged.sortWithinPartitions("shuffle_key").select("document.*", *added)
 
 
 def _listed_weight(weights: Mapping[str | None, float]) -> Column:

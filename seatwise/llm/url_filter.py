@@ -74,7 +74,7 @@ def judge_captures(
         labels = F.reverse(F.slice(F.reverse(at["labels"]), 1, n_labels or 0))
         return _spelled(labels, F.slice(at["segments"], 1, n_segments or 0))
 
-    rows = captures.select(
+    rows = captures.drop(*VERDICT_COLUMNS).select(
         let(_address(named(url_col)), within_reach).alias("address"),
         F.coalesce(F.unix_micros(named(time_col).try_cast("timestamp")), F.lit(END_OF_TIME)).alias("instant"),
         F.xxhash64(named(url_col)).alias("url_hash"),
@@ -87,7 +87,7 @@ def judge_captures(
         .agg(F.max_by("entry", "specificity").alias("entry"))
     )
     return join_summaries(rows, verdicts, visit, "count", "url_hash", "left").select(
-        *[F.col("capture")[name].alias(name) for name in captures.drop(*VERDICT_COLUMNS).columns],
+        "capture.*",
         F.col("entry.action").eqNullSafe("block").alias("blocked"),
         *[f"entry.{name}" for name in VERDICT_COLUMNS[1:]],
     )
