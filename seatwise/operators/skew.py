@@ -25,17 +25,29 @@ def join_summaries(
     """Give each row the summary of its group, as an ``inner`` or ``left`` join in which null matches null.
 
     ``summaries`` has one row per key, and its column ``size`` counts the group's rows. Few summaries are simply
-    broadcast. Of many, only those are broadcast whose group holds more than one n-th of all rows, and there are
-    fewer than n of them. Their rows then cross the shuffle scattered by ``salt``, a column that varies in a group.
+    broadcast; more are joined as by ``join_many_summaries``.
     """
     summaries = materialize_table(summaries)
-    n_groups, n_rows = summaries.agg(F.count("*"), F.sum(size)).first()
-    bound = max_broadcast_rows(rows.sparkSession)
-    if n_groups <= bound:
+    if summaries.count() <= max_broadcast_rows(rows.sparkSession):
         return join_on(rows, F.broadcast(summaries), keys, how)
+    return _scattering_join(rows, summaries, keys, size, salt, how)
 
+
+def join_many_summaries(rows: DataFrame, summaries: DataFrame, keys: Sequence[str], size: str, salt: str) -> DataFrame:
+    """The inner ``join_summaries`` for groups whose number grows with the rows. It has one plan at every size.
+
+    Only the summaries of groups that hold more than one n-th of all rows are broadcast, and there are fewer than n of
+    them. Their rows then cross the shuffle scattered by ``salt``, a column that varies within a group.
+    """
+    return _scattering_join(rows, materialize_table(summaries), keys, size, salt, "inner")
+
+
+def _scattering_join(
+    rows: DataFrame, summaries: DataFrame, keys: Sequence[str], size: str, salt: str, how: str
+) -> DataFrame:
+    n_rows = summaries.agg(F.sum(size)).first()[0] or 0
     values = [name for name in summaries.columns if name not in keys]
-    is_hot = F.col(size) > n_rows // bound
+    is_hot = F.col(size) > n_rows // max_broadcast_rows(rows.sparkSession)
     hot = summaries.where(is_hot).select(*keys, F.struct(*values).alias("_hot"))
     # The salt is 0 throughout. As a literal it would be folded out of the join keys, and nothing would be scattered.
     others = summaries.where(~is_hot).select(*keys, is_hot.cast("long").alias("_salt"), F.struct(*values).alias("_own"))
