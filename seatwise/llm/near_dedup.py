@@ -20,11 +20,12 @@ from pyspark.sql import functions as F
 from seatwise.llm.corpus import Corpus
 from seatwise.llm.minhash import MinHashRule
 from seatwise.operators.graphs import connected_components
-from seatwise.operators.skew import join_summaries, sieve
+from seatwise.operators.skew import join_many_summaries, join_summaries, sieve
 from seatwise.workspace import materialize_table
 
-# A large star, or the holders of a frequent shingle, are dealt into lanes of about this many documents.
-LANE_ROWS = 64
+# A large star, and the holders of a frequent shingle, are dealt into lanes of about this many documents.
+STAR_LANE_ROWS = 64
+SHINGLE_LANE_ROWS = 512
 # The exact search first tries about this many partners per document, and then each time this many times more.
 PARTNERS_PER_PASS = 16
 
@@ -87,7 +88,7 @@ def _star_edges(sketches: DataFrame, rule: MinHashRule) -> DataFrame:
     needed, out_of = rule.ratio
     fits = F.least("size", "centre_size") * out_of >= F.greatest("size", "centre_size") * needed
     return (
-        join_summaries(members, stars.where("crowd > 1"), ["bucket"], "crowd", "key")
+        join_many_summaries(members, stars.where("crowd > 1"), ["bucket"], "crowd", "key")
         .where("key != centre")
         .groupBy("centre", F.col("key").alias("member"))
         .agg(F.max("crowd").alias("crowd"), F.bool_or(fits).alias("fits"))
@@ -107,7 +108,8 @@ def _confirmed(edges: DataFrame, texts: DataFrame, rule: MinHashRule) -> DataFra
                 linked.append(not is_centre and rule.links(of_centre, shingles))
             yield batch.select(["centre", "key"]).filter(linked)
 
-    members = edges.select("centre", _lane("member").alias("lane"), F.col("member").alias("key"))
+    lane = F.pmod(F.xxhash64("member"), F.ceil(F.col("crowd") / STAR_LANE_ROWS))
+    members = edges.select("centre", lane.alias("lane"), F.col("member").alias("key"))
     seats = members.union(members.select("centre", "lane", "centre").distinct())
     return (
         texts.join(seats.hint("shuffle_hash"), "key")
@@ -148,7 +150,7 @@ def _prefixes(documents: DataFrame, texts: DataFrame, rule: MinHashRule) -> Data
     frequencies = holdings.groupBy("shingle").agg(
         F.count("*").alias("holders"), F.expr("min(component) != max(component)").alias("shared")
     )
-    shared = join_summaries(holdings, frequencies.where("shared"), ["shingle"], "holders", "key")
+    shared = join_many_summaries(holdings, frequencies.where("shared"), ["shingle"], "holders", "key")
     reach = F.row_number().over(Window.partitionBy("key").orderBy(F.desc("holders"), "shingle")).cast("long")
     needed, out_of = rule.ratio
     return materialize_table(
@@ -189,6 +191,7 @@ def _contested(entries: DataFrame) -> DataFrame:
         .agg(
             F.sum("holding").alias("crowd"),
             F.max_by("component", "holding").alias("main"),
+            F.ceil(F.max("holding") / SHINGLE_LANE_ROWS).alias("n_lanes"),
             (2 * pairs.cast("double") / F.sum("holding")).alias("partners"),
         )
         .where("partners > 0")
@@ -202,8 +205,8 @@ def _prefix_edges(entries: DataFrame, is_centre: Column, rule: MinHashRule) -> D
     their negatives, so the main component never meets itself and the others meet one another once, in lane 0.
     """
     needed, out_of = rule.ratio
-    every_lane = F.sequence(-F.ceil(F.col("crowd") / LANE_ROWS), F.lit(0))
-    lanes = F.when(F.col("component") == F.col("main"), F.array(_lane("key") + 1)).otherwise(every_lane)
+    own_lane, every_lane = F.pmod(F.xxhash64("key"), "n_lanes") + 1, F.sequence(-F.col("n_lanes"), F.lit(0))
+    lanes = F.when(F.col("component") == F.col("main"), F.array(own_lane)).otherwise(every_lane)
     entries = entries.withColumn("lane", F.explode(lanes))
     centres = entries.where(is_centre).selectExpr("*", "explode(IF(leads, array(true, false), array(true))) AS led")
     condition = f"""a.shingle = b.shingle AND a.lane = -b.lane AND a.led = b.leads
@@ -225,10 +228,6 @@ def _ends(edges: DataFrame) -> DataFrame:
     return edges.select("centre", F.explode(F.array("centre", "member")).alias("key"))
 
 
-def _lane(key: str) -> Column:
-    return F.pmod(F.xxhash64(key), F.ceil(F.col("crowd") / LANE_ROWS))
-
-
 def _closed(links: DataFrame) -> DataFrame:
     return connected_components(links).toDF("key", "component")
 
