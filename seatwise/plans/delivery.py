@@ -10,7 +10,7 @@ from seatwise.design import FLAT, LINKED, PILOT, WAVES, Wave
 from seatwise.operators import pricing
 from seatwise.operators.assignment import assign_pilot, assign_stages, screen_pilot, screen_stages
 from seatwise.operators.rosters import STAGE_COLUMNS, STAGE_ORDER, read_fare, read_window, with_priced_terms
-from seatwise.plans.trial import HAND_KEPT_LISTS, PHASE_INPUTS, Trial, with_phase
+from seatwise.plans.trial import PHASE_INPUTS, WORKBOOK_INPUTS, Trial, with_phase
 from seatwise.sources import workbooks
 from seatwise.sources.csv_files import read_csv, read_verbatim
 from seatwise.sources.outputs import DISPLAY_HEADERS, OutputFolder
@@ -68,7 +68,7 @@ def report_overrides(trial: Trial, out: OutputFolder, name: str = LINKED) -> Non
 
 def load_workbooks(trial: Trial, wave: Wave, out: OutputFolder) -> Trial:
     """The trial with a wave's roster and statistics taken from its current workbooks. Faulty files are reported."""
-    trial.require("workbooks", *set(PHASE_INPUTS[wave.layout]) & set(HAND_KEPT_LISTS))
+    trial.require(*WORKBOOK_INPUTS[wave.layout])
     phase, rosters = wave.source_phase, {wave.source_phase: wave.roster_sheets}
     blocks = materialize(workbooks.unpack_current(trial.table("workbooks"), F.col("phase") == phase, rosters))
     sheets = workbooks.input_tables(blocks, phase, rosters)

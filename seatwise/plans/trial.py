@@ -25,6 +25,10 @@ PHASE_INPUTS = {
     LINKED: ("hourly_stats", "stage_roster", "route_list", "excluded_queues", "target_overrides"),
 }
 PRICING_INPUTS = (*PHASE_INPUTS[FLAT], *PHASE_INPUTS[LINKED])
+WORKBOOK_INPUTS = {
+    FLAT: ("workbooks", "stage_exceptions"),
+    LINKED: ("workbooks", "excluded_queues", "target_overrides"),
+}
 
 
 def stack(frames: Iterable[DataFrame]) -> DataFrame:

@@ -11,7 +11,7 @@ from seatwise.operators.edits import apply_edits
 from seatwise.operators.rosters import STAGE_COLUMNS
 from seatwise.plans import delivery
 from seatwise.plans.fieldwork import hourly_summary
-from seatwise.plans.trial import HAND_KEPT_LISTS, ROSTER_INPUTS, Trial, stack, with_phase
+from seatwise.plans.trial import HAND_KEPT_LISTS, ROSTER_INPUTS, WORKBOOK_INPUTS, Trial, stack, with_phase
 from seatwise.sources.outputs import OutputFolder
 from seatwise.workspace import materialize, run_together
 
@@ -70,7 +70,8 @@ def trial_from_workbooks(
     Strata span files. Faulty workbooks and stages with a null or repeated code are reported, and do not stop the run.
     """
     _require_distinct(waves)
-    trial, out = Trial(spark, data_dir).require("workbooks", *HAND_KEPT_LISTS), OutputFolder(spark, out_dir)
+    trial = Trial(spark, data_dir).require(*[name for wave in waves for name in WORKBOOK_INPUTS[wave.layout]])
+    out = OutputFolder(spark, out_dir)
 
     def stages(wave: Wave) -> DataFrame:
         sheet, assigned = delivery.deliver_wave(delivery.load_workbooks(trial, wave, out), wave, out, seed)
