@@ -55,14 +55,14 @@ class Corpus:
         """Each document's ``key`` and ``text``, which is never null."""
         return self._rows.select("key", text_or_empty(self._text).alias("text"))
 
-    def with_ids(self, report: DataFrame, reference: str) -> DataFrame:
-        """Turn ``key``, and the column ``reference`` that holds another document's key, back into ids."""
+    def with_ids(self, report: DataFrame, pointer: str) -> DataFrame:
+        """Turn ``key``, and the column ``pointer`` that holds another document's key, back into ids."""
         if not self._renumbered:
-            return report.withColumns({name: F.col(name).cast(self._id_type) for name in ("key", reference)})
+            return report.withColumns({name: F.col(name).cast(self._id_type) for name in ("key", pointer)})
         ids = self._rows.select("key", F.col(self._id).alias("own_id"))
-        referred = report.groupBy(reference).count().join(ids.toDF(reference, "referred_id"), reference)
-        both = join_summaries(report, referred, [reference], "count", "key").join(ids, "key")
-        return both.withColumns({"key": F.col("own_id"), reference: F.col("referred_id")}).select(report.columns)
+        target = report.groupBy(pointer).count().join(ids.toDF(pointer, "target_id"), pointer)
+        both = join_summaries(report, target, [pointer], "count", "key").join(ids, "key")
+        return both.withColumns({"key": F.col("own_id"), pointer: F.col("target_id")}).select(report.columns)
 
     def without(self, keys: DataFrame) -> DataFrame:
         """The documents as they came in, less those with these keys. If they are few, no text is shuffled."""

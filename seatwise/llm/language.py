@@ -140,7 +140,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel, *, text_col: str =
 
 
 def keep_identified(
-    docs: DataFrame, model: LanguageModel, min_score: float = 0.5, *, label_col: str = "lang", text_col: str = "text"
+    docs: DataFrame, model: LanguageModel, min_score: float = 0.65, *, label_col: str = "lang", text_col: str = "text"
 ) -> DataFrame:
     """The documents whose language is named with at least ``min_score``, with that language in ``label_col``.
 

@@ -1,6 +1,8 @@
 """Near duplicates against a comparison of all pairs."""
 
 import random
+from collections.abc import Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
 from itertools import combinations
 
 import numpy as np
@@ -11,7 +13,7 @@ from seatwise.llm.jobs import near_duplicate_groups
 from seatwise.llm.minhash import MinHashRule
 from seatwise.llm.near_dedup import drop_near_duplicates, near_duplicates
 from tests.llm.documents import AS_IF_LARGE, no_documents, odd_documents, odd_rows, texts_table, words
-from tests.support import assert_same_rows, configured
+from tests.support import assert_same_rows
 
 
 def brute_force(texts: dict[int, str | None], width: int) -> list[tuple]:
@@ -45,22 +47,44 @@ def hard_texts() -> list[str | None]:
     return texts
 
 
-@pytest.mark.parametrize("settings", [{}, AS_IF_LARGE], ids=["small", "as_if_large"])
-def test_components_equal_brute_force(spark, settings):
-    texts = hard_texts()
-    with configured(spark, settings):
-        found = near_duplicates(texts_table(spark, texts), MinHashRule(shingle_words=2))
-        assert_same_rows(found, brute_force(dict(enumerate(texts)), 2))
+ONE_BUCKET = MinHashRule(shingle_words=1, bands=1, band_rows=1)
 
 
-def test_a_link_between_members_is_found_when_their_only_centre_resembles_neither(spark):
-    rule = MinHashRule(shingle_words=1, bands=1, band_rows=1)
+def hidden_pair() -> list[str]:
+    """Two similar texts, after a third that shares their only bucket and nothing else."""
     common = words(7, 50)
-    first, second = " ".join([*common, "x"]), " ".join([*common, "y"])
-    centre = min(common, key=lambda word: rule.shingles(word.encode())[0])
-    assert len({rule.bucketer()(rule.shingles(text.encode()))[0] for text in (centre, first, second)}) == 1
-    found = near_duplicates(texts_table(spark, [centre, first, second]), rule)
-    assert_same_rows(found, [(0, 1, 0, True), (1, 51, 1, True), (2, 51, 1, False)])
+    centre = min(common, key=lambda word: ONE_BUCKET.shingles(word.encode())[0])
+    return [centre, " ".join([*common, "x"]), " ".join([*common, "y"])]
+
+
+@pytest.fixture(scope="module")
+def runs(spark, sample_data) -> Iterator[dict[str, Future]]:
+    """The searches that the tests look at, running side by side as each one mostly waits."""
+    large = spark.newSession()
+    for key, value in AS_IF_LARGE.items():
+        large.conf.set(key, value)
+    searches = {
+        "as_if_large": lambda: near_duplicates(texts_table(large, hard_texts()), MinHashRule(shingle_words=2)),
+        "small": lambda: near_duplicates(texts_table(spark, hard_texts()), MinHashRule(shingle_words=2)),
+        "hidden": lambda: near_duplicates(texts_table(spark, hidden_pair()), ONE_BUCKET),
+        "sample": lambda: near_duplicate_groups(spark, sample_data),
+        "odd": lambda: near_duplicates(odd_documents(spark)),
+        "odd_kept": lambda: drop_near_duplicates(odd_documents(spark)),
+        "empty": lambda: near_duplicates(no_documents(spark)),
+    }
+    pool = ThreadPoolExecutor(4)
+    yield {name: pool.submit(lambda search: search().toArrow(), search) for name, search in searches.items()}
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize("name", ["small", "as_if_large"])
+def test_components_equal_brute_force(runs, name):
+    assert_same_rows(runs[name].result(), brute_force(dict(enumerate(hard_texts())), 2))
+
+
+def test_a_link_between_members_is_found_when_their_only_centre_resembles_neither(runs):
+    assert len({ONE_BUCKET.bucketer()(ONE_BUCKET.shingles(text.encode()))[0] for text in hidden_pair()}) == 1
+    assert_same_rows(runs["hidden"].result(), [(0, 1, 0, True), (1, 51, 1, True), (2, 51, 1, False)])
 
 
 @pytest.mark.parametrize("size", [9, 90, 900])
@@ -75,17 +99,17 @@ def test_signatures_agree_as_often_as_sets_overlap_however_many_bins_are_empty(s
     assert np.mean([agreement(words(seed, size * 10 // 9)) for seed in range(60)]) == pytest.approx(0.8, abs=0.015)
 
 
-def test_odd_rows_are_each_reported_and_empty_texts_stay_apart(spark):
+def test_odd_rows_are_each_reported_and_empty_texts_stay_apart(runs):
     sizes = [(1, 0), (2, 0), (3, 0), (4, 1), (5, 2), (5, 1), (None, 2), (6, 1), (7, 44_996)]
     expected = [(doc_id, size, doc_id, True) for doc_id, size in sizes] + [(5, 2, 5, False)]
-    assert_same_rows(near_duplicates(odd_documents(spark)), expected)
-    assert_same_rows(drop_near_duplicates(odd_documents(spark)), odd_rows(0, 1, 2, 3, 4, 6, 7, 8, 9))
+    assert_same_rows(runs["odd"].result(), expected)
+    assert_same_rows(runs["odd_kept"].result(), odd_rows(0, 1, 2, 3, 4, 6, 7, 8, 9))
 
 
-def test_an_empty_table_has_no_duplicates(spark):
-    assert near_duplicates(no_documents(spark)).count() == 0
+def test_an_empty_table_has_no_duplicates(runs):
+    assert runs["empty"].result().num_rows == 0
 
 
-def test_the_job_equals_brute_force_on_the_sample(spark, sample_data):
+def test_the_job_equals_brute_force_on_the_sample(runs, sample_data):
     docs = pq.read_table(f"{sample_data}/documents.parquet").to_pydict()
-    assert_same_rows(near_duplicate_groups(spark, sample_data), brute_force(dict(zip(docs["doc_id"], docs["text"])), 2))
+    assert_same_rows(runs["sample"].result(), brute_force(dict(zip(docs["doc_id"], docs["text"])), 2))
