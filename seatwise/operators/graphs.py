@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from seatwise.operators.joins import join_on, restrict
 from seatwise.operators.ordering import max_group_rows
 from seatwise.operators.skew import join_summaries
+from seatwise.sources.folders import discard_at_exit
 from seatwise.workspace import materialize_table, new_folder
 
 
@@ -117,6 +118,7 @@ def steps_to_goal(edges: DataFrame) -> DataFrame:
         frontier.write.parquet(path := f"{folder}/pass={number}")
         frontier, reached = reader.parquet(path), reader.parquet(folder)
         if not (n_lowered := frontier.count()):
+            discard_at_exit(spark, folder)
             return reached.where(F.isnotnull("node")).groupBy("node").agg(F.min("steps").alias("steps"))
         ends = frontier.toDF("target", "beyond")
         starts = join_on(restrict(edges, ends.select("target"), n_lowered), ends, ["target"])

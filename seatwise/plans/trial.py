@@ -6,6 +6,7 @@ from functools import cached_property, partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from seatwise.design import FLAT, LINKED, PILOT, SEED, TRIAL_RULE, WAVES, PricingRule
 from seatwise.operators import Screened, pricing, rosters
@@ -73,16 +74,19 @@ class Trial:
         """An input table."""
         if name in self.substitutes:
             return self.substitutes[name]
-        merging = name == "route_list" and self.linked_mergers
-        if (key := (self.data_dir, name, merging)) not in self._opened:
-            self._opened[key] = read_table(self.spark, self.data_dir, name, MERGING_ROUTE_LIST if merging else None)
+        if (key := self._source(name)) not in self._opened:
+            self._opened[key] = read_table(self.spark, *key)
         return self._opened[key]
 
     def require(self, *names: str) -> "Trial":
         """This trial, once these inputs are known to exist with all their columns. Jobs call it before they write."""
-        run_together(self.spark, *[partial(self.table, name) for name in dict.fromkeys(names)])
+        unopened = [name for name in dict.fromkeys(names) if self._source(name) not in self._opened]
+        run_together(self.spark, *[partial(self.table, name) for name in unopened])
         return self
 
+    def _source(self, name: str) -> tuple[str, str, StructType | None]:
+        return self.data_dir, name, MERGING_ROUTE_LIST if name == "route_list" and self.linked_mergers else None
+
     def stats(self) -> DataFrame:
         """The prepared hourly statistics. Only the flat wave needs the stage exceptions."""
         hourly = self.table("hourly_stats")
@@ -111,6 +115,7 @@ class Trial:
 
     @cached_property
     def _routes(self) -> DataFrame:
+        self.require(*[name for phase in self.waves for name in PHASE_INPUTS[phase] if name in ROSTER_INPUTS])
         return stack(rosters.common_layout(self.roster(phase), phase, self.corrected) for phase in self.waves)
 
     def route_hours(self, phase: str) -> DataFrame:

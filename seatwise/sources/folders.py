@@ -34,6 +34,12 @@ def as_source(spark: SparkSession, path: str) -> str:
     return f"{path[:-1]}[{path[-1]}]" if files.isFile(location) else path
 
 
+def discard_at_exit(spark: SparkSession, scratch: str) -> None:
+    """Have a scratch folder, which this application has just made, removed when the application ends."""
+    files, location = _locate(spark, scratch)
+    files.deleteOnExit(location)
+
+
 def folder_entries(spark: SparkSession, path: str) -> list[str]:
     """The names in a folder in ascending order; none if it does not exist."""
     files, folder = _locate(spark, path)

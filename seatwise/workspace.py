@@ -11,6 +11,8 @@ from typing import Any
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+from seatwise.sources.folders import discard_at_exit
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 MAX_CONCURRENT_ACTIONS = 8
 
@@ -49,10 +51,11 @@ def materialize_table(df: DataFrame) -> DataFrame:
     """Like ``materialize``, but as a Parquet table, whose real size Spark then knows. Loops need this form.
 
     A checkpoint keeps the size that was estimated for its plan. Every self-join squares that number, so after a few
-    dozen passes it has millions of digits and planning never ends.
+    dozen passes it has millions of digits and planning never ends. The table lasts as long as the application.
     """
     path = new_folder(df.sparkSession)
     df.write.parquet(path)
+    discard_at_exit(df.sparkSession, path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 

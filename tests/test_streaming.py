@@ -3,6 +3,7 @@
 import os
 import random
 from datetime import datetime
+from functools import partial
 from pathlib import Path
 
 import pyarrow as pa
@@ -21,6 +22,7 @@ from seatwise.streaming import departures
 from seatwise.streaming.feeds import MAX_BATCH_BYTES_SETTING, arriving, backfill, follow
 from seatwise.streaming.roster import LivePaymentSheet
 from seatwise.streaming.workbooks import LiveStatistics, stream_workbook_arrivals
+from seatwise.workspace import run_together
 from tests.support import assert_same_rows, configured, file_stamps, stated, write_inputs
 from tests.workbook_files import build_workbook, upload
 
@@ -150,14 +152,18 @@ class Recorder:
         return pa.concat_tables(self.batches.values())
 
 
-@pytest.mark.parametrize("n_files", [1, 2, 3, 30])
-def test_every_row_is_delivered_once_from_any_number_of_files(spark, odd_data, tmp_path, n_files):
+def test_every_row_is_delivered_once_from_any_number_of_files(spark, odd_data, tmp_path):
     rows = pq.read_table(f"{odd_data}/departures.parquet")
-    for part in range(n_files):
-        deliver(rows.take(list(range(part, len(rows), n_files))), tmp_path / "departures.parquet", str(part))
-    live = Recorder(spark, tmp_path / "out")
-    assert_same_rows(backfill(live, str(tmp_path)), rows)
-    assert len(live.batches) >= 3
+
+    def check(n_files: int) -> None:
+        (folder := tmp_path / str(n_files)).mkdir()
+        for part in range(n_files):
+            deliver(rows.take(list(range(part, len(rows), n_files))), folder / "departures.parquet", str(part))
+        live = Recorder(spark, folder / "out")
+        assert_same_rows(backfill(live, str(folder)), rows)
+        assert len(live.batches) >= 3, n_files
+
+    run_together(spark, *[partial(check, n_files) for n_files in (1, 2, 3, 30)])
 
 
 def test_partition_columns_are_kept_and_batches_are_bounded_in_bytes(spark, odd_data, tmp_path):
@@ -180,14 +186,17 @@ def test_a_csv_table_and_a_late_file_with_an_old_time_are_streamed(spark, tmp_pa
     assert found["obs_id"].to_pylist() == [1, 2]
 
 
-@pytest.mark.parametrize("name", LIVE_TABLES)
-def test_a_file_that_grows_in_place_adds_just_its_new_rows(spark, odd_data, tmp_path, name):
-    live = LIVE_TABLES[name](OutputFolder(spark, str(tmp_path / "out")), Trial(spark, odd_data))
-    rows = pq.read_table(f"{odd_data}/{live.source}.parquet")
-    for length in (len(rows) // 3, len(rows)):
-        pq.write_table(rows.slice(0, length), tmp_path / f"{live.source}.parquet")
-        result = backfill(live, str(tmp_path), batches=1)
-    assert_same_rows(result, stated(name, odd_data))
+def test_a_file_that_grows_in_place_adds_just_its_new_rows(spark, odd_data, tmp_path):
+    def check(name: str) -> None:
+        (folder := tmp_path / name).mkdir()
+        live = LIVE_TABLES[name](OutputFolder(spark, str(folder / "out")), Trial(spark, odd_data))
+        rows = pq.read_table(f"{odd_data}/{live.source}.parquet")
+        for length in (len(rows) // 3, len(rows)):
+            pq.write_table(rows.slice(0, length), folder / f"{live.source}.parquet")
+            result = backfill(live, str(folder), batches=1)
+        assert_same_rows(result, stated(name, odd_data))
+
+    run_together(spark, *[partial(check, name) for name in LIVE_TABLES])
 
 
 def test_workbooks_are_streamed_from_a_growing_folder(spark, tmp_path):
