@@ -62,7 +62,7 @@ def _card(value: Column, permute: Permutation) -> Column:
 
     digits = _digits(value)
     body = F.left(digits, F.length(digits) - 1)
-    valid = digits.rlike(r"^([2-6]|\d{16}$)") & (completed(body) == digits)
+    valid = digits.rlike("^[2-9]") & (completed(body) == digits)
     return F.when(valid, _refilled(value, let(_permuted_after(body, 1, permute), completed)))
 
 
