@@ -10,14 +10,16 @@ from seatwise.operators.ordering import running_total
 QUARTILES = {"p25": 0.25, "p50": 0.5, "p75": 0.75}
 
 
-def summarize_counts(counts: DataFrame, keys: Sequence[str], value: str, quantiles: Mapping[str, float]) -> DataFrame:
+def summarize_counts(
+    counts: DataFrame, keys: Sequence[str], value: str, quantiles: Mapping[str, float], size_bound: int | None = None
+) -> DataFrame:
     """Per group: ``n``, ``mean`` and the named quantiles.
 
-    ``counts`` is a stored table of each group's values, each with its ``count``. Quantile q is the value
+    ``counts`` has one row per group and distinct ``value``, with its ``count``. Quantile q is the value
     at position (n - 1) * q, counted from 0, interpolated between neighbours. Spark's ``percentile`` gives the
     same figure but holds all distinct values of a group in one task's memory.
     """
-    ranked = running_total(counts, keys, [value], F.col("count"), "_upto", "_n")
+    ranked = running_total(counts, keys, [value], F.col("count"), "_upto", "_n", size_bound=size_bound)
 
     def quantile(share: float) -> Column:
         below = f"min(IF(_upto > floor((_n - 1) * {share}D), {value}, NULL))"

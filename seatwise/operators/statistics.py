@@ -10,7 +10,6 @@ from seatwise.design import FLAT
 from seatwise.functions.clock import is_hour_of_day
 from seatwise.functions.numbers import TOLERANCE, finite
 from seatwise.functions.text import extract_branch_code
-from seatwise.operators.joins import membership_flag
 
 # The delivered headway figures and their names in the published files.
 FIGURES = {"mean": "oaf", "iqr": "iqr_oaf", "p25": "p25_oaf", "p50": "p50_oaf", "p75": "p75_oaf"}
@@ -22,10 +21,12 @@ DAY_PARTS = {"morning": (7, 10), "midday": (11, 14), "evening": (15, 18)}
 
 def apply_stage_exceptions(hourly_stats: DataFrame, stage_exceptions: DataFrame) -> DataFrame:
     """In the flat wave, a listed stage counts only with its listed routes, and a row needs a stage to count."""
-    marked = membership_flag(hourly_stats, stage_exceptions, ["stage"], "restricted")
-    marked = membership_flag(marked, stage_exceptions, ["stage", "route_code"], "listed")
-    counts = f"phase != '{FLAT}' OR (phase = '{FLAT}' AND stage IS NOT NULL AND (listed OR NOT restricted))"
-    return marked.where(counts).drop("restricted", "listed")
+    # A subquery looks for a name in its own table first, so the statistics offer their keys under other names.
+    rows = hourly_stats.withColumns({"own_stage": F.col("stage"), "own_route": F.col("route_code")})
+    of_stage = stage_exceptions.where(F.col("stage") == F.col("own_stage").outer())
+    of_route = of_stage.where(F.col("route_code") == F.col("own_route").outer())
+    counts = F.isnotnull("stage") & (~of_stage.exists() | of_route.exists())
+    return rows.where((F.col("phase") != FLAT) | ((F.col("phase") == FLAT) & counts)).drop("own_stage", "own_route")
 
 
 def prepare_stats(hourly_stats: DataFrame, stage_exceptions: DataFrame | None = None) -> DataFrame:

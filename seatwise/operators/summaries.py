@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from seatwise.operators.joins import join_on
+from seatwise.operators.ordering import largest_group
 from seatwise.operators.quantiles import QUARTILES, summarize_counts
-from seatwise.workspace import materialize_table
 
 # The code comes first because Spark sorts fastest when the first key tells most rows apart.
 ROUTE_HOUR = ("route_code", "hr", "phase")
@@ -20,13 +20,13 @@ DISTINCT_SKETCH_BITS = 14
 def summarize_hours(accepted: DataFrame) -> DataFrame:
     """Count, mean and exact quartiles per route and hour, in the layout of ``hourly_stats``.
 
-    The departures are read once, and equal ones are counted before the shuffle. Figures and labels then come from that
-    tally apart, because the minimum of a text would make Spark sort in every aggregation.
+    ``accepted`` should be stored, as a few of its columns are read at a time. Equal headways are counted before the
+    shuffle. Labels are gathered apart, because the minimum of a text would make Spark sort in every aggregation.
     """
     route = ["route_code", "phase"]
-    tally = materialize_table(accepted.groupBy(*ROUTE_HOUR, "headway", *ROUTE_LABELS).count())
-    hours = summarize_counts(tally.drop(*ROUTE_LABELS), ROUTE_HOUR, "headway", QUARTILES)
-    spellings = tally.select(*route, *ROUTE_LABELS).distinct()
+    counts = accepted.groupBy(*ROUTE_HOUR, "headway").count()
+    hours = summarize_counts(counts, ROUTE_HOUR, "headway", QUARTILES, largest_group(accepted, ROUTE_HOUR))
+    spellings = accepted.select(*route, *ROUTE_LABELS).distinct()
     labels = spellings.groupBy(*route).agg(*[F.min(label).alias(label) for label in ROUTE_LABELS])
     return join_on(hours, labels, route).selectExpr(
         "phase", "park_name", "stage", "route_code", "route_name", "hr", "n", "mean", "p75 - p25 AS iqr", *QUARTILES

@@ -11,7 +11,7 @@ import zipfile
 import zlib
 from collections.abc import Callable, Collection, Iterator
 from decimal import Decimal
-from itertools import islice
+from itertools import chain, islice
 from string import ascii_uppercase
 from typing import Any
 from xml.etree import ElementTree
@@ -70,12 +70,14 @@ def _blocks(package: zipfile.ZipFile, sheets: Collection[str | None] | None, hea
         if not (sheets is None or attributes["name"] in sheets or (sheet_no == 1 and None in sheets)):
             continue
         part = links[attributes["id"]]
-        headers = next((cells for _, cells, _ in _rows(package, part, shared, last=1)), [])
-        sheet = {"sheet_no": sheet_no, "sheet": attributes["name"], "headers": headers, "names": unique_names(headers)}
         if headers_only:
             # A parser without handlers finds a broken sheet at a fraction of the cost of decoding it.
             expat.ParserCreate().ParseFile(package.open(part))
-        body = iter(()) if headers_only else (row for row in _rows(package, part, shared) if row[0] > 1)
+        filled = _rows(package, part, shared, last=1 if headers_only else math.inf)
+        first = list(islice(filled, 1))
+        headers = next((cells for number, cells, _ in first if number == 1), [])
+        sheet = {"sheet_no": sheet_no, "sheet": attributes["name"], "headers": headers, "names": unique_names(headers)}
+        body = (row for row in chain(first, filled) if row[0] > 1)
         block_no = 0
         while (rows := list(islice(body, ROWS_PER_BLOCK))) or not block_no:
             yield {**sheet, "block_no": block_no, "rows": rows}
@@ -96,7 +98,7 @@ def _links(package: zipfile.ZipFile, part: str) -> dict[str, str]:
     return targets
 
 
-def _rows(package: zipfile.ZipFile, part: str, shared: list[str | None], last: float = math.inf) -> Iterator[SheetRow]:
+def _rows(package: zipfile.ZipFile, part: str, shared: list[str | None], last: float) -> Iterator[SheetRow]:
     """The rows up to ``last`` that hold a value. A row or cell that gives no address follows the one before it."""
     number = 0
     columns = {"": 0}
