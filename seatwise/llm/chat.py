@@ -7,6 +7,8 @@ exactly once, with all that was said before it as context.
 
 import re
 from collections.abc import Collection, Iterator
+from functools import lru_cache
+from itertools import accumulate, compress, pairwise
 from typing import Any
 
 import numpy as np
@@ -17,7 +19,7 @@ from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
 from seatwise.llm.corpus import text_or_empty
-from seatwise.llm.tokenizer import Encoder, Tokenizer
+from seatwise.llm.tokenizer import TOKEN_ID, Encoder, Tokenizer
 from seatwise.operators.columns import named
 from seatwise.operators.ordering import number_rows
 from seatwise.operators.skew import flag_possible
@@ -26,6 +28,8 @@ from seatwise.workspace import materialize_table
 # The markers of the ChatML format. Their ids are the first two beyond the tokenizer's own.
 START, END = "<|im_start|>", "<|im_end|>"
 EXAMPLE = "text string, loss_spans array<struct<start long, stop long>>, input_ids array<int>, loss_mask array<boolean>"
+# The perspectives of a dialogue follow one another, so a short memory saves encoding its turns for each again.
+REMEMBERED_TURNS = 1024
 
 
 def rotate_perspectives(
@@ -86,7 +90,7 @@ def render_examples(dialogues: DataFrame, tokenizer: Tokenizer) -> DataFrame:
 
     @F.arrow_udf(schema)
     def render(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        encode = tokenizer.encoder(special_tokens=False)
+        encode = lru_cache(REMEMBERED_TURNS)(tokenizer.encoder(special_tokens=False))
         for batch in batches:
             yield pa.array([_example(row.as_py() or [], encode, tokenizer.size) for row in batch], shape)
 
@@ -107,23 +111,19 @@ def _with_part(rows: DataFrame, order: list[str], max_turns: int) -> DataFrame:
 
 
 def _example(messages: list[dict[str, str]], encode: Encoder, start_id: int) -> tuple[Any, ...]:
-    texts, spans, ids, mask, position = [], [], [], [], 0
+    start, end = np.array([[start_id], [start_id + 1]], TOKEN_ID)
+    segments = [("", start[:0], False)]
     for message in messages:
         name = " name=" + re.sub(r"\s", "_", message["name"]) if message["name"] else ""
         header, content = (_defused(text) for text in (f"{message['role']}{name}\n", message["content"] or ""))
-        learnt = message["role"] == "assistant"
-        for text, text_ids, has_loss in (
-            (START + header, [start_id, *encode(header).tolist()], False),
-            (content + END, [*encode(content).tolist(), start_id + 1], learnt),
-            ("\n", encode("\n").tolist(), False),
-        ):
-            if has_loss:
-                spans.append((position, position + len(text)))
-            position += len(text)
-            texts.append(text)
-            ids += text_ids
-            mask += [has_loss] * len(text_ids)
-    return "".join(texts), spans, np.array(ids, np.int32), np.array(mask, bool)
+        segments += [
+            (START + header, np.concatenate([start, encode(header)]), False),
+            (content + END, np.concatenate([encode(content), end]), message["role"] == "assistant"),
+            ("\n", encode("\n"), False),
+        ]
+    texts, ids, has_loss = zip(*segments)
+    spans = compress(pairwise(accumulate(map(len, texts), initial=0)), has_loss)
+    return "".join(texts), list(spans), np.concatenate(ids).view(np.int32), np.repeat(has_loss, list(map(len, ids)))
 
 
 def _defused(text: str) -> str:
