@@ -12,6 +12,8 @@ from seatwise.workspace import materialize_table
 MAX_BROADCAST_ROWS_SETTING = "spark.seatwise.maxBroadcastRows"
 DEFAULT_MAX_BROADCAST_ROWS = 100_000
 SIEVE_WORDS_PER_BROADCAST_ROW = 10
+# With this many keys in each word, about a quarter of all other rows pass the sieve.
+SIEVE_KEYS_PER_WORD = 20
 
 
 def max_broadcast_rows(spark: SparkSession) -> int:
@@ -61,6 +63,23 @@ def _scattering_join(
     return matched.select(*map(named, rows.columns), *[summary[name].alias(name) for name in values])
 
 
+def without_keys(rows: DataFrame, unwanted: DataFrame) -> DataFrame:
+    """The rows whose keys, the columns of ``unwanted``, do not occur there. Meant for wide rows with distinct keys.
+
+    Few keys are broadcast, and no row is shuffled. More keys fill a sieve, and only the rows that it flags are
+    shuffled. Keys that would clog the sieve are joined with all rows. The result is the same in each case.
+    """
+    unwanted = materialize_table(unwanted)
+    keys, n_keys, few = unwanted.columns, unwanted.count(), max_broadcast_rows(rows.sparkSession)
+    if n_keys <= few:
+        return join_on(rows, F.broadcast(unwanted), keys, "left_anti")
+    if n_keys > few * SIEVE_WORDS_PER_BROADCAST_ROW * SIEVE_KEYS_PER_WORD:
+        return join_on(rows, unwanted.hint("shuffle_hash"), keys, "left_anti")
+    flagged = flag_possible(rows, unwanted, keys, "_possible")
+    cleared = join_on(flagged.where("_possible"), unwanted.hint("shuffle_hash"), keys, "left_anti")
+    return flagged.where("NOT _possible").union(cleared).drop("_possible")
+
+
 def flag_possible(rows: DataFrame, wanted: DataFrame, keys: Sequence[str], flag: str) -> DataFrame:
     """Add ``flag``: true for all rows whose keys occur in ``wanted``, and for some others. ``rows`` is not shuffled.
 
