@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
 from seatwise.operators.columns import named
-from seatwise.operators.skew import join_summaries, max_broadcast_rows
+from seatwise.operators.skew import join_summaries, without_keys
 from seatwise.workspace import materialize_table
 
 BLANKS = r"[\x20\x09-\x0D]+"
@@ -65,8 +65,5 @@ class Corpus:
         return both.withColumns({"key": F.col("own_id"), pointer: F.col("target_id")}).select(report.columns)
 
     def without(self, keys: DataFrame) -> DataFrame:
-        """The documents as they came in, less those with these keys. If they are few, no text is shuffled."""
-        keys = materialize_table(keys.select("key"))
-        few = keys.count() <= max_broadcast_rows(keys.sparkSession)
-        kept = self._rows.join(F.broadcast(keys) if few else keys.hint("shuffle_hash"), "key", "left_anti")
-        return kept.drop("key").toDF(*self._names)
+        """The documents as they came in, less those with these keys. As little text as possible is shuffled."""
+        return without_keys(self._rows, keys.select("key")).drop("key").toDF(*self._names)
