@@ -1,7 +1,7 @@
 """The formats of personal data: how each is found and validated, and how it maps to and from a row of digits.
 
 A valid value corresponds to exactly one row of digits, each below its own radix, and every such row to a valid value
-of the same shape. Permuting the rows therefore permutes the valid values, with no retries.
+of the same shape. Permuting the rows therefore permutes the valid values.
 """
 
 import string
@@ -17,13 +17,42 @@ from seatwise.llm.corpus import let
 FIRST_DAY, LAST_DAY = date(1900, 1, 1), date(2099, 12, 31)
 # The factors of the 73,049 days from the first to the last.
 DAY_RADICES = (17, 4297)
-# Each way to write a date: its regular expression and its Spark pattern.
-DATE_STYLES = {
-    r"\d{4}-\d\d-\d\d": "yyyy-MM-dd",
-    r"\d{4}/\d\d/\d\d": "yyyy/MM/dd",
-    r"\d\d/\d\d/\d{4}": "MM/dd/yyyy",
-    r"\d\d\.\d\d\.\d{4}": "dd.MM.yyyy",
+MONTHS = (
+    "January", "February", "March", "April", "May", "June",
+    "July", "August", "September", "October", "November", "December",
+)
+_MONTH = f"({'|'.join(MONTHS)})"
+# Each way to write a date: its Spark pattern, its regular expression, and the lowest day of the month that it is read
+# for. Between slashes the day is taken to come first only if it cannot be a month.
+DATE_STYLES = (
+    ("yyyy-MM-dd", r"(\d{4})-(\d\d)-(\d\d)", 1),
+    ("yyyy/MM/dd", r"(\d{4})/(\d\d)/(\d\d)", 1),
+    ("dd/MM/yyyy", r"(1[3-9]|[23]\d)/(\d\d)/(\d{4})", 13),
+    ("MM/dd/yyyy", r"(\d\d)/(\d\d)/(\d{4})", 1),
+    ("dd.MM.yyyy", r"(\d\d)\.(\d\d)\.(\d{4})", 1),
+    ("d MMMM yyyy", rf"([1-9]\d?) {_MONTH} (\d{{4}})", 1),
+    ("MMMM d, yyyy", rf"{_MONTH} ([1-9]\d?), (\d{{4}})", 1),
+)
+# Three days in five are past the 12th, so a walk of this many steps fails to reach one less than once in 10^25.
+LONGEST_WALK = 64
+# By the length of their IBAN: countries whose account numbers may hold letters (ISO 13616).
+LETTERED_IBANS = {
+    18: "MK NL",
+    20: "KZ LU",
+    21: "CH LI LV",
+    22: "BG BH GB GE IE",
+    23: "GI IQ",
+    24: "AD MD PK RO SA VG",
+    26: "TR",
+    27: "FR GR IT MC SM",
+    28: "AL AZ BY CY DO GT LB SV",
+    29: "BR PS QA UA",
+    30: "JO KW MU",
+    31: "MT SC",
+    32: "LC",
 }
+ALPHANUMERIC = (string.digits, string.ascii_lowercase, string.ascii_uppercase)
+HEXADECIMAL = (string.digits, "abcdef", "ABCDEF")
 
 # Maps an array of digits and an array of their radices to the permuted digits.
 Permutation = Callable[[Column, Column], Column]
@@ -40,16 +69,8 @@ class Format:
 
 def _email(value: Column, permute: Permutation) -> Column:
     """Before the @, letters become letters of the same case and digits become digits. The domain stays."""
-
-    def alphabet(symbol: Column) -> Column:
-        options = (string.digits, string.ascii_lowercase, string.ascii_uppercase)
-        return F.coalesce(*[F.when(symbol.between(option[0], option[-1]), option) for option in options], symbol)
-
-    symbols = F.split(F.substring_index(value, "@", 1), "")
-    places = F.transform(symbols, lambda symbol: F.position(symbol, alphabet(symbol)) - 1)
-    moved = permute(places, F.transform(symbols, lambda symbol: F.length(alphabet(symbol))))
-    name = F.zip_with(symbols, moved, lambda symbol, place: F.substring(alphabet(symbol), place + 1, 1))
-    return F.concat(F.array_join(name, ""), F.lit("@"), F.substring_index(value, "@", -1))
+    name = _permuted_symbols(F.substring_index(value, "@", 1), ALPHANUMERIC, permute)
+    return F.concat(name, F.lit("@"), F.substring_index(value, "@", -1))
 
 
 def _card(value: Column, permute: Permutation) -> Column:
@@ -70,13 +91,15 @@ def _iban(value: Column, permute: Permutation) -> Column:
     """The country stays, and the two check digits are worked out anew by the rule of ISO 7064, modulo 97."""
 
     def completed(account: Column) -> Column:
-        country = [F.conv(F.substring(value, place, 1), 36, 10) for place in (1, 2)]
-        remainder = F.concat(account, *country, F.lit("00")).cast("decimal(38, 0)") % 97
-        return F.format_string("%02d%s", 98 - remainder.cast("int"), account)
+        symbols = F.split(F.concat(account, country, F.lit("00")), "")
+        numbers = F.array_join(F.transform(symbols, lambda symbol: F.conv(symbol, 36, 10)), "")
+        remainder = F.aggregate(_singly(numbers), F.lit(0), lambda so_far, digit: (so_far * 10 + digit) % 97)
+        return F.format_string("%s%02d%s", country, 98 - remainder, account)
 
-    account = F.substr(_digits(value), F.lit(3))
-    valid = completed(account) == _digits(value)
-    return F.when(valid, _refilled(value, let(_permuted_after(account, 0, permute), completed)))
+    compact, country = F.replace(value, F.lit(" ")), F.substring(value, 1, 2)
+    account = F.substr(compact, F.lit(5))
+    moved = let(_permuted_symbols(account, ALPHANUMERIC, permute), completed)
+    return F.when(completed(account) == compact, _refilled(value, moved, r"\w"))
 
 
 def _social_security(value: Column, permute: Permutation) -> Column:
@@ -122,20 +145,40 @@ def _ip_address(value: Column, permute: Permutation) -> Column:
     return F.when(valid, F.array_join(moved, "."))
 
 
-def _date(style: str) -> Callable[[Column, Permutation], Column]:
-    def rewrite(value: Column, permute: Permutation) -> Column:
-        """A real day becomes a real day, and the same one in every style."""
+def _ipv6_address(value: Column, permute: Permutation) -> Column:
+    """A public address of eight groups, or of fewer around one ``::``. The first group, which names no host, stays."""
+    moved = _permuted_symbols(F.substr(value, F.lit(5)), HEXADECIMAL, permute)
+    return F.when(F.regexp_count(value, F.lit(":")) <= 7, F.concat(F.substring(value, 1, 4), moved))
+
 
-        def written(new: Column) -> Column:
-            return F.date_format(F.date_add(F.lit(FIRST_DAY), new[0] * radix + new[1]), style)
+def _mac_address(value: Column, permute: Permutation) -> Column:
+    """Six pairs, all between colons or all between hyphens."""
+    return F.when(value.contains(":") != value.contains("-"), _permuted_symbols(value, HEXADECIMAL, permute))
 
-        fields = [F.substring(value, style.index(field) + 1, len(field)) for field in ("yyyy", "MM", "dd")]
-        day = F.concat_ws("-", *fields).try_cast("date")
-        number, radix = F.datediff(day, F.lit(FIRST_DAY)), DAY_RADICES[1]
-        moved = permute(F.array(F.floor(number / radix).cast("int"), number % radix), F.lit(list(DAY_RADICES)))
-        return F.when(day.between(FIRST_DAY, LAST_DAY), let(moved, written))
 
-    return rewrite
+def _date(style: str, pattern: str, lowest_day: int) -> Format:
+    """A real day becomes a real day, and the same one in every style that is read for it.
+
+    A day that the style would misread is permuted again until it fits, which is still a permutation of the days
+    that fit (cycle walking; Black and Rogaway, 2002).
+    """
+
+    def rewrite(value: Column, permute: Permutation) -> Column:
+        def walked(at: Column, step: Column) -> Column:
+            number, radix = F.datediff(at, F.lit(FIRST_DAY)), DAY_RADICES[1]
+            moved = permute(F.array(F.floor(number / radix).cast("int"), number % radix), F.lit(list(DAY_RADICES)))
+            following = let(moved, lambda new: F.date_add(F.lit(FIRST_DAY), new[0] * radix + new[1]))
+            return F.when((step == 1) | (F.dayofmonth(at) < lowest_day), following).otherwise(at)
+
+        in_order = sorted("yMd", key=style.index)
+        year, month, of_month = (F.regexp_extract(value, pattern, in_order.index(field) + 1) for field in "yMd")
+        if "MMMM" in style:
+            month = F.find_in_set(month, F.lit(",".join(MONTHS)))
+        day = F.concat_ws("-", year, month, of_month).try_cast("date")
+        steps = F.sequence(F.lit(1), F.lit(LONGEST_WALK if lowest_day > 1 else 1))
+        return F.when(day.between(FIRST_DAY, LAST_DAY), F.date_format(F.aggregate(steps, day, walked), style))
+
+    return Format("date", pattern, rewrite)
 
 
 def _digits(value: Column) -> Column:
@@ -152,20 +195,41 @@ def _permuted_after(digits: Column, kept: int, permute: Permutation) -> Column:
     return F.concat(F.substring(digits, 1, kept), F.array_join(moved.cast("array<string>"), ""))
 
 
-def _refilled(value: Column, digits: Column) -> Column:
-    """The value with these digits in the places of its own."""
-    pieces = F.zip_with(F.split(value, r"\d"), F.split(digits, ""), lambda gap, digit: F.concat_ws("", gap, digit))
+def _permuted_symbols(text: Column, alphabets: tuple[str, ...], permute: Permutation) -> Column:
+    """Each symbol becomes one of its own alphabet. A symbol that is in none of them stays."""
+
+    def alphabet(symbol: Column) -> Column:
+        return F.coalesce(*[F.when(symbol.between(option[0], option[-1]), option) for option in alphabets], symbol)
+
+    symbols = F.split(text, "")
+    places = F.transform(symbols, lambda symbol: F.position(symbol, alphabet(symbol)) - 1)
+    moved = permute(places, F.transform(symbols, lambda symbol: F.length(alphabet(symbol))))
+    return F.array_join(F.zip_with(symbols, moved, lambda old, place: F.substring(alphabet(old), place + 1, 1)), "")
+
+
+def _refilled(value: Column, symbols: Column, place: str = r"\d") -> Column:
+    """The value with these symbols in the places of its digits, or of what else ``place`` matches."""
+    pieces = F.zip_with(F.split(value, place), F.split(symbols, ""), lambda gap, symbol: F.concat_ws("", gap, symbol))
     return F.array_join(pieces, "")
 
 
+_IBAN = "|".join(
+    [rf"(?:{codes.replace(' ', '|')})\d\d(?: ?[A-Z\d]){{{length - 4}}}" for length, codes in LETTERED_IBANS.items()]
+    + [r"[A-Z]{2}\d\d(?:\d{11,28}|(?: \d{4}){3,6}(?: \d{1,3})?)"]
+)
+_HEX = "[0-9A-Fa-f]"
+_GROUP = f"(?::{_HEX}{{1,4}})"
+
 # Where several formats match at one place, the first applies.
 FORMATS = (
     Format("email", r"[A-Za-z0-9][\w.%+-]{0,63}+@(?:[A-Za-z0-9-]{1,63}\.){1,8}[A-Za-z]{2,24}", _email),
-    Format("iban", r"[A-Z]{2}\d\d(?:\d{11,28}|(?: \d{4}){3,6}(?: \d{1,3})?)", _iban),
+    Format("iban", rf"(?=[A-Z]{{2}}\d)(?:{_IBAN})", _iban),
+    Format("ipv6", f"[23]{_HEX}{{3}}(?:{_GROUP}{{7}}|{_GROUP}{{0,5}}:{_GROUP}{{1,6}})", _ipv6_address),
+    Format("mac", rf"(?=..[:-])(?=[A-Fa-f:-]{{0,16}}\d){_HEX}{{2}}(?:[:-]{_HEX}{{2}}){{5}}", _mac_address),
     Format("phone", r"(?:\+?1[ .-]?)?(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}|\+1\d{10}", _north_american_phone),
     Format("phone", r"\+[2-9](?:[ .-]?\d){8,14}", _international_phone),
     Format("card", r"\d{13,19}|\d{4}(?: \d{4}){3}|\d{4}(?:-\d{4}){3}|\d{4}[ -]\d{6}[ -]\d{5}", _card),
     Format("ssn", r"\d{3}-\d\d-\d{4}", _social_security),
     Format("ipv4", r"\d{1,3}(?:\.\d{1,3}){3}", _ip_address),
-    *(Format("date", pattern, _date(style)) for pattern, style in DATE_STYLES.items()),
+    *(_date(*style) for style in DATE_STYLES),
 )

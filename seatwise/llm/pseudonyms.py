@@ -1,7 +1,7 @@
 """Format-preserving pseudonyms for personal data, by a keyed Feistel network.
 
-Card, bank account, social security and phone numbers, IPv4 addresses, dates and the names in e-mail addresses are each
-replaced by another valid value of the same shape. The replacement is a permutation that depends only on the key. So
+Card, bank account, social security and phone numbers, IP and MAC addresses, dates and the names in e-mail addresses are
+each replaced by another valid value of the same format. The replacement is a permutation that only the key decides. So
 equal values stay equal across documents and runs, different values stay different, and no table of values is kept or
 shuffled. Whoever holds the key can undo it. The key is part of the query plan: guard Spark's logs as you guard the key.
 """
@@ -28,9 +28,9 @@ _CANDIDATE = f"{_BEFORE}(?:{'|'.join(form.pattern for form in FORMATS)}){_AFTER}
 def pseudonymize(docs: DataFrame, key: str, kinds: Collection[str] = KINDS, *, text_col: str = "text") -> DataFrame:
     """Rewrite the texts, and add ``replacements``: the ``kind`` and new ``value`` of each change, in order.
 
-    A text keeps its length, and all else in it stays, also look-alikes that fail their check digit or range. A null
-    text stays null; it and an empty one have no replacements. Each row is rewritten alone and whole, without a shuffle,
-    so repeated rows agree. An empty table stays empty.
+    A value keeps its length, unless it names a month. All else in a text stays, also look-alikes that fail their check
+    digit or range. A null text stays null; it and an empty one have no replacements. Each row is rewritten alone and
+    whole, without a shuffle, so repeated rows agree. Other columns pass through, and an empty table stays empty.
     """
     return _rewritten(docs, key, kinds, text_col, direction=1)
 
