@@ -25,6 +25,8 @@ END_OF_TIME = (1 << 63) - 1
 
 # Optional scheme and user, then the host, an optional port, and the path up to any query or fragment.
 _URL = r"^\s*(?:[a-z][a-z0-9+.-]*+://|//)?+(?:[^/?#]*@)?(\[[0-9a-f:.]+\]|[^/?#:\s]*)(?::\d*)?(/[^?#\s]*)?"
+# The escapes that stand for a letter, a digit or one of "-._~", and so mean nothing else (RFC 3986, section 2.3).
+_UNRESERVED = r"2[de]|3\d|[46][1-9a-f]|[57][0-9a]|5f|7e"
 
 
 def validity_intervals(entries: DataFrame) -> DataFrame:
@@ -61,9 +63,9 @@ def judge_captures(
     """Add ``blocked``, and the ``pattern``, ``reason``, ``valid_from`` and ``valid_to`` of the entry that decided.
 
     Of the entries in force, the one with the longest host decides, then the one with the longest path. Case, scheme,
-    user, port, query and fragment do not matter. A capture that no entry covers is not blocked, nor is one whose URL
-    is null or has no host. A capture without a time is judged by the list's final state. Every row comes back once,
-    repeated ones too; an empty list blocks nothing.
+    user, port, query, fragment, needless escapes and detours over ``..`` do not matter. A capture that no entry covers
+    is not blocked, nor is one whose URL is null or has no host. A capture without a time is judged by the list's final
+    state. Every row comes back once with its other columns, repeated rows too; an empty list blocks nothing.
     """
     intervals = materialize_table(validity_intervals(entries))
     listed = intervals.select(_address(F.col("pattern")).alias("at"))
@@ -122,9 +124,30 @@ def _in_force(visits: DataFrame, intervals: DataFrame) -> DataFrame:
 
 def _address(url: Column) -> Column:
     """The ``labels`` of a URL's host and the ``segments`` of its path."""
-    host, path = (F.regexp_extract(F.lower(F.coalesce(url.cast("string"), F.lit(""))), _URL, part) for part in (1, 2))
-    labels, segments = F.array_remove(F.split(host, r"\."), ""), F.array_remove(F.split(path, "/"), "")
-    return F.struct(labels.alias("labels"), segments.alias("segments"))
+
+    def parts(plain: Column) -> Column:
+        host, path = (F.regexp_extract(plain, _URL, part) for part in (1, 2))
+        labels, steps = F.array_remove(F.split(host, r"\."), ""), F.array_remove(F.split(path, "/"), "")
+        return F.struct(labels.alias("labels"), let(F.array_remove(steps, "."), _without_detours).alias("segments"))
+
+    return let(_unescaped(F.lower(F.coalesce(url.cast("string"), F.lit("")))), parts)
+
+
+def _unescaped(url: Column) -> Column:
+    """Decode the needless escapes. Plus and other percent signs are escaped first, so that decoding restores them."""
+    guarded = F.replace(F.regexp_replace(url, f"%(?!{_UNRESERVED})", "%25"), F.lit("+"), F.lit("%2b"))
+    return F.when(url.contains("%"), F.lower(F.url_decode(guarded))).otherwise(url)
+
+
+def _without_detours(steps: Column) -> Column:
+    """The segments that remain when each ``..`` takes back the one before it."""
+
+    def walked(above: Column, step: Column) -> Column:
+        parent = F.slice(above, 1, F.greatest(F.size(above) - 1, F.lit(0)))
+        return F.when(step == "..", parent).otherwise(F.array_append(above, step))
+
+    direct = F.aggregate(steps, F.array().cast("array<string>"), walked)
+    return F.when(F.array_contains(steps, ".."), direct).otherwise(steps)
 
 
 def _spelled(labels: Column, segments: Column) -> Column:

@@ -82,6 +82,16 @@ def test_odd_captures(spark):
     assert {row.reason for row in found} == {"spam", None}
 
 
+def test_another_spelling_of_a_listed_address_does_not_escape_the_list(spark):
+    entries = frame(spark, [("a.example/~bad", "block", None, None), ("a.example/c+%2B", "block", None, None)], ENTRIES)
+    blocked = ["%41.example/%7E%62ad", "a.example/ok/../~bad/x", "a.example/../.././~bad", "a.example/x/%2e%2E/~bad"]
+    blocked += ["a.example/%63+%2b/100%", "a.example/~bad/%zz%é"]
+    free = ["a.example/~bad/..", "a.example/~bad%2Fx", "a.example/%257Ebad", "a.example/c++", "a.example/ok/..~bad"]
+    captures = frame(spark, [(f"http://{url}", day(1)) for url in blocked + free], CAPTURES)
+    found = judge_captures(captures, entries).select("url", "blocked")
+    assert_same_rows(found, [(f"http://{url}", url in blocked) for url in blocked + free])
+
+
 def test_empty_tables(spark):
     captures, entries = frame(spark, [("a.example", day(1))], CAPTURES), frame(spark, [], ENTRIES)
     assert_same_rows(judge_captures(captures, entries).select("blocked"), [(False,)])
