@@ -9,12 +9,14 @@ are then equal. Of equal texts the one with the most characters before normalizi
 smallest id, null last. A repeated row is a duplicate like any other, and exactly one row of each group stays.
 """
 
+import string
 from collections.abc import Callable, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from seatwise.llm.corpus import BLANKS, Corpus
+from seatwise.llm.corpus import Corpus
 from seatwise.operators.columns import quoted
 from seatwise.operators.skew import join_summaries, sieve
 from seatwise.workspace import materialize_table
@@ -25,8 +27,8 @@ Normalizer = Callable[[Column], Column]
 
 
 def without_blanks(text: Column) -> Column:
-    """The text less its spaces, tabs and line breaks."""
-    return F.regexp_replace(text, BLANKS, "")
+    """The text less its spaces, tabs and line breaks. Unlike a pattern, ``replace`` need not decode the bytes."""
+    return reduce(F.replace, map(F.lit, string.whitespace), text)
 
 
 def exact_duplicates(
@@ -40,11 +42,13 @@ def exact_duplicates(
     """One row per input row: its ``doc_id``, the ``keep_id`` of the row that stays, ``group_size`` and ``kept``.
 
     A null text counts as empty, a tie goes to the smallest id, and of repeated rows only one is ``kept``. Other
-    columns are ignored, and an empty table gives no rows. ``details`` are further columns to derive from ``text``.
+    columns are ignored, and an empty table gives no rows. ``details`` are further columns, which the first pass derives
+    from ``text`` or from its normalized form ``content``.
     """
     corpus = Corpus(docs, id_col, text_col)
-    described = corpus.texts.select("key", *details)
-    report = described.join(_copies(corpus, normalize), "key", "left").selectExpr(
+    profiles = _profiles(corpus, normalize, details)
+    described = profiles.select("key", *(["details.*"] if details else []))
+    report = described.join(_copies(corpus, profiles, normalize), "key", "left").selectExpr(
         "key",
         "coalesce(keeper, key) AS keep_id",
         "coalesce(group_size, 1) AS group_size",
@@ -59,23 +63,27 @@ def drop_exact_duplicates(
 ) -> DataFrame:
     """The rows that ``exact_duplicates`` keeps, with all their columns unchanged."""
     corpus = Corpus(docs, id_col, text_col)
-    return corpus.without(_copies(corpus, normalize).where("key != keeper"))
+    return corpus.without(_copies(corpus, _profiles(corpus, normalize), normalize).where("key != keeper"))
 
 
-def _copies(corpus: Corpus, normalize: Normalizer) -> DataFrame:
-    """``key``, ``keeper`` and ``group_size`` of every document whose text occurs more than once."""
-    content = normalize(F.col("text")).alias("content")
-    profiles = materialize_table(
-        corpus.texts.select("key", content).select(
+def _profiles(corpus: Corpus, normalize: Normalizer, details: Sequence[Column] = ()) -> DataFrame:
+    """Each document's ``key``, the ``length`` and ``prefix`` hash of its content, and a struct of any ``details``."""
+    return materialize_table(
+        corpus.texts.withColumn("content", normalize(F.col("text"))).select(
             "key",
             F.octet_length("content").alias("length"),
             F.xxhash64(F.substring("content", 1, PREFIX_CHARS)).alias("prefix"),
+            *([F.struct(*details).alias("details")] if details else []),
         )
     )
-    survivors = _not_alone(_not_alone(profiles, ["length"]), ["length", "prefix"])
+
+
+def _copies(corpus: Corpus, profiles: DataFrame, normalize: Normalizer) -> DataFrame:
+    """``key``, ``keeper`` and ``group_size`` of every document whose text occurs more than once."""
+    survivors = _not_alone(_not_alone(profiles.drop("details"), ["length"]), ["length", "prefix"])
     hashed = materialize_table(
         sieve(corpus.texts, survivors, ["key"]).select(
-            "key", F.length("text").alias("n_chars"), F.unhex(F.sha2(content, 256)).alias("digest")
+            "key", F.length("text").alias("n_chars"), F.unhex(F.sha2(normalize(F.col("text")), 256)).alias("digest")
         )
     )
     groups = hashed.groupBy("digest").agg(

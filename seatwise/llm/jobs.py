@@ -4,8 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from seatwise.llm.chat import render_examples, rotate_perspectives
-from seatwise.llm.corpus import text_or_empty
-from seatwise.llm.exact_dedup import exact_duplicates, without_blanks
+from seatwise.llm.exact_dedup import exact_duplicates
 from seatwise.llm.language import identify_languages, train_language_model
 from seatwise.llm.minhash import MinHashRule
 from seatwise.llm.mixing import mix_sources
@@ -62,7 +61,7 @@ def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def exact_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group the documents that differ only in white space, mark the one that stays, and give each text's digest."""
-    digest = F.sha2(without_blanks(text_or_empty("text")), 256).alias("text_sha256")
+    digest = F.sha2("content", 256).alias("text_sha256")
     return exact_duplicates(read_corpus_table(spark, data_dir), details=[digest])
 
 
