@@ -4,8 +4,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from seatwise.operators.joins import join_on
-from seatwise.operators.ordering import largest_group
+from seatwise.operators.ordering import max_group_rows
 from seatwise.operators.quantiles import QUARTILES, summarize_counts
+from seatwise.workspace import materialize_table
 
 # The code comes first because Spark sorts fastest when the first key tells most rows apart.
 ROUTE_HOUR = ("route_code", "hr", "phase")
@@ -20,14 +21,20 @@ DISTINCT_SKETCH_BITS = 14
 def summarize_hours(accepted: DataFrame) -> DataFrame:
     """Count, mean and exact quartiles per route and hour, in the layout of ``hourly_stats``.
 
-    ``accepted`` should be stored, as a few of its columns are read at a time. Equal headways are counted before the
-    shuffle. Labels are gathered apart, because the minimum of a text would make Spark sort in every aggregation.
+    ``accepted`` should be stored, as a few of its columns are read at a time. Labels are gathered first, because the
+    minimum of a text would make Spark sort in every aggregation. That pass also counts each route's departures. If a
+    route has too many for one task, equal headways are counted before they are ranked; otherwise that shuffle is saved.
     """
     route = ["route_code", "phase"]
-    counts = accepted.groupBy(*ROUTE_HOUR, "headway").count()
-    hours = summarize_counts(counts, ROUTE_HOUR, "headway", QUARTILES, largest_group(accepted, ROUTE_HOUR))
-    spellings = accepted.select(*route, *ROUTE_LABELS).distinct()
-    labels = spellings.groupBy(*route).agg(*[F.min(label).alias(label) for label in ROUTE_LABELS])
+    spellings = accepted.groupBy(*route, *ROUTE_LABELS).count()
+    firsts = [F.min(label).alias(label) for label in ROUTE_LABELS]
+    labels = materialize_table(spellings.groupBy(*route).agg(F.sum("count").alias("n_departures"), *firsts))
+    busiest = labels.agg(F.max("n_departures")).first()[0] or 0
+    if busiest > max_group_rows(accepted.sparkSession):
+        counts = accepted.groupBy(*ROUTE_HOUR, "headway").count()
+    else:
+        counts = accepted.select(*ROUTE_HOUR, "headway", F.lit(1).alias("count"))
+    hours = summarize_counts(counts, ROUTE_HOUR, "headway", QUARTILES, busiest)
     return join_on(hours, labels, route).selectExpr(
         "phase", "park_name", "stage", "route_code", "route_name", "hr", "n", "mean", "p75 - p25 AS iqr", *QUARTILES
     )
