@@ -20,7 +20,7 @@ from seatwise.operators.joins import join_on, restrict
 from seatwise.operators.ordering import max_group_rows
 from seatwise.operators.skew import join_summaries
 from seatwise.sources.folders import discard_at_exit
-from seatwise.workspace import materialize_table, new_folder
+from seatwise.workspace import materialize_compact, materialize_table, new_folder
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -32,7 +32,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     """
     edges = links.toDF("a", "b").where("a != b").selectExpr("greatest(a, b) AS high", "least(a, b) AS low")
     while True:
-        edges = materialize_table(edges)
+        edges = materialize_compact(edges)
         n_parcels = _parcels_for(edges)
         edges = _merged_locally(edges, n_parcels)
         if n_parcels == 1 or _is_stars(edges):

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from seatwise.operators.columns import named
 from seatwise.operators.joins import join_on
-from seatwise.workspace import materialize_table
+from seatwise.workspace import materialize_compact, materialize_table
 
 MAX_BROADCAST_ROWS_SETTING = "spark.seatwise.maxBroadcastRows"
 DEFAULT_MAX_BROADCAST_ROWS = 100_000
@@ -29,7 +29,7 @@ def join_summaries(
     ``summaries`` has one row per key, and its column ``size`` counts the group's rows. Few summaries are simply
     broadcast; more are joined as by ``join_many_summaries``.
     """
-    summaries = materialize_table(summaries)
+    summaries = materialize_compact(summaries)
     if summaries.count() <= max_broadcast_rows(rows.sparkSession):
         return join_on(rows, F.broadcast(summaries), keys, how)
     return _scattering_join(rows, summaries, keys, size, salt, how)
@@ -41,7 +41,7 @@ def join_many_summaries(rows: DataFrame, summaries: DataFrame, keys: Sequence[st
     Only the summaries of groups that hold more than one n-th of all rows are broadcast, and there are fewer than n of
     them. Their rows then cross the shuffle scattered by ``salt``, a column that varies within a group.
     """
-    return _scattering_join(rows, materialize_table(summaries), keys, size, salt, "inner")
+    return _scattering_join(rows, materialize_compact(summaries), keys, size, salt, "inner")
 
 
 def _scattering_join(

@@ -15,6 +15,9 @@ from seatwise.sources.folders import discard_at_exit
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 MAX_CONCURRENT_ACTIONS = 8
+INPUT_BYTES_PER_FILE = 16 << 20
+# Gathering rows into fewer files takes a shuffle, which pays only if each file replaces at least this many.
+MIN_FILES_MERGED = 4
 
 Action = Callable[[], Any]
 
@@ -59,6 +62,27 @@ def materialize_table(df: DataFrame) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def materialize_compact(df: DataFrame) -> DataFrame:
+    """``materialize_table`` for the result of a shuffle that is not much larger than its inputs. Row order is lost.
+
+    Shuffle partitions are set for a job's largest table. A small one would become that many tiny files, each to be
+    committed once and opened by every later step. So its rows are gathered into as many files as its inputs warrant,
+    and at least one per core. A large table, or one of unknown size, is written as it is.
+    """
+    spark = df.sparkSession
+    most_files = int(spark.conf.get("spark.sql.shuffle.partitions")) // MIN_FILES_MERGED
+    n_files = spark.sparkContext.defaultParallelism
+    if n_files <= most_files:
+        n_files = max(n_files, _input_bytes(df) // INPUT_BYTES_PER_FILE + 1)
+    return materialize_table(df.repartition(n_files) if n_files <= most_files else df)
+
+
+def _input_bytes(df: DataFrame) -> int:
+    """The size of all that ``df`` reads. Spark's estimate for ``df`` itself multiplies the sides of every join."""
+    inputs = df._jdf.queryExecution().optimizedPlan().collectLeaves()
+    return sum(int(inputs.apply(number).stats().sizeInBytes()) for number in range(inputs.size()))
+
+
 def task_count(spark: SparkSession) -> int:
     """Enough tasks to occupy all cores. A cluster may still gain executors, so there shuffle partitions count too."""
     cores = spark.sparkContext.defaultParallelism
