@@ -21,7 +21,7 @@ from seatwise.llm.corpus import Corpus
 from seatwise.llm.minhash import MinHashRule
 from seatwise.operators.graphs import connected_components
 from seatwise.operators.skew import join_many_summaries, join_summaries, sieve
-from seatwise.workspace import materialize_table
+from seatwise.workspace import materialize_compact, materialize_table
 
 # A large star, and the holders of a frequent shingle, are dealt into lanes of about this many documents.
 STAR_LANE_ROWS = 64
@@ -53,15 +53,15 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """The rows that ``near_duplicates`` keeps, with all their columns unchanged."""
     corpus = Corpus(docs, id_col, text_col)
-    return corpus.without(_components(corpus.texts, _sketches(corpus.texts, rule), rule).where("key != component"))
+    return corpus.without(_components(corpus.texts, _sketches(corpus.texts, rule), rule))
 
 
 def _components(texts: DataFrame, sketches: DataFrame, rule: MinHashRule) -> DataFrame:
-    """The ``key`` and ``component`` of every document that is linked with another."""
-    edges = materialize_table(_star_edges(sketches, rule))
+    """The ``key`` and ``component`` of every document from which links lead to a smaller key."""
+    edges = materialize_compact(_star_edges(sketches, rule))
     texts = materialize_table(sieve(texts, _ends(edges), ["key"]))
     components = _closed(_confirmed(edges.where("fits"), texts, rule))
-    unsettled = materialize_table(_unsettled(edges, components))
+    unsettled = materialize_compact(_unsettled(edges, components))
     if unsettled.isEmpty():
         return components
     return _completed(components, _prefixes(unsettled, texts, rule), texts, rule)
@@ -121,7 +121,7 @@ def _confirmed(edges: DataFrame, texts: DataFrame, rule: MinHashRule) -> DataFra
 
 def _unsettled(edges: DataFrame, components: DataFrame) -> DataFrame:
     """The ``key`` and ``component`` of the documents in stars that span several components."""
-    seats = materialize_table(_labelled(_ends(edges).distinct(), components))
+    seats = materialize_compact(_labelled(_ends(edges).distinct(), components))
     stars = seats.groupBy("centre").agg(
         F.count("*").alias("crowd"), F.expr("min(component) != max(component)").alias("divided")
     )
@@ -144,7 +144,7 @@ def _prefixes(documents: DataFrame, texts: DataFrame, rule: MinHashRule) -> Data
 
     with_text = sieve(texts, documents, ["key"]).join(documents.hint("shuffle_hash"), "key")
     sets = with_text.mapInArrow(shingle, "key long, component long, shingles array<long>")
-    holdings = materialize_table(sets).selectExpr(
+    holdings = materialize_compact(sets).selectExpr(
         "* EXCEPT (shingles)", "bigint(size(shingles)) AS size", "explode(shingles) AS shingle"
     )
     frequencies = holdings.groupBy("shingle").agg(
@@ -153,7 +153,7 @@ def _prefixes(documents: DataFrame, texts: DataFrame, rule: MinHashRule) -> Data
     shared = join_many_summaries(holdings, frequencies.where("shared"), ["shingle"], "holders", "key")
     reach = F.row_number().over(Window.partitionBy("key").orderBy(F.desc("holders"), "shingle")).cast("long")
     needed, out_of = rule.ratio
-    return materialize_table(
+    return materialize_compact(
         shared.select("key", "size", "shingle", reach.alias("reach"))
         .where(f"reach * {out_of} >= size * {needed}")
         .withColumn("leads", F.expr(f"reach * {needed + out_of} >= size * {2 * needed}"))
@@ -175,7 +175,7 @@ def _completed(components: DataFrame, prefixes: DataFrame, texts: DataFrame, rul
         if partners is None:
             break
         done = max(done * PARTNERS_PER_PASS, done + (1 - done) * PARTNERS_PER_PASS / partners)
-        edges = materialize_table(_prefix_edges(entries, F.col("turn") < done, rule))
+        edges = materialize_compact(_prefix_edges(entries, F.col("turn") < done, rule))
         if not edges.isEmpty():
             components = _closed(components.union(_confirmed(edges, sieve(texts, _ends(edges), ["key"]), rule)))
     return components
@@ -229,7 +229,8 @@ def _ends(edges: DataFrame) -> DataFrame:
 
 
 def _closed(links: DataFrame) -> DataFrame:
-    return connected_components(links).toDF("key", "component")
+    """A component's first document labels itself anyway, and listing it would cost a shuffle at every use."""
+    return connected_components(links).toDF("key", "component").where("key != component")
 
 
 def _labelled(rows: DataFrame, components: DataFrame) -> DataFrame:
