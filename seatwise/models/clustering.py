@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from seatwise.design import SEED
 from seatwise.operators.statistics import DAY_PARTS
-from seatwise.workspace import materialize, materialize_table
+from seatwise.workspace import materialize, materialize_table, scratch_scope
 
 GRID_CELLS = 32_768
 STARTS = 8
@@ -36,14 +36,16 @@ def cluster_points(points: DataFrame, group: str, axes: int, k: int, seed: int =
     points = materialize(points)
     centres = materialize(_starting_centres(_grid_summary(points, group, axes), group, k, seed))
     least_scatter = float("inf")
-    while True:
-        labelled = points.join(centres, group).withColumn("label", _nearest("centres")).drop("centres")
-        clusters = materialize_table(_describe(labelled, group, axes, k))
-        numbered = labelled.join(clusters, group).withColumn("cluster", F.expr("int(array_position(labels, label))"))
-        unsettled, scatter = _progress(numbered, group)
-        if not (unsettled and scatter < least_scatter):
-            return numbered.select(*points.columns, "cluster")
-        centres, least_scatter = clusters.select(group, "centres"), scatter
+    with scratch_scope() as scratch:
+        while True:
+            labelled = points.join(centres, group).withColumn("label", _nearest("centres")).drop("centres")
+            clusters = materialize_table(_describe(labelled, group, axes, k))
+            numbered = labelled.join(clusters, group).selectExpr("*", "int(array_position(labels, label)) AS cluster")
+            scratch.keep_only(numbered)
+            unsettled, scatter = _progress(numbered, group)
+            if not (unsettled and scatter < least_scatter):
+                return numbered.select(*points.columns, "cluster")
+            centres, least_scatter = clusters.select(group, "centres"), scatter
 
 
 def _distances(centres: str) -> Column:

@@ -20,9 +20,10 @@ from seatwise.operators.joins import join_on, restrict
 from seatwise.operators.ordering import max_group_rows
 from seatwise.operators.skew import join_summaries
 from seatwise.sources.folders import discard_at_exit
-from seatwise.workspace import materialize_compact, materialize_table, new_folder
+from seatwise.workspace import materialize_compact, materialize_table, new_folder, releasing_scratch, scratch_scope
 
 
+@releasing_scratch
 def connected_components(links: DataFrame) -> DataFrame:
     """For each ``node`` linked to another, its ``component``: the smallest node that it is connected with.
 
@@ -31,13 +32,16 @@ def connected_components(links: DataFrame) -> DataFrame:
     adding edges.
     """
     edges = links.toDF("a", "b").where("a != b").selectExpr("greatest(a, b) AS high", "least(a, b) AS low")
-    while True:
-        edges = materialize_compact(edges)
-        n_parcels = _parcels_for(edges)
-        edges = _merged_locally(edges, n_parcels)
-        if n_parcels == 1 or _is_stars(edges):
-            return edges.union(edges.select("low", "low").distinct()).toDF("node", "component")
-        edges = _small_star(materialize_table(_large_star(edges)))
+    with scratch_scope() as scratch:
+        while True:
+            edges = materialize_compact(edges)
+            scratch.keep_only(edges)
+            n_parcels = _parcels_for(edges)
+            edges = _merged_locally(edges, n_parcels)
+            scratch.keep_only(edges)
+            if n_parcels == 1 or _is_stars(edges):
+                return edges.union(edges.select("low", "low").distinct()).toDF("node", "component")
+            edges = _small_star(materialize_table(_large_star(edges)))
 
 
 def _parcels_for(edges: DataFrame) -> int:
@@ -98,6 +102,7 @@ def _merged_locally(edges: DataFrame, n_parcels: int) -> DataFrame:
     return materialize_table(ranged.coalesce(n_parcels).sortWithinPartitions("low").mapInArrow(merge, edges.schema))
 
 
+@releasing_scratch
 def steps_to_goal(edges: DataFrame) -> DataFrame:
     """For each ``node`` from which directed edges lead to a goal, the fewest ``steps`` that takes.
 
@@ -114,18 +119,21 @@ def steps_to_goal(edges: DataFrame) -> DataFrame:
     folder = new_folder(spark)
     reader = spark.read.schema("node string, steps long")
     frontier = spark.range(1, numPartitions=1).selectExpr("string(NULL) AS node", "id AS steps")
-    for number in count():
-        frontier.write.parquet(path := f"{folder}/pass={number}")
-        frontier, reached = reader.parquet(path), reader.parquet(folder)
-        if not (n_lowered := frontier.count()):
-            discard_at_exit(spark, folder)
-            return reached.where(F.isnotnull("node")).groupBy("node").agg(F.min("steps").alias("steps"))
-        ends = frontier.toDF("target", "beyond")
-        starts = join_on(restrict(edges, ends.select("target"), n_lowered), ends, ["target"])
-        offers = materialize_table(_searched(restrict(edges, starts.select("parcel").distinct(), n_parcels), starts))
-        known = restrict(reached, offers.select("node"), offers.count())
-        best = known.groupBy("node").agg(F.min("steps").alias("best"))
-        frontier = offers.join(best, "node", "left").where("best IS NULL OR steps < best").drop("best")
+    with scratch_scope() as scratch:
+        for number in count():
+            frontier.write.parquet(path := f"{folder}/pass={number}")
+            scratch.keep_only()
+            frontier, reached = reader.parquet(path), reader.parquet(folder)
+            if not (n_lowered := frontier.count()):
+                discard_at_exit(spark, folder)
+                return reached.where(F.isnotnull("node")).groupBy("node").agg(F.min("steps").alias("steps"))
+            ends = frontier.toDF("target", "beyond")
+            starts = join_on(restrict(edges, ends.select("target"), n_lowered), ends, ["target"])
+            parcels = restrict(edges, starts.select("parcel").distinct(), n_parcels)
+            offers = materialize_table(_searched(parcels, starts))
+            known = restrict(reached, offers.select("node"), offers.count())
+            best = known.groupBy("node").agg(F.min("steps").alias("best"))
+            frontier = offers.join(best, "node", "left").where("best IS NULL OR steps < best").drop("best")
 
 
 def _past_only_ways(edges: DataFrame) -> DataFrame:
@@ -139,8 +147,10 @@ def _past_only_ways(edges: DataFrame) -> DataFrame:
     ways = edges.groupBy("node").agg(F.max("target").alias("target"), F.sum("length").alias("length"))
     ways = materialize_table(ways.where("length = 1"))
     longest = ways.count()
-    while not join_on(ways, ways.selectExpr("node AS target"), ["target"], "left_semi").isEmpty():
-        ways = materialize_table(onward(ways).where(f"NOT node <=> target AND length <= {longest}"))
+    with scratch_scope() as scratch:
+        while not join_on(ways, ways.selectExpr("node AS target"), ["target"], "left_semi").isEmpty():
+            ways = materialize_table(onward(ways).where(f"NOT node <=> target AND length <= {longest}"))
+            scratch.keep_only(ways)
     return onward(edges)
 
 

@@ -13,6 +13,8 @@ SUCCESS_MARKER = "_SUCCESS"
 
 # What a finished or broken write leaves behind: parts, partition folders, markers and checksums.
 _WRITTEN_BY_SPARK = re.compile(r"part-.*|\w+=.*|_SUCCESS|_temporary|__magic.*|\..*\.crc|\.spark-staging-.*")
+# The characters that Spark writes as %XX in the name of a partition folder.
+_ESCAPED_IN_PARTITIONS = re.compile(r"""[\x01-\x1f"#%'*/:=?\[\\\]^{\x7f]""")
 
 
 def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
@@ -40,6 +42,18 @@ def discard_at_exit(spark: SparkSession, scratch: str) -> None:
     files.deleteOnExit(location)
 
 
+def discard_now(spark: SparkSession, scratch: str) -> None:
+    """Bring forward a removal that ``discard_at_exit`` has booked. Any other path is left alone."""
+    files, location = _locate(spark, scratch)
+    if files.cancelDeleteOnExit(location):
+        files.delete(location, True)
+
+
+def partition_folder(column: str, value: str) -> str:
+    """The name that Spark gives to the folder of one value of a partition column."""
+    return "=".join(_ESCAPED_IN_PARTITIONS.sub(lambda found: f"%{ord(found[0]):02X}", part) for part in (column, value))
+
+
 def folder_entries(spark: SparkSession, path: str) -> list[str]:
     """The names in a folder in ascending order; none if it does not exist."""
     files, folder = _locate(spark, path)

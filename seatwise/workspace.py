@@ -1,4 +1,8 @@
-"""Shared storage for intermediate results, so that a job outlives any of its executors."""
+"""Shared storage for intermediate results, so that a job outlives any of its executors.
+
+A scratch table lasts until the application ends, unless it is stored within a ``scratch_scope``. The scope releases it
+as soon as none of the frames that are still wanted reads it, so that a loop holds only its current pass.
+"""
 
 import re
 import tempfile
@@ -6,12 +10,14 @@ import uuid
 from collections.abc import Callable, Iterator
 from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
-from typing import Any
+from contextvars import ContextVar, copy_context
+from functools import wraps
+from typing import Any, ParamSpec
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
-from seatwise.sources.folders import discard_at_exit
+from seatwise.sources.folders import discard_at_exit, discard_now
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 MAX_CONCURRENT_ACTIONS = 8
@@ -20,6 +26,59 @@ INPUT_BYTES_PER_FILE = 16 << 20
 MIN_FILES_MERGED = 4
 
 Action = Callable[[], Any]
+Arguments = ParamSpec("Arguments")
+
+
+class Scratch:
+    """The tables that were stored within one ``scratch_scope`` and have not been released."""
+
+    def __init__(self) -> None:
+        self._sessions: dict[str, SparkSession] = {}
+
+    def keep_only(self, *readers: DataFrame) -> None:
+        """Release every table of this scope that none of ``readers`` scans. Other frames over it become unusable.
+
+        Tables from outside the scope are never touched. A scan inside a subquery expression does not count.
+        """
+        if self._sessions:
+            scanned = {file.split("/")[-2] for reader in readers for file in reader.inputFiles()}
+            for path in [path for path in self._sessions if path.split("/")[-1] not in scanned]:
+                discard_now(self._sessions.pop(path), path)
+
+
+_open_scope: ContextVar[Scratch | None] = ContextVar("scratch", default=None)
+
+
+@contextmanager
+def scratch_scope() -> Iterator[Scratch]:
+    """Gather the tables that this block stores, also through the operators and the side-by-side actions that it calls.
+
+    Tables that are left at the end pass to the enclosing scope. If the block fails, all its tables are released.
+    """
+    enclosing, scratch = _open_scope.get(), Scratch()
+    token = _open_scope.set(scratch)
+    try:
+        yield scratch
+    except Exception:
+        scratch.keep_only()
+        raise
+    finally:
+        _open_scope.reset(token)
+    if enclosing is not None:
+        enclosing._sessions.update(scratch._sessions)
+
+
+def releasing_scratch(operator: Callable[Arguments, DataFrame]) -> Callable[Arguments, DataFrame]:
+    """Make an operator release, as it returns, the tables that it stored and that its result does not read."""
+
+    @wraps(operator)
+    def scoped(*arguments: Arguments.args, **options: Arguments.kwargs) -> DataFrame:
+        with scratch_scope() as scratch:
+            result = operator(*arguments, **options)
+            scratch.keep_only(result)
+        return result
+
+    return scoped
 
 
 def _is_local(spark: SparkSession) -> bool:
@@ -54,11 +113,13 @@ def materialize_table(df: DataFrame) -> DataFrame:
     """Like ``materialize``, but as a Parquet table, whose real size Spark then knows. Loops need this form.
 
     A checkpoint keeps the size that was estimated for its plan. Every self-join squares that number, so after a few
-    dozen passes it has millions of digits and planning never ends. The table lasts as long as the application.
+    dozen passes it has millions of digits and planning never ends.
     """
     path = new_folder(df.sparkSession)
     df.write.parquet(path)
     discard_at_exit(df.sparkSession, path)
+    if (scratch := _open_scope.get()) is not None:
+        scratch._sessions[path] = df.sparkSession
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
@@ -107,7 +168,7 @@ def alongside(spark: SparkSession) -> Iterator[Callable[[Action], Future]]:
     with ThreadPoolExecutor(MAX_CONCURRENT_ACTIONS) as pool:
 
         def start(action: Action) -> Future:
-            started.append(pool.submit(inheritable_thread_target(spark)(action)))
+            started.append(pool.submit(copy_context().run, inheritable_thread_target(spark)(action)))
             return started[-1]
 
         yield start
