@@ -6,9 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from seatwise.sources.folders import refuse_foreign, write_folder
+from seatwise.sources.folders import partition_folder, refuse_foreign, write_folder
 from seatwise.workspace import materialize
 
+# Spark stores both under the folder of null, so neither would be read back as it was written.
+UNSTORABLE_PHASES = ("", "__HIVE_DEFAULT_PARTITION__")
+
 
 def write_table(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Replace the table at ``path`` and return it as stored."""
@@ -21,8 +24,11 @@ def replace_phase(df: DataFrame, path: str, phase: str) -> None:
 
     The new rows are complete before the old ones go, so a failed replacement leaves the phase as it was. A dynamic
     overwrite does that, but would keep the old rows if there are no new ones; the folder is then emptied directly.
+    A phase may have any name but the empty one, such as ``2025:a`` or ``a/b``.
     """
-    rows, folder = materialize(df.where(F.col("phase") == phase)), f"{path}/phase={phase}"
+    if phase in (None, *UNSTORABLE_PHASES):
+        raise ValueError(f"{phase!r} cannot name a stored phase")
+    rows, folder = materialize(df.where(F.col("phase") == phase)), f"{path}/{partition_folder('phase', phase)}"
     if rows.isEmpty():
         write_folder(rows.drop("phase"), folder)
     else:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from seatwise import workspace
 from seatwise.sources.batch_table import BatchTable, appended, replaced, summed, upserted
-from seatwise.sources.folders import write_folder
+from seatwise.sources.folders import partition_folder, write_folder
 from seatwise.sources.parquet import read_stored, replace_phase
 from tests.support import assert_same_rows, file_stamps, frame
 
@@ -86,6 +86,26 @@ def test_replacing_a_phase_leaves_the_others_untouched(spark, tmp_path):
     assert read_stored(spark, str(tmp_path), table.schema).where("phase = 'p'").count() == 4
 
 
+@pytest.mark.parametrize("phase", ["2025:a", "a/b", "é 50%3A*"])
+def test_an_empty_replacement_clears_a_phase_whose_name_spark_escapes(spark, tmp_path, phase):
+    table = frame(spark, [(phase, "old"), ("a", "kept")], "phase string, text string")
+    for name in (phase, "a"):
+        replace_phase(table, str(tmp_path), name)
+    assert_same_rows(read_stored(spark, str(tmp_path), table.schema), table)
+    replace_phase(table.limit(0), str(tmp_path), phase)
+    assert_same_rows(read_stored(spark, str(tmp_path), table.schema), [("a", "kept")])
+    assert len(list(tmp_path.glob("phase=*"))) == 2
+
+
+def test_partition_folders_are_named_as_spark_names_them(spark, tmp_path):
+    names = ["".join(map(chr, range(start, start + 20))) for start in range(1, 140, 20)]
+    table = frame(spark, [(name, 1) for name in names], "phase string, n long")
+    table.write.parquet(str(tmp_path / "table"), partitionBy="phase")
+    assert {folder.name for folder in tmp_path.glob("table/phase*")} == {partition_folder("phase", n) for n in names}
+    with pytest.raises(ValueError, match="cannot name a stored phase"):
+        replace_phase(table, str(tmp_path / "table"), "")
+
+
 def test_a_failed_replacement_keeps_the_old_phase(spark, tmp_path):
     table = frame(spark, [("p", "old")], "phase string, text string")
     replace_phase(table, str(tmp_path), "p")
