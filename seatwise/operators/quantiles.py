@@ -11,9 +11,14 @@ QUARTILES = {"p25": 0.25, "p50": 0.5, "p75": 0.75}
 
 
 def summarize_counts(
-    counts: DataFrame, keys: Sequence[str], value: str, quantiles: Mapping[str, float], size_bound: int | None = None
+    counts: DataFrame,
+    keys: Sequence[str],
+    value: str,
+    quantiles: Mapping[str, float],
+    size_bound: int | None = None,
+    others: Sequence[Column] = (),
 ) -> DataFrame:
-    """Per group: ``n``, ``mean`` and the named quantiles.
+    """Per group: ``n``, ``mean``, the named quantiles, and any ``others``, which are aggregates of further columns.
 
     ``counts`` has one row per group and distinct ``value``, with its ``count``. Quantile q is the value
     at position (n - 1) * q, counted from 0, interpolated between neighbours. Spark's ``percentile`` gives the
@@ -30,4 +35,5 @@ def summarize_counts(
         F.max("_n").alias("n"),
         F.expr(f"try_divide(sum({value} * count), max(_n))").alias("mean"),
         *[quantile(share).alias(name) for name, share in quantiles.items()],
+        *others,
     )

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from seatwise.operators.joins import join_on
+from seatwise.design import HOURS_PER_DAY
 from seatwise.operators.ordering import max_group_rows
 from seatwise.operators.quantiles import QUARTILES, summarize_counts
 from seatwise.workspace import materialize_table
@@ -18,24 +18,28 @@ QUANTILE_SKETCH_SIZE = 1024
 DISTINCT_SKETCH_BITS = 14
 
 
-def summarize_hours(accepted: DataFrame) -> DataFrame:
+def count_headways(departures: DataFrame) -> int:
+    """About how many different headways were written down. Only that column is read, and only a sketch is shuffled."""
+    return departures.agg(F.approx_count_distinct("headway")).first()[0]
+
+
+def summarize_hours(accepted: DataFrame, n_headways: int | None = None) -> DataFrame:
     """Count, mean and exact quartiles per route and hour, in the layout of ``hourly_stats``.
 
-    ``accepted`` should be stored, as a few of its columns are read at a time. Labels are gathered first, because the
-    minimum of a text would make Spark sort in every aggregation. That pass also counts each route's departures. If a
-    route has too many for one task, equal headways are counted before they are ranked; otherwise that shuffle is saved.
+    The departures are read once, and each task reduces them to a count and the first labels per route-hour and
+    headway. Everything else follows from that table, so a busy route-hour weighs no more than its distinct headways.
+
+    ``n_headways``, from ``count_headways``, only chooses the plan. For headways in whole minutes it is small at any
+    scale, so a route fits one task and nothing is stored. Otherwise the reduced table is, and its large groups sliced.
     """
-    route = ["route_code", "phase"]
-    spellings = accepted.groupBy(*route, *ROUTE_LABELS).count()
-    firsts = [F.min(label).alias(label) for label in ROUTE_LABELS]
-    labels = materialize_table(spellings.groupBy(*route).agg(F.sum("count").alias("n_departures"), *firsts))
-    busiest = labels.agg(F.max("n_departures")).first()[0] or 0
-    if busiest > max_group_rows(accepted.sparkSession):
-        counts = accepted.groupBy(*ROUTE_HOUR, "headway").count()
-    else:
-        counts = accepted.select(*ROUTE_HOUR, "headway", F.lit(1).alias("count"))
-    hours = summarize_counts(counts, ROUTE_HOUR, "headway", QUARTILES, busiest)
-    return join_on(hours, labels, route).selectExpr(
+    route, firsts = ["route_code", "phase"], [F.min(label).alias(label) for label in ROUTE_LABELS]
+    counts = accepted.groupBy(*ROUTE_HOUR, "headway").agg(F.count("*").alias("count"), *firsts)
+    fits = n_headways is not None and n_headways * HOURS_PER_DAY <= max_group_rows(accepted.sparkSession)
+    counts = counts.repartition(*route) if fits else materialize_table(counts)
+    hours = summarize_counts(counts, [*route, "hr"], "headway", QUARTILES, n_headways, firsts)
+    # The window spans one row per hour of the day.
+    labels = {label: F.min(label).over(Window.partitionBy(*route)) for label in ROUTE_LABELS}
+    return hours.withColumns(labels).selectExpr(
         "phase", "park_name", "stage", "route_code", "route_name", "hr", "n", "mean", "p75 - p25 AS iqr", *QUARTILES
     )
 

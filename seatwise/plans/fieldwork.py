@@ -10,7 +10,7 @@ from seatwise.operators.resampling import bootstrap_intervals
 from seatwise.plans.trial import Trial
 from seatwise.sources.outputs import OutputFolder
 from seatwise.sources.tables import read_table
-from seatwise.workspace import materialize, materialize_table
+from seatwise.workspace import materialize
 
 CLEAN_COLUMNS = (
     "obs_id", "form_id", "observer_id", "phase", "park_name", "stage", "route_code", "route_name",
@@ -43,9 +43,9 @@ def hourly_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     Quartiles are exact and no outlier is removed. A route that was written down under several park, stage or route
     names gets the first of each in text order.
     """
-    accepted = _accepted(spark, data_dir, *summaries.ROUTE_LABELS)
-    needed = accepted.select(*summaries.ROUTE_HOUR, "headway", *summaries.ROUTE_LABELS)
-    return summaries.summarize_hours(materialize_table(needed))
+    raw = read_table(spark, data_dir, "departures")
+    accepted = departures.accepted_departures(raw, *summaries.ROUTE_LABELS)
+    return summaries.summarize_hours(accepted, summaries.count_headways(raw))
 
 
 def hourly_quartiles_approx(spark: SparkSession, data_dir: str) -> DataFrame:

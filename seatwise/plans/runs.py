@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from seatwise.design import FLAT, LINKED, PHASES, PILOT, SEED, TRIAL_RULE, WAVES, PricingRule, Wave
-from seatwise.operators.summaries import ROUTE_LABELS, summarize_hours
+from seatwise.operators.summaries import ROUTE_LABELS, count_headways, summarize_hours
 from seatwise.plans import delivery
 from seatwise.plans.delivery import PAYMENT_INFO, PREPARED_FILES, TREATMENT_GROUPS
 from seatwise.plans.fieldwork import store_departures
@@ -91,7 +91,7 @@ def payment_from_departures(
     accepted, rejected = store_departures(trial.table("departures"), out)
     with alongside(spark) as start:
         start(lambda: out.report(rejected.drop(*ROUTE_LABELS), "rejected_departures"))
-        hourly = out.store(summarize_hours(accepted), "hourly_stats", ["phase"])
+        hourly = out.store(summarize_hours(accepted, count_headways(accepted)), "hourly_stats", ["phase"])
         sheet = materialize(trial.using(hourly_stats=hourly).payment_sheet())
         delivery.publish_waves(sheet, out, PAYMENT_INFO)
     return sheet

@@ -69,6 +69,13 @@ def test_pricing_reads_and_deduplicates_the_raw_departures_once(plans_of):
     assert plans.count("Exchange hashpartitioning(obs_id") == 1
 
 
+def test_whole_minutes_are_summarized_from_one_reduced_table_that_is_never_stored(plans_of):
+    plans = plans_of("hourly_summary")
+    assert plans.count("AdaptiveSparkPlan") == plans.count("FileScan") == 1
+    assert plans.count("Exchange") == 3 and "Join" not in plans
+    assert re.search(r"Exchange hashpartitioning\(route_code.*headway.*\n.*partial_count.*partial_min", plans)
+
+
 def test_statistics_are_scanned_once_and_small_strata_are_not_sliced(plans_of):
     assert len(re.findall(r"FileScan parquet .*hourly_stats\.parquet", plans_of("stats_prepare"))) == 1
     assert "_slice" not in plans_of("backcheck_sample")
