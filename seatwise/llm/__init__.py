@@ -1,17 +1,20 @@
 """Operators that turn raw text into training data for language models.
 
-=================  ====================================================================
-``language``       names each text's language: first the family, then the member
-``exact_dedup``    finds equal texts by length, then prefix, then full hash
-``near_dedup``     groups similar texts by MinHash, confirmed on their full shingle sets
-``fingerprints``   sketches texts so that their overlap can be estimated and merged
-``pseudonyms``     replaces personal numbers and dates by keyed look-alikes
-``url_filter``     judges each capture by the block list as it stood at fetch time
-``mixing``         repeats and shuffles documents until sources have their target shares
-``token_counts``   keeps token totals current from batches of changes
-``packing``        packs token ids into sequences of a fixed length
-``chat``           renders a dialogue once for each of its participants
-=================  ====================================================================
+===================  ====================================================================
+``language``         names each text's language: first the family, then the member
+``exact_dedup``      finds equal texts by length, then prefix, then full hash
+``near_dedup``       groups similar texts by MinHash, confirmed on their full shingle sets
+``substring_dedup``  cuts passages that an earlier document holds
+``periodic_runs``    finds stretches in which a text repeats itself, and collapses them
+``fingerprints``     sketches texts so that their overlap can be estimated and merged
+``pseudonyms``       replaces personal numbers and dates by keyed look-alikes
+``url_filter``       judges each capture by the block list as it stood at fetch time
+``mixing``           repeats and shuffles documents until sources have their target shares
+``token_counts``     keeps token totals current from batches of changes
+``packing``          packs token ids into sequences of a fixed length
+``chat``             renders a dialogue once for each of its participants
+``whitening``        projects embeddings on their leading components, at unit variance
+===================  ====================================================================
 
 ``jobs`` applies them to the tables of a data folder. Throughout, a null text counts as empty unless stated otherwise,
 and a column that an operator adds replaces an input column of that name. No other input column is disturbed.

@@ -1,17 +1,25 @@
 """What the operators share in handling documents: telling rows apart, and reading their texts."""
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
+from itertools import pairwise
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegralType
+from pyspark.sql.pandas.types import to_arrow_type
+from pyspark.sql.types import IntegralType, StructType
 
 from seatwise.operators.columns import named
-from seatwise.operators.skew import join_summaries, without_keys
-from seatwise.workspace import materialize_table
+from seatwise.operators.skew import flag_possible, join_summaries, without_keys
+from seatwise.workspace import materialize_compact, materialize_table
 
 BLANKS = r"[\x20\x09-\x0D]+"
+BLOCK_BYTES = 8 << 20
+
+# Takes rows of a ``text`` and a ``note``, and gives for each its new text in UTF-8 and a list of findings.
+Editor = Callable[[pa.RecordBatch], Iterator[tuple[bytes, list]]]
 
 
 def text_or_empty(name: str) -> Column:
@@ -24,6 +32,14 @@ def strings(texts: pa.Array) -> Iterator[str]:
     return (str(text.as_buffer(), "utf-8", "replace") for text in texts)
 
 
+def blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The rows in their order, in blocks with about ``BLOCK_BYTES`` in the column ``text``. No text is divided."""
+    for batch in filter(len, batches):
+        ends = np.cumsum(pc.binary_length(batch["text"]).to_numpy(), dtype=np.int64)
+        for start, stop in pairwise([0, *np.flatnonzero(np.diff(ends // BLOCK_BYTES)) + 1, len(batch)]):
+            yield batch[start:stop]
+
+
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
     """``body(value)``, with ``value`` computed once. Inside array functions Spark would compute it for each element."""
     return F.transform(F.array(value), lambda bound: body(bound))[0]
@@ -67,3 +83,27 @@ class Corpus:
     def without(self, keys: DataFrame) -> DataFrame:
         """The documents as they came in, less those with these keys. As little text as possible is shuffled."""
         return without_keys(self._rows, keys.select("key")).drop("key").toDF(*self._names)
+
+    def edited(self, notes: DataFrame, editor: Editor, findings: str, finding_type: str) -> DataFrame:
+        """The documents, of which ``editor`` rewrites those whose ``key`` has a ``note``, with the column ``findings``.
+
+        The others keep their text, null included, and have no findings. A sieve spares nearly all of them the shuffle.
+        """
+        schema = StructType.fromDDL(f"text binary, findings array<{finding_type}>")
+        shape = to_arrow_type(schema)
+
+        @F.arrow_udf(schema)
+        def edit(texts: pa.Array, notes: pa.Array) -> pa.Array:
+            noted = pa.record_batch({"text": texts, "note": notes}).filter(notes.is_valid())
+            edits = (edit for block in blocks([noted]) for edit in editor(block))
+            return pa.array([next(edits) if due else (None, []) for due in notes.is_valid().to_pylist()], shape)
+
+        notes = materialize_compact(notes)
+        rows = flag_possible(self._rows, notes, ["key"], "flagged")
+        flagged = rows.where("flagged").join(notes.hint("shuffle_hash"), "key", "left")
+        both = flagged.select(*rows.columns, edit(text_or_empty(self._text), "note").alias("edit")).union(
+            rows.where("NOT flagged").select("*", F.struct(F.lit(None), F.array()).cast(schema))
+        )
+        text = F.coalesce(F.col("edit.text").cast("string"), F.col(self._text).cast("string"))
+        kept = [F.col(place).alias(name) for place, name in zip(rows.columns, self._names) if name.lower() != findings]
+        return both.withColumn(self._text, text).select(*kept, F.col("edit.findings").alias(findings))

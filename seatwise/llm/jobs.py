@@ -10,11 +10,18 @@ from seatwise.llm.minhash import MinHashRule
 from seatwise.llm.mixing import mix_sources
 from seatwise.llm.near_dedup import near_duplicates
 from seatwise.llm.packing import pack_sequences
+from seatwise.llm.periodic_runs import collapse_runs
 from seatwise.llm.pseudonyms import pseudonymize
+from seatwise.llm.substring_dedup import remove_repeated_passages
 from seatwise.llm.tokenizer import TOKEN_ID, Tokenizer
+from seatwise.llm.whitening import fit_whitening, identity_error, quantized, whiten
+from seatwise.llm.words import single_spaced
 from seatwise.sources.tables import table_path
+from seatwise.workspace import materialize_compact, releasing_scratch
 
 END_OF_DOCUMENT = 1
+WHITENED_COMPONENTS = 4
+QUANTIZATION_STEPS = 256
 PSEUDONYM_KEY_SETTING = "spark.seatwise.pseudonymSecret"
 # Public, and so only good for trying the job out.
 TRIAL_PSEUDONYM_KEY = "seatwise-trial-key"
@@ -31,6 +38,25 @@ SELECT doc_id, first_value(doc_id) OVER (PARTITION BY text_sha256 ORDER BY code_
 FROM digests
 """
 
+# The result of ``repeated_passages`` in DuckDB's SQL. It compares the words themselves, not their hashes.
+REPEATED_PASSAGES_SQL = r"""
+WITH texts AS (
+    SELECT doc_id, regexp_extract_all(coalesce(text, ''), '[^\x20\x09-\x0D]+') AS words FROM documents
+), words AS (
+    SELECT doc_id, unnest(words) AS word, unnest(range(len(words))) AS place FROM texts
+), windows AS (
+    SELECT *, list(word) OVER (PARTITION BY doc_id ORDER BY place ROWS BETWEEN CURRENT ROW AND 12 FOLLOWING) AS passage
+    FROM words
+), repeats AS (
+    SELECT *, len(passage) = 13 AND doc_id > min(doc_id) OVER (PARTITION BY passage) AS repeated FROM windows
+), judged AS (
+    SELECT *, bool_or(repeated) OVER (PARTITION BY doc_id ORDER BY place ROWS 12 PRECEDING) AS removed FROM repeats
+)
+SELECT doc_id, count(word) AS n_words, count(word) FILTER (removed) AS n_removed,
+    sha256(coalesce(string_agg(word, ' ' ORDER BY place) FILTER (NOT removed), '')) AS kept_sha256
+FROM texts LEFT JOIN judged USING (doc_id) GROUP BY doc_id
+"""
+
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str = "documents") -> DataFrame:
     """The Parquet table ``<name>.parquet`` of a data folder."""
@@ -90,3 +116,59 @@ def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
 def chat_examples(spark: SparkSession, data_dir: str) -> DataFrame:
     """Render every conversation from the view of each participant, with token ids and a loss mask."""
     return render_examples(rotate_perspectives(read_corpus_table(spark, data_dir, "conversations")), Tokenizer())
+
+
+@releasing_scratch
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give every usable embedding its whitened coordinate on each of the four leading components, one to a row.
+
+    Entries are rounded down to whole 256ths, and the ``n`` distinct vectors that result are fitted, so that copies do
+    not bend the components. ``deviation`` is a vector's squared distance from their mean, times ``n`` squared: an exact
+    whole number, or null if it exceeds 64 bits. ``explained`` is the component's share of the variance, and
+    ``identity_error`` tells how far the covariance of the whitened fit is from the identity.
+    """
+    embeddings = read_corpus_table(spark, data_dir, "embeddings")
+    vectors = embeddings.select("vec_id", quantized(F.col("embedding"), QUANTIZATION_STEPS).alias("embedding"))
+    distinct = materialize_compact(vectors.select("embedding").distinct())
+    model = fit_whitening(distinct, WHITENED_COMPONENTS)
+    n, sums = F.lit(model.n_vectors).cast("long"), F.lit(model.sums).try_cast("array<long>")
+    gaps = F.zip_with("embedding", sums, lambda entry, total: F.try_subtract(F.try_multiply(n, entry), total))
+    deviation = F.aggregate(gaps, n * 0, lambda so_far, gap: F.try_add(so_far, F.try_multiply(gap, gap)))
+    projected = whiten(vectors, model).select("vec_id", deviation.alias("deviation"), "whitened")
+    return projected.select("vec_id", "deviation", F.posexplode_outer("whitened")).where("pos IS NOT NULL").select(
+        "vec_id",
+        (F.col("pos") + 1).alias("component"),
+        n.alias("n"),
+        "deviation",
+        F.col("col").alias("whitened"),
+        F.lit(model.explained)[F.col("pos")].alias("explained"),
+        F.lit(identity_error(distinct, model)).alias("identity_error"),
+    )
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cut every passage of 13 words or more that an earlier document holds, and report what is left of each text."""
+    left = remove_repeated_passages(read_corpus_table(spark, data_dir)).select(
+        "doc_id",
+        F.expr("aggregate(removed.length, 0L, (so_far, words) -> so_far + words)").alias("n_removed"),
+        single_spaced("text").alias("kept"),
+    )
+    n_kept = "IF(kept = '', 0, octet_length(kept) - octet_length(replace(kept, ' ')) + 1)"
+    return left.selectExpr("doc_id", f"n_removed + {n_kept} AS n_words", "n_removed", "sha2(kept, 256) AS kept_sha256")
+
+
+def run_report(docs: DataFrame) -> DataFrame:
+    """Per document: how many runs it has, the longest, and digests of all its runs and of its collapsed words.
+
+    A tie in length goes to the smallest start, then period. Without a run, the longest is four nulls.
+    """
+    longest = F.array_min(F.transform("runs", lambda run: F.struct(-run["length"], run.alias("run"))))["run"]
+    lines = F.transform("runs", lambda run: F.format_string("%d,%d,%d\n", run["start"], run["length"], run["period"]))
+    return collapse_runs(docs).withColumn("longest", longest).select(
+        "doc_id",
+        F.size("runs").cast("long").alias("n_runs"),
+        "longest.*",
+        F.expr("1000 * longest.length DIV longest.period").alias("exponent_milli"),
+        F.sha2(F.array_join(lines, ""), 256).alias("runs_sha256"),
+        F.sha2(single_spaced("text"), 256).alias("collapsed_sha256"),
+    )
