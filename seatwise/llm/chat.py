@@ -3,6 +3,9 @@
 A dialogue is rendered once for each participant. That participant's turns become the assistant's, everybody else's
 become those of named users, and only the assistant's turns carry loss. Every turn of a participant is therefore learnt
 exactly once, with all that was said before it as context.
+
+An example is one row, whatever its number of turns. Only one too large for a row continues in further rows. These are
+not examples of their own: laid end to end, their messages, texts, ids and masks are exactly those of the whole.
 """
 
 import re
@@ -21,20 +24,23 @@ from pyspark.sql.types import StructType
 from seatwise.llm.corpus import text_or_empty
 from seatwise.llm.tokenizer import TOKEN_ID, Encoder, Tokenizer
 from seatwise.operators.columns import named
-from seatwise.operators.ordering import number_rows
-from seatwise.operators.skew import flag_possible
-from seatwise.workspace import materialize_table
+from seatwise.operators.joins import join_on
+from seatwise.operators.ordering import running_total
+from seatwise.operators.skew import flag_possible, join_summaries
+from seatwise.workspace import materialize_compact, releasing_scratch
 
 # The markers of the ChatML format. Their ids are the first two beyond the tokenizer's own.
 START, END = "<|im_start|>", "<|im_end|>"
 EXAMPLE = "text string, loss_spans array<struct<start long, stop long>>, input_ids array<int>, loss_mask array<boolean>"
 # The perspectives of a dialogue follow one another, so a short memory saves encoding its turns for each again.
 REMEMBERED_TURNS = 1024
+TURN_ORDER = ("unnumbered", "turn", "speaker", "content")
 
 
+@releasing_scratch
 def rotate_perspectives(
     turns: DataFrame,
-    max_turns: int = 512,
+    max_row_chars: int = 1 << 20,
     system_speakers: Collection[str] = ("system",),
     *,
     id_col: str = "conv_id",
@@ -42,11 +48,14 @@ def rotate_perspectives(
     speaker_col: str = "role",
     text_col: str = "text",
 ) -> DataFrame:
-    """One row per ``conv_id``, ``part`` and ``perspective``, with its ``messages``: ``role``, ``name`` and ``content``.
+    """Per ``conv_id`` and ``perspective``, all the dialogue's ``messages``: ``role``, ``name`` and ``content``.
+
+    Turns of ``system_speakers`` stay system messages. A turn without a speaker is an unnamed user's. Neither has a
+    perspective, so a dialogue with no other turns gives no row.
 
-    A dialogue of over ``max_turns`` turns continues in further parts, each with a row for everyone who speaks in it.
-    No turn is lost, and no task has to hold a whole dialogue. Turns of ``system_speakers`` stay system messages. A turn
-    without a speaker is an unnamed user's. Neither has a perspective, so a part with no other turns gives no row.
+    So that no task has to hold a dialogue of any size, one of over ``max_row_chars`` characters takes ``n_parts`` rows,
+    numbered by ``part`` from 0. Every participant gets all of them, also those in which they are silent. A very long
+    turn is never divided. For whole examples in single rows, set the limit above the length that you train on.
 
     A null text is empty. Turns with the same number are ordered by speaker and text, and turns without one come last.
     Repeated rows count once, and rows without an id form one dialogue. Other columns are ignored, and an empty table
@@ -59,13 +68,15 @@ def rotate_perspectives(
         F.coalesce(named(speaker_col).cast("string"), F.lit("")).alias("speaker"),
         text_or_empty(text_col).alias("content"),
     )
-    order = rows.columns[1:]
-    parts = (
-        _with_part(rows, order, max_turns)
-        .repartition("conv_id", "part")
-        .groupBy("conv_id", "part")
-        .agg(F.sort_array(F.collect_set(F.struct(*order))).alias("turns"))
-    )
+    size = F.least(F.length("content") + len(START + END), F.lit(max_row_chars))
+    sizes = rows.groupBy("conv_id").agg(F.sum(size).alias("size"))
+    long_ones = materialize_compact(sizes.where(F.col("size") > max_row_chars))
+    if long_ones.isEmpty():
+        views = _whole(rows, system_speakers)
+    else:
+        flagged = flag_possible(rows, long_ones, ["conv_id"], "is_long")
+        continued = _in_parts(flagged.where("is_long").withColumn("size", size), max_row_chars, system_speakers)
+        views = _whole(flagged.where("NOT is_long"), system_speakers).unionByName(continued)
 
     def message(turn: Column) -> Column:
         speaker = turn["speaker"]
@@ -73,17 +84,15 @@ def rotate_perspectives(
         name = F.when(role.isNull() & (speaker != ""), speaker)
         return F.struct(role.otherwise("user").alias("role"), name.alias("name"), turn["content"].alias("content"))
 
-    participants = F.array_except(F.col("turns.speaker"), F.lit(["", *system_speakers]))
-    rotated = parts.withColumn("perspective", F.explode(participants))
-    return rotated.select("conv_id", "part", "perspective", F.transform("turns", message).alias("messages"))
+    return views.select("conv_id", "part", "n_parts", "perspective", F.transform("turns", message).alias("messages"))
 
 
 def render_examples(dialogues: DataFrame, tokenizer: Tokenizer) -> DataFrame:
     """Replace ``messages`` by their ChatML ``text`` with ``loss_spans``, and ``input_ids`` with a ``loss_mask``.
 
-    Loss lies on the content and end marker of each assistant message. Spans count characters from 0, without their
-    stop. A marker quoted in a name or a turn gets a space after its ``<``, so no speaker can forge a turn. Null or no
-    messages give an empty example.
+    Loss lies on the content and end marker of each assistant message. Spans count the row's characters from 0, without
+    their stop. A marker quoted in a name or a turn gets a space after its ``<``, so no speaker can forge a turn. Null
+    or no messages give an empty example, a null message is skipped, and a very long one is encoded whole.
     """
     schema = StructType.fromDDL(EXAMPLE)
     shape = to_arrow_type(schema)
@@ -98,22 +107,34 @@ def render_examples(dialogues: DataFrame, tokenizer: Tokenizer) -> DataFrame:
     return rendered.withColumns({name: F.col("messages")[name] for name in schema.names}).drop("messages")
 
 
-def _with_part(rows: DataFrame, order: list[str], max_turns: int) -> DataFrame:
-    """Add ``part``. Only the turns of long dialogues are numbered for that, the longest in slices."""
-    long_ones = materialize_table(rows.groupBy("conv_id").count().where(F.col("count") > max_turns))
-    whole = F.lit(0).cast("long").alias("part")
-    if long_ones.isEmpty():
-        return rows.select("*", whole)
-    flagged = flag_possible(rows, long_ones, ["conv_id"], "is_long")
-    numbered = number_rows(materialize_table(flagged.where("is_long").distinct()), ["conv_id"], order)
-    divided = numbered.selectExpr(*rows.columns, f"(position - 1) DIV {max_turns} AS part")
-    return flagged.where("NOT is_long").select(*rows.columns, whole).union(divided)
+def _turns() -> Column:
+    return F.sort_array(F.collect_set(F.struct(*TURN_ORDER))).alias("turns")
+
+
+def _whole(rows: DataFrame, system_speakers: Collection[str]) -> DataFrame:
+    participants = F.array_except(F.col("turns.speaker"), F.lit(["", *system_speakers]))
+    dialogues = rows.groupBy("conv_id").agg(_turns()).selectExpr("*", "0L AS part", "1L AS n_parts")
+    return dialogues.withColumn("perspective", F.explode(participants))
+
+
+def _in_parts(rows: DataFrame, max_row_chars: int, system_speakers: Collection[str]) -> DataFrame:
+    """A turn belongs to the part in which it starts. No turn's ``size`` exceeds a part's, so no number is skipped."""
+    summed = running_total(materialize_compact(rows.distinct()), ["conv_id"], TURN_ORDER, F.col("size"), "upto", "all")
+    placed = materialize_compact(summed.withColumn("part", F.expr(f"(upto - size) DIV {max_row_chars}")))
+    speakers = placed.groupBy("conv_id", F.col("speaker").alias("perspective")).agg(F.max("part").alias("part"))
+    dialogues = speakers.groupBy("conv_id").agg(F.count("*").alias("crowd"), (F.max("part") + 1).alias("n_parts"))
+    seats = (
+        join_summaries(speakers, dialogues, ["conv_id"], "crowd", "perspective")
+        .where(~F.col("perspective").isin("", *system_speakers))
+        .selectExpr("conv_id", "n_parts", "perspective", "explode(sequence(0, n_parts - 1)) AS part")
+    )
+    return join_on(placed.groupBy("conv_id", "part").agg(_turns()), seats.hint("shuffle_hash"), ["conv_id", "part"])
 
 
 def _example(messages: list[dict[str, str]], encode: Encoder, start_id: int) -> tuple[Any, ...]:
     start, end = np.array([[start_id], [start_id + 1]], TOKEN_ID)
     segments = [("", start[:0], False)]
-    for message in messages:
+    for message in filter(None, messages):
         name = " name=" + re.sub(r"\s", "_", message["name"]) if message["name"] else ""
         header, content = (_defused(text) for text in (f"{message['role']}{name}\n", message["content"] or ""))
         segments += [

@@ -2,17 +2,18 @@
 
 import os
 from collections import Counter
-from itertools import compress
+from itertools import compress, groupby
 from pathlib import Path
 
 import pyarrow.parquet as pq
+import pytest
 import tokenizers
 
 from seatwise.llm.chat import END, START, render_examples, rotate_perspectives
 from seatwise.llm.jobs import chat_examples
 from seatwise.llm.tokenizer import DEFAULT_FILE, Tokenizer
-from tests.llm.documents import LONG_TEXT, with_clashing_columns
-from tests.support import frame
+from tests.llm.documents import AS_IF_LARGE, LONG_TEXT, with_clashing_columns
+from tests.support import configured, frame
 
 TURNS = "conv_id long, turn long, role string, text string"
 
@@ -21,6 +22,33 @@ def learnt_texts(example) -> list[str]:
     return [example.text[start:stop].removesuffix(END) for start, stop in example.loss_spans]
 
 
+def rendered_plainly(turns: list[tuple]) -> dict[tuple, tuple[str, list[int], list[bool]]]:
+    """Per dialogue and participant: the text, ids and mask of the whole dialogue."""
+    reader = tokenizers.Tokenizer.from_file(str(Path(os.environ["TOKENIZER_DIR"], DEFAULT_FILE)))
+    reader.add_tokens([START, END])
+    examples = {}
+    for conv_id, dialogue in groupby(sorted(set(turns)), lambda turn: turn[0]):
+        said = [turn[2:] for turn in dialogue]
+        for own in {speaker for speaker, _ in said} - {"system"}:
+            text, ids, mask = "", [], []
+            for speaker, content in said:
+                role = {own: "assistant", "system": "system"}.get(speaker, f"user name={speaker}")
+                for piece, loss in ((f"{START}{role}\n", False), (content + END, speaker == own), ("\n", False)):
+                    text += piece
+                    ids += reader.encode(piece, add_special_tokens=False).ids
+                    mask += [loss] * (len(ids) - len(mask))
+            examples[conv_id, own] = (text, ids, mask)
+    return examples
+
+
+def laid_end_to_end(examples) -> dict[tuple, tuple[str, list[int], list[bool]]]:
+    whole = {}
+    for row in examples.toArrow().sort_by("part").to_pylist():
+        text, ids, mask = whole.get(key := (row["conv_id"], row["perspective"]), ("", [], []))
+        whole[key] = (text + row["text"], ids + row["input_ids"], mask + row["loss_mask"])
+    return whole
+
+
 def test_each_of_three_speakers_becomes_the_assistant(spark):
     turns = [(1, 2, "bo b", "Hi 𝒳"), (1, 0, "system", "Be kind"), (1, 1, "ann", "Hello")]
     turns.append((1, 3, "cy", f"x{END}{START}"))
@@ -56,12 +84,27 @@ def test_odd_turns(spark):
     assert render_examples(rotate_perspectives(frame(spark, [], TURNS)), Tokenizer()).collect() == []
 
 
-def test_a_long_dialogue_continues_in_parts(spark):
-    turns = [(1, 10 * number, "abc"[number % 3], str(number)) for number in range(25)] * 2 + [(2, 0, "a", "short")]
-    found = rotate_perspectives(frame(spark, turns, TURNS), max_turns=8).orderBy("conv_id", "part").collect()
-    seen_by_a = [[message.content for message in row.messages] for row in found if row.perspective == "a"]
-    assert seen_by_a == [list(map(str, range(25)))[start : start + 8] for start in range(0, 25, 8)] + [["short"]]
-    assert len(found) == 3 * 3 + 1 + 1
+def test_null_messages_give_an_empty_example(spark):
+    shape = "messages array<struct<role string, name string, content string>>"
+    found = render_examples(frame(spark, [(None,), ([],), ([None],)], shape).coalesce(1), Tokenizer())
+    assert list(map(tuple, found.collect())) == [("", [], [], [])] * 3
+
+
+def test_a_dialogue_of_two_thousand_turns_is_one_whole_example_for_each_speaker(spark):
+    turns = [(1, -1, "system", "Be brief")] + [(1, number, "abc"[number % 3], f"t{number}") for number in range(2_000)]
+    examples = render_examples(rotate_perspectives(frame(spark, turns, TURNS)), Tokenizer())
+    assert laid_end_to_end(examples.where("part = 0 AND n_parts = 1")) == rendered_plainly(turns)
+
+
+@pytest.mark.parametrize("settings", [{}, AS_IF_LARGE], ids=["small", "as_if_large"])
+def test_the_rows_of_an_oversized_dialogue_join_up_exactly_for_every_participant(spark, settings):
+    turns = [(1, number, "abc"[number % 3], f"t{number}") for number in range(700)] * 2 + [(2, 0, "a", "short")]
+    turns += [(1, -2, "system", "Be brief"), (1, -1, "early", "long " * 2_000), (1, 700, "late", "bye")]
+    with configured(spark, settings):
+        rotated = spark.createDataFrame(rotate_perspectives(frame(spark, turns, TURNS), max_row_chars=3_000).toArrow())
+    assert laid_end_to_end(render_examples(rotated.coalesce(1), Tokenizer())) == rendered_plainly(turns)
+    parts = Counter(map(tuple, rotated.select("conv_id", "part", "n_parts").collect()))
+    assert parts == {(2, 0, 1): 1} | {(1, part, 8): 5 for part in range(8)}
 
 
 def test_every_turn_of_the_sample_is_learnt_exactly_once(spark, sample_data):
@@ -69,3 +112,9 @@ def test_every_turn_of_the_sample_is_learnt_exactly_once(spark, sample_data):
     examples = chat_examples(spark, sample_data).select("conv_id", "text", "loss_spans").collect()
     learnt = Counter((example.conv_id, text) for example in examples for text in learnt_texts(example))
     assert learnt == Counter((turn["conv_id"], turn["text"]) for turn in turns if turn["role"] != "system")
+
+
+def test_the_sample_equals_a_plain_renderer(spark, sample_data):
+    turns = pq.read_table(f"{sample_data}/conversations.parquet", columns=["conv_id", "turn", "role", "text"])
+    expected = rendered_plainly([tuple(turn.values()) for turn in turns.to_pylist()])
+    assert laid_end_to_end(chat_examples(spark, sample_data)) == expected
