@@ -3,13 +3,18 @@
 One linear support vector machine per family tells it from all others. Inside a family, one machine per pair of
 languages attends only to what separates these two, and the language that wins most of its pairs is chosen. All of them
 read the same features: hashed character n-grams of the whole text. Nothing but the text enters a prediction.
+
+Languages that ``FAMILIES`` does not list find their families by the likeness of their texts. Those families are small,
+so the number of machines grows only in proportion to the languages. A pair's machine keeps just its strongest weights,
+and a model takes about 70 KB per language.
 """
 
+import re
 import unicodedata
 import zlib
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
-from itertools import combinations
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -18,10 +23,10 @@ from pyspark.sql import functions as F
 
 from seatwise.llm.corpus import strings, text_or_empty
 from seatwise.operators.columns import named
-from seatwise.workspace import spread
+from seatwise.workspace import materialize_compact, scratch_scope, spread
 
 UNDETERMINED = "und"
-# ISO 639-1 codes by language family. Languages that are not listed form one further family.
+# ISO 639-1 codes by language family.
 FAMILIES = {
     "germanic": ("af", "da", "de", "en", "fo", "fy", "is", "lb", "nb", "nl", "nn", "no", "sv"),
     "romance": ("ca", "es", "fr", "gl", "it", "oc", "pt", "ro"),
@@ -34,7 +39,7 @@ FAMILIES = {
     "semitic": ("am", "ar", "he", "mt"),
     "austronesian": ("id", "jv", "ms", "su", "tl"),
 }
-OTHER_FAMILY = "other"
+LARGEST_LEARNT_FAMILY = 12
 
 LONGEST_NGRAM = 4
 FEATURE_BITS = 14
@@ -42,40 +47,55 @@ N_FEATURES = 1 << FEATURE_BITS
 # 2^32 over the golden ratio: an odd multiplier that spreads every input bit over the high bits.
 MULTIPLIER = np.uint32(0x9E3779B1)
 BLOCK_CHARS = 1 << 18
-# A machine is 64 KB of weights, so a model is at most 128 MB.
-MAX_MACHINES = 2_000
+WEIGHTS_PER_PAIR = 2_048
+# However many languages share one side of a machine, each gives at least this many texts.
+MIN_QUOTA = 10
 LONGEST_EXCERPT_WORDS = 12
 ERROR_COST = 10.0
 EPOCHS = 12
 # Turns a margin into a confidence: a text on the edge of the margin gets 0.98.
 CONFIDENCE_SLOPE = 4.0
+CONTEST = ("family", "first", "second")
 
 Features = tuple[np.ndarray, np.ndarray]
 
 
+class SparseMachines(NamedTuple):
+    """One row per machine: the ``places`` of the features that it heeds, and their ``weights``."""
+
+    places: np.ndarray
+    weights: np.ndarray
+
+    def margins(self, features: Features) -> np.ndarray:
+        """How far a text lies on the positive side of each machine."""
+        dense = np.zeros(N_FEATURES, np.float32)
+        dense.put(*features)
+        return np.einsum("ij,ij->i", dense.take(self.places), self.weights)
+
+
 @dataclass(frozen=True)
 class LanguageModel:
-    """The ``languages`` of each family, a column of weights per family, and per family a column for each pair."""
+    """The ``languages`` of each family, a column of weights per family, and per family a machine for each pair."""
 
     languages: dict[str, list[str]]
     family_weights: np.ndarray
-    pair_weights: dict[str, np.ndarray]
+    pair_machines: dict[str, SparseMachines]
 
     def predictor(self) -> Callable[[str], tuple[str | None, str, float]]:
         """A function from a text to its family, its language and the confidence in both; build it once per task."""
-        features_of, families = _featurizer(), list(self.languages)
+        features_of, families = featurizer(), list(self.languages)
         pairs = {family: np.triu_indices(len(members), 1) for family, members in self.languages.items()}
 
         def predict(text: str) -> tuple[str | None, str, float]:
             if not families or not any(map(str.isalpha, text)):
                 return None, UNDETERMINED, 0.0
-            places, values = features_of(text)
+            places, values = features = features_of(text)
             margins = values @ self.family_weights.take(places, axis=0)
             family = families[margins.argmax()]
             family_odds = np.exp(CONFIDENCE_SLOPE / 2 * (margins - margins.max())).sum()
             members = self.languages[family]
             duels = np.zeros((len(members), len(members)))
-            duels[pairs[family]] = values @ self.pair_weights[family].take(places, axis=0)
+            duels[pairs[family]] = self.pair_machines[family].margins(features)
             duels = duels - duels.T
             odds = np.exp(-CONFIDENCE_SLOPE * duels).sum(axis=1)
             winner = np.lexsort((odds, (duels < 0).sum(axis=1)))[0]
@@ -94,29 +114,49 @@ def train_language_model(
 ) -> LanguageModel:
     """Learn every language in ``label_col`` from at most ``max_per_language`` of its distinct texts, chosen by hash.
 
-    Rows without a label or without a letter teach nothing, and copies of a text count once. Without any usable row the
-    model knows no language. Each machine is fitted in a task of its own, from about ``max_per_language`` texts a side.
+    Labels may be any in number and spelling; one such as ``pt-BR`` belongs to the family that lists ``pt``. Rows
+    without a label or without a letter teach nothing, and copies of a text count once. Without any usable row the model
+    knows no language. The machines are fitted side by side, each from about ``max_per_language`` texts a side.
     """
     labelled = docs.select(named(label_col).cast("string").alias("label"), text_or_empty(text_col).alias("text"))
     labelled = labelled.where(F.isnotnull("label") & F.col("text").rlike(r"\p{L}"))
     labelled = labelled.withColumn("draw", F.shiftrightunsigned(F.xxhash64("text"), 1) / float(1 << 63))
-    n_texts = dict(labelled.groupBy("label").agg(F.approx_count_distinct("draw")).take(MAX_MACHINES + 1))
-    family_of = {language: family for family, members in families.items() for language in members}
-    languages: dict[str, list[str]] = {}
-    for language in sorted(n_texts):
-        languages.setdefault(family_of.get(language, OTHER_FAMILY), []).append(language)
-    n_pairs = [len(members) * (len(members) - 1) // 2 for members in languages.values()]
-    if len(languages) + sum(n_pairs) > MAX_MACHINES:
-        raise ValueError(f"These languages need over {MAX_MACHINES} machines; divide them into more families")
-
-    contests = [(members, sorted(n_texts.keys() - members)) for members in languages.values()]
-    contests += [([first], [second]) for members in languages.values() for first, second in combinations(members, 2)]
-    weights = np.zeros((N_FEATURES, len(contests)), np.float32)
-    if contests:
-        for contest, fitted in _fitted(_sample(labelled, n_texts, max_per_language), contests, max_per_language):
-            weights[:, contest] = np.frombuffer(fitted, np.float32)
-    of_families, *of_pairs = map(np.ascontiguousarray, np.hsplit(weights, np.cumsum([len(languages), *n_pairs])))
-    return LanguageModel(languages, of_families, dict(zip(languages, of_pairs)))
+    n_texts = dict(labelled.groupBy("label").agg(F.approx_count_distinct("draw")).collect())
+    if not n_texts:
+        return LanguageModel({}, np.zeros((N_FEATURES, 0), np.float32), {})
+    listed = {language: family for family, members in families.items() for language in members}
+    family_of = {label: listed.get(label, listed.get(re.split("[-_]", label.lower())[0])) for label in sorted(n_texts)}
+    with scratch_scope() as scratch:
+        sample = _sample(labelled, n_texts, max_per_language)
+        if None in family_of.values():
+            sample = materialize_compact(sample)
+            family_of = learn_families(family_of, _profiles(sample))
+        languages: dict[str, list[str]] = {}
+        for label, family in family_of.items():
+            languages.setdefault(family, []).append(label)
+        model = _fitted(sample, languages, max_per_language)
+        scratch.keep_only()
+    return model
+
+
+def learn_families(family_of: Mapping[str, str | None], profiles: Mapping[str, np.ndarray]) -> dict[str, str]:
+    """Give a family to the languages that have none, by the unit vectors that describe their texts.
+
+    Neighbours that are more alike than the average pair are joined, the closest first, while their family stays small.
+    Two listed families are never joined. A new one is named ``like`` its first language.
+    """
+    labels, vectors = list(family_of), np.array([profiles[label] for label in family_of], float)
+    likeness = vectors @ vectors.T
+    average = (likeness.sum() - likeness.trace()) / max(likeness.size - len(labels), 1)
+    nearest = np.argsort(-likeness, axis=1, kind="stable")[:, :LARGEST_LEARNT_FAMILY]
+    names = np.array([family or f"like {label}" for label, family in family_of.items()], object)
+    listed = set(family_of.values())
+    for gap, one, other in sorted((average - likeness[a, b], a, b) for a, row in enumerate(nearest) for b in row):
+        first, second = sorted(names[[one, other]], key=lambda name: (name not in listed, name))
+        both = (names == first) | (names == second)
+        if gap < 1e-9 and second not in listed and both.sum() <= LARGEST_LEARNT_FAMILY:
+            names[both] = first
+    return dict(zip(labels, names))
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel, *, text_col: str = "text") -> DataFrame:
@@ -157,32 +197,87 @@ def keep_identified(
 
 def _sample(labelled: DataFrame, n_texts: Mapping[str, int], size: int) -> DataFrame:
     """Each language's texts with the lowest draws, by ``rank``. Only about twice as many as needed are shuffled."""
-    chances = F.create_map(*[F.lit(part) for label, n in n_texts.items() for part in (label, (2 * size + 20) / n)])
-    drawn = labelled.where(F.col("draw") <= chances[F.col("label")]).dropDuplicates(["label", "draw"])
-    ranked = drawn.withColumn("rank", F.row_number().over(Window.partitionBy("label").orderBy("draw")))
-    return ranked.where(F.col("rank") <= size)
+    chances = pa.table({"label": list(n_texts), "chance": [(2 * size + 20) / n for n in n_texts.values()]})
+    drawn = labelled.join(F.broadcast(labelled.sparkSession.createDataFrame(chances)), "label").where("draw <= chance")
+    rank = F.row_number().over(Window.partitionBy("label").orderBy("draw"))
+    return drawn.dropDuplicates(["label", "draw"]).withColumn("rank", rank).where(F.col("rank") <= size)
+
+
+def _profiles(sample: DataFrame) -> dict[str, np.ndarray]:
+    """The direction of each language's mean features."""
+    features_of = featurizer()
 
+    def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(N_FEATURES)
+        for batch in batches:
+            for places, values in map(features_of, strings(batch["text"])):
+                total[places] += values
+        profile = (total / np.linalg.norm(total)).astype(np.float16)
+        yield pa.record_batch({"label": batch["label"][:1], "profile": [profile.tobytes()]})
+
+    described = spread(sample, "label").groupBy("label").applyInArrow(describe, "label string, profile binary")
+    return {label: np.frombuffer(profile, np.float16) for label, profile in described.collect()}
 
-def _fitted(sample: DataFrame, contests: list[tuple[list[str], list[str]]], per_side: int) -> list[tuple[int, bytes]]:
-    """The number and weights of a machine for each contest between two sets of languages."""
+
+def _fitted(sample: DataFrame, languages: dict[str, list[str]], per_side: int) -> LanguageModel:
+    features_of = featurizer()
 
     def fit(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        features_of, lessons = _featurizer(), {}
+        contest, lessons = [part.as_py() for part in key], {}
         for batch in batches:
             for draw, sign, text in zip(batch["draw"].to_pylist(), batch["sign"].to_pylist(), strings(batch["text"])):
                 lessons[draw, sign] = [(features_of(part), sign) for part in (text, _excerpt(text))]
-        weights = _linear_svm([example for place in sorted(lessons) for example in lessons[place]])
-        yield pa.record_batch({"contest": [key[0].as_py()], "weights": [weights.tobytes()]})
-
-    seats = [
-        {"contest": number, "label": language, "sign": sign, "quota": -(-per_side // len(side))}
-        for number, sides in enumerate(contests)
-        for sign, side in zip((1, -1), sides)
-        for language in side
+        examples = [example for place in sorted(lessons) for example in lessons[place]]
+        places, weights = _sparse_svm(examples) if contest[-1] else (np.zeros(0), linear_svm(examples))
+        yield pa.record_batch({"contest": [contest], "places": [places.tobytes()], "weights": [weights.tobytes()]})
+
+    def stacked(parts: list[bytes], kind: type, width: int) -> np.ndarray:
+        return np.frombuffer(b"".join(parts), kind).reshape(-1, width)
+
+    by_contest = spread(_contests(sample, languages, per_side), *CONTEST).groupBy(*CONTEST)
+    machines, names = {family: [] for family in languages}, list(languages)
+    for machine in sorted(by_contest.applyInArrow(fit, "contest array<long>, places binary, weights binary").collect()):
+        machines[names[machine.contest[0]]].append(machine)
+    of_families = stacked([own.weights for own, *_ in machines.values()], np.float32, N_FEATURES)
+    of_pairs = {
+        family: SparseMachines(
+            stacked([pair.places for pair in pairs], np.uint16, WEIGHTS_PER_PAIR),
+            stacked([pair.weights for pair in pairs], np.float32, WEIGHTS_PER_PAIR),
+        )
+        for family, (_, *pairs) in machines.items()
+    }
+    return LanguageModel(languages, np.ascontiguousarray(of_families.T), of_pairs)
+
+
+def _contests(sample: DataFrame, languages: dict[str, list[str]], per_side: int) -> DataFrame:
+    """Each text once for every contest that learns from it, with the ``sign`` of its side.
+
+    A contest is between the ``first`` and ``second`` member of a ``family``; if both are 0, between it and all others.
+    """
+
+    def quota(n_languages: int) -> int:
+        return max(MIN_QUOTA, -(-per_side // max(n_languages, 1)))
+
+    sizes = list(map(len, languages.values()))
+    roster = [
+        {"label": label, "own": family, "member": member, "size": len(members), "quota": quota(len(members))}
+        for family, members in enumerate(languages.values())
+        for member, label in enumerate(members)
     ]
-    seated = sample.join(F.broadcast(sample.sparkSession.createDataFrame(pa.Table.from_pylist(seats))), "label")
-    by_contest = spread(seated.where("rank <= quota"), "contest").groupBy("contest")
-    return by_contest.applyInArrow(fit, "contest long, weights binary").collect()
+    quotas_of_others = f"array({', '.join(str(quota(len(roster) - size)) for size in sizes)})"
+    between_families = f"""transform(
+        filter(sequence(0L, {len(sizes) - 1}), family -> rank <= IF(family = own, quota, {quotas_of_others}[family])),
+        family -> named_struct('family', family, 'first', 0L, 'second', 0L, 'sign', IF(family = own, 1, -1))
+    )"""
+    within_family = """transform(
+        array_remove(sequence(0, size - 1), member),
+        rival -> named_struct(
+            'family', own, 'first', least(member, rival), 'second', greatest(member, rival),
+            'sign', IF(member < rival, 1, -1)
+        )
+    )"""
+    seated = sample.join(F.broadcast(sample.sparkSession.createDataFrame(pa.Table.from_pylist(roster))), "label")
+    return seated.selectExpr("draw", "text", f"inline(concat({between_families}, {within_family}))")
 
 
 def _excerpt(text: str) -> str:
@@ -192,22 +287,30 @@ def _excerpt(text: str) -> str:
     return " ".join(words[start % len(words) :][: length + 1])
 
 
-def _linear_svm(examples: list[tuple[Features, int]]) -> np.ndarray:
+def linear_svm(examples: list[tuple[Features, int]], epochs: int = EPOCHS) -> np.ndarray:
     """The weights that minimize hinge loss plus squared length, by dual coordinate descent (Hsieh et al., 2008)."""
     weights, multipliers = np.zeros(N_FEATURES, np.float32), [0.0] * len(examples)
+    squares = [float(values @ values) or 1.0 for (_, values), _ in examples]
     order = np.random.default_rng(0)
-    for _ in range(EPOCHS):
+    for _ in range(epochs):
         for number in order.permutation(len(examples)):
             (places, values), sign = examples[number]
-            # Features have unit length, so the best step is the shortfall of the margin itself.
-            wanted = multipliers[number] + 1 - sign * float(values @ weights.take(places))
+            wanted = multipliers[number] + (1 - sign * float(values @ weights.take(places))) / squares[number]
             if step := min(max(wanted, 0.0), ERROR_COST) - multipliers[number]:
                 multipliers[number] += step
                 weights[places] += step * sign * values
     return weights
 
 
-def _featurizer() -> Callable[[str], Features]:
+def _sparse_svm(examples: list[tuple[Features, int]]) -> Features:
+    """The places of a machine's strongest weights, and their values when it is fitted again on these alone."""
+    strongest = np.sort(np.argsort(np.abs(linear_svm(examples)), kind="stable")[-WEIGHTS_PER_PAIR:])
+    heeded = np.isin(np.arange(N_FEATURES), strongest)
+    narrowed = [((places[heeded[places]], values[heeded[places]]), sign) for (places, values), sign in examples]
+    return strongest.astype(np.uint16), linear_svm(narrowed)[strongest]
+
+
+def featurizer() -> Callable[[str], Features]:
     """A function from a text to the places and values of its features: roots of n-gram shares, of unit length."""
     is_letter = np.array([unicodedata.category(chr(code))[0] in "LM" for code in range(0x10000)] + [True])
 

@@ -1,15 +1,19 @@
-"""Language identification, by its accuracy on texts that it did not learn from."""
+"""Language identification, by its accuracy on texts that it did not learn from, and against plain arithmetic."""
 
 import random
+from itertools import combinations
 
+import numpy as np
 import pyarrow.parquet as pq
 import pytest
 
+from seatwise.llm import language as identifier
 from seatwise.llm.jobs import document_languages
 from seatwise.llm.language import BLOCK_CHARS, identify_languages, keep_identified, train_language_model
-from tests.llm.documents import no_documents, odd_documents, odd_rows, texts_table, with_clashing_columns
+from tests.llm.documents import no_documents, odd_documents, odd_rows, texts_table, with_clashing_columns, words
 from tests.support import assert_same_rows, frame
 
+LABELLED = "lang string, text string"
 # Languages made up for the test under real codes. The two of a family differ in one syllable out of eight.
 SYLLABLES = {
     "da": "ska ne ro vi tu lem gor æb",
@@ -30,16 +34,65 @@ def prose(language: str, seed: int, n_words: int = 40) -> str:
 def model(spark):
     rows = [(language, prose(language, seed)) for language in SYLLABLES for seed in range(60)]
     rows += [("da", prose("da", 0))] * 200 + [(None, "unlabelled"), ("es", None), ("zz", "123")]
-    return train_language_model(frame(spark, rows, "lang string, text string"), max_per_language=25)
+    return train_language_model(frame(spark, rows, LABELLED), max_per_language=25)
 
 
 def test_close_languages_are_told_apart_within_their_family(spark, model):
-    assert model.languages == {"germanic": ["da", "nb"], "romance": ["es", "pt"], "slavic": ["ru"], "other": ["xx"]}
+    assert model.languages == {"germanic": ["da", "nb"], "romance": ["es", "pt"], "slavic": ["ru"], "like xx": ["xx"]}
     unseen = [(language, prose(language, seed)) for language in SYLLABLES for seed in range(100, 130)]
     found = identify_languages(frame(spark, unseen, "truth string, text string"), model).collect()
     assert all(row.lang_pred == row.truth and 0.5 < row.score <= 1 for row in found)
 
 
+def test_two_hundred_unlisted_languages_find_their_families(spark):
+    def text(number: int, seed: int) -> str:
+        """Five languages in a row share six syllables, and each has three of its own."""
+        rng = random.Random(f"{number} {seed}")
+        syllables = [word[:3] for word in words(number // 5, 6) + words(1_000 + number, 3)]
+        return " ".join("".join(rng.choices(syllables, k=rng.randint(1, 3))) for _ in range(30))
+
+    def table(seeds: range):
+        return frame(spark, [(f"l{n:03d}", text(n, seed)) for n in range(200) for seed in seeds], LABELLED)
+
+    learnt = train_language_model(table(range(12)))
+    families = list(learnt.languages.values())
+    assert len(families) >= 17 and max(map(len, families)) <= identifier.LARGEST_LEARNT_FAMILY
+    assert sum(len({int(label[1:]) // 5 for label in members}) for members in families) == 40
+    assert sum(part.nbytes for machines in learnt.pair_machines.values() for part in machines) < 200 * 70_000
+    assert identify_languages(table(range(100, 103)), learnt).where("lang_pred = lang").count() >= 0.98 * 600
+
+
+def test_an_unlisted_language_joins_its_listed_kin_but_two_listed_families_stay_apart():
+    angles = {"de": 0.0, "gsw": 0.1, "fr": 0.3, "qa": 2.0, "qb": 2.1}
+    profiles = {label: np.array([np.cos(angle), np.sin(angle)]) for label, angle in angles.items()}
+    found = identifier.learn_families(dict.fromkeys(angles) | {"de": "germanic", "fr": "romance"}, profiles)
+    assert list(found.values()) == ["germanic", "germanic", "romance", "like qa", "like qa"]
+
+
+def test_a_machine_equals_a_projected_gradient_solution():
+    rng = np.random.default_rng(2)
+    points, signs = rng.random((12, 5)).astype(np.float32), rng.choice([-1, 1], 12)
+    signed, multipliers = points * signs[:, None], np.zeros(12)
+    for _ in range(50_000):
+        multipliers = np.clip(multipliers + 0.05 * (1 - signed @ (multipliers @ signed)), 0, identifier.ERROR_COST)
+    weights = identifier.linear_svm([((np.arange(5), point), int(sign)) for point, sign in zip(points, signs)], 2_000)
+    assert weights[:5] == pytest.approx(multipliers @ signed, abs=1e-3) and not weights[5:].any()
+
+
+def test_the_vote_goes_to_most_wins_then_to_wider_margins_then_to_the_first_code():
+    members, (places, values) = list("abcde"), identifier.featurizer()("word")
+    for margins in [np.zeros(10), *np.random.default_rng(3).standard_normal((200, 10))]:
+        machines = identifier.SparseMachines(np.full((10, 1), places[0]), margins[:, None] / values[0])
+        voter = identifier.LanguageModel({"f": members}, np.zeros((identifier.N_FEATURES, 1)), {"f": machines})
+        results = {member: [] for member in members}
+        for (first, second), margin in zip(combinations(members, 2), margins):
+            results[first].append(margin)
+            results[second].append(-margin)
+        standings = [(sum(np.less(own, 0)), sum(np.exp(-4 * np.array(own))), name) for name, own in results.items()]
+        _, doubt, winner = min(standings)
+        assert voter.predictor()("word") == ("f", winner, pytest.approx(1 / (1 + doubt)))
+
+
 def test_the_whole_text_counts_and_only_letters_do(spark, model):
     opening = prose("ru", 1, BLOCK_CHARS // 4)
     texts = [f"{opening} {prose('pt', 1, BLOCK_CHARS)}", None, "", "12 + 3 ☃ _", "𝒳"]
