@@ -1,5 +1,7 @@
 """The training-data operators applied to the whole tables of a data folder."""
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,8 +25,7 @@ END_OF_DOCUMENT = 1
 WHITENED_COMPONENTS = 4
 QUANTIZATION_STEPS = 256
 PSEUDONYM_KEY_SETTING = "spark.seatwise.pseudonymSecret"
-# Public, and so only good for trying the job out.
-TRIAL_PSEUDONYM_KEY = "seatwise-trial-key"
+PSEUDONYM_KEY_VARIABLE = "SEATWISE_PSEUDONYM_SECRET"
 
 # The result of ``exact_duplicate_groups`` in DuckDB's SQL, to check it on data that fits one machine.
 EXACT_DUPLICATE_GROUPS_SQL = r"""
@@ -92,8 +93,10 @@ def exact_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def pseudonymized_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Replace the personal data in every document, under the key in ``spark.seatwise.pseudonymSecret``."""
-    key = spark.conf.get(PSEUDONYM_KEY_SETTING, TRIAL_PSEUDONYM_KEY)
+    """Replace the personal data in every document. Whoever knows the key can undo that, so it has no default."""
+    key = spark.conf.get(PSEUDONYM_KEY_SETTING, None) or os.environ.get(PSEUDONYM_KEY_VARIABLE)
+    if not key:
+        raise ValueError(f"Give a key, in the setting {PSEUDONYM_KEY_SETTING} or the variable {PSEUDONYM_KEY_VARIABLE}")
     return pseudonymize(read_corpus_table(spark, data_dir), key).withColumn("n_replaced", F.size("replacements"))
 
 

@@ -8,6 +8,7 @@ import string
 from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import date
+from typing import Protocol
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -15,91 +16,120 @@ from pyspark.sql import functions as F
 from seatwise.llm.corpus import let
 
 FIRST_DAY, LAST_DAY = date(1900, 1, 1), date(2099, 12, 31)
-# The factors of the 73,049 days from the first to the last.
-DAY_RADICES = (17, 4297)
 MONTHS = (
     "January", "February", "March", "April", "May", "June",
     "July", "August", "September", "October", "November", "December",
 )
-_MONTH = f"({'|'.join(MONTHS)})"
-# Each way to write a date: its Spark pattern, its regular expression, and the lowest day of the month that it is read
-# for. Between slashes the day is taken to come first only if it cannot be a month.
-DATE_STYLES = (
-    ("yyyy-MM-dd", r"(\d{4})-(\d\d)-(\d\d)", 1),
-    ("yyyy/MM/dd", r"(\d{4})/(\d\d)/(\d\d)", 1),
-    ("dd/MM/yyyy", r"(1[3-9]|[23]\d)/(\d\d)/(\d{4})", 13),
-    ("MM/dd/yyyy", r"(\d\d)/(\d\d)/(\d{4})", 1),
-    ("dd.MM.yyyy", r"(\d\d)\.(\d\d)\.(\d{4})", 1),
-    ("d MMMM yyyy", rf"([1-9]\d?) {_MONTH} (\d{{4}})", 1),
-    ("MMMM d, yyyy", rf"{_MONTH} ([1-9]\d?), (\d{{4}})", 1),
-)
-# Three days in five are past the 12th, so a walk of this many steps fails to reach one less than once in 10^25.
-LONGEST_WALK = 64
-# By the length of their IBAN: countries whose account numbers may hold letters (ISO 13616).
-LETTERED_IBANS = {
-    18: "MK NL",
-    20: "KZ LU",
-    21: "CH LI LV",
-    22: "BG BH GB GE IE",
-    23: "GI IQ",
-    24: "AD MD PK RO SA VG",
-    26: "TR",
-    27: "FR GR IT MC SM",
-    28: "AL AZ BY CY DO GT LB SV",
-    29: "BR PS QA UA",
-    30: "JO KW MU",
+# At most one step in 29 lands on a day that its month lacks, so a walk this long fails less than once in 10^23.
+LONGEST_WALK = 16
+# Countries by the length of their IBAN (ISO 13616).
+IBAN_LENGTHS = {
+    15: "NO",
+    16: "BE",
+    18: "DK FI FK FO GL NL SD",
+    19: "MK SI",
+    20: "AT BA EE KZ LT LU MN XK",
+    21: "CH HR LI LV",
+    22: "BG BH CR DE GB GE IE ME RS VA",
+    23: "AE GI IL IQ OM SO TL",
+    24: "AD CZ ES MD PK RO SA SE SK TN VG",
+    25: "AO CV GW LY MZ PT ST",
+    26: "DZ IR IS TR",
+    27: "BI CF CG CM DJ FR GA GQ GR IT KM MC MG MR SM TD",
+    28: "AL AZ BF BJ BY CI CY DO GT HN HU LB MA ML NE NI PL SN SV TG",
+    29: "BR EG PS QA UA",
+    30: "JO KW MU YE",
     31: "MT SC",
     32: "LC",
+    33: "RU",
 }
+# Calling codes by the number of digits that follow them, for countries where that is fixed (ITU-T E.164).
+PHONE_LENGTHS = {
+    8: "45 47 65 356 357 370 371 852",
+    9: "27 31 33 34 40 41 48 56 61 256 351 380 420 421",
+    10: "7 30 44 52 57 90 91",
+}
+# The first and last code point of Latin-1's letters, of Latin Extended-A, of Greek and of Cyrillic.
+LETTER_BLOCKS = ((0xC0, 0xFF), (0x100, 0x17F), (0x386, 0x3CE), (0x400, 0x45F))
+
 ALPHANUMERIC = (string.digits, string.ascii_lowercase, string.ascii_uppercase)
 HEXADECIMAL = (string.digits, "abcdef", "ABCDEF")
+FURTHER_LETTERS = tuple(
+    "".join(filter(case, map(chr, range(first, last + 1))))
+    for first, last in LETTER_BLOCKS
+    for case in (str.islower, str.isupper)
+)
+
+# How seldom a valid value arises by chance: from groups of plain digits, from its punctuation, or next to never.
+LOOSE, PUNCTUATED, MARKED = range(3)
+
 
-# Maps an array of digits and an array of their radices to the permuted digits.
-Permutation = Callable[[Column, Column], Column]
+class Permutation(Protocol):
+    """Maps an array of digits, given their radices, to other digits. Each ``context`` has a map of its own."""
+
+    def __call__(self, digits: Column, radices: Column, *context: Column) -> Column: ...
 
 
 @dataclass(frozen=True)
 class Format:
-    """``rewrite`` gives the pseudonym of a value that matches ``pattern``, or null if the value is not valid."""
+    """``rewrite`` gives the pseudonym of a value that matches ``pattern`` and ``is_valid``.
+
+    The pseudonym is valid too, and has the same format and so the same ``certainty``.
+    """
 
     kind: str
+    certainty: int
     pattern: str
     rewrite: Callable[[Column, Permutation], Column]
+    is_valid: Callable[[Column], Column] = F.isnotnull
 
 
 def _email(value: Column, permute: Permutation) -> Column:
-    """Before the @, letters become letters of the same case and digits become digits. The domain stays."""
-    name = _permuted_symbols(F.substring_index(value, "@", 1), ALPHANUMERIC, permute)
+    """Before the @, letters become letters of the same script and case, and digits become digits. The domain stays."""
+    name = _permuted_symbols(F.substring_index(value, "@", 1), ALPHANUMERIC + FURTHER_LETTERS, permute)
     return F.concat(name, F.lit("@"), F.substring_index(value, "@", -1))
 
 
+def _with_luhn_digit(body: Column) -> Column:
+    weighted = F.transform(F.reverse(_singly(body)), lambda digit, place: digit * (2 - place % 2))
+    total = F.aggregate(weighted, F.lit(0), lambda so_far, term: so_far + term - 9 * (term > 9).cast("int"))
+    return F.concat(body, F.pmod(-total, F.lit(10)).cast("string"))
+
+
+def _card_body(value: Column) -> Column:
+    return F.regexp_replace(value, r"\D|\d$", "")
+
+
+def _is_card(value: Column) -> Column:
+    return _with_luhn_digit(_card_body(value)) == _digits(value)
+
+
 def _card(value: Column, permute: Permutation) -> Column:
     """The first digit, which names the network, stays, and the Luhn check digit is worked out anew."""
+    return _refilled(value, let(_permuted_after(_card_body(value), 1, permute), _with_luhn_digit))
 
-    def completed(body: Column) -> Column:
-        weighted = F.transform(F.reverse(_singly(body)), lambda digit, place: digit * (2 - place % 2))
-        total = F.aggregate(weighted, F.lit(0), lambda so_far, term: so_far + term - 9 * (term > 9).cast("int"))
-        return F.concat(body, F.pmod(-total, F.lit(10)).cast("string"))
 
-    digits = _digits(value)
-    body = F.left(digits, F.length(digits) - 1)
-    valid = digits.rlike("^[2-9]") & (completed(body) == digits)
-    return F.when(valid, _refilled(value, let(_permuted_after(body, 1, permute), completed)))
+def _with_check_digits(value: Column, account: Column) -> Column:
+    """The IBAN of this account in the value's country, by the rule of ISO 7064, modulo 97."""
+    country = F.substring(value, 1, 2)
+    symbols = F.split(F.concat(account, country, F.lit("00")), "")
+    numbers = F.array_join(F.transform(symbols, lambda symbol: F.conv(symbol, 36, 10)), "")
+    remainder = F.aggregate(_singly(numbers), F.lit(0), lambda so_far, digit: (so_far * 10 + digit) % 97)
+    return F.format_string("%s%02d%s", country, 98 - remainder, account)
 
 
-def _iban(value: Column, permute: Permutation) -> Column:
-    """The country stays, and the two check digits are worked out anew by the rule of ISO 7064, modulo 97."""
+def _account(value: Column) -> Column:
+    return F.regexp_replace(value, "^.{4}| ", "")
+
 
-    def completed(account: Column) -> Column:
-        symbols = F.split(F.concat(account, country, F.lit("00")), "")
-        numbers = F.array_join(F.transform(symbols, lambda symbol: F.conv(symbol, 36, 10)), "")
-        remainder = F.aggregate(_singly(numbers), F.lit(0), lambda so_far, digit: (so_far * 10 + digit) % 97)
-        return F.format_string("%s%02d%s", country, 98 - remainder, account)
+def _is_iban(value: Column) -> Column:
+    return _with_check_digits(value, _account(value)) == F.replace(value, F.lit(" "))
 
-    compact, country = F.replace(value, F.lit(" ")), F.substring(value, 1, 2)
-    account = F.substr(compact, F.lit(5))
-    moved = let(_permuted_symbols(account, ALPHANUMERIC, permute), completed)
-    return F.when(completed(account) == compact, _refilled(value, moved, r"\w"))
+
+def _iban(value: Column, permute: Permutation) -> Column:
+    """The country stays, and the two check digits are worked out anew."""
+    moved = _permuted_symbols(_account(value), ALPHANUMERIC, permute)
+    return _refilled(value, let(moved, lambda account: _with_check_digits(value, account)), r"\w")
 
 
 def _social_security(value: Column, permute: Permutation) -> Column:
@@ -109,9 +139,12 @@ def _social_security(value: Column, permute: Permutation) -> Column:
         return F.format_string("%03d-%02d-%04d", new[0] + 1 + (new[0] >= 665).cast("int"), new[1] + 1, new[2] + 1)
 
     area, group, serial = (F.split(value, "-")[part].cast("int") for part in range(3))
-    valid = area.between(1, 899) & (area != 666) & (group > 0) & (serial > 0)
     parts = F.array(area - 1 - (area > 666).cast("int"), group - 1, serial - 1)
-    return F.when(valid, let(permute(parts, F.lit([898, 99, 9999])), written))
+    return let(permute(parts, F.lit([898, 99, 9999])), written)
+
+
+def _is_north_american_phone(value: Column) -> Column:
+    return value.startswith("+1") | _digits(value).rlike(r"[2-9]\d\d[2-9]\d{6}$")
 
 
 def _north_american_phone(value: Column, permute: Permutation) -> Column:
@@ -125,60 +158,99 @@ def _north_american_phone(value: Column, permute: Permutation) -> Column:
     area, exchange, line = (F.substring(digits, *span).cast("int") for span in ((-10, 3), (-7, 3), (-4, 4)))
     lows = [F.when(code >= 200, 200).otherwise(0) for code in (area, exchange)]
     radices = [F.when(code >= 200, 800).otherwise(200) for code in (area, exchange)]
-    moved = permute(F.array(area - lows[0], exchange - lows[1], line), F.array(*radices, F.lit(10_000)))
-    return F.when(value.startswith("+1") | (F.least(area, exchange) >= 200), let(moved, written))
+    return let(permute(F.array(area - lows[0], exchange - lows[1], line), F.array(*radices, F.lit(10_000))), written)
 
 
-def _international_phone(value: Column, permute: Permutation) -> Column:
+def _fixed_length_phone(value: Column, permute: Permutation) -> Column:
     """The first three digits stay, as they hold the country code."""
     return _refilled(value, _permuted_after(_digits(value), 3, permute))
 
 
+def _open_ended_phone(value: Column, permute: Permutation) -> Column:
+    """Digits past the ninth are permuted one by one, so a number that is read too far still gets its pseudonym."""
+    digits = _digits(value)
+    head, tail = F.substring(digits, 1, 9), F.slice(_singly(digits), 10, 6)
+
+    def completed(new: Column) -> Column:
+        both = F.sort_array(F.array(head, new))
+        moved = F.transform(tail, lambda digit, place: permute(F.array(digit), F.lit([10]), both, place)[0])
+        return F.concat_ws("", new, moved.cast("array<string>"))
+
+    return _refilled(value, let(_permuted_after(head, 3, permute), completed))
+
+
 def _ip_address(value: Column, permute: Permutation) -> Column:
     """Each part is at most 255, has no leading zero and keeps its number of digits."""
     parts = F.split(value, r"\.")
     lowest = F.transform(parts, lambda part: F.element_at(F.lit([0, 10, 100]), F.length(part)))
     radices = F.transform(parts, lambda part: F.element_at(F.lit([10, 90, 156]), F.length(part)))
-    places = F.zip_with(parts, lowest, lambda part, low: part.cast("int") - low)
-    valid = F.array_min(F.zip_with(places, radices, lambda place, radix: place.between(0, radix - 1)))
-    moved = F.zip_with(permute(places, radices), lowest, lambda place, low: (place + low).cast("string"))
-    return F.when(valid, F.array_join(moved, "."))
+    return F.array_join(_permuted_from(parts.cast("array<int>"), lowest, radices, permute).cast("array<string>"), ".")
+
+
+def _is_ipv6_address(value: Column) -> Column:
+    return F.regexp_count(value, F.lit(":")) <= 7
 
 
 def _ipv6_address(value: Column, permute: Permutation) -> Column:
     """A public address of eight groups, or of fewer around one ``::``. The first group, which names no host, stays."""
-    moved = _permuted_symbols(F.substr(value, F.lit(5)), HEXADECIMAL, permute)
-    return F.when(F.regexp_count(value, F.lit(":")) <= 7, F.concat(F.substring(value, 1, 4), moved))
+    return F.concat(F.substring(value, 1, 4), _permuted_symbols(F.substr(value, F.lit(5)), HEXADECIMAL, permute))
 
 
 def _mac_address(value: Column, permute: Permutation) -> Column:
     """Six pairs, all between colons or all between hyphens."""
-    return F.when(value.contains(":") != value.contains("-"), _permuted_symbols(value, HEXADECIMAL, permute))
+    return _permuted_symbols(value, HEXADECIMAL, permute)
+
+
+def _date_layout(value: Column) -> tuple[Column, Column]:
+    """A date's three fields, and which of them are its year, month and day.
+
+    Between slashes the day is taken to come first only if it cannot be a month.
+    """
+    year_first, month_first = value.rlike(r"^\d{4}"), value.rlike(r"^(?:[A-Z]|(?:0?\d|1[0-2])/)")
+    order = F.when(year_first, F.lit([0, 1, 2])).when(month_first, F.lit([2, 0, 1])).otherwise(F.lit([2, 1, 0]))
+    return F.split(value, r"\W+"), order
+
+
+def _year_month_day(value: Column) -> Column:
+    fields, order = _date_layout(value)
+    names = F.lit(",".join(MONTHS))
+    return F.transform(order, lambda at: F.coalesce(fields[at].try_cast("int"), F.find_in_set(fields[at], names)))
+
+
+def _is_day(numbers: Column) -> Column:
+    day = F.array_join(numbers.cast("array<string>"), "-").try_cast("date")
+    return day.between(FIRST_DAY, LAST_DAY).eqNullSafe(True)
+
 
+def _is_date(value: Column) -> Column:
+    return let(_year_month_day(value), _is_day)
 
-def _date(style: str, pattern: str, lowest_day: int) -> Format:
-    """A real day becomes a real day, and the same one in every style that is read for it.
 
-    A day that the style would misread is permuted again until it fits, which is still a permutation of the days
-    that fit (cycle walking; Black and Rogaway, 2002).
+def _date(value: Column, permute: Permutation) -> Column:
+    """A real day becomes a real day, and the same one in every style.
+
+    Month and day keep their number of digits, and days past the 12th stay among themselves. The new date can thus be
+    written, padded and read exactly as the old one. A day that its month lacks is permuted again until it exists,
+    which is still a permutation (cycle walking; Black and Rogaway, 2002).
     """
 
-    def rewrite(value: Column, permute: Permutation) -> Column:
-        def walked(at: Column, step: Column) -> Column:
-            number, radix = F.datediff(at, F.lit(FIRST_DAY)), DAY_RADICES[1]
-            moved = permute(F.array(F.floor(number / radix).cast("int"), number % radix), F.lit(list(DAY_RADICES)))
-            following = let(moved, lambda new: F.date_add(F.lit(FIRST_DAY), new[0] * radix + new[1]))
-            return F.when((step == 1) | (F.dayofmonth(at) < lowest_day), following).otherwise(at)
+    def walked(at: Column, step: Column) -> Column:
+        months = F.when(at[1] < 10, F.lit([1, 9])).otherwise(F.lit([10, 3]))
+        days = F.when(at[2] < 10, F.lit([1, 9])).when(at[2] < 13, F.lit([10, 3])).otherwise(F.lit([13, 19]))
+        years = F.lit([FIRST_DAY.year, LAST_DAY.year - FIRST_DAY.year + 1])
+        lowest, radices = (F.array(years[part], months[part], days[part]) for part in (0, 1))
+        return F.when((step > 1) & _is_day(at), at).otherwise(_permuted_from(at, lowest, radices, permute))
+
+    def written(new: Column) -> Column:
+        def field(old: Column, place: Column) -> Column:
+            number = new[F.array_position(order, place) - 1]
+            padded = F.lpad(number.cast("string"), F.length(old), "0")
+            return F.when(old.rlike(r"\d"), padded).otherwise(F.lit(list(MONTHS))[number - 1])
 
-        in_order = sorted("yMd", key=style.index)
-        year, month, of_month = (F.regexp_extract(value, pattern, in_order.index(field) + 1) for field in "yMd")
-        if "MMMM" in style:
-            month = F.find_in_set(month, F.lit(",".join(MONTHS)))
-        day = F.concat_ws("-", year, month, of_month).try_cast("date")
-        steps = F.sequence(F.lit(1), F.lit(LONGEST_WALK if lowest_day > 1 else 1))
-        return F.when(day.between(FIRST_DAY, LAST_DAY), F.date_format(F.aggregate(steps, day, walked), style))
+        return _interleaved(F.split(value, r"\w+"), F.transform(fields, field))
 
-    return Format("date", pattern, rewrite)
+    fields, order = _date_layout(value)
+    return let(F.aggregate(F.sequence(F.lit(1), F.lit(LONGEST_WALK)), _year_month_day(value), walked), written)
 
 
 def _digits(value: Column) -> Column:
@@ -189,6 +261,11 @@ def _singly(digits: Column) -> Column:
     return F.split(digits, "").cast("array<int>")
 
 
+def _permuted_from(numbers: Column, lowest: Column, radices: Column, permute: Permutation) -> Column:
+    moved = permute(F.zip_with(numbers, lowest, lambda number, low: number - low), radices)
+    return F.zip_with(moved, lowest, lambda place, low: place + low)
+
+
 def _permuted_after(digits: Column, kept: int, permute: Permutation) -> Column:
     rest = F.substr(digits, F.lit(kept + 1))
     moved = permute(_singly(rest), F.array_repeat(F.lit(10), F.length(rest)))
@@ -199,37 +276,64 @@ def _permuted_symbols(text: Column, alphabets: tuple[str, ...], permute: Permuta
     """Each symbol becomes one of its own alphabet. A symbol that is in none of them stays."""
 
     def alphabet(symbol: Column) -> Column:
-        return F.coalesce(*[F.when(symbol.between(option[0], option[-1]), option) for option in alphabets], symbol)
+        return F.coalesce(F.get(F.filter(F.lit(list(alphabets)), lambda option: option.contains(symbol)), 0), symbol)
+
+    def moved(own: Column) -> Column:
+        places = F.zip_with(symbols, own, lambda symbol, options: F.position(symbol, options) - 1)
+        new = permute(places, F.transform(own, lambda options: F.length(options)))
+        return F.array_join(F.zip_with(own, new, lambda options, place: F.substring(options, place + 1, 1)), "")
 
     symbols = F.split(text, "")
-    places = F.transform(symbols, lambda symbol: F.position(symbol, alphabet(symbol)) - 1)
-    moved = permute(places, F.transform(symbols, lambda symbol: F.length(alphabet(symbol))))
-    return F.array_join(F.zip_with(symbols, moved, lambda old, place: F.substring(alphabet(old), place + 1, 1)), "")
+    return let(F.transform(symbols, alphabet), moved)
 
 
 def _refilled(value: Column, symbols: Column, place: str = r"\d") -> Column:
     """The value with these symbols in the places of its digits, or of what else ``place`` matches."""
-    pieces = F.zip_with(F.split(value, place), F.split(symbols, ""), lambda gap, symbol: F.concat_ws("", gap, symbol))
-    return F.array_join(pieces, "")
+    return _interleaved(F.split(value, place), F.split(symbols, ""))
 
 
-_IBAN = "|".join(
-    [rf"(?:{codes.replace(' ', '|')})\d\d(?: ?[A-Z\d]){{{length - 4}}}" for length, codes in LETTERED_IBANS.items()]
-    + [r"[A-Z]{2}\d\d(?:\d{11,28}|(?: \d{4}){3,6}(?: \d{1,3})?)"]
-)
+def _interleaved(gaps: Column, fields: Column) -> Column:
+    return F.array_join(F.zip_with(gaps, fields, lambda gap, field: F.concat_ws("", gap, field)), "")
+
+
+def _by_length(table: dict[int, str], middle: str, symbol: str, n_before: int = 0) -> str:
+    options = (f"(?:{codes.replace(' ', '|')}){middle}(?:{symbol}){{{n - n_before}}}" for n, codes in table.items())
+    return "|".join(options)
+
+
+_NAME = "A-Za-z0-9" + "".join(f"{chr(first)}-{chr(last)}" for first, last in LETTER_BLOCKS)
+_EMAIL = rf"[{_NAME}][{_NAME}_.%+-]{{0,63}}+@(?:[{_NAME}-]{{1,63}}\.){{1,8}}[A-Za-z]{{2,24}}"
+_IBAN = _by_length(IBAN_LENGTHS, r"\d\d", r" ?[A-Z\d]", 4)
+_PHONE_DIGIT = r"[ .-]?\d"
+_NORTH_AMERICAN = r"(?:\+?1[ .-]?)?(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}|\+1\d{10}"
+_CARD = r"(?:\d{12,18}(?!\.\d)|\d{3}(?:(?: \d{4}){3}|(?:-\d{4}){3}|[ -]\d{6}[ -]\d{5}))"
 _HEX = "[0-9A-Fa-f]"
 _GROUP = f"(?::{_HEX}{{1,4}})"
+_IPV6 = f"[23]{_HEX}{{3}}(?:{_GROUP}{{7}}|{_GROUP}{{0,5}}:{_GROUP}{{1,6}})"
+_MAC = rf"(?=..[:-])(?=[A-Fa-f:-]{{0,16}}\d){_HEX}{{2}}(?:(?::{_HEX}{{2}}){{5}}|(?:-{_HEX}{{2}}){{5}})"
+_BYTE = r"(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)"
+_MONTH = f"(?:{'|'.join(MONTHS)})"
+DATE_STYLES = (
+    r"\d{4}-\d\d?-\d\d?",
+    r"\d{4}/\d\d?/\d\d?",
+    r"\d\d?/\d\d?/\d{4}",
+    r"\d\d?\.\d\d?\.\d{4}(?!\.\d)",
+    rf"\d\d? {_MONTH} \d{{4}}",
+    rf"{_MONTH} \d\d?, \d{{4}}",
+)
 
-# Where several formats match at one place, the first applies.
+# Of the formats that are valid at one place, the first applies.
 FORMATS = (
-    Format("email", r"[A-Za-z0-9][\w.%+-]{0,63}+@(?:[A-Za-z0-9-]{1,63}\.){1,8}[A-Za-z]{2,24}", _email),
-    Format("iban", rf"(?=[A-Z]{{2}}\d)(?:{_IBAN})", _iban),
-    Format("ipv6", f"[23]{_HEX}{{3}}(?:{_GROUP}{{7}}|{_GROUP}{{0,5}}:{_GROUP}{{1,6}})", _ipv6_address),
-    Format("mac", rf"(?=..[:-])(?=[A-Fa-f:-]{{0,16}}\d){_HEX}{{2}}(?:[:-]{_HEX}{{2}}){{5}}", _mac_address),
-    Format("phone", r"(?:\+?1[ .-]?)?(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}|\+1\d{10}", _north_american_phone),
-    Format("phone", r"\+[2-9](?:[ .-]?\d){8,14}", _international_phone),
-    Format("card", r"\d{13,19}|\d{4}(?: \d{4}){3}|\d{4}(?:-\d{4}){3}|\d{4}[ -]\d{6}[ -]\d{5}", _card),
-    Format("ssn", r"\d{3}-\d\d-\d{4}", _social_security),
-    Format("ipv4", r"\d{1,3}(?:\.\d{1,3}){3}", _ip_address),
-    *(_date(*style) for style in DATE_STYLES),
+    Format("email", MARKED, _EMAIL, _email),
+    Format("iban", MARKED, rf"(?=[A-Z]{{2}}\d)(?:{_IBAN})", _iban, _is_iban),
+    Format("ipv6", PUNCTUATED, _IPV6, _ipv6_address, _is_ipv6_address),
+    Format("mac", PUNCTUATED, _MAC, _mac_address),
+    Format("phone", LOOSE, _NORTH_AMERICAN, _north_american_phone, _is_north_american_phone),
+    Format("phone", MARKED, rf"\+(?:{_by_length(PHONE_LENGTHS, '', _PHONE_DIGIT)})", _fixed_length_phone),
+    Format("phone", MARKED, rf"\+[2-9](?:{_PHONE_DIGIT}){{8,14}}(?![./:-]\d)", _open_ended_phone),
+    Format("card", MARKED, f"[3-6]{_CARD}", _card, _is_card),
+    Format("card", LOOSE, f"[2789]{_CARD}", _card, _is_card),
+    Format("ssn", PUNCTUATED, r"(?!000|666)[0-8]\d\d-(?!00)\d\d-(?!0000)\d{4}", _social_security),
+    Format("ipv4", PUNCTUATED, rf"{_BYTE}(?:\.{_BYTE}){{3}}(?!\.\d)", _ip_address),
+    Format("date", PUNCTUATED, "|".join(DATE_STYLES), _date, _is_date),
 )

@@ -13,34 +13,38 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from seatwise.llm.corpus import let
-from seatwise.llm.pii_formats import FORMATS
+from seatwise.llm.pii_formats import FORMATS, Format
+from seatwise.llm.pii_scanner import end_of, find_values, running
 from seatwise.operators.columns import named
 
 KINDS = tuple(dict.fromkeys(form.kind for form in FORMATS))
 ROUNDS = 10
 
-# A value is not part of a longer word or number. Only a time of day may follow it directly.
-_BEFORE = r"(?<![0-9A-Za-z])(?<!\d[.-])"
-_AFTER = r"(?:(?=T\d\d:)|(?![0-9A-Za-z]|[.-]\d))"
-_CANDIDATE = f"{_BEFORE}(?:{'|'.join(form.pattern for form in FORMATS)}){_AFTER}"
-
 
 def pseudonymize(docs: DataFrame, key: str, kinds: Collection[str] = KINDS, *, text_col: str = "text") -> DataFrame:
-    """Rewrite the texts, and add ``replacements``: the ``kind`` and new ``value`` of each change, in order.
+    """Rewrite the texts, and add ``replacements``: each new ``value``, its ``kind`` and its ``start`` in UTF-8 bytes.
 
     A value keeps its length, unless it names a month. All else in a text stays, also look-alikes that fail their check
     digit or range. A null text stays null; it and an empty one have no replacements. Each row is rewritten alone and
-    whole, without a shuffle, so repeated rows agree. Other columns pass through, and an empty table stays empty.
+    whole, however long, and without a shuffle, so repeated rows agree. Other columns pass through, and an empty table
+    stays empty. ``pii_scanner`` tells how values that overlap are chosen.
     """
-    return _rewritten(docs, key, kinds, text_col, direction=1)
+    return _rewritten(docs, find_values(named(text_col), _formats(kinds)), key, text_col, direction=1)
+
 
+def restore(
+    docs: DataFrame, key: str, kinds: Collection[str] = KINDS, *, listed: bool = False, text_col: str = "text"
+) -> DataFrame:
+    """Undo ``pseudonymize``, given the same key and kinds.
 
-def restore(docs: DataFrame, key: str, kinds: Collection[str] = KINDS, *, text_col: str = "text") -> DataFrame:
-    """Undo ``pseudonymize``, given the same key and kinds."""
-    return _rewritten(docs, key, kinds, text_col, direction=-1)
+    The pseudonyms are searched for again, so they may have moved into other texts. Between other digits, one can by
+    chance form a second valid value and be misread. With ``listed``, exactly the ``replacements`` are undone instead.
+    """
+    found = F.col("replacements") if listed else find_values(named(text_col), _formats(kinds))
+    return _rewritten(docs, F.filter(found, lambda one: one["kind"].isin(*kinds)), key, text_col, direction=-1)
 
 
-def feistel(digits: Column, radices: Column, *, key: str, tweak: str, direction: int = 1) -> Column:
+def feistel(digits: Column, radices: Column, *, key: str, tweak: Column | str, direction: int = 1) -> Column:
     """Permute all rows of ``digits`` with these ``radices``; a ``direction`` of -1 gives the inverse.
 
     The halves are the even and the odd places. In turn, each digit of one half is moved, modulo its radix, by a SHA-256
@@ -63,32 +67,52 @@ def feistel(digits: Column, radices: Column, *, key: str, tweak: str, direction:
     return F.aggregate(F.lit(list(range(ROUNDS))[::direction]), digits.cast("array<int>"), one_round)
 
 
-def _rewritten(docs: DataFrame, key: str, kinds: Collection[str], text_col: str, direction: int) -> DataFrame:
-    if not key or not set(kinds) <= set(KINDS):
-        raise ValueError(f"Give a key, and kinds out of {', '.join(KINDS)}")
+def _formats(kinds: Collection[str]) -> list[Format]:
+    if not kinds or not set(kinds) <= set(KINDS):
+        raise ValueError(f"Give kinds out of {', '.join(KINDS)}")
+    return [form for form in FORMATS if form.kind in kinds]
+
+
+def _rewritten(docs: DataFrame, found: Column, key: str, text_col: str, direction: int) -> DataFrame:
+    if not key:
+        raise ValueError("Give a key")
+
+    def permute(kind: str, digits: Column, radices: Column, *context: Column) -> Column:
+        tweak = F.concat_ws("|", F.lit(kind), *context)
+        return let(radices, lambda bound: feistel(digits, bound, key=key, tweak=tweak, direction=direction))
+
+    def with_new(one: Column) -> Column:
+        options = [
+            F.when(
+                (one["kind"] == form.kind) & one["value"].rlike(f"^(?:{form.pattern})$"),
+                form.rewrite(one["value"], partial(permute, form.kind)),
+            )
+            for form in FORMATS
+        ]
+        return one.withField("new", F.coalesce(*options))
+
+    def spliced(content: Column) -> Column:
+        """Bytes are cut out at once, whereas characters would be counted from the start for every value."""
+
+        def piece(place: Column) -> Column:
+            start, change = F.coalesce(end_of(F.get(changes, place - 1)), F.lit(0)), F.get(changes, place)
+            length = F.coalesce(change["start"], F.length(content)) - start
+            gap = F.substring(content, (start + 1).cast("int"), length.cast("int"))
+            return F.concat_ws("", gap.cast("string"), change["new"])
 
-    def permute(kind: str, digits: Column, radices: Column) -> Column:
-        return let(radices, lambda bound: feistel(digits, bound, key=key, tweak=kind, direction=direction))
+        return F.array_join(F.transform(F.sequence(F.lit(0), F.size(changes)), piece), "")
 
-    def replacement(value: Column) -> Column:
-        options = []
-        for form in FORMATS:
-            new = form.rewrite(value, partial(permute, form.kind)) if form.kind in kinds else F.lit(None).cast("string")
-            found = F.struct(F.lit(form.kind).alias("kind"), new.alias("value"), value.alias("original"))
-            options.append(F.when(value.rlike(f"^(?:{form.pattern})$"), found))
-        return F.coalesce(*options)
+    def growth(change: Column) -> Column:
+        return F.octet_length(change["new"]) - F.octet_length(change["value"])
 
-    def joined(gap: Column, found: Column) -> Column:
-        return F.concat_ws("", gap, F.coalesce(found["value"], found["original"]))
+    def listing(change: Column, grown: Column) -> Column:
+        start = change["start"] + grown - growth(change)
+        return F.struct(change["kind"].alias("kind"), change["new"].alias("value"), start.alias("start"))
 
-    text = named(text_col)
-    # Every format has a digit or an @, and looking for one is many times faster than the whole pattern.
-    candidates = F.when(text.rlike("[0-9@]"), F.regexp_extract_all(text, F.lit(_CANDIDATE), 0)).otherwise(F.array())
-    spliced = F.array_join(F.zip_with(F.split(text, _CANDIDATE), "replacements", joined), "")
-    changes = F.filter("replacements", lambda found: found["value"].isNotNull())
-    return docs.withColumn("replacements", F.transform(candidates, replacement)).withColumns(
+    text, changes = named(text_col).cast("string"), F.col("replacements")
+    return docs.withColumn("replacements", F.transform(found, with_new)).withColumns(
         {
-            text_col: F.when(F.size("replacements") > 0, spliced).otherwise(text),
-            "replacements": F.transform(changes, lambda found: found.dropFields("original")),
+            text_col: F.when(F.size(changes) > 0, let(text.cast("binary"), spliced)).otherwise(text),
+            "replacements": F.zip_with(changes, running(changes, lambda so_far, one: so_far + growth(one)), listing),
         }
     )
