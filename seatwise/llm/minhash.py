@@ -3,6 +3,7 @@
 from collections.abc import Callable
 from dataclasses import dataclass
 from fractions import Fraction
+from functools import cached_property
 
 import numpy as np
 import xxhash
@@ -29,7 +30,7 @@ class MinHashRule:
         if min(self.shingle_words, self.bands, self.band_rows) < 1 or not 0 < self.threshold <= 1:
             raise ValueError("Words, bands and rows must be positive, and the threshold above 0 and at most 1")
 
-    @property
+    @cached_property
     def ratio(self) -> tuple[int, int]:
         """The threshold as numerator and denominator, so that no rounding decides a link."""
         return Fraction(self.threshold).limit_denominator(1_000_000).as_integer_ratio()
@@ -55,9 +56,13 @@ class MinHashRule:
 
     def links(self, left: np.ndarray, right: np.ndarray) -> bool:
         """Whether two shingle sets, not both empty, are similar enough."""
-        shared = len(np.intersect1d(left, right, assume_unique=True))
+        total = len(left) + len(right)
+        return self.allows(total - 2 * len(np.intersect1d(left, right, assume_unique=True)), total)
+
+    def allows(self, difference: int | np.ndarray, total: int | np.ndarray) -> bool | np.ndarray:
+        """Whether two sets of this ``total`` size are linked if ``difference`` shingles are in only one of them."""
         needed, out_of = self.ratio
-        return shared * out_of >= needed * (len(left) + len(right) - shared)
+        return difference * (out_of + needed) <= total * (out_of - needed)
 
     def signer(self) -> Callable[[np.ndarray], np.ndarray]:
         """A function from a shingle set, not empty, to its signature.

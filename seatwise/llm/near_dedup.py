@@ -3,51 +3,54 @@
 1. One pass gives each document a bucket in each band. Only these numbers are shuffled for the whole corpus.
 2. Every bucket becomes a star: its members are paired with its centre, the one with the smallest id, and not with one
    another. A document thus has at most one candidate per band, however many copies of it there are.
-3. Each candidate is confirmed on the two full shingle sets, and the links are closed into components.
+3. A bitmap bound rules out most false candidates before any text moves. The others are confirmed on the two full
+   shingle sets, and the links are closed into components.
 4. A star that then still spans several components may hide a link between two of its members. Among the documents of
-   such stars, an exact prefix filter (Xiao et al., 2008) finds every link that would join two components.
+   such stars, ``hidden_links`` finds every link that would join two components.
 
 So no link is invented, and a link is lost only if its two documents share no bucket; see ``MinHashRule``.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator
+from functools import partial
+from typing import Any
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from seatwise.llm.corpus import Corpus
+from seatwise.llm.hidden_links import closed, completed, labelled
 from seatwise.llm.minhash import MinHashRule
-from seatwise.operators.graphs import connected_components
+from seatwise.llm.overlap import least_difference, parity_bitmap
 from seatwise.operators.skew import join_many_summaries, join_summaries, sieve
-from seatwise.workspace import materialize_compact, materialize_table
+from seatwise.workspace import materialize_compact, materialize_table, releasing_scratch, scratch_scope
 
-# A large star, and the holders of a frequent shingle, are dealt into lanes of about this many documents.
-STAR_LANE_ROWS = 64
-SHINGLE_LANE_ROWS = 512
-# The exact search first tries about this many partners per document, and then each time this many times more.
-PARTNERS_PER_PASS = 16
+# The members of a centre are dealt into lanes of about this many documents.
+STAR_LANE_ROWS = 32
 
 
+@releasing_scratch
 def near_duplicates(
     docs: DataFrame, rule: MinHashRule = MinHashRule(), *, id_col: str = "doc_id", text_col: str = "text"
 ) -> DataFrame:
     """One row per input row: ``doc_id``, ``n_shingles``, ``component_id`` and ``kept``.
 
     ``component_id`` is the smallest id that can be reached over links, and only that row is ``kept``. A null, empty or
-    blank text has no shingles and is linked with nothing. Rows whose id is repeated or null are documents of their
-    own, null sorting last, and one row of each component is kept. Other columns are ignored, and an empty table gives
-    no rows.
+    blank text has no shingles and is linked with nothing. A very long text is shingled and compared whole. Rows whose
+    id is repeated or null are documents of their own, null sorting last, and one row of each component is kept. Other
+    columns are ignored, and an empty table gives no rows.
     """
     corpus = Corpus(docs, id_col, text_col)
     sketches = _sketches(corpus.texts, rule)
-    report = _labelled(sketches.select("key", "size"), _components(corpus.texts, sketches, rule)).selectExpr(
+    report = labelled(sketches.select("key", "size"), _components(corpus.texts, sketches, rule)).selectExpr(
         "key", "size AS n_shingles", "component AS component_id", "key = component AS kept"
     )
     return corpus.with_ids(report, "component_id").withColumnRenamed("key", "doc_id")
 
 
+@releasing_scratch
 def drop_near_duplicates(
     docs: DataFrame, rule: MinHashRule = MinHashRule(), *, id_col: str = "doc_id", text_col: str = "text"
 ) -> DataFrame:
@@ -58,166 +61,97 @@ def drop_near_duplicates(
 
 def _components(texts: DataFrame, sketches: DataFrame, rule: MinHashRule) -> DataFrame:
     """The ``key`` and ``component`` of every document from which links lead to a smaller key."""
-    edges = materialize_compact(_star_edges(sketches, rule))
-    texts = materialize_table(sieve(texts, _ends(edges), ["key"]))
-    components = _closed(_confirmed(edges.where("fits"), texts, rule))
-    unsettled = materialize_compact(_unsettled(edges, components))
-    if unsettled.isEmpty():
-        return components
-    return _completed(components, _prefixes(unsettled, texts, rule), texts, rule)
+    with scratch_scope() as scratch:
+        edges = materialize_compact(_star_edges(sketches))
+        texts = materialize_table(sieve(texts, _ends(edges), ["key"]))
+        components = closed(_confirmed(edges, sketches, texts, rule))
+        unsettled = materialize_compact(_unsettled(edges, components))
+        if unsettled.isEmpty():
+            return components
+        sets = materialize_table(_with_shingles(unsettled, texts, rule))
+        scratch.keep_only(components, sets)
+        return completed(components, sets, rule)
 
 
 def _sketches(texts: DataFrame, rule: MinHashRule) -> DataFrame:
-    """Each document's ``key``, the ``size`` of its shingle set and its ``buckets``."""
+    """Each document's ``key``, and the ``size``, ``bitmap`` and ``buckets`` of its shingle set."""
 
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         buckets_of = rule.bucketer()
         for batch in batches:
-            sizes, buckets = zip(*[(len(found), buckets_of(found)) for found in _shingle_sets(batch, rule)])
-            yield pa.record_batch({"key": batch["key"], "size": sizes, "buckets": buckets})
+            described = [(len(found), parity_bitmap(found), buckets_of(found)) for found in _shingle_sets(batch, rule)]
+            sizes, bitmaps, buckets = zip(*described)
+            yield pa.record_batch({"key": batch["key"], "size": sizes, "bitmap": bitmaps, "buckets": buckets})
 
-    return materialize_table(texts.mapInArrow(sketch, "key long, size long, buckets array<long>"))
+    return materialize_table(texts.mapInArrow(sketch, "key long, size long, bitmap binary, buckets array<long>"))
 
 
-def _star_edges(sketches: DataFrame, rule: MinHashRule) -> DataFrame:
-    """The distinct pairs of a ``centre`` and a ``member``, their largest ``crowd``, and whether their sizes fit."""
-    members = sketches.select("key", "size", F.explode("buckets").alias("bucket"))
-    stars = members.groupBy("bucket").agg(
-        F.min("key").alias("centre"), F.min_by("size", "key").alias("centre_size"), F.count("*").alias("crowd")
-    )
-    needed, out_of = rule.ratio
-    fits = F.least("size", "centre_size") * out_of >= F.greatest("size", "centre_size") * needed
-    return (
-        join_many_summaries(members, stars.where("crowd > 1"), ["bucket"], "crowd", "key")
-        .where("key != centre")
-        .groupBy("centre", F.col("key").alias("member"))
-        .agg(F.max("crowd").alias("crowd"), F.bool_or(fits).alias("fits"))
+def _star_edges(sketches: DataFrame) -> DataFrame:
+    """The distinct pairs of a ``centre`` and the ``key`` of a member."""
+    members = sketches.select("key", F.explode("buckets").alias("bucket"))
+    stars = members.groupBy("bucket").agg(F.min("key").alias("centre"), F.count("*").alias("crowd"))
+    in_stars = join_many_summaries(members, stars.where("crowd > 1"), ["bucket"], "crowd", "key")
+    return in_stars.where("key != centre").select("centre", "key").distinct()
+
+
+def _confirmed(edges: DataFrame, sketches: DataFrame, texts: DataFrame, rule: MinHashRule) -> DataFrame:
+    """The edges that are links. A text is half as large as its shingle set, so it is the text that travels."""
+
+    def outlines(batch: pa.RecordBatch) -> Iterator[tuple[int, bytes]]:
+        return zip(batch["size"].to_pylist(), batch["bitmap"].to_pylist())
+
+    def could_link(left: tuple[int, bytes], right: tuple[int, bytes]) -> bool:
+        return rule.allows(max(abs(left[0] - right[0]), least_difference(left[1], right[1])), left[0] + right[0])
+
+    degrees = edges.groupBy("centre").count().where(F.col("count") > STAR_LANE_ROWS)
+    in_lanes = join_summaries(edges, degrees, ["centre"], "count", "key", "left").selectExpr(
+        "centre", f"nvl(pmod(xxhash64(key), ceil(count / {STAR_LANE_ROWS})), 0) AS lane", "key"
     )
+    possible = _passing(in_lanes, sketches.drop("buckets"), outlines, could_link)
+    return _passing(possible, texts, partial(_shingle_sets, rule=rule), rule.links).drop("lane")
 
 
-def _confirmed(edges: DataFrame, texts: DataFrame, rule: MinHashRule) -> DataFrame:
-    """The edges that are links. Each lane reads its centre's text once, and then its members' texts one by one."""
+def _passing(
+    edges: DataFrame, documents: DataFrame, read: Callable[[pa.RecordBatch], Iterable], test: Callable[[Any, Any], bool]
+) -> DataFrame:
+    """The edges whose two documents pass ``test``. Each lane reads its centre once, and then its members one by one."""
 
-    def confirm(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def check(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         of_centre = None
         for batch in batches:
-            leads = batch["centre"].to_numpy() == batch["key"].to_numpy()
-            linked = []
-            for is_centre, shingles in zip(leads, _shingle_sets(batch, rule)):
-                of_centre = shingles if is_centre else of_centre
-                linked.append(not is_centre and rule.links(of_centre, shingles))
-            yield batch.select(["centre", "key"]).filter(linked)
-
-    lane = F.pmod(F.xxhash64("member"), F.ceil(F.col("crowd") / STAR_LANE_ROWS))
-    members = edges.select("centre", lane.alias("lane"), F.col("member").alias("key"))
-    seats = members.union(members.select("centre", "lane", "centre").distinct())
+            passed = []
+            for is_centre, found in zip(batch["centre"].to_numpy() == batch["key"].to_numpy(), read(batch)):
+                of_centre = found if is_centre else of_centre
+                passed.append(not is_centre and test(of_centre, found))
+            yield batch.select(["centre", "lane", "key"]).filter(passed)
+
     return (
-        texts.join(seats.hint("shuffle_hash"), "key")
+        documents.join(_ends(edges).distinct().hint("shuffle_hash"), "key")
         .repartition("centre", "lane")
         .sortWithinPartitions("centre", F.col("key") != F.col("centre"))
-        .mapInArrow(confirm, "centre long, key long")
+        .mapInArrow(check, "centre long, lane long, key long")
     )
 
 
 def _unsettled(edges: DataFrame, components: DataFrame) -> DataFrame:
-    """The ``key`` and ``component`` of the documents in stars that span several components."""
-    seats = materialize_compact(_labelled(_ends(edges).distinct(), components))
+    """The ``key`` and ``component`` of the members of stars that span several components."""
+    seats = materialize_compact(labelled(_ends(edges).distinct(), components))
     stars = seats.groupBy("centre").agg(
         F.count("*").alias("crowd"), F.expr("min(component) != max(component)").alias("divided")
     )
-    in_divided = join_summaries(seats, stars.where("divided"), ["centre"], "crowd", "key")
-    return in_divided.select("key", "component").distinct()
-
+    # A centre has been compared with each of its members, so only two members can hide a link.
+    members, divided = seats.where("key != centre"), stars.where("divided AND crowd > 2")
+    return join_summaries(members, divided, ["centre"], "crowd", "key").select("key", "component").distinct()
 
-def _prefixes(documents: DataFrame, texts: DataFrame, rule: MinHashRule) -> DataFrame:
-    """The shingles of each document that could be the rarest one it shares with a link in another component.
-
-    ``reach`` counts a shingle and the document's more frequent ones, and so bounds the overlap that begins there. It
-    ``leads`` if that is enough for a link with a larger document. Shingles that only one component holds count for
-    nothing. That ends the search for documents which merely share a passage, however many they are.
-    """
 
+def _with_shingles(documents: DataFrame, texts: DataFrame, rule: MinHashRule) -> DataFrame:
     def shingle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             sets = pa.array([found.view(np.int64) for found in _shingle_sets(batch, rule)])
             yield batch.select(["key", "component"]).append_column("shingles", sets)
 
     with_text = sieve(texts, documents, ["key"]).join(documents.hint("shuffle_hash"), "key")
-    sets = with_text.mapInArrow(shingle, "key long, component long, shingles array<long>")
-    holdings = materialize_compact(sets).selectExpr(
-        "* EXCEPT (shingles)", "bigint(size(shingles)) AS size", "explode(shingles) AS shingle"
-    )
-    frequencies = holdings.groupBy("shingle").agg(
-        F.count("*").alias("holders"), F.expr("min(component) != max(component)").alias("shared")
-    )
-    shared = join_many_summaries(holdings, frequencies.where("shared"), ["shingle"], "holders", "key")
-    reach = F.row_number().over(Window.partitionBy("key").orderBy(F.desc("holders"), "shingle")).cast("long")
-    needed, out_of = rule.ratio
-    return materialize_compact(
-        shared.select("key", "size", "shingle", reach.alias("reach"))
-        .where(f"reach * {out_of} >= size * {needed}")
-        .withColumn("leads", F.expr(f"reach * {needed + out_of} >= size * {2 * needed}"))
-    )
-
-
-def _completed(components: DataFrame, prefixes: DataFrame, texts: DataFrame, rule: MinHashRule) -> DataFrame:
-    """The components once every document has had its turn as the centre of those that share a prefix shingle with it.
-
-    Turns come in random order, in passes of growing size. The first few centres join up what is alike, so that the
-    many later ones find their partners in their own component already and form no pairs.
-    """
-    prefixes = prefixes.withColumn("turn", F.shiftrightunsigned(F.xxhash64("key"), 11) / float(1 << 53))
-    done = 0.0
-    while done < 1:
-        waiting = _labelled(prefixes.where(F.col("turn") >= done), components)
-        entries = materialize_table(join_summaries(waiting, _contested(waiting), ["shingle"], "crowd", "key"))
-        partners = entries.agg(F.avg("partners")).first()[0]
-        if partners is None:
-            break
-        done = max(done * PARTNERS_PER_PASS, done + (1 - done) * PARTNERS_PER_PASS / partners)
-        edges = materialize_compact(_prefix_edges(entries, F.col("turn") < done, rule))
-        if not edges.isEmpty():
-            components = _closed(components.union(_confirmed(edges, sieve(texts, _ends(edges), ["key"]), rule)))
-    return components
-
-
-def _contested(entries: DataFrame) -> DataFrame:
-    """Per shingle that could join components: its ``crowd``, ``main`` component and mean ``partners`` per holder."""
-    pairs = F.sum("leading") * F.sum("holding") - F.sum(F.col("leading") * F.col("holding"))
-    return (
-        entries.groupBy("shingle", "component")
-        .agg(F.count("*").alias("holding"), F.count_if("leads").cast("decimal(19, 0)").alias("leading"))
-        .groupBy("shingle")
-        .agg(
-            F.sum("holding").alias("crowd"),
-            F.max_by("component", "holding").alias("main"),
-            F.ceil(F.max("holding") / SHINGLE_LANE_ROWS).alias("n_lanes"),
-            (2 * pairs.cast("double") / F.sum("holding")).alias("partners"),
-        )
-        .where("partners > 0")
-    )
-
-
-def _prefix_edges(entries: DataFrame, is_centre: Column, rule: MinHashRule) -> DataFrame:
-    """Each centre with the later documents of other components that share a shingle early enough to be a link.
-
-    The holders in a shingle's main component each sit in one lane, and all other holders visit every lane. Lanes meet
-    their negatives, so the main component never meets itself and the others meet one another once, in lane 0.
-    """
-    needed, out_of = rule.ratio
-    own_lane, every_lane = F.pmod(F.xxhash64("key"), "n_lanes") + 1, F.sequence(-F.col("n_lanes"), F.lit(0))
-    lanes = F.when(F.col("component") == F.col("main"), F.array(own_lane)).otherwise(every_lane)
-    entries = entries.withColumn("lane", F.explode(lanes))
-    centres = entries.where(is_centre).selectExpr("*", "explode(IF(leads, array(true, false), array(true))) AS led")
-    condition = f"""a.shingle = b.shingle AND a.lane = -b.lane AND a.led = b.leads
-        AND a.component != b.component AND (a.turn, a.key) < (b.turn, b.key)
-        AND least(a.reach, b.reach) * {needed + out_of} >= (a.size + b.size) * {needed}"""
-    return (
-        centres.alias("a")
-        .join(entries.alias("b").hint("merge"), F.expr(condition))
-        .groupBy(F.col("a.key").alias("centre"), F.col("b.key").alias("member"))
-        .agg(F.max("a.crowd").alias("crowd"))
-    )
+    return with_text.mapInArrow(shingle, "key long, component long, shingles array<long>")
 
 
 def _shingle_sets(batch: pa.RecordBatch, rule: MinHashRule) -> Iterator[np.ndarray]:
@@ -225,13 +159,4 @@ def _shingle_sets(batch: pa.RecordBatch, rule: MinHashRule) -> Iterator[np.ndarr
 
 
 def _ends(edges: DataFrame) -> DataFrame:
-    return edges.select("centre", F.explode(F.array("centre", "member")).alias("key"))
-
-
-def _closed(links: DataFrame) -> DataFrame:
-    """A component's first document labels itself anyway, and listing it would cost a shuffle at every use."""
-    return connected_components(links).toDF("key", "component").where("key != component")
-
-
-def _labelled(rows: DataFrame, components: DataFrame) -> DataFrame:
-    return rows.join(components, "key", "left").withColumn("component", F.coalesce("component", "key"))
+    return edges.withColumn("key", F.explode(F.array("centre", "key")))

@@ -23,6 +23,12 @@ def words(seed: int, n: int) -> list[str]:
     return ["".join(rng.choices("abcdefghijklmnop", k=6)) for _ in range(n)]
 
 
+def filled_forms(n: int, n_fields: int = 60) -> list[str]:
+    """Pages from one template. Each field is eight fixed words and one of four values."""
+    rng, fields = random.Random(n), [words(500 + field, 12) for field in range(n_fields)]
+    return [" ".join(" ".join([*field[:8], rng.choice(field[8:])]) for field in fields) for _ in range(n)]
+
+
 LONG_TEXT = " ".join(words(99, 45_000))
 ODD_ROWS = [
     (1, None, None, None, None),

@@ -8,11 +8,15 @@ from itertools import combinations
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
+from hypothesis import given
+from hypothesis import strategies as st
 
+from seatwise.llm import hidden_links
 from seatwise.llm.jobs import near_duplicate_groups
 from seatwise.llm.minhash import MinHashRule
 from seatwise.llm.near_dedup import drop_near_duplicates, near_duplicates
-from tests.llm.documents import AS_IF_LARGE, no_documents, odd_documents, odd_rows, texts_table, words
+from seatwise.llm.overlap import least_difference, parity_bitmap
+from tests.llm.documents import AS_IF_LARGE, filled_forms, no_documents, odd_documents, odd_rows, texts_table, words
 from tests.support import assert_same_rows
 
 
@@ -113,3 +117,21 @@ def test_an_empty_table_has_no_duplicates(runs):
 def test_the_job_equals_brute_force_on_the_sample(runs, sample_data):
     docs = pq.read_table(f"{sample_data}/documents.parquet").to_pydict()
     assert_same_rows(runs["sample"].result(), brute_force(dict(zip(docs["doc_id"], docs["text"])), 2))
+
+
+@given(st.sets(st.integers(0, 400)), st.sets(st.integers(0, 400)), st.integers(0, 300))
+def test_bitmaps_never_overstate_a_difference(left, right, n_shared):
+    left, right = (found | set(range(n_shared)) for found in (left, right))
+    bitmaps = [parity_bitmap(ONE_BUCKET.shingles(" ".join(map(str, found)).encode())) for found in (left, right)]
+    assert least_difference(*bitmaps) <= len(left ^ right)
+
+
+def test_forms_that_nearly_all_just_miss_are_compared_in_tiles_and_not_as_pairs(spark, monkeypatch):
+    texts, seated, links = filled_forms(400, n_fields=24), [], hidden_links._links
+    monkeypatch.setattr(hidden_links, "TILE_SHINGLES", 100 * hidden_links.MIN_SEAT_SHINGLES)
+    monkeypatch.setattr(hidden_links, "PASS_GROWTH", 3)
+    monkeypatch.setattr(hidden_links, "_links", lambda *given: seated.append(given[0].count()) or links(*given))
+    expected = brute_force(dict(enumerate(texts)), 2)
+    assert_same_rows(near_duplicates(texts_table(spark, texts), MinHashRule(shingle_words=2)), expected)
+    assert 30 < sum(not kept for *_, kept in expected) < 370
+    assert len(seated) == 2 and sum(seated) < 20 * len(texts)
