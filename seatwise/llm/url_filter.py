@@ -13,10 +13,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from seatwise.llm.corpus import let
+from seatwise.operators import Screened
 from seatwise.operators.columns import named
 from seatwise.operators.ordering import carry_forward, with_previous
 from seatwise.operators.skew import join_summaries, sieve
-from seatwise.workspace import materialize_table
+from seatwise.workspace import materialize_table, releasing_scratch
 
 # Of entries for one pattern at one instant, the action that stands later here wins.
 ACTIONS = ("remove", "allow", "block")
@@ -24,25 +25,41 @@ VERDICT_COLUMNS = ("blocked", "pattern", "reason", "valid_from", "valid_to")
 END_OF_TIME = (1 << 63) - 1
 
 # Optional scheme and user, then the host, an optional port, and the path up to any query or fragment.
-_URL = r"^\s*(?:[a-z][a-z0-9+.-]*+://|//)?+(?:[^/?#]*@)?(\[[0-9a-f:.]+\]|[^/?#:\s]*)(?::\d*)?(/[^?#\s]*)?"
+_URL = r"^\s*(?:https?:/*+|[a-z][a-z0-9+.-]*+://|//)?+(?:[^/?#]*@)?(\[[0-9a-f:.]+\]|[^/?#:\s]*)(?::\d*)?(/[^?#\s]*)?"
 # The escapes that stand for a letter, a digit or one of "-._~", and so mean nothing else (RFC 3986, section 2.3).
 _UNRESERVED = r"2[de]|3\d|[46][1-9a-f]|[57][0-9a]|5f|7e"
 
 
+def screen_entries(entries: DataFrame) -> Screened:
+    """The usable entries in their plain spelling, and the others as given, with the ``reason`` to set each aside.
+
+    A date that cannot be read makes an entry unusable. Taken for no date, it would block a host's whole past.
+    """
+    pattern = let(_address(F.col("pattern")), lambda at: _spelled(at["labels"], at["segments"]))
+    action, listed_at = F.lower(F.trim("action")), F.col("listed_at").try_cast("timestamp")
+    fault = (
+        F.when(~pattern.rlike("^[^/]"), "no_host")
+        .when(~action.isin(*ACTIONS).eqNullSafe(True), "unknown_action")
+        .when(F.isnotnull("listed_at") & listed_at.isNull(), "unreadable_date")
+    )
+    plain = {"pattern": pattern, "action": action, "listed_at": listed_at, "reason": F.col("reason").cast("string")}
+    entries = entries.select(*plain)
+    return Screened(
+        accepted=entries.where(fault.isNull()).withColumns(plain),
+        rejected=entries.withColumn("reason", fault).where(F.isnotnull("reason")),
+    )
+
+
 def validity_intervals(entries: DataFrame) -> DataFrame:
     """The ``pattern``, ``action`` and ``reason`` in force from ``valid_from`` up to, not including, ``valid_to``.
 
-    A null bound is open: an entry without a date has always held. Entries without a host or with another action are
+    A null bound is open: an entry without a date has always held. Entries that ``screen_entries`` sets aside are
     ignored, and repeated ones count once. At one instant ``block`` beats ``allow``, which beats ``remove``.
     """
-    cleaned = entries.select(
-        let(_address(F.col("pattern")), lambda at: _spelled(at["labels"], at["segments"])).alias("pattern"),
-        F.col("listed_at").try_cast("timestamp").alias("valid_from"),
-        F.array_position(F.lit(list(ACTIONS)), F.lower(F.trim("action"))).cast("int").alias("strength"),
-        F.col("reason").cast("string"),
-    )
+    strength = F.array_position(F.lit(list(ACTIONS)), F.col("action")).cast("int")
     changes = materialize_table(
-        cleaned.where("strength > 0 AND pattern RLIKE '^[^/]'")
+        screen_entries(entries)
+        .accepted.withColumns({"valid_from": F.col("listed_at"), "strength": strength})
         .groupBy("pattern", "valid_from")
         .agg(F.max(F.struct("strength", "reason")).alias("entry"))
         .withColumn("newest_first", -F.unix_micros("valid_from"))
@@ -57,6 +74,7 @@ def validity_intervals(entries: DataFrame) -> DataFrame:
     return intervals.where("action != 'remove'")
 
 
+@releasing_scratch
 def judge_captures(
     captures: DataFrame, entries: DataFrame, *, url_col: str = "url", time_col: str = "fetched_at"
 ) -> DataFrame:
@@ -64,8 +82,9 @@ def judge_captures(
 
     Of the entries in force, the one with the longest host decides, then the one with the longest path. Case, scheme,
     user, port, query, fragment, needless escapes and detours over ``..`` do not matter. A capture that no entry covers
-    is not blocked, nor is one whose URL is null or has no host. A capture without a time is judged by the list's final
-    state. Every row comes back once with its other columns, repeated rows too; an empty list blocks nothing.
+    is not blocked, nor is one whose URL is null or has no host. A very long URL is parsed whole. A capture whose time
+    is null or unreadable is judged by the list's final state. Every row comes back once with its other columns,
+    repeated rows too; an empty list blocks nothing.
     """
     intervals = materialize_table(validity_intervals(entries))
     listed = intervals.select(_address(F.col("pattern")).alias("at"))
@@ -123,14 +142,14 @@ def _in_force(visits: DataFrame, intervals: DataFrame) -> DataFrame:
 
 
 def _address(url: Column) -> Column:
-    """The ``labels`` of a URL's host and the ``segments`` of its path."""
+    """The ``labels`` of a URL's host and the ``segments`` of its path. As in a browser, a backslash is a slash."""
 
     def parts(plain: Column) -> Column:
         host, path = (F.regexp_extract(plain, _URL, part) for part in (1, 2))
         labels, steps = F.array_remove(F.split(host, r"\."), ""), F.array_remove(F.split(path, "/"), "")
         return F.struct(labels.alias("labels"), let(F.array_remove(steps, "."), _without_detours).alias("segments"))
 
-    return let(_unescaped(F.lower(F.coalesce(url.cast("string"), F.lit("")))), parts)
+    return let(_unescaped(F.translate(F.lower(F.coalesce(url.cast("string"), F.lit(""))), "\\", "/")), parts)
 
 
 def _unescaped(url: Column) -> Column:

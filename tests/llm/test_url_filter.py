@@ -5,7 +5,7 @@ from datetime import UTC, datetime
 
 import pytest
 
-from seatwise.llm.url_filter import ACTIONS, judge_captures, validity_intervals
+from seatwise.llm.url_filter import ACTIONS, judge_captures, screen_entries, validity_intervals
 from seatwise.operators.ordering import MAX_GROUP_ROWS_SETTING
 from tests.llm.documents import AS_IF_LARGE, runs_python, with_clashing_columns
 from tests.support import assert_same_rows, configured, frame
@@ -68,6 +68,9 @@ def test_odd_captures(spark):
         ("bad.example", None, True),
         ("bad.example", None, True),
         ("http://[::1]:80/", day(3), True),
+        ("http://bad.example\\@good.example/", day(3), True),
+        ("https:\\/\\bad.example\\a", day(3), True),
+        ("http://good.example\\@bad.example/", day(3), False),
         ("http://" + "a." * 20_000 + "bad.example" + "/b" * 20_000, day(3), True),
         ("http://bad.example@good.example/bad.example?bad.example", day(3), False),
         ("http://bad.example", day(1), False),
@@ -96,3 +99,14 @@ def test_empty_tables(spark):
     captures, entries = frame(spark, [("a.example", day(1))], CAPTURES), frame(spark, [], ENTRIES)
     assert_same_rows(judge_captures(captures, entries).select("blocked"), [(False,)])
     assert judge_captures(captures.limit(0), frame(spark, [("a", "block", None, None)], ENTRIES)).count() == 0
+
+
+def test_an_entry_with_an_unreadable_date_is_set_aside_and_blocks_nothing(spark):
+    rows = [("a.example", "block", "01/06/2024", None), ("b.example", "block", "2024-06-01", None)]
+    rows += [("c.example", None, None, None), (None, "block", None, None)]
+    entries = frame(spark, rows, ENTRIES.replace("timestamp", "string"))
+    faults = [("a.example", "unreadable_date"), ("c.example", "unknown_action"), (None, "no_host")]
+    assert_same_rows(screen_entries(entries).rejected.select("pattern", "reason"), faults)
+    visits = [("a.example", "2019-01-01", False), ("b.example", "2019-01-01", False), ("b.example", "lately", True)]
+    captures = frame(spark, visits, "url string, fetched_at string, blocked boolean")
+    assert_same_rows(judge_captures(captures, entries).select(captures.columns), visits)
