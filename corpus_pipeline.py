@@ -1,8 +1,9 @@
 """From raw documents to packed training sequences, in five stages.
 
 Each stage takes a session, the documents that its predecessor kept and the data folder. All but the last return the
-columns they were given. Texts that are null or without letters go in the first stage. Rows with a null or repeated id
-are documents like any other, further columns pass through, and an empty table gives no sequences.
+columns they were given. Texts that are null or without letters go in the first stage. Very long texts are read whole in
+every stage, and span many sequences. Of copies that tie, the smallest id stays. Rows with a null or repeated id are
+documents like any other, further columns pass through, and an empty table gives no sequences.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,7 +15,7 @@ from seatwise.llm.mixing import mix_sources
 from seatwise.llm.near_dedup import drop_near_duplicates
 from seatwise.llm.packing import pack_sequences
 from seatwise.llm.tokenizer import Tokenizer
-from seatwise.workspace import materialize_table
+from seatwise.workspace import materialize_table, scratch_scope
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -52,8 +53,10 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The training sequences of ``documents``. Each stage is stored in the shared folder and read by the next."""
+    """The training sequences of ``documents``. Each stage is stored in the shared folder until the next has read it."""
     docs = read_corpus_table(spark, sf_dir)
-    for _, stage in STAGES:
-        docs = materialize_table(stage(spark, docs, sf_dir))
+    with scratch_scope() as scratch:
+        for _, stage in STAGES:
+            docs = materialize_table(stage(spark, docs, sf_dir))
+            scratch.keep_only(docs)
     return docs

@@ -41,9 +41,9 @@ def exact_duplicates(
 ) -> DataFrame:
     """One row per input row: its ``doc_id``, the ``keep_id`` of the row that stays, ``group_size`` and ``kept``.
 
-    A null text counts as empty, a tie goes to the smallest id, and of repeated rows only one is ``kept``. Other
-    columns are ignored, and an empty table gives no rows. ``details`` are further columns, which the first pass derives
-    from ``text`` or from its normalized form ``content``.
+    A null text counts as empty, a tie goes to the smallest id, and of repeated rows only one is ``kept``. Very long
+    texts are equal only if they agree to their ends. Other columns are ignored, and an empty table gives no rows.
+    ``details`` are further columns, which the first pass derives from ``text`` or from its normalized form ``content``.
     """
     corpus = Corpus(docs, id_col, text_col)
     profiles = _profiles(corpus, normalize, details)

@@ -27,8 +27,9 @@ def with_fingerprint(
     """Add a fingerprint that samples one in ``scale`` of the text's shingles, in one pass without a shuffle.
 
     Words lie between ASCII white space and are compared in lower case. A text of fewer words than a shingle is one
-    shingle. A null, empty or blank text has an empty sketch. Equal texts have equal fingerprints, no other column
-    matters, and an empty table stays empty. Only fingerprints with the same parameters can be compared.
+    shingle. A null, empty or blank text has an empty sketch. A very long text is sampled whole, and its sketch is long
+    in proportion. Equal texts have equal fingerprints, no other column matters, and an empty table stays empty. Only
+    fingerprints with the same parameters can be compared.
     """
     if shingle_words < 1 or scale < 1:
         raise ValueError("The words in a shingle and the scale must be positive")

@@ -68,8 +68,9 @@ def mix_sources(
     """The documents, each repeated as ``repetition_rates`` asks, in one random order across all partitions.
 
     ``annotate`` adds ``copy``, which numbers a document's copies from 0, and ``shuffle_key``, by which the result is
-    sorted. A null text counts as empty. A row without an id draws by its text. Rows that share an id share their draws,
-    and each is repeated on its own. An empty table, or weights that are all zero, give no rows.
+    sorted. A null text counts as empty, and a very long one is copied whole. A row without an id draws by its text.
+    Rows that share an id share their draws; each is repeated on its own, and their copies follow one another in the
+    order of their texts. An empty table, or weights that are all zero, give no rows.
     """
     rates = repetition_rates(
         docs, weights, temperature=temperature, epochs=epochs, source_col=source_col, text_col=text_col
@@ -95,7 +96,7 @@ def mix_sources(
     )
     # The keys are uniform, so equal ranges are equally full and Spark need not sample them in a pass of its own.
     ranged = copies.repartitionById(n_partitions, F.floor(F.col("shuffle_key") * n_partitions).cast("int"))
-    return ranged.sortWithinPartitions("shuffle_key").select("document.*", *added)
+    return ranged.sortWithinPartitions("shuffle_key", F.col("document")[text_col]).select("document.*", *added)
 
 
 def _listed_weight(weights: Mapping[str | None, float]) -> Column:

@@ -85,7 +85,7 @@ def solve_tile(words: list[int], boundary: int, step: int, shortest: int) -> Ite
 
 
 def _tiles(texts: DataFrame, min_words: int) -> DataFrame:
-    """A run has at least half of ``min_words`` words that return, so the lowest octave takes all shorter periods too."""
+    """In every run at least half of ``min_words`` words return, so the lowest octave takes all shorter periods too."""
 
     def explode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in blocks(batches):

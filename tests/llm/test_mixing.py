@@ -62,3 +62,9 @@ def test_nothing_to_mix_gives_no_rows(spark):
     assert mix_sources(odd_documents(spark), {}).count() == 0
     with pytest.raises(ValueError, match="not negative"):
         mix_sources(no_documents(spark), {"a": -1})
+
+
+def test_copies_of_rows_with_one_id_follow_in_the_order_of_their_texts(spark):
+    docs = frame(spark, [(1, "s", text) for text in "cab"], "doc_id long, source string, text string")
+    found = "".join(row.text for row in mix_sources(docs, epochs=9).collect())
+    assert found and found == "abc" * (len(found) // 3)

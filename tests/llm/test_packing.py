@@ -30,6 +30,25 @@ def test_every_id_is_placed_once_and_classes_hold_their_count(lengths, capacity,
             assert [capacity // len(piece.ids) for piece in pieces] == [size_class] * size_class
 
 
+@settings(deadline=None, database=None)
+@given(st.lists(st.integers(1, 60), max_size=80), st.integers(1, 12))
+def test_without_cuts_the_classes_are_those_of_the_plain_harmonic_method(lengths, classes):
+    documents = [Piece(number, 0, np.arange(length)) for number, length in enumerate(lengths)]
+    found = [(k, [piece.document for piece in pieces]) for k, pieces in HarmonicRule(60, classes, 60).pack(documents)]
+    expected, rest = [], [number for number, length in enumerate(lengths) if length <= 60 / classes]
+    for k in range(1, classes):
+        members = [number for number, length in enumerate(lengths) if 60 / (k + 1) < length <= 60 / k]
+        expected += [(k, members[start : start + k]) for start in range(0, len(members) - k + 1, k)]
+        rest += members[len(members) // k * k :]
+    room = 0
+    for number in rest:
+        if lengths[number] > room:
+            expected, room = [*expected, (classes, [])], 60
+        expected[-1][1].append(number)
+        room -= lengths[number]
+    assert sorted(found) == sorted(expected)
+
+
 def test_odd_documents_are_restored_from_their_sequences(spark):
     tokenizer, restored = Tokenizer(), defaultdict(dict)
     sequences = pack_sequences(odd_documents(spark).repartition(2), tokenizer, 1, HarmonicRule(64), pad_id=9).collect()

@@ -1,8 +1,10 @@
 """The stages from raw documents to packed sequences."""
 
 from collections import Counter
+from uuid import uuid4
 
 import corpus_pipeline
+from seatwise import workspace
 from seatwise.workspace import materialize_table
 from tests.llm.documents import no_documents, odd_documents, with_clashing_columns
 
@@ -33,6 +35,13 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, sample_data):
     assert Counter(row.doc_id for row in starts.collect()) == ids["mixing"]
 
 
-def test_no_documents_give_no_sequences(spark, tmp_path):
+def test_no_documents_give_no_sequences_and_each_stage_finds_only_its_input_stored(spark, tmp_path, monkeypatch):
+    def watched(stage):
+        return lambda *given: held.append(len(list(tmp_path.glob("seatwise-*")))) or stage(*given)
+
+    held = []
+    monkeypatch.setattr(workspace, "new_folder", lambda _: f"{tmp_path}/seatwise-{uuid4().hex}")
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [(name, watched(stage)) for name, stage in corpus_pipeline.STAGES])
     no_documents(spark).write.parquet(f"{tmp_path}/documents.parquet")
     assert corpus_pipeline.run(spark, str(tmp_path)).count() == 0
+    assert held == [0, 1, 1, 1, 1] and len(list(tmp_path.glob("seatwise-*"))) == 1

@@ -1,5 +1,7 @@
 """Totals kept from changes equal totals counted afresh."""
 
+from collections import defaultdict
+
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
@@ -43,3 +45,16 @@ def test_a_batch_counts_once_however_often_it_fails_or_returns(spark, tmp_path):
     outcomes = [TokenLedger(spark, str(tmp_path)).commit(batch, change) for batch in (1, 1, 2, 1)]
     assert outcomes == [True, False, True, False]
     assert_same_rows(TokenLedger(spark, str(tmp_path)).totals(), [("a", "en", "v1", 2, 10)])
+
+
+def test_the_sample_ends_at_the_totals_of_a_plain_count(spark, sample_data, tmp_path):
+    tokenizer, docs = Tokenizer(), spark.read.parquet(f"{sample_data}/documents.parquet")
+    encode, lengths = tokenizer.encoder(), defaultdict(list)
+    for doc in docs.where("doc_id % 3 > 0").collect():
+        lengths[doc.source, doc.lang, tokenizer.version].append(len(encode(doc.text)))
+    ledger, counted = TokenLedger(spark, str(tmp_path)), spark.createDataFrame(count_tokens(docs, tokenizer).toArrow())
+    guessed = counted.withColumn("n_tokens", F.expr("n_chars DIV 4"))
+    ledger.commit(1, inserted(guessed))
+    for _ in range(2):
+        ledger.commit(2, revised(guessed, counted), deleted(counted.where("doc_id % 3 = 0")))
+    assert_same_rows(ledger.totals(), [(*key, len(found), sum(found)) for key, found in lengths.items()])
