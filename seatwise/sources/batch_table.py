@@ -1,7 +1,7 @@
 """A Parquet table that grows by numbered batches of changes.
 
-    <path>/<batch>-of-<buckets>/_layer=<bucket>-changes/     what the batch changed in that bucket
-    <path>/<batch>-of-<buckets>/_layer=<bucket>-snapshot/    now and then: the whole bucket as it was before
+    <path>/<batch>-of-<divisor>/_layer=<partition>-changes/     what the batch changed in that partition
+    <path>/<batch>-of-<divisor>/_layer=<partition>-snapshot/    now and then: the whole partition as it was before
 """
 
 from collections import defaultdict
@@ -31,6 +31,11 @@ def appended(rows: DataFrame) -> DataFrame:
     return rows
 
 
+def gathered(rows: DataFrame) -> DataFrame:
+    """Every row stays, but the table is compacted, as it is often read whole."""
+    return rows
+
+
 def upserted(keys: Sequence[str]) -> Fold:
     """A batch holds one row per key, which replaces the key's earlier row."""
     return lambda rows: latest_row(rows, keys, [BATCH])
@@ -52,9 +57,11 @@ class BatchTable:
     Only committed folders are read, so a writer that stops leaves the table as it was, and a batch that is delivered
     again changes nothing. There must be one writer at a time.
 
-    Rows are dealt into buckets by ``bucket_by``, which must be equal for rows that fold together. The number of
-    buckets is the session's ``task_count`` at the first write. A look-up opens only the buckets of its keys, and a
-    bucket is compacted after ``snapshot_every`` batches have changed it. An ``appended`` table is never rewritten.
+    A table that grows with time is partitioned by ``range_by``, a SQL expression for a whole number such as an id or a
+    day. A partition holds as many values as ``span`` asks for the first batch, so their number grows and their size
+    does not. Other tables are hashed by ``bucket_by`` into the session's ``task_count`` at the first write. Either must
+    be equal for rows that fold together. A look-up opens only the partitions of its keys, and a partition is compacted
+    after ``snapshot_every`` batches have changed it. An ``appended`` table is never rewritten.
     """
 
     def __init__(
@@ -65,12 +72,14 @@ class BatchTable:
         fold: Fold = appended,
         bucket_by: ColumnOrName | None = None,
         snapshot_every: int = SNAPSHOT_EVERY,
+        range_by: str | None = None,
+        span: Callable[[DataFrame], int] = lambda _: 1,
     ) -> None:
         self.spark = spark
         self.path = path
         self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
         self.fold = fold
-        self.bucket_by = bucket_by
+        self.bucket_by, self.range_by, self.span = bucket_by, range_by, span
         self.snapshot_every = snapshot_every
         self._committed: dict[str, list[str]] = {}
 
@@ -84,41 +93,52 @@ class BatchTable:
         if only is None or not layers:
             rows = self._scan(list(chain(*layers.values())))
         else:
-            touched = dict(only.groupBy(self._bucket()).count().collect())
-            opened = self._scan([layer for bucket in touched for layer in layers[bucket]])
+            touched = dict(only.groupBy(self._partition(self.divisor(only))).count().collect())
+            opened = self._scan([layer for partition in touched for layer in layers[partition]])
             rows = restrict(opened, only, sum(touched.values()))
         return self.fold(rows).select(*self.schema.names)
 
-    def written_by(self, batch: int | None) -> DataFrame:
-        """The changes that a batch committed."""
-        layers = chain(*[layers for folder, layers in self._folders().items() if _number(folder) == batch])
+    def written_by(self, batch: int, last: int | None = None) -> DataFrame:
+        """The changes that a batch committed, or all from it to the ``last``."""
+        folders = self._folders(before=(last or batch) + 1)
+        layers = chain(*[layers for folder, layers in folders.items() if _number(folder) >= batch])
         return self._scan([layer for layer in layers if layer.endswith("changes")]).drop(BATCH)
 
+    def superseded(self) -> list[str]:
+        """The folders that neither a new read nor a retry of the last batch needs. Their owner may expire them."""
+        before = self.last_batch()
+        return sorted({*chain(*self._folders(before).values())} - {*chain(*self._layers(before).values())})
+
     def write(self, changes: DataFrame, batch: int) -> None:
         """Commit a batch, unless it or a later one is committed already."""
         if (last := self.last_batch()) is not None and last >= batch:
             return
-        bucket = self._bucket()
+        divisor = self.divisor(changes)
 
         def layer(rows: DataFrame, kind: str, number: int) -> DataFrame:
-            name = F.concat_ws("-", bucket, F.lit(kind)).alias(LAYER)
+            name = F.concat_ws("-", self._partition(divisor), F.lit(kind)).alias(LAYER)
             return rows.select(*self.schema.names, F.lit(number).cast("long").alias(BATCH), name)
 
         rows = layer(changes, "changes", batch)
         due = [found for found in self._layers().values() if _count_changes(found) >= self.snapshot_every]
         if due and self.fold is not appended:
             rows = rows.union(layer(self.fold(self._scan(list(chain(*due)))), "snapshot", last))
-        if self.bucket_by is not None:
+        if self.range_by or self.bucket_by is not None:
             rows = rows.hint("rebalance", LAYER)
-        write_folder(rows, f"{self.path}/{batch:018d}-of-{self._n_buckets()}", partition_by=[LAYER])
+        write_folder(rows, f"{self.path}/{batch:018d}-of-{divisor}", partition_by=[LAYER])
 
-    def _n_buckets(self) -> int:
+    def divisor(self, first_batch: DataFrame) -> int:
+        """The span of a range, or the number of buckets: as stored, or else as this batch would set it."""
         for folder in self._committed:
             return int(folder.rpartition("-")[2])
+        if self.range_by:
+            return self.span(first_batch)
         return 1 if self.bucket_by is None else task_count(self.spark)
 
-    def _bucket(self) -> Column:
-        return F.pmod(F.xxhash64(F.lit(0) if self.bucket_by is None else self.bucket_by), F.lit(self._n_buckets()))
+    def _partition(self, divisor: int) -> Column:
+        if self.range_by:
+            return F.expr(f"{self.range_by} DIV {divisor}")
+        return F.pmod(F.xxhash64(F.lit(0) if self.bucket_by is None else self.bucket_by), F.lit(divisor))
 
     def _folders(self, before: int | None = None) -> dict[str, list[str]]:
         """The layers of each committed folder, oldest first. A committed folder is listed only once."""
@@ -130,13 +150,13 @@ class BatchTable:
         return {folder: committed[folder] for folder in sorted(committed) if before is None or _number(folder) < before}
 
     def _layers(self, before: int | None = None) -> dict[int, list[str]]:
-        """Per bucket: its newest snapshot, and the changes since."""
+        """Per partition: its newest snapshot, and the changes since."""
         layers = defaultdict(list)
         for layer in chain(*self._folders(before).values()):
-            bucket, kind = layer.rpartition("=")[2].split("-")
+            partition, kind = layer.rpartition("=")[2].rsplit("-", 1)
             if kind == "snapshot":
-                layers[int(bucket)].clear()
-            layers[int(bucket)].append(layer)
+                layers[int(partition)].clear()
+            layers[int(partition)].append(layer)
         return layers
 
     def _scan(self, layers: Sequence[str]) -> DataFrame:

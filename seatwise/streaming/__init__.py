@@ -1,6 +1,6 @@
 """Tables that are kept current while departures, roster edits, workbooks or stage lists arrive.
 
 A correction may come days late and must still count, so there is no watermark. State that can never expire does
-not belong in executor memory; it is kept in bucketed Parquet tables. A batch opens only the buckets of its keys,
-and adds only its changes.
+not belong in executor memory; it is kept in partitioned Parquet tables. A batch opens only the partitions of its
+keys, and adds only its changes.
 """

@@ -1,6 +1,11 @@
-"""Live tables over the stream of submitted departures."""
+"""Live tables over the stream of submitted departures.
+
+Their state is partitioned so that a batch reads what it changes and not the history: departures by ranges of ids,
+dated figures by day, and the figures of routes by the cohort in which a route was first seen.
+"""
 
 from abc import ABC, abstractmethod
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,20 +14,26 @@ from pyspark.sql.types import StructType
 from seatwise.design import FLAT, LINKED
 from seatwise.functions.clock import start_of_hour
 from seatwise.operators.departures import is_late, judge
+from seatwise.operators.joins import join_on
 from seatwise.operators.quantiles import summarize_counts
 from seatwise.operators.summaries import ROUTE_HOUR
 from seatwise.operators.versions import latest_with_history
 from seatwise.plans.trial import PRICING_INPUTS, Trial, with_phase
-from seatwise.sources.batch_table import BatchTable, summed, upserted
+from seatwise.sources.batch_table import BatchTable, gathered, summed, upserted
 from seatwise.sources.outputs import OutputFolder
 from seatwise.sources.schemas import INPUTS
 from seatwise.streaming.feeds import FILE_VERSION, FILE_VERSIONS, backfill
-from seatwise.workspace import materialize
+from seatwise.workspace import materialize, task_count
 
 VERSION = ("obs_id", "submitted_at")
 JUDGED_ON = ("phase", "route_code", "departed_at", "hr", "headway")
-# Ids are handed out in sequence. Runs of this many share a bucket, so that a small batch touches few buckets.
-ID_RUN = 4096
+ROUTE = ["route_code", "phase"]
+# A late correction reads one range of ids. Ranges are made larger only where a batch would fill too many of them.
+MIN_RANGE_ROWS = 8_192
+MAX_RANGES_PER_BATCH = 256
+COHORT_ROUTES = 4_096
+# Tallies are read by every batch that changes them, so compacting them often adds little.
+TALLY_SNAPSHOT_EVERY = 4
 
 
 def _departure_fields(*names: str) -> StructType:
@@ -30,6 +41,14 @@ def _departure_fields(*names: str) -> StructType:
     return StructType([known[name] for name in names])
 
 
+def _id_span(batch: DataFrame) -> int:
+    """How many ids make one range. Ids may be sparse, so it follows from how far apart they lie in this batch."""
+    n_ids, lowest, highest = batch.agg(F.approx_count_distinct("obs_id"), F.min("obs_id"), F.max("obs_id")).first()
+    spacing = max(1, round((highest - lowest) / n_ids)) if n_ids else 1
+    n_rows = max(MIN_RANGE_ROWS, n_ids // max(MAX_RANGES_PER_BATCH, task_count(batch.sparkSession)))
+    return min(spacing * n_rows, 1 << 62)
+
+
 class DepartureTable(ABC):
     """A live table that needs a departure's earlier versions to take in a new one. It logs what it has seen."""
 
@@ -37,17 +56,14 @@ class DepartureTable(ABC):
 
     def __init__(self, out: OutputFolder, logged: tuple[str, ...]) -> None:
         self.out = out
-        self.id_run = F.expr(f"obs_id DIV {ID_RUN}")
         schema = _departure_fields(*VERSION, *logged)
-        self.log = BatchTable(out.spark, out.table_path("versions"), schema, bucket_by=self.id_run)
+        self.log = BatchTable(out.spark, out.table_path("versions"), schema, range_by="obs_id", span=_id_span)
 
     def absorb(self, batch: DataFrame, batch_id: int) -> None:
         """Log the batch, and update the result for the departures that it touches."""
         self.log.write(batch, batch_id)
         batch = self.log.written_by(batch_id)
-        # Within the buckets that are opened, the range lets Parquet skip the files that hold only other ids.
-        in_range = F.col("obs_id").between(*batch.agg(F.min("obs_id"), F.max("obs_id")).first())
-        self.update(self.log.read(before=batch_id, only=batch.select("obs_id")).where(in_range), batch, batch_id)
+        self.update(self.log.read(before=batch_id, only=batch.select("obs_id")), batch, batch_id)
 
     @abstractmethod
     def update(self, earlier: DataFrame, batch: DataFrame, batch_id: int) -> None:
@@ -62,7 +78,9 @@ class CurrentDepartures(DepartureTable):
         schema = _departure_fields("obs_id", "form_id", *JUDGED_ON, "submitted_at")
         history = StructType.fromDDL("first_submitted_at timestamp_ntz, n_versions long")
         schema = StructType(schema.fields + history.fields)
-        self.current = BatchTable(out.spark, out.table_path("current"), schema, upserted(["obs_id"]), self.id_run)
+        self.current = BatchTable(
+            out.spark, out.table_path("current"), schema, upserted(["obs_id"]), range_by="obs_id", span=self.log.divisor
+        )
 
     def update(self, earlier: DataFrame, batch: DataFrame, batch_id: int) -> None:
         versions = earlier.unionByName(batch.select(*earlier.columns)).distinct()
@@ -83,6 +101,7 @@ class TalliedFigures(DepartureTable):
 
     group: tuple[str, ...]
     group_size: str
+    partition: str
     counters: tuple[str, ...] = ("count",)
     tally_schema: str
     figure_schema: str
@@ -91,9 +110,9 @@ class TalliedFigures(DepartureTable):
         super().__init__(out, logged)
         tally = StructType.fromDDL(self.tally_schema)
         keys = [name for name in tally.names if name not in self.counters]
-        group = F.struct(*self.group)
-        self.tallies = BatchTable(out.spark, out.table_path("tallies"), tally, summed(keys, self.counters), group)
-        self.figures = BatchTable(out.spark, out.table_path("figures"), self.figure_schema, upserted(self.group), group)
+        table, sums = partial(BatchTable, out.spark, range_by=self.partition), summed(keys, self.counters)
+        self.tallies = table(out.table_path("tallies"), tally, sums, snapshot_every=TALLY_SNAPSHOT_EVERY)
+        self.figures = table(out.table_path("figures"), self.figure_schema, upserted(self.group))
 
     def update(self, earlier: DataFrame, batch: DataFrame, batch_id: int) -> None:
         self.tallies.write(self.tally(earlier, batch), batch_id)
@@ -130,15 +149,35 @@ def accepted_changes(earlier: DataFrame, batch: DataFrame) -> DataFrame:
 
 
 class HourlyFigures(TalliedFigures):
-    """Count, mean and exact upper quartile of the accepted headways per route and hour."""
+    """Count, mean and exact upper quartile of the accepted headways per route and hour.
 
-    group = ROUTE_HOUR
+    These figures have no date. Routes that first appear together form a ``cohort`` and are stored together, so routes
+    that are no longer surveyed cost a batch only their one row in the list of ``cohorts``.
+    """
+
+    group = (*ROUTE_HOUR, "cohort")
     group_size = "n"
-    tally_schema = "phase string, route_code string, hr int, headway double, count long"
-    figure_schema = "phase string, route_code string, hr int, n long, mean double, p75 double"
+    partition = "cohort"
+    tally_schema = "phase string, route_code string, hr int, headway double, count long, cohort long"
+    figure_schema = "phase string, route_code string, hr int, n long, mean double, p75 double, cohort long"
+
+    def __init__(self, out: OutputFolder) -> None:
+        super().__init__(out)
+        schema = "route_code string, phase string, cohort long"
+        self.cohorts = BatchTable(out.spark, out.table_path("cohorts"), schema, gathered, None, TALLY_SNAPSHOT_EVERY)
+
+    def update(self, earlier: DataFrame, batch: DataFrame, batch_id: int) -> None:
+        new = join_on(batch.select(ROUTE), self.cohorts.read(before=batch_id), ROUTE, "left_anti").distinct()
+        cohort = F.expr(f"xxhash64({batch_id}L, monotonically_increasing_id() DIV {COHORT_ROUTES})")
+        self.cohorts.write(new.withColumn("cohort", cohort), batch_id)
+        super().update(earlier, batch, batch_id)
+
+    def read(self) -> DataFrame:
+        return super().read().drop("cohort")
 
     def tally(self, earlier: DataFrame, batch: DataFrame) -> DataFrame:
-        return accepted_changes(earlier, batch).groupBy(*self.group, "headway").agg(F.sum("count").alias("count"))
+        counts = accepted_changes(earlier, batch).groupBy(*ROUTE_HOUR, "headway").agg(F.sum("count").alias("count"))
+        return join_on(counts, self.cohorts.read(), ROUTE)
 
     def summarize(self, tallies: DataFrame) -> DataFrame:
         return summarize_counts(materialize(tallies), self.group, "headway", {"p75": 0.75})
@@ -152,6 +191,7 @@ class TargetCompliance(TalliedFigures):
 
     group = ("phase", "route_code", "survey_day")
     group_size = "n_departures"
+    partition = "unix_date(survey_day)"
     tally_schema = "phase string, route_code string, survey_day date, excess double, count long"
     figure_schema = (
         "phase string, route_code string, survey_day date, n_departures long, n_on_target long, excess_minutes double"
@@ -202,6 +242,7 @@ class Intake(TalliedFigures):
 
     group = ("phase", "hour_start")
     group_size = "n_rows"
+    partition = "unix_date(date(hour_start))"
     counters = ("n_rows", "n_versions", "n_late")
     tally_schema = "phase string, hour_start timestamp_ntz, form_id long, n_rows long, n_versions long, n_late long"
     figure_schema = "phase string, hour_start timestamp_ntz, n_rows long, n_versions long, n_forms long, n_late long"

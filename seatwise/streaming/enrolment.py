@@ -17,6 +17,7 @@ from seatwise.workspace import materialize, run_together
 
 UNIT = ["phase", "branch_code"]
 STRATUM = ["phase", "strata"]
+LOWEST_ID = -(1 << 63)
 STRATUM_SIZE = "phase string, strata string, count long"
 LISTED_STAGE = "phase string, branch_code string, strata string, file_id long"
 SET_ASIDE = f"{LISTED_STAGE}, taxi_park string, stage string, record string, reason string"
@@ -26,7 +27,9 @@ class LiveEnrolment:
     """Every stage's group. Batch 0 is the announced assignment, and later batches only ever add stages.
 
     Lists are enrolled in ascending ``file_id``. One that arrives ahead of a lower id in the source waits for that one,
-    so the order and division of the source's files do not affect any group.
+    so the order and division of the source's files do not affect any group. Arrivals are appended to a ``queue``, and
+    each batch leaves a mark: the highest id ``enrolled``, and ``since`` which batch lists have been waiting. The next
+    one reads only what lies beyond that mark.
     """
 
     source = "stage_files"
@@ -36,8 +39,10 @@ class LiveEnrolment:
         spark, path = out.spark, out.table_path
         self.groups = BatchTable(spark, path("assignment"), f"{LISTED_STAGE}, group string", bucket_by="branch_code")
         self.sizes = BatchTable(spark, path("stratum_sizes"), STRATUM_SIZE, summed(STRATUM, ["count"]), "strata")
-        self.arrived = BatchTable(spark, path("arrived"), "file_id long")
-        self.queue = BatchTable(spark, path("queue"), f"{LISTED_STAGE}, waits boolean")
+        self.queue = BatchTable(spark, path("queue"), f"{LISTED_STAGE}, batch long")
+        self.marks = BatchTable(spark, path("marks"), "enrolled long, since long")
+        self._expected: DataFrame | None = None
+        self._expected_up_to = LOWEST_ID
         self.set_aside = BatchTable(spark, out.path("reports", "set_aside"), SET_ASIDE)
         if self.groups.last_batch() is None:
             self.groups.write(trial.assignment(seed).withColumn("file_id", F.lit(None).cast("long")), 0)
@@ -58,13 +63,38 @@ class LiveEnrolment:
         return self.groups.read()
 
     def _due(self, batch: DataFrame, units: DataFrame, number: int) -> DataFrame:
-        self.arrived.write(batch, number)
-        in_source = read_table(self.out.spark, self.data_dir, self.source)
-        outstanding = in_source.join(self.arrived.read(), "file_id", "left_anti")
-        waits = (F.col("file_id") > F.lit(outstanding.agg(F.min("file_id")).first()[0])).eqNullSafe(True)
-        waiting = self.queue.written_by(self.queue.last_batch(before=number)).where("waits").drop("waits")
-        self.queue.write(waiting.union(units.select(waiting.columns)).withColumn("waits", waits), number)
-        return self.queue.written_by(number).where("NOT waits").drop("waits")
+        # A row without a code records that a list has arrived, even if it names no usable stage.
+        arrivals = units.unionByName(batch.select("file_id"), allowMissingColumns=True)
+        self.queue.write(arrivals.withColumn("batch", F.lit(number).cast("long")), number)
+        previous = self.marks.last_batch(before=number)
+        enrolled, since = self.marks.written_by(previous).first() if previous else (LOWEST_ID, number)
+        file_id = F.col("file_id")
+        pending = self.queue.written_by(since, number).where((file_id > enrolled) | (F.col("batch") == number))
+        highest = pending.agg(F.coalesce(F.max(file_id), F.lit(LOWEST_ID))).first()[0]
+        if self._expected is None or highest > self._expected_up_to:
+            enrolled = self._list_source(enrolled, pending)
+        missing = self._expected.where((file_id > enrolled) & (file_id < highest)).join(pending, "file_id", "left_anti")
+        waits = (file_id > F.lit(missing.agg(F.min(file_id)).first()[0])).eqNullSafe(True)
+        mark = pending.agg(
+            F.greatest(F.max(F.when(~waits, file_id)), F.lit(enrolled)).alias("enrolled"),
+            F.coalesce(F.min(F.when(waits, F.col("batch"))), F.lit(number + 1)).alias("since"),
+        )
+        self.marks.write(mark, number)
+        return pending.where(~waits & F.isnotnull("branch_code")).drop("batch")
+
+    def _list_source(self, enrolled: int, pending: DataFrame) -> int:
+        """Note the ids that are still to come, and return the mark, lowered to lie below them all.
+
+        A run looks at the whole source once. If it then outgrows that listing, it looks only above the mark.
+        """
+        ids = read_table(self.out.spark, self.data_dir, self.source).select("file_id")
+        if self._expected is None:
+            ids = ids.join(self.queue.read(), "file_id", "left_anti")
+        else:
+            ids = ids.where(F.col("file_id") > enrolled)
+        self._expected = self.out.store(ids.union(pending.select("file_id")).distinct().sort("file_id"), "expected")
+        lowest, self._expected_up_to = self._expected.agg(F.min("file_id"), F.max("file_id")).fillna(enrolled).first()
+        return max(LOWEST_ID, min(enrolled, lowest - 1))
 
     def _enrol(self, due: DataFrame, number: int) -> None:
         assigned = self.groups.read(before=number, only=due.select(UNIT))

@@ -7,6 +7,8 @@ from collections import Counter
 from seatwise.design import SEED
 from seatwise.plans.trial import Trial
 from seatwise.sources.outputs import OutputFolder
+from seatwise.sources.tables import read_table
+from seatwise.streaming import enrolment
 from seatwise.streaming.enrolment import LiveEnrolment
 from seatwise.streaming.feeds import backfill
 from tests.support import assert_same_rows, stated, write_inputs
@@ -52,3 +54,17 @@ def test_lists_are_enrolled_in_order_of_their_ids_however_they_arrive(spark, tmp
         assert_same_rows(backfill(live, data_dir, batches), expected)
     reasons = {row.reason for row in live.set_aside.read().collect()}
     assert reasons == {"no_key", "repeated_key", "too_few_fields"}
+
+
+def test_a_run_lists_its_source_once_and_reads_the_queue_only_beyond_its_mark(spark, tmp_path, monkeypatch):
+    files = [{"file_id": n, "phase": "phase2", "content": f"branch_code,strata\n{n},A\n"} for n in range(4)]
+    data_dir = write_inputs(tmp_path / "in", stage_files=files)
+    live, listings, read = LiveEnrolment(OutputFolder(spark, str(tmp_path / "out")), Trial(spark, data_dir)), [], []
+    written_by = live.queue.written_by
+    monkeypatch.setattr(enrolment, "read_table", lambda *source: listings.append(source) or read_table(*source))
+    monkeypatch.setattr(live.queue, "written_by", lambda *batches: read.append(batches) or written_by(*batches))
+    enrolled = []
+    for batch_id, file_id in enumerate([0, 2, 1, 3]):
+        live.absorb(read_table(spark, data_dir, "stage_files").where(f"file_id = {file_id}"), batch_id)
+        enrolled.append(live.read().count())
+    assert enrolled == [1, 1, 3, 4] and len(listings) == 1 and read == [(1, 1), (2, 2), (2, 3), (4, 4)]

@@ -57,6 +57,9 @@ def test_batches_fold_alike_across_snapshots(spark, tmp_path, fold, expected):
     batches = {int(Path(file).parents[1].name.partition("-")[0]) for file in opened}
     assert (batches, len(opened)) == (({0, 1, 2, 3, 4}, 5) if fold is appended else ({4}, 2))
     assert_same_rows(table.read(before=1, only=frame(spark, [(None,)], "key string")), [(None, 7)])
+    needed = {Path(file).parent.parts[-2:] for file in table.read().inputFiles() + table.read(before=4).inputFiles()}
+    spare = {Path(folder).parts[-2:] for folder in table.superseded()}
+    assert not spare & needed and bool(spare) == (fold is not appended)
 
 
 def test_a_failed_or_repeated_batch_changes_nothing(spark, tmp_path):

@@ -4,6 +4,7 @@ import os
 import random
 from datetime import datetime
 from functools import partial
+from itertools import pairwise
 from pathlib import Path
 
 import pyarrow as pa
@@ -24,6 +25,7 @@ from seatwise.streaming.roster import LivePaymentSheet
 from seatwise.streaming.workbooks import LiveStatistics, stream_workbook_arrivals
 from seatwise.workspace import run_together
 from tests.support import assert_same_rows, configured, file_stamps, stated, write_inputs
+from tests.test_worked_cases import hour, route
 from tests.workbook_files import build_workbook, upload
 
 LIVE_TABLES = {
@@ -228,23 +230,56 @@ def test_an_edit_that_is_delivered_again_does_not_weigh_twice(spark, tmp_path):
     assert_same_rows(live.roster.read().select("route_code", "edit_id"), [("a", 1), ("b", None)])
 
 
-def test_a_late_correction_opens_only_its_buckets_and_the_log_is_never_rewritten(spark, tmp_path, monkeypatch):
-    def versions(runs, day: int):
-        """Made-up departures, one in each of these runs of ids and each on a route of its own."""
-        return spark.range(1).select(F.explode(F.lit(list(runs))).alias("run")).selectExpr(
-            f"run * {departures.ID_RUN}L AS obs_id", f"timestamp_ntz'2025-03-{day}' AS submitted_at", "'p' AS phase",
-            "string(run) AS route_code", "submitted_at AS departed_at", "9 AS hr", f"{day}D AS headway",
-        )
+def survey(spark, first: int, stop: int, delay: int = 0, step: int = 1):
+    """Made-up departures. Every 4,096 ids are one day's, on 64 routes that are surveyed on no other day."""
+    return spark.range(first, stop, step, 2).selectExpr(
+        "id AS obs_id", "id DIV 16 AS form_id", "'phase2' AS phase", "string(id DIV 64) AS route_code",
+        "timestamp_ntz'2025-03-03' + make_dt_interval(int(id DIV 4096), 0, 0, id % 4096) AS departed_at",
+        f"departed_at + INTERVAL {delay} DAYS AS submitted_at", "int(9 + id % 4) AS hr",
+        f"double(pmod(xxhash64(id, {delay}), 60)) AS headway", "'file' AS source_file", f"'{delay}' AS source_version",
+    )
+
+
+def test_a_batch_opens_no_more_bytes_after_ten_times_the_history(spark, tmp_path, monkeypatch):
+    opened, scan, size = [], BatchTable._scan, 2 * departures.MIN_RANGE_ROWS
+    monkeypatch.setattr(BatchTable, "_scan", lambda table, paths: opened.extend(map(Path, paths)) or scan(table, paths))
+    routes = [str(number) for number in range(12 * size // 64)]
+    hours = [hour(code, hr) for code in routes for hr in range(9, 13)]
+    trial = Trial(spark, write_inputs(tmp_path / "in", route_roster=map(route, routes), hourly_stats=hours))
+
+    def check(name: str) -> None:
+        live, costs = LIVE_TABLES[name](OutputFolder(spark, str(tmp_path / name)), trial), []
+        for batch_id, (first, stop) in enumerate(pairwise(number * size for number in (0, 1, 2, 9, 10, 11))):
+            corrections = survey(spark, max(first - size, 0), first, delay=5, step=97)
+            logged, n_opened = file_stamps(tmp_path / name / "tables/versions"), len(opened)
+            live.absorb(survey(spark, first, stop).union(corrections), batch_id)
+            layers = [layer for layer in opened[n_opened:] if name in layer.parts]
+            costs.append(sum(file.stat().st_size for layer in layers for file in layer.glob("*.parquet")))
+            assert logged.items() < file_stamps(tmp_path / name / "tables/versions").items()
+        assert 0 < costs[4] < 1.1 * costs[1], (name, costs)
 
+    run_together(spark, *[partial(check, name) for name in LIVE_TABLES if name != "stream_roster_reprice"])
+
+
+def test_a_late_correction_opens_only_its_partitions_and_the_log_is_never_rewritten(spark, tmp_path, monkeypatch):
     live, opened, scan = departures.HourlyFigures(OutputFolder(spark, str(tmp_path))), set(), BatchTable._scan
-    live.log.snapshot_every = 1
-    live.absorb(versions(range(60), 10), 0)
+    live.log.snapshot_every, n_rows = 1, 6 * departures.MIN_RANGE_ROWS
+    monkeypatch.setattr(departures, "COHORT_ROUTES", 100)
+    live.absorb(survey(spark, 0, n_rows), 0)
     logged = file_stamps(tmp_path / "tables/versions")
     with monkeypatch.context() as patch:
         patch.setattr(BatchTable, "_scan", lambda table, paths: opened.update(map(Path, paths)) or scan(table, paths))
-        live.absorb(versions([0, 60], 20), 1)
+        live.absorb(survey(spark, 0, n_rows + 1, delay=30, step=n_rows).withColumn("headway", F.lit(1e6)), 1)
     for table in ("versions", "tallies"):
         assert 1 <= len({layer.name for layer in opened if layer.parents[1].name == table}) <= 2
     assert logged.items() < file_stamps(tmp_path / "tables/versions").items()
     assert not list(tmp_path.glob("tables/versions/*/*snapshot"))
-    assert_same_rows(live.read().where("mean > 10").select("route_code", "n"), [("0", 1), ("60", 1)])
+    assert_same_rows(live.read().where("mean > 60").select("route_code", "n"), [("0", 16), (str(n_rows // 64), 1)])
+
+
+def test_ids_that_lie_far_apart_do_not_get_a_partition_each(spark, tmp_path):
+    live = departures.CurrentDepartures(OutputFolder(spark, str(tmp_path)))
+    for delay in range(2):
+        live.absorb(survey(spark, 0, 500, delay).withColumn("obs_id", F.xxhash64("obs_id")), delay)
+    assert len(list(tmp_path.glob("tables/versions/*/_layer=*"))) <= 2 * 3
+    assert_same_rows(live.read().groupBy("n_versions").count(), [(2, 500)])
