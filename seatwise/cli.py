@@ -10,6 +10,13 @@ from seatwise.design import FLAT, LINKED, PHASES, WAVES, PricingRule, Wave
 from seatwise.session import build_session
 
 LAYOUTS = {"flat": FLAT, "linked": LINKED}
+WAVE_FLAGS = {
+    "--mergers": "let a linked wave merge routes by its route sheet",
+    "--from-workbooks": "take the wave's roster and statistics from the uploaded workbooks",
+    "--stop-before-draw": "only prepare the wave",
+    "--resume": "keep what a stopped run of the wave has finished",
+}
+JOB_OPTIONS = ("out_dir", "seed", "phases", "stop_after_preparing", "from_workbooks", "stop_before_draw", "resume")
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -26,6 +33,8 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--wave", help="name of a wave of your own")
     run.add_argument("--layout", choices=LAYOUTS, default="flat", help="roster layout of that wave")
     run.add_argument("--filed-under", help="phase that its statistics and workbooks carry, if not its name")
+    for flag, purpose in WAVE_FLAGS.items():
+        run.add_argument(flag, action="store_true", default=None, help=purpose)
     run.add_argument("--divisor", type=float, help="the target is the mean headway over this number")
     run.add_argument("--step", type=int, help="targets are multiples of this many minutes")
     run.add_argument("--capacity", type=int, help="seats in a vehicle")
@@ -46,17 +55,17 @@ def main(argv: Sequence[str] | None = None) -> None:
 
     job = known[args.job]
     given = {name: value for name, value in vars(args).items() if value is not None}
-    options = {name: given[name] for name in ("out_dir", "seed", "phases", "stop_after_preparing") if name in given}
+    options = {name: given[name] for name in JOB_OPTIONS if name in given}
     accepted = inspect.signature(job).parameters
     try:
         if terms := {term.name: given[term.name] for term in fields(PricingRule) if term.name in given}:
             options["rule"] = PricingRule(**terms)
         if args.wave:
-            wave = Wave(args.wave, LAYOUTS[args.layout], args.filed_under)
+            wave = Wave(args.wave, LAYOUTS[args.layout], args.filed_under, mergers=bool(args.mergers))
             options |= {"waves": [wave]} if "waves" in accepted else {"wave": wave}
     except ValueError as error:
         parser.error(str(error))
-    if "wave" in accepted and not args.wave:
+    if ("wave" in accepted or args.mergers) and not args.wave:
         parser.error(f"{args.job} needs a name for the wave; give it with --wave")
     if refused := sorted(set(options) - set(accepted)):
         parser.error(f"{args.job} takes no {' or '.join(refused)}")

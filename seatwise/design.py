@@ -51,13 +51,15 @@ class Wave:
     """A wave's ``name`` gives its folder and enters its draws. Its ``layout``, ``FLAT`` or ``LINKED``, sets its rules.
 
     ``filed_under`` is the phase that its statistics and workbooks carry, and ``sheets`` maps the names of its roster
-    sheets to the tables that they hold. They default to the name and to the layout's usual sheets.
+    sheets to the tables that they hold. They default to the name and to the layout's usual sheets. With ``mergers``, a
+    linked wave prices routes by the ``route_code_2`` and ``route_name_2`` of its route sheet, as flat ones always do.
     """
 
     name: str
     layout: str
     filed_under: str | None = None
     sheets: Mapping[str, str] | None = None
+    mergers: bool = False
 
     def __post_init__(self) -> None:
         if not re.fullmatch(r"[^\W_][\w .-]*", self.name) or self.name in ("reports", "streams", "tables"):

@@ -1,6 +1,7 @@
 """The files that a wave delivers, and the steps that write them."""
 
 from collections.abc import Callable, Collection
+from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,7 +15,7 @@ from seatwise.plans.trial import PHASE_INPUTS, WORKBOOK_INPUTS, Trial, with_phas
 from seatwise.sources import workbooks
 from seatwise.sources.csv_files import read_csv, read_verbatim
 from seatwise.sources.outputs import DISPLAY_HEADERS, OutputFolder
-from seatwise.sources.schemas import ROUTE_HOURLY_FILE, STAGE_LIST
+from seatwise.sources.schemas import PAYMENT_INFO_FILE, ROUTE_HOURLY_FILE, STAGE_LIST, TREATMENT_GROUPS_FILE
 from seatwise.workspace import alongside, materialize, run_together
 
 ROUTE_HOURLY = "route_hourly"
@@ -67,11 +68,15 @@ def report_overrides(trial: Trial, out: OutputFolder, name: str = LINKED) -> Non
 
 
 def load_workbooks(trial: Trial, wave: Wave, out: OutputFolder) -> Trial:
-    """The trial with a wave's roster and statistics taken from its current workbooks. Faulty files are reported."""
+    """The trial with a wave's roster and statistics taken from its current workbooks. Faulty files are reported.
+
+    A table for which the trial already has a substitute is not taken.
+    """
     trial.require(*WORKBOOK_INPUTS[wave.layout])
     phase, rosters = wave.source_phase, {wave.source_phase: wave.roster_sheets}
     blocks = materialize(workbooks.unpack_current(trial.table("workbooks"), F.col("phase") == phase, rosters))
-    sheets = workbooks.input_tables(blocks, phase, rosters)
+    held = workbooks.input_tables(blocks, phase, rosters, wave.mergers)
+    sheets = {name: rows for name, rows in held.items() if name not in trial.substitutes}
     # Stored as tables, the sheets have known sizes by which their joins can be planned.
     *tables, _ = run_together(
         trial.spark,
@@ -81,11 +86,21 @@ def load_workbooks(trial: Trial, wave: Wave, out: OutputFolder) -> Trial:
     return trial.using(**dict(zip(sheets, tables)))
 
 
-def deliver_wave(trial: Trial, wave: Wave, out: OutputFolder, seed: int) -> tuple[DataFrame, DataFrame]:
-    """Write all five files of a wave, and return its payment sheet and its assignment."""
+def prepare_named_wave(trial: Trial, wave: Wave, out: OutputFolder, keep: Collection[str] = ()) -> DataFrame:
+    """``prepare_wave`` under the wave's own name, on the statistics that are filed for it."""
     own = trial.table("hourly_stats").where(F.col("phase") == wave.source_phase).withColumn("phase", F.lit(wave.layout))
-    sheet = prepare_wave(trial.using(hourly_stats=own), wave.layout, out, name=wave.name)
-    return sheet, randomize_wave(wave.name, out, seed)
+    trial = replace(trial, linked_mergers=wave.mergers).using(hourly_stats=own)
+    return prepare_wave(trial, wave.layout, out, keep, wave.name)
+
+
+def published_payments(name: str, out: OutputFolder) -> DataFrame:
+    """A wave's payment sheet exactly as published, with the priced route as ``route_code`` and ``route_name``."""
+    return read_verbatim(out.spark, out.path(name, PAYMENT_INFO), PAYMENT_INFO_FILE)
+
+
+def published_groups(name: str, out: OutputFolder) -> DataFrame:
+    """A wave's groups exactly as they were published."""
+    return read_verbatim(out.spark, out.path(name, TREATMENT_GROUPS), TREATMENT_GROUPS_FILE)
 
 
 def prepare_wave(
@@ -98,7 +113,6 @@ def prepare_wave(
     """
     trial, name = trial.only(phase).require(*PHASE_INPUTS[phase]), name or phase
     in_layout = partial(wave_layout, phase=phase, linked_mergers=trial.linked_mergers)
-    # Planned before the first write, so that a substitute table which lacks a column stops the wave here.
     hours, overrides = trial.route_hours(phase), trial.overrides()
     with alongside(trial.spark) as start:
 

@@ -14,8 +14,8 @@ from seatwise.operators.assignment import assign_stages, screen_stages
 from seatwise.operators.balance import stage_baselines
 from seatwise.operators.joins import join_audit
 from seatwise.operators.statistics import prepare_stats
-from seatwise.sources.schemas import MERGING_ROUTE_LIST
-from seatwise.sources.tables import read_table
+from seatwise.sources.schemas import INPUTS, input_schema
+from seatwise.sources.tables import read_table, require_columns
 from seatwise.workspace import materialize, run_together
 
 ROSTER_INPUTS = ("route_roster", "stage_roster", "route_list", "excluded_queues")
@@ -68,11 +68,14 @@ class Trial:
 
     def using(self, **tables: DataFrame) -> "Trial":
         """The same trial with some input tables replaced."""
+        if unknown := sorted(tables.keys() - INPUTS.keys()):
+            raise ValueError(f"There is no input table {unknown[0]}")
         return replace(self, substitutes={**self.substitutes, **tables})
 
     def table(self, name: str) -> DataFrame:
-        """An input table."""
+        """An input table. One that lacks a column is refused, whether it is stored or a substitute."""
         if name in self.substitutes:
+            require_columns(name, self.substitutes[name].columns, input_schema(name, self.linked_mergers))
             return self.substitutes[name]
         if (key := self._source(name)) not in self._opened:
             self._opened[key] = read_table(self.spark, *key)
@@ -80,12 +83,12 @@ class Trial:
 
     def require(self, *names: str) -> "Trial":
         """This trial, once these inputs are known to exist with all their columns. Jobs call it before they write."""
-        unopened = [name for name in dict.fromkeys(names) if self._source(name) not in self._opened]
-        run_together(self.spark, *[partial(self.table, name) for name in unopened])
+        unchecked = [name for name in names if name in self.substitutes or self._source(name) not in self._opened]
+        run_together(self.spark, *[partial(self.table, name) for name in dict.fromkeys(unchecked)])
         return self
 
-    def _source(self, name: str) -> tuple[str, str, StructType | None]:
-        return self.data_dir, name, MERGING_ROUTE_LIST if name == "route_list" and self.linked_mergers else None
+    def _source(self, name: str) -> tuple[str, str, StructType]:
+        return self.data_dir, name, input_schema(name, self.linked_mergers)
 
     def stats(self) -> DataFrame:
         """The prepared hourly statistics. Only the flat wave needs the stage exceptions."""

@@ -11,7 +11,8 @@ from seatwise.operators.edits import apply_edits
 from seatwise.operators.rosters import STAGE_COLUMNS
 from seatwise.plans import delivery
 from seatwise.plans.fieldwork import hourly_summary
-from seatwise.plans.trial import HAND_KEPT_LISTS, ROSTER_INPUTS, WORKBOOK_INPUTS, Trial, stack, with_phase
+from seatwise.plans.trial import HAND_KEPT_LISTS, PHASE_INPUTS, ROSTER_INPUTS, WORKBOOK_INPUTS, Trial, stack, with_phase
+from seatwise.sources.folders import folder_entries
 from seatwise.sources.outputs import OutputFolder
 from seatwise.workspace import materialize, run_together
 
@@ -27,14 +28,35 @@ def run_wave(
     seed: int = SEED,
     rule: PricingRule = TRIAL_RULE,
     inputs: Mapping[str, DataFrame] | None = None,
+    from_workbooks: bool = False,
+    stop_before_draw: bool = False,
+    resume: bool = False,
 ) -> DataFrame:
     """Prepare and randomize one wave of any name, and return its payment sheet with each stage's group.
 
-    The wave's five files and its reports replace its own earlier ones. ``inputs`` stand in for stored tables by name.
+    Roster and statistics come from their tables or ``from_workbooks``, and ``inputs`` stand in for either by name. All
+    are checked before anything is written. The wave's five files and its reports replace its own earlier ones.
+
+    ``stop_before_draw`` leaves the groups null, so that the stage list can be looked over first. After such a stop or a
+    failure, ``resume`` keeps what that run had finished and makes the rest. It refuses a run with other settings.
     """
-    trial = Trial(spark, data_dir, rule=rule).using(**(inputs or {}))
-    sheet, assigned = delivery.deliver_wave(trial, wave, OutputFolder(spark, out_dir), seed)
+    trial = Trial(spark, data_dir, rule=rule, linked_mergers=wave.mergers).using(**(inputs or {}))
+    trial.require(*(WORKBOOK_INPUTS if from_workbooks else PHASE_INPUTS)[wave.layout], *trial.substitutes)
+    out = OutputFolder(spark, out_dir)
+    sources = ", ".join([*sorted(trial.substitutes), "workbooks" if from_workbooks else "tables"])
+    kept = _open_run(out, wave.name, f"{wave}, {rule}, seed {seed}, {sources} of {str(data_dir).rstrip('/')}", resume)
+    if kept >= {*delivery.PREPARED_FILES, *delivery.PREPARATION_REPORTS[wave.layout]}:
+        sheet = materialize(delivery.published_payments(wave.name, out))
+    else:
+        trial = delivery.load_workbooks(trial, wave, out) if from_workbooks else trial
+        sheet = delivery.prepare_named_wave(trial, wave, out, kept)
     offers = with_phase(sheet, wave.name).withColumnsRenamed({new: old for old, new in delivery.MERGED_NAMES.items()})
+    if delivery.TREATMENT_GROUPS in kept:
+        assigned = materialize(delivery.published_groups(wave.name, out))
+    elif stop_before_draw:
+        return offers.withColumn("group", F.lit(None).cast("string"))
+    else:
+        assigned = delivery.randomize_wave(wave.name, out, seed)
     return offers.join(assigned.select("branch_code", "group"), "branch_code", "left").select(*offers.columns, "group")
 
 
@@ -74,7 +96,8 @@ def trial_from_workbooks(
     out = OutputFolder(spark, out_dir)
 
     def stages(wave: Wave) -> DataFrame:
-        sheet, assigned = delivery.deliver_wave(delivery.load_workbooks(trial, wave, out), wave, out, seed)
+        sheet = delivery.prepare_named_wave(delivery.load_workbooks(trial, wave, out), wave, out)
+        assigned = delivery.randomize_wave(wave.name, out, seed)
         costs = sheet.groupBy("branch_code").agg(
             F.count("*").alias("n_payment_rows"), F.sum("payment_value").alias("hourly_cost")
         )
@@ -87,6 +110,28 @@ def trial_from_workbooks(
     return stack(run_together(spark, *[partial(stages, wave) for wave in waves]))
 
 
+def _open_run(out: OutputFolder, name: str, settings: str, resume: bool) -> set[str]:
+    """The files and reports of a wave that the run being resumed has finished; none for a new run.
+
+    A new run records its settings and the outputs that it finds, whose part files are named anew by every write. If it
+    stops, the groups or prices of an older run are thus not taken for its own.
+    """
+    stamps = {
+        f"{output}/{folder_entries(out.spark, out.path(*folder, output))[-1]}": output
+        for folder in ([name], ["reports", name])
+        for output in out.finished(*folder)
+    }
+    record = f"{name}_run"
+    if not (resume and record in out.finished("tables")):
+        found = F.lit(list(stamps)).cast("array<string>").alias("found")
+        out.store(out.spark.range(1, numPartitions=1).select(F.lit(settings).alias("settings"), found), record)
+        return set()
+    started = out.spark.read.schema("settings string, found array<string>").parquet(out.table_path(record)).first()
+    if started.settings != settings:
+        raise ValueError(f"{out.root} holds a run with {started.settings}; it cannot be resumed with {settings}")
+    return {output for stamp, output in stamps.items() if stamp not in started.found}
+
+
 def _require_distinct(waves: Sequence[Wave]) -> None:
     if not waves or len({wave.name for wave in waves}) < len(waves):
         raise ValueError("Give at least one wave, and each a name of its own")

@@ -32,6 +32,13 @@ ROUTE_ROSTER = StructType(
     + _text("treat_route final_treatment_window route_fare")
 )
 STAGE_LIST = StructType(_text("taxi_park stage branch_code strata"))
+TREATMENT_GROUPS_FILE = StructType(STAGE_LIST.fields + _text("group"))
+PAYMENT_INFO_FILE = StructType(
+    _text("park_name branch_code stage strata route_code route_name tstart tend")
+    + _fields(DoubleType(), "target_freq_route max_route_fare")
+    + _fields(LongType(), "paid_seats")
+    + _fields(DoubleType(), "payment_value")
+)
 # The published hourly files of both waves. Fares are text, as the linked wave publishes its fare lists unread.
 ROUTE_HOURLY_FILE = StructType(
     _text("park_name branch_code stage route_code route_name route_code_2 route_name_2")
@@ -79,3 +86,8 @@ INPUTS = {
 }
 # The route sheet of a linked wave that merges routes.
 MERGING_ROUTE_LIST = StructType(INPUTS["route_list"].fields + _text("route_code_2 route_name_2"))
+
+
+def input_schema(name: str, linked_mergers: bool = False) -> StructType:
+    """The columns that an input table must have."""
+    return MERGING_ROUTE_LIST if name == "route_list" and linked_mergers else INPUTS[name]

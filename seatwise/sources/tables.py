@@ -39,9 +39,7 @@ def read_table(
     """
     schema, reader, path = schema or INPUTS[name], reader or spark.read, _locate(spark, data_dir, name)
     if path.endswith(".parquet"):
-        stored = _parquet_columns(spark, path)
-        if absent := [f"{name}.{column}" for column in schema.names if stored and column not in stored]:
-            raise ValueError(f"Input columns are missing: {', '.join(absent)}")
+        require_columns(name, _parquet_columns(spark, path) or schema.names, schema)
         return reader.schema(schema).parquet(as_source(spark, path)).select(*schema.names)
     if path.endswith(".csv"):
         multiline = spark.conf.get(MULTILINE_CSV_SETTING, "true").lower() != "false"
@@ -52,6 +50,12 @@ def read_table(
     return read_workbook_folder(spark, f"{path}/*/{{{ROSTER},{STATISTICS}}}", folders[0], folders[1], reader)
 
 
+def require_columns(name: str, columns: list[str], schema: StructType) -> None:
+    """Raise if a table with these columns lacks one of its schema."""
+    if absent := [f"{name}.{column}" for column in schema.names if column not in map(str.lower, columns)]:
+        raise ValueError(f"Input columns are missing: {', '.join(absent)}")
+
+
 def table_files(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One row for each file in which a table is stored, as listed now."""
     return spark.read.format("binaryFile").option("recursiveFileLookup", True).load(_locate(spark, data_dir, name))
@@ -67,7 +71,7 @@ def _locate(spark: SparkSession, data_dir: str, name: str) -> str:
 def _parquet_columns(spark: SparkSession, path: str) -> list[str]:
     """The stored columns, those of partition folders included; none for a folder without files."""
     try:
-        return [column.lower() for column in spark.read.parquet(path).columns]
+        return spark.read.parquet(path).columns
     except AnalysisException as error:
         if error.getCondition() == "UNABLE_TO_INFER_SCHEMA":
             return []

@@ -23,7 +23,7 @@ from seatwise.operators import Screened
 from seatwise.operators.skew import sieve
 from seatwise.sources import xlsx
 from seatwise.sources.folders import Reader
-from seatwise.sources.schemas import INPUTS, STATISTICS_SHEET
+from seatwise.sources.schemas import INPUTS, STATISTICS_SHEET, input_schema
 from seatwise.workspace import materialize, spread
 
 # Tasks receive the unpacking code with the job, so the package need not be installed on executors.
@@ -156,13 +156,23 @@ def statistics_rows(blocks: DataFrame) -> DataFrame:
     return sheet_table(blocks.where(_is_statistics_sheet()), STATISTICS_SHEET, exact_headers=True)
 
 
-def input_tables(blocks: DataFrame, phase: str, rosters: RosterSheets = ROSTER_SHEETS) -> dict[str, DataFrame]:
-    """The input tables that one wave's workbooks hold, by table name."""
+def input_tables(
+    blocks: DataFrame,
+    phase: str,
+    rosters: RosterSheets = ROSTER_SHEETS,
+    linked_mergers: bool = False,
+    origin: Sequence[str] = (),
+) -> dict[str, DataFrame]:
+    """The input tables that one wave's workbooks hold, by table name, with any columns that tell a row's ``origin``.
+
+    With ``linked_mergers`` the route sheet keeps its merged code and name, which are null where a sheet has none.
+    """
     blocks = blocks.where(F.col("phase") == phase)
-    sheets = {"hourly_stats": statistics_rows(blocks)}
+    tables = {"hourly_stats": statistics_rows(blocks).select(*origin, *INPUTS["hourly_stats"].names)}
     for sheet, table in rosters[phase].items():
-        sheets[table] = sheet_table(blocks.where(_is_roster_sheet(phase, sheet)), INPUTS[table])
-    return {table: rows.select(*INPUTS[table].names) for table, rows in sheets.items()}
+        schema = input_schema(table, linked_mergers)
+        tables[table] = sheet_table(blocks.where(_is_roster_sheet(phase, sheet)), schema, origin=origin)
+    return tables
 
 
 def header_cells(blocks: DataFrame) -> DataFrame:
