@@ -9,6 +9,7 @@ from seatwise.plans import (
     audits,
     estimates,
     fieldwork,
+    outcomes,
     preparation,
     pricing,
     randomization,
@@ -21,8 +22,8 @@ from seatwise.plans import (
 from seatwise.streaming import departures, enrolment, roster, workbooks
 
 JOB_MODULES = (
-    runs, waves, preparation, pricing, randomization, revisions, uploads, fieldwork, audits, estimates, steps,
-    departures, enrolment, roster, workbooks,
+    runs, waves, preparation, pricing, randomization, outcomes, revisions, uploads, fieldwork, audits, estimates,
+    steps, departures, enrolment, roster, workbooks,
 )
 
 

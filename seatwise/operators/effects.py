@@ -2,31 +2,46 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from seatwise.design import CONTROL, TREATMENT
 from seatwise.functions.aggregates import sum_or_zero
 from seatwise.functions.clock import window_hours
+from seatwise.functions.numbers import TOLERANCE, finite
 from seatwise.operators import blank_rows
+from seatwise.operators.ordering import number_rows
+from seatwise.operators.skew import join_summaries
 from seatwise.operators.summaries import ROUTE_HOUR
-from seatwise.workspace import materialize
+from seatwise.workspace import materialize, releasing_scratch
 
 POOLED = "pooled"
+# Standard errors to each side of a 95 percent interval.
+INTERVAL_WIDTH = 1.96
 
 
-def stage_outcomes(accepted: DataFrame, routes: DataFrame) -> DataFrame:
-    """Each stage's ``outcome``: the mean headway of the departures on its routes in their subsidy hours.
+def in_scopes(rows: DataFrame) -> DataFrame:
+    """Each row twice: with its phase as ``scope``, and pooled."""
+    return rows.withColumn("scope", F.explode(F.array("phase", F.lit(POOLED))))
+
+
+def with_every_scope(rows: DataFrame, phases: Sequence[str]) -> DataFrame:
+    """Add a blank row to each scope, so that one without data stays in a report that is grouped by scope."""
+    return rows.unionByName(blank_rows(rows.sparkSession, [*phases, POOLED]).toDF("scope"), allowMissingColumns=True)
+
+
+def stage_outcomes(accepted: DataFrame, routes: DataFrame, *by: str) -> DataFrame:
+    """Each stage's ``outcome``, overall or ``by`` further columns: the mean headway on its routes in subsidy hours.
 
     Departures are summed per route and hour before they meet the roster, and count once for a stage however many of
     its rows cover them.
     """
-    observed = accepted.groupBy(*ROUTE_HOUR).agg(F.sum("headway").alias("minutes"), F.count("*").alias("n"))
+    observed = accepted.groupBy(*ROUTE_HOUR, *by).agg(F.sum("headway").alias("minutes"), F.count("*").alias("n"))
     covered = routes.select("phase", "branch_code", "route_code", F.explode(window_hours("tstart", "tend")).alias("hr"))
     return (
         covered.distinct()
         .join(observed, list(ROUTE_HOUR))
-        .groupBy("phase", "branch_code")
+        .groupBy("phase", "branch_code", *by)
         .agg((F.sum("minutes") / F.sum("n")).alias("outcome"))
     )
 
@@ -48,7 +63,8 @@ def stratified_effect(units: DataFrame, phases: Sequence[str]) -> DataFrame:
         .agg(*moments)
         .where("n_treated > 0 AND n_control > 0")
         .selectExpr("*", "n_treated / (n_treated + n_control) AS share", "mean_treated - mean_control AS gap")
-        .selectExpr("*", "n_control * share AS weight", f"explode(array(phase, '{POOLED}')) AS scope")
+        .selectExpr("*", "n_control * share AS weight")
+        .transform(in_scopes)
     )
     effects = strata.groupBy("scope").agg(F.expr("sum(weight * gap) / sum(weight)").alias("effect"))
 
@@ -59,8 +75,7 @@ def stratified_effect(units: DataFrame, phases: Sequence[str]) -> DataFrame:
     freedom = n_units - F.count("weight") - 1
     scores = F.expr(f"sum({squared_scores('treated', '1 - share')} + {squared_scores('control', 'share')})")
     return (
-        strata.join(F.broadcast(effects), "scope")
-        .unionByName(blank_rows(units.sparkSession, [*phases, POOLED]).toDF("scope"), allowMissingColumns=True)
+        with_every_scope(strata.join(F.broadcast(effects), "scope"), phases)
         .groupBy("scope")
         .agg(
             F.count("weight").alias("n_strata"),
@@ -71,3 +86,85 @@ def stratified_effect(units: DataFrame, phases: Sequence[str]) -> DataFrame:
             F.when(freedom >= 1, F.sqrt(n_units / freedom * scores) / F.sum("weight")).alias("std_error"),
         )
     )
+
+
+@releasing_scratch
+def adjusted_effect(units: DataFrame, phases: Sequence[str], covariate: str = "baseline") -> DataFrame:
+    """``stratified_effect`` with a covariate, beside the unadjusted one for the same units: those with both values.
+
+    Treatment, covariate and outcome are centred within strata as ``t``, ``b`` and ``y``. The effect rests on ``x``, the
+    part of ``t`` that ``b`` does not explain (Frisch and Waugh, 1933), and is null if ``b`` or ``x`` does not vary.
+    Each step is a sum per scope, and only these few sums are broadcast.
+    """
+    stratum, is_treated = ["phase", "strata"], (F.col("group") == TREATMENT).cast("double")
+    values = {"t": is_treated, "b": finite(covariate), "y": finite("outcome")}
+    units = materialize(units.withColumns(values).select(*stratum, "group", *values).dropna(subset=list(values)))
+    means = units.groupBy(*stratum).agg(F.count("*").alias("size"), *[F.avg(v).alias(f"mean_{v}") for v in values])
+    centred = join_summaries(units, means.where("mean_t > 0 AND mean_t < 1"), stratum, "size", "y")
+    centred = in_scopes(materialize(centred.selectExpr("phase", *[f"{v} - mean_{v} AS {v}" for v in values])))
+    products = [F.expr(f"sum({one} * {other}) AS {one}{other}") for one, other in ("tt", "tb", "bb", "ty", "by")]
+    fits = (
+        centred.groupBy("scope")
+        .agg(*products)
+        .withColumn("lean", F.try_divide("tb", "bb"))
+        .withColumn("fit", F.expr("try_divide(ty - lean * `by`, tt - lean * tb)"))
+        .withColumn("slope", F.expr("try_divide(`by` - fit * tb, bb)"))
+    )
+    scores = (
+        centred.join(F.broadcast(fits), "scope")
+        .selectExpr("*", "t - lean * b AS x", "y - fit * t - slope * b AS e")
+        .groupBy("scope", "fit", "slope", "bb")
+        .agg(F.expr("sum(x * x) AS xx"), F.expr("sum(x * x * e * e) AS scores"))
+        .where(F.least("bb", "xx") > TOLERANCE)
+    )
+    plain = stratified_effect(units.withColumnRenamed("y", "outcome"), phases)
+    n_units = F.col("n_treatment") + F.col("n_control")
+    freedom = n_units - F.col("n_strata") - 2
+    error = F.when(freedom >= 1, F.sqrt(n_units / freedom * F.col("scores")) / F.col("xx"))
+    return plain.join(F.broadcast(scores), "scope", "left").select(
+        "scope", "n_strata", "n_treatment", "n_control", "control_mean",
+        F.col("fit").alias("effect"),
+        error.alias("std_error"),
+        (F.col("fit") - INTERVAL_WIDTH * error).alias("ci_low"),
+        (F.col("fit") + INTERVAL_WIDTH * error).alias("ci_high"),
+        F.col("slope").alias(f"{covariate}_slope"),
+        F.col("effect").alias("unadjusted_effect"),
+        F.col("std_error").alias("unadjusted_std_error"),
+    )
+
+
+def trimming_bounds(units: DataFrame, phases: Sequence[str]) -> DataFrame:
+    """Per phase and pooled: the units of each ``group`` without an ``outcome``, and bounds on the effect (Lee, 2009).
+
+    The group that lost less is trimmed to the other's observed share, once from the top and once from the bottom. A
+    unit on the cut counts in part. Outcomes are ranked in slices, so a group may be of any size.
+    """
+    arm = ["scope", "group"]
+    units = in_scopes(materialize(units.select("phase", "group", "outcome")))
+    sizes = units.groupBy(*arm).agg(F.count("*").alias("n"), F.count("outcome").alias("seen"))
+    # The window spans the two groups. Multiplying first keeps a whole number of units whole.
+    lower = "min(struct(seen / n, seen, n)) OVER (PARTITION BY scope) AS lower"
+    kept = "nullif(double(n) * lower.seen / lower.n, 0) AS kept"
+    sizes = sizes.selectExpr("*", lower).selectExpr(*arm, "n", "seen", kept)
+    ranked = number_rows(units.where(F.isnotnull("outcome")), arm, ["outcome"]).join(F.broadcast(sizes), arm)
+
+    def mean(group: str, weight: str) -> Column:
+        return F.sum(F.when(F.col("group") == group, F.expr(f"outcome * {weight}")))
+
+    def count(group: str, units: str) -> Column:
+        return sum_or_zero(F.when((F.col("group") == group) & F.isnull("outcome"), F.expr(units)))
+
+    low, high = (f"least(greatest(kept - ({ahead}), 0), 1) / kept" for ahead in ("position - 1", "seen - position"))
+    return (
+        with_every_scope(ranked.unionByName(sizes, allowMissingColumns=True), phases)
+        .groupBy("scope")
+        .agg(
+            count(TREATMENT, "n").alias("n_treatment"),
+            count(CONTROL, "n").alias("n_control"),
+            count(TREATMENT, "n - seen").alias("lost_treatment"),
+            count(CONTROL, "n - seen").alias("lost_control"),
+            (mean(TREATMENT, "1 / seen") - mean(CONTROL, "1 / seen")).alias("difference"),
+            (mean(TREATMENT, low) - mean(CONTROL, high)).alias("effect_low"),
+            (mean(TREATMENT, high) - mean(CONTROL, low)).alias("effect_high"),
+        )
+    )

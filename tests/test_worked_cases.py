@@ -205,6 +205,34 @@ CASES = {
         },
         [("phase2", "a", "roster_only", 2), ("phase2", "A", "survey_only", 2), ("phase3", "y_1", "roster_only", 1)],
     ),
+    # Stages 3 and 2 draw lowest and are treated. With x of 1/2 and residuals of 2 and 4, the variance of the effect
+    # is 4 / 2 * (4 + 4 + 16 + 16) / 4.
+    "treatment_effect": (
+        {
+            "route_roster": [route(branch, branch) for branch in "1234"],
+            "departures": [
+                departure(obs_id, headway, route_code=branch)
+                for obs_id, (branch, headway) in enumerate(zip("33241", (6.0, 10.0, 12.0, 16.0, 24.0)))
+            ]
+            + [departure(9, 99.0, route_code="1", hr=13)],
+        },
+        [(scope, 1, 2, 2, 20.0, -10.0, 20**0.5) for scope in ("phase2", "pooled")] + [("phase3", 0, 0, 0, *[None] * 3)],
+    ),
+    # Headways of 20 and 60 have the mean 40 and the upper quartile 50: 8.4 seats, at the edited fare.
+    "further_waves_run": (
+        {
+            "route_roster": [route("a")],
+            "roster_edits": [edit(1, "upsert", route("a", route_fare="2000"))],
+            "stage_roster": [stage("1")],
+            "route_list": [listed("A")],
+            "departures": [departure(n, headway, stage="1: Hill") for n, headway in enumerate((20.0, 60.0))]
+            + [departure(2, 40.0, phase="phase3")],
+        },
+        [
+            ("phase4", None, "1", "Hill", HEADS, "a", None, "9:00", "13:00", 20.0, 2000.0, 8, 16000.0, "Treatment"),
+            ("phase5", None, "1", None, HEADS, "a", None, "9:00", "13:00", 20.0, 1000.0, 7, 7000.0, "Treatment"),
+        ],
+    ),
     "route_list_code_repair": (
         {
             "stage_roster": [stage("1")],
