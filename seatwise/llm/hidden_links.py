@@ -54,7 +54,7 @@ def completed(components: DataFrame, sets: DataFrame, rule: MinHashRule) -> Data
                 components = closed(components.union(links))
             if last_turn in turns:
                 return components
-            entries = _contested(labelled(entries.select("key", "size", "shingle", "leads"), components))
+            entries = _contested(labelled(entries.select("key", "size", "shingle", "largest", "leads"), components))
             turns = range(turns.stop, turns.stop * PASS_GROWTH)
 
 
@@ -62,10 +62,10 @@ def completed(components: DataFrame, sets: DataFrame, rule: MinHashRule) -> Data
 def _prefixes(sets: DataFrame, rule: MinHashRule) -> DataFrame:
     """The shingles of each document that could be the rarest one it shares with a link in another component.
 
-    ``reach`` counts a shingle and the document's more frequent ones, and so bounds the overlap that begins there. It
-    ``leads`` if that is enough for a link with a larger document, so every link shares a shingle that leads in one of
-    the two. Shingles that only one component holds count for nothing. That ends the search for documents which merely
-    share a passage, however many they are.
+    ``reach`` counts a shingle and the document's more frequent ones, and so bounds the overlap that begins there, and
+    with it the ``largest`` size of a partner. The shingle ``leads`` if that is at least the document's own, so every
+    link shares one that leads in the smaller of the two. Shingles that only one component holds count for nothing. That
+    ends the search for documents which merely share a passage, however many they are.
     """
     holdings = sets.selectExpr("key", "component", "bigint(size(shingles)) AS size", "explode(shingles) AS shingle")
     frequencies = holdings.groupBy("shingle").agg(
@@ -77,7 +77,8 @@ def _prefixes(sets: DataFrame, rule: MinHashRule) -> DataFrame:
     return materialize_compact(
         shared.withColumn("reach", reach)
         .where(f"reach * {out_of} >= size * {needed}")
-        .selectExpr("key", "component", "size", "shingle", f"reach * {needed + out_of} >= size * {2 * needed} AS leads")
+        .withColumn("largest", F.expr(f"reach * {needed + out_of} DIV {needed} - size"))
+        .selectExpr("key", "component", "size", "shingle", "largest", "largest >= size AS leads")
     )
 
 
@@ -117,13 +118,15 @@ def _seats(entries: DataFrame, hosts: DataFrame, turns: range) -> DataFrame:
     hosting = entries.where(F.col("leads") & F.col("tile.turn").between(turns[0], turns[-1]))
     invited = "explode(IF(in_main, array(false), array(false, true))) AS in_main"
     invitations = (
-        hosting.selectExpr("shingle", "n_lanes", "tile AS visited", invited)
-        .distinct()
+        hosting.selectExpr("shingle", "n_lanes", "tile AS visited", "size", "largest", invited)
+        .groupBy("shingle", "n_lanes", "visited", "in_main")
+        .agg(F.min("size").alias("smallest_host"), F.max("largest").alias("largest_guest"))
         .selectExpr("* EXCEPT (n_lanes)", "explode(sequence(0, n_lanes - 1)) AS lane")
     )
     guests = (
         entries.withColumn("lane", F.pmod(F.xxhash64("key"), "n_lanes"))
         .join(invitations.hint("shuffle_hash"), ["shingle", "in_main", "lane"])
+        .where("smallest_host <= largest AND size <= largest_guest")
         .where("NOT (tile <=> visited OR leads AND tile < visited)")
         .selectExpr("visited AS tile", "key", "component", "size", "true AS is_guest")
     )

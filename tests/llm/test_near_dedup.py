@@ -17,7 +17,7 @@ from seatwise.llm.minhash import MinHashRule
 from seatwise.llm.near_dedup import drop_near_duplicates, near_duplicates
 from seatwise.llm.overlap import least_difference, parity_bitmap
 from tests.llm.documents import AS_IF_LARGE, filled_forms, no_documents, odd_documents, odd_rows, texts_table, words
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, frame
 
 
 def brute_force(texts: dict[int, str | None], width: int) -> list[tuple]:
@@ -135,3 +135,15 @@ def test_forms_that_nearly_all_just_miss_are_compared_in_tiles_and_not_as_pairs(
     assert_same_rows(near_duplicates(texts_table(spark, texts), MinHashRule(shingle_words=2)), expected)
     assert 30 < sum(not kept for *_, kept in expected) < 370
     assert len(seated) == 2 and sum(seated) < 20 * len(texts)
+
+
+def test_the_exact_search_alone_finds_every_link_between_sets_of_many_sizes(spark, monkeypatch):
+    rng, pools = random.Random(5), [words(seed, 14 + 3 * seed) + words(99, 4) for seed in range(12)]
+    lists = [rng.sample(pool, round(len(pool) * rng.uniform(0.6, 0.92))) for pool in rng.choices(pools, k=400)]
+    texts = dict(enumerate(map(" ".join, lists)))
+    rows = [(key, key, ONE_BUCKET.shingles(text.encode()).view(np.int64)) for key, text in texts.items()]
+    sets = frame(spark, rows, "key long, component long, shingles array<long>")
+    monkeypatch.setattr(hidden_links, "TILE_SHINGLES", 4 * hidden_links.MIN_SEAT_SHINGLES)
+    expected = [(key, component) for key, _, component, kept in brute_force(texts, 1) if not kept]
+    assert_same_rows(hidden_links.completed(sets.drop("shingles").limit(0), sets, ONE_BUCKET), expected)
+    assert 50 < len(expected) < 350
