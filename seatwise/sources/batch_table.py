@@ -1,7 +1,9 @@
 """A Parquet table that grows by numbered batches of changes.
 
-    <path>/<batch>-of-<divisor>/_layer=<partition>-changes/     what the batch changed in that partition
-    <path>/<batch>-of-<divisor>/_layer=<partition>-snapshot/    now and then: the whole partition as it was before
+    <path>/<batch>-<scheme>/_layer=<partition>-changes/     what the batch changed in that partition
+    <path>/<batch>-<scheme>/_layer=<partition>-snapshot/    now and then: the whole partition as it was before
+
+The scheme is ``of-<buckets>`` for a hashed table, and ``by-<span>`` for one in ranges.
 """
 
 from collections import defaultdict
@@ -81,6 +83,7 @@ class BatchTable:
         self.fold = fold
         self.bucket_by, self.range_by, self.span = bucket_by, range_by, span
         self.snapshot_every = snapshot_every
+        self._scheme = "by" if range_by else "of"
         self._committed: dict[str, list[str]] = {}
 
     def last_batch(self, before: int | None = None) -> int | None:
@@ -125,12 +128,15 @@ class BatchTable:
             rows = rows.union(layer(self.fold(self._scan(list(chain(*due)))), "snapshot", last))
         if self.range_by or self.bucket_by is not None:
             rows = rows.hint("rebalance", LAYER)
-        write_folder(rows, f"{self.path}/{batch:018d}-of-{divisor}", partition_by=[LAYER])
+        write_folder(rows, f"{self.path}/{batch:018d}-{self._scheme}-{divisor}", partition_by=[LAYER])
 
     def divisor(self, first_batch: DataFrame) -> int:
         """The span of a range, or the number of buckets: as stored, or else as this batch would set it."""
         for folder in self._committed:
-            return int(folder.rpartition("-")[2])
+            _, scheme, divisor = folder.split("-")
+            if scheme != self._scheme:
+                raise ValueError(f"{self.path} was partitioned in another way; stream into a new folder")
+            return int(divisor)
         if self.range_by:
             return self.span(first_batch)
         return 1 if self.bucket_by is None else task_count(self.spark)

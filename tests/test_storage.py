@@ -73,6 +73,8 @@ def test_a_failed_or_repeated_batch_changes_nothing(spark, tmp_path):
     assert_same_rows(table.read(), [("a", 1)])
     table.write(frame(spark, [("b", 2)], ROW), 1)
     assert_same_rows(table.read(), [("a", 1), ("b", 2)])
+    with pytest.raises(ValueError, match="partitioned in another way"):
+        BatchTable(spark, str(tmp_path), ROW, range_by="n").write(frame(spark, [("c", 3)], ROW), 2)
 
 
 def test_replacing_a_phase_leaves_the_others_untouched(spark, tmp_path):
