@@ -11,7 +11,7 @@ from seatwise.sources.outputs import OutputFolder
 from seatwise.sources.tables import read_table
 from tests.support import assert_same_rows, file_stamps, published_rows, write_inputs
 from tests.test_deliveries import all_records
-from tests.test_worked_cases import HEADS, TAILS, hour, listed, route, stage
+from tests.test_worked_cases import TAILS, hour, listed, route, stage
 from tests.workbook_files import build_workbook, upload
 
 AUTUMN = Wave("phase4", FLAT, filed_under=FLAT)
