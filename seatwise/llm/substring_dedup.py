@@ -34,8 +34,11 @@ SETTLED = (1 << 64) - 1
 TEXT_BYTES_PER_BUCKET = 8 << 20
 MAX_BUCKETS_PER_TASK = 32
 FAN_OUT = 4096
+# So many windows are hashed at a time that the intermediate arrays stay in the processor's cache.
+WINDOWS_PER_STRETCH = 1 << 14
 
 WINDOW = np.dtype([("bucket", "<u4"), ("hash", "<u8"), ("key", "<i8"), ("start", "<i4")])
+LAST_BUCKET = np.iinfo(WINDOW["bucket"]).max
 PARCEL = "address int, n_windows long, windows binary"
 
 
@@ -75,25 +78,38 @@ def window_hashes(words: Words, width: int) -> tuple[np.ndarray, np.ndarray]:
     """A hash of 64 bits, and an independent one of 32, of the ``width`` words from each place on."""
     spellings = words.vocabulary.cast(pa.large_binary()).to_numpy(zero_copy_only=False)
     values = np.fromiter(map(xxhash.xxh3_64_intdigest, spellings), np.uint64, len(spellings))
-    high, low, spare = (rabin_karp((values % prime)[words.numbers], width, prime, base) for prime, base in MODULI)
-    return high << 32 | low, spare
+    high, low, spare = (
+        rabin_karp((values % prime).astype(np.uint32)[words.numbers], width, prime, base) for prime, base in MODULI
+    )
+    return high.astype(np.uint64) << 32 | low, spare
 
 
 def rabin_karp(values: np.ndarray, width: int, prime: int, base: int) -> np.ndarray:
-    """The polynomial of each window of ``values`` at ``base``, modulo ``prime``. The cost does not depend on ``width``.
+    """The polynomial of each window of ``values`` at ``base``, modulo a ``prime`` of 32 bits.
 
-    A window's polynomial is the difference of two prefix sums, shifted back to the power 0.
+    A window's polynomial is the difference of two prefix sums, shifted back to the power 0. The sums start afresh in
+    every stretch of windows, so all stretches share one short table of powers.
     """
+    n_windows, step = max(len(values) - width + 1, 0), max(WINDOWS_PER_STRETCH, width)
+    span = min(step + width - 1, len(values))
+
+    def residues(numbers: np.ndarray) -> np.ndarray:
+        """NumPy divides by a constant several times faster than it takes the remainder."""
+        return numbers - numbers // prime * prime
 
     def powers(factor: int) -> np.ndarray:
         found = np.ones(1, np.uint64)
-        while len(found) < len(values):
-            found = np.append(found, found[: len(values) - len(found)] * pow(factor, len(found), prime) % prime)
+        while len(found) < span:
+            found = np.append(found, residues(found[: span - len(found)] * pow(factor, len(found), prime)))
         return found
 
-    sums = np.append(np.uint64(0), np.cumsum(values * powers(base) % prime))
-    windows = (sums[width:] - sums[:-width]) % prime
-    return windows * powers(pow(base, -1, prime))[: len(windows)] % prime
+    rising, falling, hashes = powers(base), powers(pow(base, -1, prime)), np.empty(n_windows, np.uint32)
+    for start in range(0, n_windows, step):
+        stretch = values[start : start + span]
+        sums = np.append(np.uint64(0), np.cumsum(residues(stretch * rising[: len(stretch)])))
+        windows = residues(sums[width:] - sums[:-width])
+        hashes[start : start + step] = residues(windows * falling[: len(windows)])
+    return hashes
 
 
 def _repeated_windows(texts: DataFrame, width: int) -> DataFrame:
@@ -116,13 +132,10 @@ def _repeated_windows(texts: DataFrame, width: int) -> DataFrame:
 
     def count(parcels: pa.Table) -> pa.Table:
         windows = _unpacked(parcels)
-        numbers = _numbered(windows["hash"])
-        repeated = (np.bincount(numbers)[numbers] > 1) | (windows["hash"] == SETTLED)
-        first_keys = np.full(len(windows), np.iinfo(np.int64).max)
-        windows, numbers = windows[repeated], numbers[repeated]
-        np.minimum.at(first_keys, numbers, windows["key"])
-        later = windows[(windows["key"] > first_keys[numbers]) | (windows["hash"] == SETTLED)]
-        return pa.table({"key": later["key"], "start": later["start"]})
+        keys, is_later = windows["key"], windows["hash"] == SETTLED
+        repeated, counts = _repeats(windows["hash"])
+        is_later[repeated] |= keys[repeated] > _least(keys[repeated], counts)
+        return pa.table({"key": keys[is_later], "start": windows["start"][is_later]})
 
     # Sorted, a retried task forms the same blocks, and a window's first holder in a block is its earliest.
     rows = texts.sortWithinPartitions("key").mapInArrow(send, PARCEL)
@@ -134,21 +147,35 @@ def _repeated_windows(texts: DataFrame, width: int) -> DataFrame:
 def _windows(block: pa.RecordBatch, width: int, n_buckets: int, salt: int) -> np.ndarray:
     """The first occurrence of each window in a block, and as ``SETTLED`` its occurrences in the block's later texts."""
     words = Words.of(block["text"])
-    text, start = counted_off(np.maximum(np.diff(words.bounds) - width + 1, 0))
+    n_windows = np.maximum(np.diff(words.bounds) - width + 1, 0)
+    text, start = (numbers.astype(np.int32) for numbers in counted_off(n_windows))
     hashes, spares = (found[words.bounds[text] + start] for found in window_hashes(words, width))
-    numbers = _numbered(hashes)
-    is_first = np.diff(np.maximum.accumulate(numbers), prepend=-1) > 0
-    settled = text > text[is_first][numbers]
-    windows = np.empty(len(text), WINDOW)
-    windows["bucket"] = np.where(settled, text + salt, spares.view(np.int64)) % n_buckets
-    windows["hash"] = np.where(settled, np.uint64(SETTLED), hashes)
-    windows["key"], windows["start"] = block["key"].to_numpy()[text], start
-    return windows.compress(is_first | settled)
+    repeated, counts = _repeats(hashes)
+    first = _least(repeated, counts)
+    in_later_text = text[repeated] > text[first]
+    settled, is_sent = repeated[in_later_text], np.ones(len(text), bool)
+    hashes[settled], spares[settled] = SETTLED, text[settled] + salt % n_buckets
+    is_sent[repeated] = in_later_text | (repeated == first)
+    windows = np.empty(is_sent.sum(), WINDOW)
+    windows["bucket"], windows["hash"] = spares[is_sent] % n_buckets, hashes[is_sent]
+    windows["key"], windows["start"] = block["key"].to_numpy()[text[is_sent]], start[is_sent]
+    return windows
+
+
+def _repeats(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The places of all hashes that occur more than once, one hash after the other, and the count of each.
+
+    Most hashes are unique, so sorting them takes a fraction of the memory that a hash table would.
+    """
+    order = np.argsort(hashes)
+    as_before = np.append(False, np.diff(hashes[order]) == 0)[: len(order)]
+    is_repeated = as_before | np.roll(as_before, -1)
+    return order[is_repeated], np.diff(np.flatnonzero(~as_before[is_repeated]), append=is_repeated.sum())
 
 
-def _numbered(hashes: np.ndarray) -> np.ndarray:
-    """The distinct hashes are numbered from 0 in order of first appearance."""
-    return pa.array(hashes).dictionary_encode().indices.to_numpy()
+def _least(values: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """For groups of these sizes laid end to end: the least value in each item's group."""
+    return np.repeat(np.minimum.reduceat(values, np.cumsum(counts) - counts), counts)
 
 
 def _parcels(windows: np.ndarray, share: int, salt: int) -> pa.Table:
@@ -157,17 +184,19 @@ def _parcels(windows: np.ndarray, share: int, salt: int) -> pa.Table:
     The first bytes of all windows come first, then the second, and so on. All but the hash then compresses well.
     """
     addresses = windows["bucket"] // share * share + salt % share
-    order = np.argsort(addresses, kind="stable")
-    windows, (addresses, counts) = windows.take(order), np.unique(addresses, return_counts=True)
+    # A step deals into at most ``FAN_OUT`` neighbouring parcels, and numbers of 16 bits are sorted in linear time.
+    order = np.argsort(((addresses - addresses.min(initial=LAST_BUCKET)) // share).astype(np.uint16), kind="stable")
+    addresses, counts = np.unique(addresses, return_counts=True)
     planes = windows.view(np.uint8).reshape(-1, WINDOW.itemsize)
-    parts = (planes[start:stop].T.tobytes() for start, stop in pairwise([0, *np.cumsum(counts)]))
+    parts = (planes.take(order[start:stop], axis=0).T.tobytes() for start, stop in pairwise([0, *np.cumsum(counts)]))
     packed = pa.array([pa.compress(part, "zstd", asbytes=True) for part in parts], pa.binary())
     return pa.table({"address": addresses.astype(np.int32), "n_windows": counts, "windows": packed})
 
 
 def _unpacked(parcels: pa.Table) -> np.ndarray:
-    planes = [
-        np.frombuffer(pa.decompress(packed.as_buffer(), n * WINDOW.itemsize, "zstd"), np.uint8).reshape(-1, n).T.copy()
-        for n, packed in zip(parcels["n_windows"].to_pylist(), parcels["windows"])
-    ]
-    return np.concatenate(planes).view(WINDOW).ravel()
+    bounds = [0, *np.cumsum(parcels["n_windows"].to_numpy()).tolist()]
+    windows = np.empty((bounds[-1], WINDOW.itemsize), np.uint8)
+    for (start, stop), packed in zip(pairwise(bounds), parcels["windows"]):
+        planes = pa.decompress(packed.as_buffer(), (stop - start) * WINDOW.itemsize, "zstd")
+        windows[start:stop] = np.frombuffer(planes, np.uint8).reshape(WINDOW.itemsize, -1).T
+    return windows.view(WINDOW).ravel()
