@@ -1,17 +1,15 @@
 """Jobs that read the workbooks and CSV files which field offices send in."""
 
 from collections.abc import Sequence
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from seatwise.plans.trial import stack
 from seatwise.sources import workbooks
 from seatwise.sources.outputs import OutputFolder
 from seatwise.sources.stage_lists import infer_column_types, scan_stage_lists
 from seatwise.sources.tables import read_table
-from seatwise.workspace import materialize, run_together
+from seatwise.workspace import materialize
 
 # The sheets in which routes and their fares, lengths or headways stand; None is each workbook's first.
 ROUTE_SHEETS = ("route roster", "phase 3 route list", None)
@@ -32,15 +30,10 @@ def workbook_sheet_read(
 ) -> DataFrame:
     """Read chosen columns from chosen sheets of every current workbook, and report the files that lack a sheet.
 
-    ``request`` is the name that was asked for, or ``first``.
+    ``request`` is the name that was asked for, or ``first``. Each workbook is opened once for all requests.
     """
-    uploads = read_table(spark, data_dir, "workbooks")
-
-    def read(sheet: str | None) -> list[DataFrame]:
-        request = F.lit(sheet or "first").alias("request")
-        return [table.select(request, "*") for table in workbooks.read_sheet(uploads, columns, sheet)]
-
-    rows, faults = map(stack, zip(*run_together(spark, *[partial(read, sheet) for sheet in sheets])))
+    found = workbooks.read_sheets(read_table(spark, data_dir, "workbooks"), columns, sheets)
+    rows, faults = (table.fillna({"request": "first"}) for table in found)
     OutputFolder(spark, out_dir).report(faults, "unread_sheets")
     return rows
 

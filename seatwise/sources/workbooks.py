@@ -68,12 +68,28 @@ def read_sheet(uploads: DataFrame, schema: StructType | str, sheet: str | None =
     Every row that holds a cell comes with its ``file_id``, ``sheet`` and ``sheet_row``. The columns of ``schema`` are
     found by their cleaned headers, and an absent one is null. A number column also takes text that is a plain amount.
     """
+    return Screened(*[table.drop("request") for table in read_sheets(uploads, schema, [sheet])])
+
+
+def read_sheets(uploads: DataFrame, schema: StructType | str, sheets: Sequence[str | None]) -> Screened:
+    """``read_sheet`` for several sheets at once. Both tables start with the ``request``: a name, or null for the first.
+
+    Each workbook is shuffled and opened once, and a sheet that answers two requests is decoded once. A damaged sheet
+    fails only the requests for it. A request that is repeated counts once.
+    """
     schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-    blocks = materialize(unpack_uploads(uploads, current_ids(uploads), F.array(F.lit(sheet))))
-    reason = F.when(F.isnull("problem"), "missing_sheet").otherwise("unreadable").alias("reason")
+    requests = F.lit(list(dict.fromkeys(sheets))).cast("array<string>")
+    unpacked = materialize(unpack_uploads(uploads, current_ids(uploads), requests, faults_by_sheet=True))
+    blocks = unpacked.withColumn("request", F.explode(requests))
+    answers = F.expr("IF(request IS NULL, sheet_no <=> 1, sheet <=> request)")
+    # A problem without a sheet is one of the whole file.
+    problem = F.max(F.when(answers | F.isnull("sheet"), F.col("problem"))).alias("problem")
+    files = blocks.groupBy("request", "file_id", "file_path").agg(F.bool_or(answers).alias("found"), problem)
+    reason = F.when(F.isnotnull("problem"), "unreadable").when(~F.col("found"), "missing_sheet").alias("reason")
+    origin = ("request", "file_id", "sheet", "sheet_row")
     return Screened(
-        accepted=sheet_table(blocks, schema, origin=("file_id", "sheet", "sheet_row"), numbers_in_text=True),
-        rejected=blocks.where(F.isnull("sheet")).select("file_id", "file_path", reason, "problem"),
+        accepted=sheet_table(blocks.where(answers), schema, origin=origin, numbers_in_text=True),
+        rejected=files.select("request", "file_id", "file_path", reason, "problem").where(F.isnotnull("reason")),
     )
 
 
@@ -88,12 +104,17 @@ def needed_sheets(rosters: RosterSheets = ROSTER_SHEETS) -> Column:
 
 
 def unpack_uploads(
-    uploads: DataFrame, only: DataFrame | None = None, sheets: Column | None = None, *, headers_only: bool = False
+    uploads: DataFrame,
+    only: DataFrame | None = None,
+    sheets: Column | None = None,
+    *,
+    headers_only: bool = False,
+    faults_by_sheet: bool = False,
 ) -> DataFrame:
     """Blocks of all uploads, or of those whose ``file_id`` is listed, once, in ``only``.
 
     ``sheets`` is an array of the sheet names to decode, in which null stands for the first; by default all are. A file
-    that cannot be read gives a single block that names its ``problem``.
+    that cannot be read gives a single block that names its ``problem``; with ``faults_by_sheet``, so does a sheet.
     """
     # Unwanted files are mostly dropped where they are read. One shuffle of the others then serves to spread the work,
     # to drop repeated deliveries and to join.
@@ -109,7 +130,7 @@ def unpack_uploads(
         def compact(block: dict) -> pa.RecordBatch:
             return pa.RecordBatch.from_pylist([upload | block], arrow_schema)
 
-        return unpack(content, upload["sheets"], headers_only, compact)
+        return unpack(content, upload["sheets"], headers_only, compact, faults_by_sheet)
 
     def unpack_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -135,8 +156,9 @@ def sheet_table(
     """
     labels = "headers" if exact_headers else "names"
     positions = F.transform(F.lit(schema.names), lambda name: (F.array_position(labels, name) - 1).cast("int"))
-    rows = blocks.select(*UPLOAD, "sheet", "rows", positions.alias("positions")).select(
-        *UPLOAD, "sheet", "positions", F.inline(_filled_rows())
+    of_block = [name for name in origin if name != "sheet_row"]
+    rows = blocks.select(*of_block, "rows", positions.alias("positions")).select(
+        *of_block, "positions", F.inline(_filled_rows())
     )
 
     def column(index: int, field: StructField) -> Column:

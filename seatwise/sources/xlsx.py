@@ -43,46 +43,66 @@ def unpack(
     sheets: Collection[str | None] | None = None,
     headers_only: bool = False,
     keep: Callable[[dict], Any] = dict,
+    faults_by_sheet: bool = False,
 ) -> list:
     """Blocks of rows, at least one for each sheet that is read; or one block naming the ``problem`` of a bad file.
 
     Only the ``sheets`` of these names are decoded, where None stands for the first; by default all. A file that has
     none of them gives one empty block. ``keep`` can compact each block while the rest of the file is still being read.
+    With ``faults_by_sheet``, a bad sheet gives one block with its name and ``problem``, and the others are still read.
     """
+    kept = []
     try:
         with zipfile.ZipFile(io.BytesIO(content)) as package:
-            return [keep(block) for block in _blocks(package, sheets, headers_only)] or [keep({})]
+            for tab, blocks in _sheets(package, sheets, headers_only):
+                try:
+                    kept += [keep(tab | block) for block in blocks]
+                except _DAMAGE as error:
+                    if not faults_by_sheet:
+                        raise
+                    kept.append(keep(tab | _problem(error)))
     except _DAMAGE as error:
-        return [keep({"problem": f"{type(error).__name__}: {error}"})]
+        return [keep(_problem(error))]
+    return kept or [keep({})]
 
 
-def _blocks(package: zipfile.ZipFile, sheets: Collection[str | None] | None, headers_only: bool) -> Iterator[dict]:
+def _problem(error: Exception) -> dict:
+    return {"problem": f"{type(error).__name__}: {error}"}
+
+
+def _sheets(
+    package: zipfile.ZipFile, sheets: Collection[str | None] | None, headers_only: bool
+) -> Iterator[tuple[dict, Iterator[dict]]]:
+    """The number and name of each wanted sheet, and its blocks, which are decoded only as they are taken."""
     book = _links(package, "")["officeDocument"]
     links = _links(package, book)
     shared = []
     if "sharedStrings" in links:
         shared = [_rich_text(item) for item in _parse(package, links["sharedStrings"]).iterfind("{*}si")]
-    tabs = _parse(package, book).findall("{*}sheets/{*}sheet")
-    if not tabs:
-        raise ValueError("the workbook has no sheet")
-    for sheet_no, tab in enumerate(tabs, start=1):
-        attributes = {name.rpartition("}")[2]: value for name, value in tab.items()}
-        if not (sheets is None or attributes["name"] in sheets or (sheet_no == 1 and None in sheets)):
-            continue
-        part = links[attributes["id"]]
+
+    def blocks(tab: dict[str, str]) -> Iterator[dict]:
+        part = links[tab["id"]]
         if headers_only:
             # A parser without handlers finds a broken sheet at a fraction of the cost of decoding it.
             expat.ParserCreate().ParseFile(package.open(part))
         filled = _rows(package, part, shared, last=1 if headers_only else math.inf)
         first = list(islice(filled, 1))
         headers = next((cells for number, cells, _ in first if number == 1), [])
-        sheet = {"sheet_no": sheet_no, "sheet": attributes["name"], "headers": headers, "names": unique_names(headers)}
+        heading = {"headers": headers, "names": unique_names(headers)}
         body = (row for row in chain(first, filled) if row[0] > 1)
         block_no = 0
         while (rows := list(islice(body, ROWS_PER_BLOCK))) or not block_no:
-            yield {**sheet, "block_no": block_no, "rows": rows}
+            yield {**heading, "block_no": block_no, "rows": rows}
             block_no += 1
 
+    tabs = _parse(package, book).findall("{*}sheets/{*}sheet")
+    if not tabs:
+        raise ValueError("the workbook has no sheet")
+    for sheet_no, element in enumerate(tabs, start=1):
+        tab = {name.rpartition("}")[2]: value for name, value in element.items()}
+        if sheets is None or tab["name"] in sheets or (sheet_no == 1 and None in sheets):
+            yield {"sheet_no": sheet_no, "sheet": tab["name"]}, blocks(tab)
+
 
 def _parse(package: zipfile.ZipFile, part: str) -> ElementTree.Element:
     return ElementTree.fromstring(package.read(part))
