@@ -10,6 +10,7 @@ Runs of every period are found, exactly, and the work on a long document is shar
 3. These fragments are shuffled by document and period, and those that touch are stitched into runs.
 
 Most tiles of ordinary prose cannot hold a fragment, which a few words around the boundary prove. They are not sent.
+Nor are tiles that are seen to lie inside a run of a lower octave, so a long loop is not solved again in each octave.
 """
 
 from collections.abc import Iterator
@@ -98,27 +99,50 @@ def _tiles(texts: DataFrame, min_words: int) -> DataFrame:
 
 
 def _octave(keys: np.ndarray, words: Words, step: int, shortest: int) -> Iterator[pa.RecordBatch]:
+    """The tiles worth solving. Boundaries are probed a batch at a time, since in a loop every period is a candidate."""
     lengths = np.diff(words.bounds)
-    text, number = counted_off(np.where(lengths >= 2 * shortest, (lengths - shortest - 1) // step + 1, 0))
-    boundary, first, end = number * step, words.bounds[text], words.bounds[text + 1]
-    starts, stops = first + np.maximum(boundary - step, 0), np.minimum(first + boundary + 3 * step, end)
-    promising = _promising(words.numbers, first + boundary, end, step, shortest)
+    texts, places = counted_off(np.where(lengths >= 2 * shortest, (lengths - shortest - 1) // step + 1, 0))
+    padded = np.pad(words.numbers, (0, 3 * step), constant_values=-1)
     per_batch = NUMBERS_PER_BATCH // (4 * step) + 1
-    for tiles in (promising[done : done + per_batch] for done in range(0, len(promising), per_batch)):
-        octave = {"step": np.full(len(tiles), step), "shortest": np.full(len(tiles), shortest)}
-        content = [words.numbers[start:stop] for start, stop in zip(starts[tiles], stops[tiles])]
-        yield pa.record_batch({"key": keys[text[tiles]], "boundary": boundary[tiles], **octave, "words": content})
-
-
-def _promising(numbers: np.ndarray, boundaries: np.ndarray, ends: np.ndarray, step: int, shortest: int) -> np.ndarray:
-    """Which boundaries could lie in a fragment. It would reach half a step to one side, and that side is probed."""
-    padded = np.pad(numbers, (0, 3 * step), constant_values=-1)
+    for done in range(0, len(texts), per_batch):
+        text, boundary = texts[done : done + per_batch], places[done : done + per_batch] * step
+        first, end = words.bounds[text], words.bounds[text + 1]
+        starts, stops = first + np.maximum(boundary - step, 0), np.minimum(first + boundary + 3 * step, end)
+        tiles, content = [], []
+        for tile, gap in _promising(padded, first + boundary, end, step, shortest):
+            if not _has_lower_period(numbers := padded[starts[tile] : stops[tile]], gap, shortest):
+                tiles.append(tile)
+                content.append(numbers)
+        if tiles:
+            octave = {"step": np.full(len(tiles), step), "shortest": np.full(len(tiles), shortest)}
+            yield pa.record_batch({"key": keys[text[tiles]], "boundary": boundary[tiles], **octave, "words": content})
+
+
+def _promising(
+    padded: np.ndarray, boundaries: np.ndarray, ends: np.ndarray, step: int, shortest: int
+) -> Iterator[tuple[int, int]]:
+    """Which boundaries could lie in a fragment. It would reach half a step to one side, and that side is probed.
+
+    Each comes with the gap between its first two possible periods, or 0 if it has only one.
+    """
     a_period_later = sliding_window_view(padded, 2 * step - shortest)[boundaries + shortest]
     tile, period = np.nonzero(a_period_later == padded[boundaries, None])
     here, there = boundaries[tile], boundaries[tile] + shortest + period
     probes = np.linspace(0, step // 2, 4, dtype=int)[1:, None]
     ahead, behind = ((padded[here + side] == padded[there + side]).all(axis=0) for side in (probes, -probes))
-    return np.unique(tile[(ahead | behind) & (there < ends[tile])])
+    is_possible = (ahead | behind) & (there < ends[tile])
+    tile, period = tile[is_possible], period[is_possible]
+    gaps = np.where(np.diff(tile, append=-1) == 0, np.diff(period, append=0), 0)
+    is_first = np.diff(tile, prepend=-1) > 0
+    return zip(tile[is_first].tolist(), gaps[is_first].tolist())
+
+
+def _has_lower_period(tile: np.ndarray, period: int, shortest: int) -> bool:
+    """Whether the whole tile has this period, and it lies below the octave. Then the tile holds no fragment.
+
+    A fragment spans a step, and so all of the tile's smallest period. Its own period would be a multiple of that.
+    """
+    return 0 < period < shortest and np.array_equal(tile[period:], tile[:-period])
 
 
 def _fragments(tiles: DataFrame) -> DataFrame:

@@ -69,6 +69,23 @@ def test_long_periods_and_long_runs_are_found_whole(spark):
     ]
 
 
+def test_loops_within_loops_equal_brute_force(spark):
+    rng, texts = random.Random(3), []
+    for _ in range(60):
+        inner = rng.choices("abc", k=rng.randint(1, 9)) * rng.randint(8, 30)
+        texts.append(" ".join((inner + rng.choices("abx", k=rng.randint(1, 3))) * rng.randint(1, 3) + inner[:50]))
+    assert outcome(collapse_runs(texts_table(spark, texts))) == [brute_force(text, 12) for text in texts]
+
+
+@pytest.mark.parametrize("period", [1, 5, 40])
+def test_the_words_sent_per_word_of_a_loop_do_not_grow_with_its_length(spark, period):
+    def sent_per_word(n_words: int) -> float:
+        texts = frame(spark, [(0, " ".join(words(1, period) * (n_words // period)))], "key long, text string")
+        return periodic_runs._tiles(texts, 12).selectExpr("sum(size(words))").first()[0] / n_words
+
+    assert sent_per_word(100_000) < 1.1 * sent_per_word(2_000)
+
+
 def test_odd_rows(spark):
     docs = odd_documents(spark)
     found = collapse_runs(docs.withColumn("runs", docs.lang))
