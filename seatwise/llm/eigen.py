@@ -11,6 +11,7 @@ HALVINGS = 64
 INVERSE_ITERATIONS = 4
 # Vectors of eigenvalues that are closer than this share of the norm do not come out orthogonal by themselves.
 CLUSTER_GAP = 1e-3
+REFLECTIONS_PER_PANEL = 32
 
 
 def leading_eigenpairs(matrix: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
@@ -31,19 +32,35 @@ def leading_eigenpairs(matrix: np.ndarray, count: int) -> tuple[np.ndarray, np.n
 def tridiagonalize(matrix: np.ndarray) -> tuple[np.ndarray, np.ndarray, list[np.ndarray]]:
     """The diagonal, the entries beside it, and the unit normals of the Householder reflections that lead there."""
     work, mirrors = matrix.astype(float), []
-    for place in range(len(work) - 2):
-        column, rest = work[place + 1 :, place], work[place + 1 :, place + 1 :]
-        if not column[1:].any():
+    for first in range(0, len(work) - 2, REFLECTIONS_PER_PANEL):
+        mirrors += _reduce_panel(work[first:, first:])
+    return np.diag(work), np.diag(work, 1), mirrors
+
+
+def _reduce_panel(work: np.ndarray) -> list[np.ndarray]:
+    """Reduce the first rows in place, and return the normals that it took (Dongarra, Sorensen and Hammarling, 1989).
+
+    A reflection subtracts the symmetric product of its normal and a partner. These products are put off and subtracted
+    together, so the rest of the matrix is rewritten once for the panel and not once for each row.
+    """
+    width, mirrors = min(REFLECTIONS_PER_PANEL, len(work) - 2), []
+    pending = np.zeros((2, width, len(work)))
+    for place in range(width):
+        normals, partners = pending[:, :place, place:]
+        work[place, place:] -= normals[:, 0] @ partners + partners[:, 0] @ normals
+        row, rest = work[place, place + 1 :], work[place + 1 :, place + 1 :]
+        if not row[1:].any():
             continue
-        mirror = column / np.abs(column).max()
+        mirror = row / np.abs(row).max()
         mirror[0] += np.copysign(np.linalg.norm(mirror), mirror[0])
         mirror /= np.linalg.norm(mirror)
-        image = rest @ mirror
-        update = np.outer(mirror, 2 * (image - (mirror @ image) * mirror))
-        rest -= update + update.T
-        column -= 2 * (mirror @ column) * mirror
+        normals, partners = pending[:, :place, place + 1 :]
+        image = rest @ mirror - (normals @ mirror) @ partners - (partners @ mirror) @ normals
+        pending[:, place, place + 1 :] = mirror, 2 * (image - (mirror @ image) * mirror)
+        row -= 2 * (mirror @ row) * mirror
         mirrors.append(mirror)
-    return np.diag(work), np.diag(work, -1), mirrors
+    work[width:, width:] -= np.vstack(pending[:, :, width:]).T @ np.vstack(pending[::-1, :, width:])
+    return mirrors
 
 
 def sturm_counts(diagonal: np.ndarray, beside: np.ndarray, shifts: np.ndarray) -> np.ndarray:

@@ -21,11 +21,16 @@ from pyspark.sql import functions as F
 
 from seatwise.llm.eigen import leading_eigenpairs
 from seatwise.operators.columns import named
+from seatwise.workspace import task_count
 
 # Sums of squares of larger entries could overflow.
 LARGEST_ENTRY = 1e100
 # A variance below this share of the largest, or a spread below this share of the mean, is taken for rounding noise.
 NOISE = 1e-12
+# Partial sums cross the shuffle in strips of this many entries.
+STRIP_ENTRIES = 32
+# A task sends half a covariance however little it has read. So it takes this many vectors for each dimension.
+TASK_VECTORS_PER_DIMENSION = 64
 
 
 class Moments(NamedTuple):
@@ -104,22 +109,24 @@ def moments(rows: DataFrame, *, vector_col: str = "embedding") -> Moments:
     """Count, sums and covariance. Vectors are centred before they are multiplied, so a far mean costs no precision."""
     vectors = rows.select(named(vector_col).cast("array<double>"))
 
-    def counts_and_sums(batch: pa.Array) -> Iterator[tuple[int, np.ndarray]]:
+    def counts_and_sums(batch: pa.Array) -> Iterator[np.ndarray]:
         for length in pc.list_value_length(batch).drop_null().unique().to_pylist():
             _, matrix = _usable(batch, length)
             if len(matrix):
-                yield length, np.append(len(matrix), matrix.sum(axis=0))
+                yield np.append(len(matrix), matrix.sum(axis=0))
 
     totals = max(_added_up(vectors, counts_and_sums), key=lambda found: (found[0], len(found)), default=np.zeros(1))
     n_vectors, sums, dimension = int(totals[0]), totals[1:], len(totals) - 1
 
-    def products(batch: pa.Array) -> Iterator[tuple[int, np.ndarray]]:
+    def products(batch: pa.Array) -> Iterator[np.ndarray]:
         centred = _usable(batch, dimension)[1] - sums / n_vectors
-        yield dimension, (centred.T @ centred)[np.tri(dimension, dtype=bool)]
+        yield (centred.T @ centred)[np.tri(dimension, dtype=bool)]
 
     lower = np.zeros((dimension, dimension))
     if n_vectors:
-        lower[np.tri(dimension, dtype=bool)] = _added_up(vectors, products)[0] / n_vectors
+        n_tasks = max(task_count(rows.sparkSession), n_vectors // (TASK_VECTORS_PER_DIMENSION * dimension))
+        gathered = vectors.coalesce(min(n_tasks, np.iinfo(np.int32).max))
+        lower[np.tri(dimension, dtype=bool)] = _added_up(gathered, products)[0] / n_vectors
     return Moments(n_vectors, sums, lower + np.tril(lower, -1).T)
 
 
@@ -139,17 +146,22 @@ def _usable(vectors: pa.Array, dimension: int) -> tuple[np.ndarray, np.ndarray]:
     return usable, matrix[in_range]
 
 
-def _added_up(vectors: DataFrame, terms: Callable[[pa.Array], Iterator[tuple[int, np.ndarray]]]) -> list[np.ndarray]:
-    """For each key that ``terms`` gives, the sum of its arrays: first within each task, then entry by entry."""
+def _added_up(vectors: DataFrame, terms: Callable[[pa.Array], Iterator[np.ndarray]]) -> list[np.ndarray]:
+    """For each length of the arrays that ``terms`` gives, their sum: first within each task, then strip by strip."""
 
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sums = {}
         for batch in batches:
-            for key, term in terms(batch.column(0)):
-                sums[key] = sums.get(key, 0) + term
-        for key, values in sums.items():
-            yield pa.record_batch({"key": np.full(len(values), key), "place": np.arange(len(values)), "value": values})
-
-    entries = vectors.mapInArrow(add, "key long, place long, value double").groupBy("key", "place").sum("value")
-    _, places, values = entries.toArrow().sort_by([("key", "ascending"), ("place", "ascending")]).columns
-    return np.split(values.to_numpy(), np.flatnonzero(places.to_numpy() == 0))[1:]
+            for term in terms(batch.column(0)):
+                sums[len(term)] = sums.get(len(term), 0) + term
+        for length, values in sums.items():
+            bounds = np.arange(0, length + STRIP_ENTRIES, STRIP_ENTRIES)
+            entries = pa.ListArray.from_arrays(bounds.astype(np.int32), np.pad(values, (0, bounds[-1] - length)))
+            yield pa.record_batch({"length": np.full(len(entries), length), "start": bounds[:-1], "entries": entries})
+
+    totals = F.expr(f"array({', '.join(f'sum(entries[{place}])' for place in range(STRIP_ENTRIES))})")
+    strips = vectors.mapInArrow(add, "length long, start long, entries array<double>").groupBy("length", "start")
+    added = strips.agg(totals.alias("entries")).toArrow().sort_by([("length", "ascending"), ("start", "ascending")])
+    lengths, first_strips = np.unique(added["length"].to_numpy(), return_index=True)
+    values = pc.list_flatten(added["entries"]).to_numpy()
+    return [values[start : start + length] for length, start in zip(lengths, first_strips * STRIP_ENTRIES)]

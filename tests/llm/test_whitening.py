@@ -6,6 +6,7 @@ import numpy as np
 import pyarrow.parquet as pq
 import pytest
 
+from seatwise.llm import eigen, whitening
 from seatwise.llm.eigen import leading_eigenpairs, sturm_counts, tridiagonalize
 from seatwise.llm.jobs import whitened_embeddings
 from seatwise.llm.whitening import fit_whitening, identity_error, moments, whiten
@@ -58,6 +59,38 @@ def test_sturm_counts_count_the_eigenvalues_below_a_shift():
     assert sturm_counts(diagonal, beside, np.arange(65) - 0.5).tolist() == list(range(65))
 
 
+@pytest.mark.parametrize("panel", [1, 2, 5, 38, 39])
+def test_panels_of_any_width_give_the_same_eigenpairs(monkeypatch, panel):
+    monkeypatch.setattr(eigen, "REFLECTIONS_PER_PANEL", panel)
+    # At the end of each block a row is reduced already, and takes no reflection.
+    for matrix in (with_spectrum(list(range(40))), np.kron(np.diag([1.0, 0.0, 2.0, 3.0]), with_spectrum([*range(10)]))):
+        values, vectors = leading_eigenpairs(matrix, 40)
+        assert values == pytest.approx(np.linalg.eigvalsh(matrix)[::-1], rel=0, abs=1e-12)
+        assert vectors * values @ vectors.T == pytest.approx(matrix, rel=0, abs=1e-12)
+
+
+@pytest.mark.parametrize("dimension", [1, 31, 32, 63, 300])
+def test_moments_whether_or_not_their_last_strip_is_full(spark, dimension):
+    vectors = np.random.default_rng(dimension).standard_normal((40, dimension))
+    found = moments(frame(spark, enumerate([*vectors.tolist(), [1.0] * 2, [1.0] * 95]), EMBEDDINGS).repartition(3))
+    centred = vectors - vectors.mean(axis=0)
+    assert found.n_vectors == 40 and found.sums == pytest.approx(vectors.sum(axis=0))
+    assert np.abs(found.covariance - centred.T @ centred / 40).max() < 1e-14
+
+
+def test_many_small_partitions_send_few_covariances(spark, monkeypatch):
+    n_tasks, add_up = [], whitening._added_up
+
+    def counting(vectors, terms):
+        n_tasks.append(vectors.selectExpr("spark_partition_id()").distinct().count())
+        return add_up(vectors, terms)
+
+    monkeypatch.setattr(whitening, "_added_up", counting)
+    monkeypatch.setattr(whitening, "task_count", lambda _: 2)
+    rows = spark.range(0, 640, numPartitions=40).selectExpr("array(id % 2, id DIV 320) AS embedding")
+    assert moments(rows).covariance == pytest.approx(np.eye(2) / 4) and n_tasks == [40, 5]
+
+
 def test_a_far_mean_costs_no_precision(spark):
     vectors = np.random.default_rng(1).standard_normal((300, 6)) @ MATRICES["spread_out"][:6, :6] + 1e9
     rows = frame(spark, enumerate(vectors.tolist()), EMBEDDINGS).repartition(7)
