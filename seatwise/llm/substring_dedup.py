@@ -7,10 +7,11 @@
 3. The windows that a document repeats merge into maximal intervals, which are cut from its text.
 
 There are as many windows as words, so they cross the shuffle in compressed parcels, at about ten bytes each. A parcel
-pays only while it holds many windows. Past ``FAN_OUT`` buckets they are therefore dealt in two or more steps.
+pays only while it holds many windows. Past ``FAN_OUT`` buckets they are therefore dealt in two or more steps. Each
+step settles the repeats that meet in it, so the copies of a window that reach one task do not grow with the corpus.
 
 Windows count as equal if their bucket and 64 further bits of hash agree. Buckets do not grow, so at any scale about
-one window in 10^13 is taken for another.
+one window in 10^13 is taken for another in each step.
 """
 
 import math
@@ -128,14 +129,12 @@ def _repeated_windows(texts: DataFrame, width: int) -> DataFrame:
             yield from _parcels(_windows(block, width, n_buckets, salt), shares[0], salt).to_batches()
 
     def forwarder(share: int) -> Callable[[pa.Table], pa.Table]:
-        return lambda parcels: _parcels(_unpacked(parcels), share, parcels["address"][0].as_py())
+        return lambda parcels: _forwarded(parcels, share)
 
     def count(parcels: pa.Table) -> pa.Table:
         windows = _unpacked(parcels)
-        keys, is_later = windows["key"], windows["hash"] == SETTLED
-        repeated, counts = _repeats(windows["hash"])
-        is_later[repeated] |= keys[repeated] > _least(keys[repeated], counts)
-        return pa.table({"key": keys[is_later], "start": windows["start"][is_later]})
+        is_later = _is_later(windows)
+        return pa.table({"key": windows["key"][is_later], "start": windows["start"][is_later]})
 
     # Sorted, a retried task forms the same blocks, and a window's first holder in a block is its earliest.
     rows = texts.sortWithinPartitions("key").mapInArrow(send, PARCEL)
@@ -162,6 +161,22 @@ def _windows(block: pa.RecordBatch, width: int, n_buckets: int, salt: int) -> np
     return windows
 
 
+def _forwarded(parcels: pa.Table, share: int) -> pa.Table:
+    """The parcels of the next step. Only the first holder of a window travels on; the others stay at this address."""
+    windows, address = _unpacked(parcels), parcels["address"][0].as_py()
+    is_later = _is_later(windows)
+    windows["hash"][is_later], windows["bucket"][is_later] = SETTLED, address
+    return _parcels(windows, share, address)
+
+
+def _is_later(windows: np.ndarray) -> np.ndarray:
+    """Which windows are ``SETTLED``, or occur here under a smaller key too."""
+    keys, is_later = windows["key"], windows["hash"] == SETTLED
+    repeated, counts = _repeats(windows["hash"])
+    is_later[repeated] |= keys[repeated] > _least(keys[repeated], counts)
+    return is_later
+
+
 def _repeats(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The places of all hashes that occur more than once, one hash after the other, and the count of each.
 
