@@ -8,7 +8,7 @@ phase, whose values are randomized independently of one another.
 from collections.abc import Sequence
 from typing import Literal
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from seatwise.design import CONTROL, PILOT_STRATA, SEED, TREATMENT
@@ -85,18 +85,20 @@ def enrol_in_order(newcomers: DataFrame, sizes: DataFrame, intake: str, seed: in
     """Add the ``group`` of stages that join their strata later, one ``intake`` after another in ascending order.
 
     ``sizes`` has the ``count`` of each stratum before them. A stratum always holds the quota of its size, so an intake
-    has as many places as the quota grows by, and all intakes can be drawn at once. An intake must fit one task.
+    has as many places as the quota grows by, and all intakes can be drawn at once. A large one is ranked in slices.
+    ``newcomers`` is read more than once.
     """
-    stratum = ["phase", "strata"]
+    stratum, n_newcomers = ["phase", "strata"], newcomers.count()
     intakes = newcomers.groupBy(*stratum, intake).agg(F.count("*").alias("_joining"))
-    intakes = running_total(intakes, stratum, [intake], F.col("_joining"), "_joined", "_all")
+    intakes = running_total(intakes, stratum, [intake], F.col("_joining"), "_joined", "_all", size_bound=n_newcomers)
     size_and_coin = F.coalesce("count", F.lit(0)) + F.col("_joined") + seeded_coin(seed, *stratum).cast("long")
     places = F.floor(size_and_coin / 2) - F.floor((size_and_coin - F.col("_joining")) / 2)
     intakes = join_on(intakes, sizes, stratum, "left").select(*stratum, intake, places.alias("_places"))
-    draw = seeded_draw(seed, "unit", "phase", "branch_code")
-    by_draw = Window.partitionBy(*stratum, intake).orderBy(draw, "branch_code")
-    group = F.when(F.row_number().over(by_draw) <= F.col("_places"), TREATMENT).otherwise(CONTROL)
-    return join_on(newcomers, intakes, [*stratum, intake]).withColumn("group", group).drop("_places")
+    drawn = newcomers.withColumn("_draw", seeded_draw(seed, "unit", "phase", "branch_code"))
+    ranked = number_rows(drawn, [*stratum, intake], ["_draw", "branch_code"], "_rank", "_size", size_bound=n_newcomers)
+    group = F.when(F.col("_rank") <= F.col("_places"), TREATMENT).otherwise(CONTROL)
+    placed = join_on(ranked.drop("_draw", "_size"), intakes, [*stratum, intake])
+    return placed.withColumn("group", group).drop("_rank", "_places")
 
 
 def screen_pilot(pilot_strata: DataFrame) -> Screened:

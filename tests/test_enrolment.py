@@ -5,13 +5,15 @@ import random
 from collections import Counter
 
 from seatwise.design import SEED
+from seatwise.operators import ordering
+from seatwise.operators.assignment import enrol_in_order
 from seatwise.plans.trial import Trial
 from seatwise.sources.outputs import OutputFolder
 from seatwise.sources.tables import read_table
 from seatwise.streaming import enrolment
 from seatwise.streaming.enrolment import LiveEnrolment
 from seatwise.streaming.feeds import backfill
-from tests.support import assert_same_rows, stated, write_inputs
+from tests.support import assert_same_rows, configured, frame, stated, write_inputs
 
 
 def digest(*parts: object) -> str:
@@ -68,3 +70,17 @@ def test_a_run_lists_its_source_once_and_reads_the_queue_only_beyond_its_mark(sp
         live.absorb(read_table(spark, data_dir, "stage_files").where(f"file_id = {file_id}"), batch_id)
         enrolled.append(live.read().count())
     assert enrolled == [1, 1, 3, 4] and len(listings) == 1 and read == [(1, 1), (2, 2), (2, 3), (4, 4)]
+
+
+def test_a_list_that_holds_most_stages_is_ranked_in_slices(spark, monkeypatch):
+    sizes = {0: 3, 1: 151, 2: 4}
+    lists = {file_id: [(f"{file_id}/{n}", "A" if n else None) for n in range(size)] for file_id, size in sizes.items()}
+    announced = [{"branch_code": "old", "strata": "A", "group": None}]
+    expected = enrolled_one_by_one(announced, {-1: [], **lists})[1:]
+    newcomers = frame(spark, [stage[:-1] for stage in expected], enrolment.LISTED_STAGE)
+    sliced, slice_rows = [], ordering._sliced
+    monkeypatch.setattr(ordering, "_sliced", lambda df, *by: sliced.append(df.count()) or slice_rows(df, *by))
+    with configured(spark, {ordering.MAX_GROUP_ROWS_SETTING: 20}):
+        before = frame(spark, [("phase2", "A", 1)], enrolment.STRATUM_SIZE)
+        assert_same_rows(enrol_in_order(newcomers, before, "file_id"), expected)
+    assert sliced == [150]
