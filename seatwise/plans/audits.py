@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from seatwise.design import WAVES
 from seatwise.operators import audits, links
 from seatwise.operators.statistics import broken_rules
-from seatwise.plans.trial import Trial, stack, with_phase
+from seatwise.plans.trial import ROSTER_INPUTS, Trial, stack, with_phase
 from seatwise.sources.tables import read_table
 
 # The columns in which two rows for one route, or for one stage, ought to agree.
@@ -18,7 +18,7 @@ def join_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
     The left side is always the routes. ``max_fanout`` is the most rows that a single route was joined to.
     """
-    trial = Trial(spark, data_dir)
+    trial = Trial(spark, data_dir).require("hourly_stats", "stage_exceptions", *ROSTER_INPUTS)
     return stack(trial.join_counts(phase) for phase in WAVES)
 
 

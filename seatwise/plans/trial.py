@@ -143,6 +143,7 @@ class Trial:
 
     def merged_hours(self) -> DataFrame:
         """Target and seats per priced route and hour."""
+        self.require(*[name for phase in self.waves for name in PHASE_INPUTS[phase]])
         return pricing.merged_hours(self.pooled_hours(), self.overrides(), self.rule)
 
     def payments(self) -> DataFrame:

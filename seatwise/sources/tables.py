@@ -9,7 +9,7 @@ keep are read as they are::
 """
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -39,7 +39,11 @@ def read_table(
     """
     schema, reader, path = schema or INPUTS[name], reader or spark.read, _locate(spark, data_dir, name)
     if path.endswith(".parquet"):
-        require_columns(name, _parquet_columns(spark, path) or schema.names, schema)
+        if (stored := _as_stored(spark, path)) is not None:
+            require_columns(name, stored.columns, schema)
+            # Opening the table anew would list all its files a second time.
+            if isinstance(reader, DataFrameReader) and _typed_names(schema) <= _typed_names(stored.schema):
+                return stored.select(*schema.names)
         return reader.schema(schema).parquet(as_source(spark, path)).select(*schema.names)
     if path.endswith(".csv"):
         multiline = spark.conf.get(MULTILINE_CSV_SETTING, "true").lower() != "false"
@@ -68,11 +72,15 @@ def _locate(spark: SparkSession, data_dir: str, name: str) -> str:
     raise FileNotFoundError(f"{data_dir} holds no table {name}")
 
 
-def _parquet_columns(spark: SparkSession, path: str) -> list[str]:
-    """The stored columns, those of partition folders included; none for a folder without files."""
+def _as_stored(spark: SparkSession, path: str) -> DataFrame | None:
+    """The table with its stored columns, those of partition folders included; None for a folder without files."""
     try:
-        return spark.read.parquet(path).columns
+        return spark.read.parquet(path)
     except AnalysisException as error:
         if error.getCondition() == "UNABLE_TO_INFER_SCHEMA":
-            return []
+            return None
         raise
+
+
+def _typed_names(schema: StructType) -> set[str]:
+    return {field.simpleString() for field in schema}

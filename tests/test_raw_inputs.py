@@ -1,11 +1,12 @@
 """Jobs run straight on a folder of workbooks and CSV files, which are made up for the tests."""
 
 import pytest
+from pyspark.sql import DataFrameReader
 
 from seatwise.design import FLAT, Wave
 from seatwise.plans import randomization, runs, waves
 from seatwise.sources.tables import MULTILINE_CSV_SETTING, read_table
-from tests.support import assert_same_rows, configured
+from tests.support import assert_same_rows, configured, frame
 from tests.workbook_files import Raw, build_workbook
 
 STATISTICS = [["stage", "route_code", "hr", "mean", "p75"], ["4: Hill", "a", 9, 40, 40], ["4: Hill", "b", 9, 40, 40]]
@@ -82,3 +83,16 @@ def test_a_csv_table_without_line_breaks_in_cells_is_read_by_many_tasks(spark, t
     with configured(spark, {MULTILINE_CSV_SETTING: False, "spark.sql.files.maxPartitionBytes": 1000}):
         table = read_table(spark, str(tmp_path), "pilot_strata").selectExpr("stage", "spark_partition_id()").toArrow()
     assert sorted(table[0].to_pylist()) == sorted(f"s,{n}" for n in range(500)) and len(table[1].unique()) > 3
+
+
+@pytest.mark.parametrize(
+    ("target", "n_listings"), [("target_freq double", 1), ("Target_Freq double", 2), ("target_freq float", 2)]
+)
+def test_a_parquet_table_as_declared_is_listed_once(spark, tmp_path, monkeypatch, target, n_listings):
+    stored = frame(spark, [(1, 7.5, "a", "asked")], f"spare int, {target}, route_code string, reason string")
+    stored.write.parquet(f"{tmp_path}/target_overrides.parquet", partitionBy="reason")
+    listings, read = [], DataFrameReader.parquet
+    monkeypatch.setattr(DataFrameReader, "parquet", lambda reader, path: listings.append(path) or read(reader, path))
+    declared = frame(spark, [("a", 7.5, "asked")], "route_code string, target_freq double, reason string")
+    assert_same_rows(read_table(spark, str(tmp_path), "target_overrides"), declared)
+    assert len(listings) == n_listings
