@@ -7,7 +7,7 @@ from seatwise.functions.aggregates import varies
 from seatwise.functions.clock import is_hour_of_day, seconds_between
 from seatwise.functions.numbers import TOLERANCE, finite
 from seatwise.operators.ordering import largest_group, max_group_rows, with_previous
-from seatwise.operators.versions import latest_row, latest_with_history
+from seatwise.operators.versions import latest_by_id, latest_row, latest_with_history
 from seatwise.workspace import materialize_table
 
 LATE_AFTER_SECONDS = 24 * 60 * 60
@@ -43,7 +43,7 @@ def latest_versions(departures: DataFrame, *columns: str) -> DataFrame:
     Only the listed columns and those needed for judging are read and shuffled.
     """
     needed = dict.fromkeys(("obs_id", "submitted_at", "phase", "route_code", "departed_at", "hr", "headway", *columns))
-    return judge(latest_row(departures.select(*needed), ["obs_id"], ["submitted_at"]))
+    return judge(latest_by_id(departures.select(*needed), "obs_id", ["submitted_at"]))
 
 
 def accepted_departures(departures: DataFrame, *columns: str) -> DataFrame:

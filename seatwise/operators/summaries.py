@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from seatwise.design import HOURS_PER_DAY
+from seatwise.operators.blocks import by_blocks
 from seatwise.operators.ordering import max_group_rows
 from seatwise.operators.quantiles import QUARTILES, summarize_counts
 from seatwise.workspace import materialize_table
@@ -23,23 +24,34 @@ def count_headways(departures: DataFrame) -> int:
     return departures.agg(F.approx_count_distinct("headway")).first()[0]
 
 
-def summarize_hours(accepted: DataFrame, n_headways: int | None = None) -> DataFrame:
+def summarize_hours(accepted: DataFrame, n_headways: int | None = None, sized_as: DataFrame | None = None) -> DataFrame:
     """Count, mean and exact quartiles per route and hour, in the layout of ``hourly_stats``.
 
-    The departures are read once, and each task reduces them to a count and the first labels per route-hour and
-    headway. Everything else follows from that table, so a busy route-hour weighs no more than its distinct headways.
+    The departures are reduced to a count and the first labels per route-hour and headway, and everything else follows
+    from that table. A large survey is dealt by route and needs no further shuffle. Its busiest routes, like a small
+    survey, are reduced first, so a busy route-hour weighs no more than its distinct headways.
 
-    ``n_headways``, from ``count_headways``, only chooses the plan. For headways in whole minutes it is small at any
-    scale, so a route fits one task and nothing is stored. Otherwise the reduced table is, and its large groups sliced.
+    ``n_headways``, from ``count_headways``, and ``sized_as``, as in ``by_blocks``, only choose the plan. Headways in
+    whole minutes are few at any scale, so a reduced route fits one task and nothing is stored. Otherwise the reduced
+    table is, and its large groups sliced.
     """
     route, firsts = ["route_code", "phase"], [F.min(label).alias(label) for label in ROUTE_LABELS]
-    counts = accepted.groupBy(*ROUTE_HOUR, "headway").agg(F.count("*").alias("count"), *firsts)
-    fits = n_headways is not None and n_headways * HOURS_PER_DAY <= max_group_rows(accepted.sparkSession)
-    counts = counts.repartition(*route) if fits else materialize_table(counts)
-    hours = summarize_counts(counts, [*route, "hr"], "headway", QUARTILES, n_headways, firsts)
-    # The window spans one row per hour of the day.
-    labels = {label: F.min(label).over(Window.partitionBy(*route)) for label in ROUTE_LABELS}
-    return hours.withColumns(labels).selectExpr(
+    limit = max_group_rows(accepted.sparkSession)
+
+    def counted(rows: DataFrame) -> DataFrame:
+        return rows.groupBy(*route, "hr", "headway").agg(F.count("*").alias("count"), *firsts)
+
+    def summarized(counts: DataFrame, size_bound: int | None) -> DataFrame:
+        hours = summarize_counts(counts, [*route, "hr"], "headway", QUARTILES, size_bound, firsts)
+        # The window spans one row per hour of the day.
+        return hours.withColumns({label: F.min(label).over(Window.partitionBy(*route)) for label in ROUTE_LABELS})
+
+    def reduced_first(rows: DataFrame) -> DataFrame:
+        fits = n_headways is not None and n_headways * HOURS_PER_DAY <= limit
+        return summarized(counted(rows).repartition(*route) if fits else materialize_table(counted(rows)), n_headways)
+
+    hours = by_blocks(accepted, route, lambda rows: summarized(counted(rows), limit), reduced_first, sized_as=sized_as)
+    return hours.selectExpr(
         "phase", "park_name", "stage", "route_code", "route_name", "hr", "n", "mean", "p75 - p25 AS iqr", *QUARTILES
     )
 

@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from seatwise.operators.blocks import per_id
 from seatwise.operators.joins import join_on
 
 
@@ -17,6 +18,11 @@ def latest_row(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Data
     return _first_row(df, keys, [F.desc(name) for name in order])
 
 
+def latest_by_id(df: DataFrame, key: str, order: Sequence[str]) -> DataFrame:
+    """``latest_row`` for a stored table with a whole-number key. A large one is not sorted before its shuffle."""
+    return per_id(df, key, lambda rows, keys: latest_row(rows, keys, order))
+
+
 def earliest_row(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """One row per key: the first by ``order``."""
     return _first_row(df, keys, [F.asc(name) for name in order])

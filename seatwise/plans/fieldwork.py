@@ -45,7 +45,7 @@ def hourly_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     raw = read_table(spark, data_dir, "departures")
     accepted = departures.accepted_departures(raw, *summaries.ROUTE_LABELS)
-    return summaries.summarize_hours(accepted, summaries.count_headways(raw))
+    return summaries.summarize_hours(accepted, summaries.count_headways(raw), sized_as=raw)
 
 
 def hourly_quartiles_approx(spark: SparkSession, data_dir: str) -> DataFrame:

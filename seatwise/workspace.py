@@ -134,11 +134,11 @@ def materialize_compact(df: DataFrame) -> DataFrame:
     most_files = int(spark.conf.get("spark.sql.shuffle.partitions")) // MIN_FILES_MERGED
     n_files = spark.sparkContext.defaultParallelism
     if n_files <= most_files:
-        n_files = max(n_files, _input_bytes(df) // INPUT_BYTES_PER_FILE + 1)
+        n_files = max(n_files, input_bytes(df) // INPUT_BYTES_PER_FILE + 1)
     return materialize_table(df.repartition(n_files) if n_files <= most_files else df)
 
 
-def _input_bytes(df: DataFrame) -> int:
+def input_bytes(df: DataFrame) -> int:
     """The size of all that ``df`` reads. Spark's estimate for ``df`` itself multiplies the sides of every join."""
     inputs = df._jdf.queryExecution().optimizedPlan().collectLeaves()
     return sum(int(inputs.apply(number).stats().sizeInBytes()) for number in range(inputs.size()))
