@@ -16,7 +16,7 @@ from pyspark.sql.types import LongType, StructField, StructType
 
 from seatwise.functions import ColumnOrName
 from seatwise.operators import no_rows
-from seatwise.operators.joins import restrict
+from seatwise.operators.joins import MAX_BROADCAST_KEYS, restrict
 from seatwise.operators.versions import latest_row, latest_rows
 from seatwise.sources.folders import SUCCESS_MARKER, folder_entries, write_folder
 from seatwise.workspace import task_count
@@ -92,13 +92,17 @@ class BatchTable:
 
     def read(self, *, before: int | None = None, only: DataFrame | None = None) -> DataFrame:
         """The table's content, as it was ``before`` a batch, and ``only`` for the keys in that frame."""
-        layers = self._layers(before)
-        if only is None or not layers:
-            rows = self._scan(list(chain(*layers.values())))
-        else:
-            touched = dict(only.groupBy(self._partition(self.divisor(only))).count().collect())
-            opened = self._scan([layer for partition in touched for layer in layers[partition]])
-            rows = restrict(opened, only, sum(touched.values()))
+        return self.folded(self._stored(before, only, exact=True))
+
+    def around(self, keys: DataFrame, *, before: int | None = None) -> DataFrame:
+        """The stored rows of at least these keys, not yet ``folded``.
+
+        Keys that are too many to broadcast get their whole partitions, as picking them out would take a shuffle.
+        """
+        return self._stored(before, keys, exact=False)
+
+    def folded(self, rows: DataFrame) -> DataFrame:
+        """The content that stored rows add up to."""
         return self.fold(rows).select(*self.schema.names)
 
     def written_by(self, batch: int, last: int | None = None) -> DataFrame:
@@ -165,6 +169,15 @@ class BatchTable:
             layers[int(partition)].append(layer)
         return layers
 
+    def _stored(self, before: int | None, keys: DataFrame | None, exact: bool) -> DataFrame:
+        layers = self._layers(before)
+        if keys is None or not layers:
+            return self._scan(list(chain(*layers.values())))
+        touched = dict(keys.groupBy(self._partition(self.divisor(keys))).count().collect())
+        opened = self._scan([layer for partition in touched for layer in layers[partition]])
+        n_keys = sum(touched.values())
+        return restrict(opened, keys, n_keys) if exact or n_keys <= MAX_BROADCAST_KEYS else opened
+
     def _scan(self, layers: Sequence[str]) -> DataFrame:
         schema = StructType([*self.schema.fields, StructField(BATCH, LongType())])
         return self.spark.read.schema(schema).parquet(*layers) if layers else no_rows(self.spark, schema)

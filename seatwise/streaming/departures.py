@@ -13,8 +13,10 @@ from pyspark.sql.types import StructType
 
 from seatwise.design import FLAT, LINKED
 from seatwise.functions.clock import start_of_hour
+from seatwise.operators.blocks import by_blocks, per_id
 from seatwise.operators.departures import is_late, judge
 from seatwise.operators.joins import join_on
+from seatwise.operators.ordering import max_group_rows
 from seatwise.operators.quantiles import summarize_counts
 from seatwise.operators.summaries import ROUTE_HOUR
 from seatwise.operators.versions import latest_with_history
@@ -63,7 +65,11 @@ class DepartureTable(ABC):
         """Log the batch, and update the result for the departures that it touches."""
         self.log.write(batch, batch_id)
         batch = self.log.written_by(batch_id)
-        self.update(self.log.read(before=batch_id, only=batch.select("obs_id")), batch, batch_id)
+        self.update(self.earlier(batch, batch_id), batch, batch_id)
+
+    def earlier(self, batch: DataFrame, batch_id: int) -> DataFrame:
+        """The versions of the batch's departures that were logged before it."""
+        return self.log.read(before=batch_id, only=batch.select("obs_id"))
 
     @abstractmethod
     def update(self, earlier: DataFrame, batch: DataFrame, batch_id: int) -> None:
@@ -116,8 +122,8 @@ class TalliedFigures(DepartureTable):
 
     def update(self, earlier: DataFrame, batch: DataFrame, batch_id: int) -> None:
         self.tallies.write(self.tally(earlier, batch), batch_id)
-        touched = self.tallies.written_by(batch_id).select(*self.group).distinct()
-        self.figures.write(self.summarize(self.tallies.read(only=touched)), batch_id)
+        touched = self.tallies.written_by(batch_id).select(*self.group)
+        self.figures.write(self.summarize(self.tallies.around(touched)), batch_id)
 
     def read(self) -> DataFrame:
         """One row per group that still has anything to count."""
@@ -129,18 +135,21 @@ class TalliedFigures(DepartureTable):
 
     @abstractmethod
     def summarize(self, tallies: DataFrame) -> DataFrame:
-        """One row of figures per group, also for a group whose tallies have all gone back to zero."""
+        """One row of figures per group of these stored increments, also where they add up to zero."""
+
+
+def _all_versions(earlier: DataFrame, batch: DataFrame) -> DataFrame:
+    """The rows of both, and whether each was ``known`` before the batch."""
+    return earlier.withColumn("known", F.lit(True)).unionByName(batch.withColumn("known", F.lit(False)))
 
 
 def accepted_changes(earlier: DataFrame, batch: DataFrame) -> DataFrame:
     """The accepted versions that a batch brings in (``count`` 1) and those that it replaces (``count`` -1)."""
-    version = f"struct(submitted_at, {', '.join(JUDGED_ON)})"
-    versions = earlier.selectExpr("obs_id", f"{version} AS new", f"{version} AS old").unionByName(
-        batch.selectExpr("obs_id", f"{version} AS new"), allowMissingColumns=True
-    )
+    version = F.struct("submitted_at", *JUDGED_ON)
+    new = F.max_by(version, "submitted_at").alias("new")
+    old = F.max_by(version, F.when(F.col("known"), F.col("submitted_at"))).alias("old")
     changes = (
-        versions.groupBy("obs_id")
-        .agg(F.max_by("new", "new.submitted_at").alias("new"), F.max_by("old", "old.submitted_at").alias("old"))
+        per_id(_all_versions(earlier, batch), "obs_id", lambda versions, keys: versions.groupBy(*keys).agg(new, old))
         .where("NOT new.submitted_at <=> old.submitted_at")
         .selectExpr("stack(2, 1L, new, -1L, old) AS (count, version)")
         .select("count", "version.*")
@@ -175,12 +184,24 @@ class HourlyFigures(TalliedFigures):
     def read(self) -> DataFrame:
         return super().read().drop("cohort")
 
+    def earlier(self, batch: DataFrame, batch_id: int) -> DataFrame:
+        return self.log.folded(self.log.around(batch.select("obs_id"), before=batch_id))
+
     def tally(self, earlier: DataFrame, batch: DataFrame) -> DataFrame:
-        counts = accepted_changes(earlier, batch).groupBy(*ROUTE_HOUR, "headway").agg(F.sum("count").alias("count"))
+        def counted(rows: DataFrame) -> DataFrame:
+            return rows.groupBy(*ROUTE_HOUR, "headway").agg(F.sum("count").alias("count"))
+
+        counts = by_blocks(accepted_changes(earlier, batch), ROUTE, counted, counted, sized_as=earlier.union(batch))
         return join_on(counts, self.cohorts.read(), ROUTE)
 
     def summarize(self, tallies: DataFrame) -> DataFrame:
-        return summarize_counts(materialize(tallies), self.group, "headway", {"p75": 0.75})
+        figures = partial(summarize_counts, keys=self.group, value="headway", quantiles={"p75": 0.75})
+        return by_blocks(
+            tallies,
+            ROUTE,
+            lambda rows: figures(self.tallies.folded(rows), size_bound=max_group_rows(self.out.spark)),
+            lambda rows: figures(materialize(self.tallies.folded(rows))),
+        )
 
 
 class TargetCompliance(TalliedFigures):
@@ -216,7 +237,7 @@ class TargetCompliance(TalliedFigures):
         )
 
     def summarize(self, tallies: DataFrame) -> DataFrame:
-        return tallies.groupBy(*self.group).agg(
+        return self.tallies.folded(tallies).groupBy(*self.group).agg(
             F.sum("count").alias("n_departures"),
             F.expr("sum(IF(excess = 0, count, 0))").alias("n_on_target"),
             F.expr("sum(excess * count)").alias("excess_minutes"),
@@ -272,7 +293,7 @@ class Intake(TalliedFigures):
 
     def summarize(self, tallies: DataFrame) -> DataFrame:
         sums = [F.sum(name).alias(name) for name in self.counters]
-        return tallies.groupBy(*self.group).agg(F.count("*").alias("n_forms"), *sums)
+        return self.tallies.folded(tallies).groupBy(*self.group).agg(F.count("*").alias("n_forms"), *sums)
 
 
 def stream_departure_upsert(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -11,6 +11,7 @@ from seatwise.catalog import jobs
 from seatwise.operators import blocks
 from seatwise.operators.ordering import MAX_GROUP_ROWS_SETTING
 from seatwise.operators.versions import latest_by_id, latest_row
+from seatwise.sources import batch_table
 from seatwise.workspace import materialize_table
 from tests.support import assert_same_rows, configured, stated
 from tests.test_plan_shapes import plan_of
@@ -21,6 +22,7 @@ def small_tasks(spark, monkeypatch) -> Iterator[None]:
     """Makes a few thousand rows look like a large table."""
     monkeypatch.setattr(blocks, "ID_BLOCK_BITS", 4)
     monkeypatch.setattr(blocks, "SMALL_INPUT_BYTES", 0)
+    monkeypatch.setattr(batch_table, "MAX_BROADCAST_KEYS", 10)
     with configured(spark, {MAX_GROUP_ROWS_SETTING: 200}):
         yield
 
@@ -72,3 +74,9 @@ def test_pricing_deals_the_departures_once_by_id_block_and_once_by_route(run, od
     rows, shuffles = run("payment_from_departures")
     assert_same_rows(rows, stated("payment_from_departures", odd_data))
     assert shuffles.count(blocks.ID_BLOCK) == 1 and not scattering(shuffles, "headway")
+
+
+def test_live_hourly_figures_are_tallied_and_summarized_by_route(run, odd_data):
+    rows, shuffles = run("stream_hourly_summary")
+    assert_same_rows(rows, stated("stream_hourly_summary", odd_data))
+    assert shuffles.count(blocks.ID_BLOCK) == 3 and not scattering(shuffles, "headway")
