@@ -17,7 +17,7 @@ from pyspark.sql.types import LongType, StructField, StructType
 from seatwise.functions import ColumnOrName
 from seatwise.operators import no_rows
 from seatwise.operators.joins import MAX_BROADCAST_KEYS, restrict
-from seatwise.operators.versions import latest_row, latest_rows
+from seatwise.operators.versions import latest_by_id, latest_row, latest_rows
 from seatwise.sources.folders import SUCCESS_MARKER, folder_entries, write_folder
 from seatwise.workspace import task_count
 
@@ -43,6 +43,11 @@ def upserted(keys: Sequence[str]) -> Fold:
     return lambda rows: latest_row(rows, keys, [BATCH])
 
 
+def upserted_by_id(key: str) -> Fold:
+    """``upserted`` for a large table whose key is one whole number."""
+    return lambda rows: latest_by_id(rows, key, [BATCH])
+
+
 def replaced(keys: Sequence[str]) -> Fold:
     """A batch's rows for a key replace all earlier rows of that key."""
     return lambda rows: latest_rows(rows, keys, [BATCH])

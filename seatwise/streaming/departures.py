@@ -21,7 +21,7 @@ from seatwise.operators.quantiles import summarize_counts
 from seatwise.operators.summaries import ROUTE_HOUR
 from seatwise.operators.versions import latest_with_history
 from seatwise.plans.trial import PRICING_INPUTS, Trial, with_phase
-from seatwise.sources.batch_table import BatchTable, gathered, summed, upserted
+from seatwise.sources.batch_table import BatchTable, gathered, summed, upserted, upserted_by_id
 from seatwise.sources.outputs import OutputFolder
 from seatwise.sources.schemas import INPUTS
 from seatwise.streaming.feeds import FILE_VERSION, FILE_VERSIONS, backfill
@@ -84,14 +84,21 @@ class CurrentDepartures(DepartureTable):
         schema = _departure_fields("obs_id", "form_id", *JUDGED_ON, "submitted_at")
         history = StructType.fromDDL("first_submitted_at timestamp_ntz, n_versions long")
         schema = StructType(schema.fields + history.fields)
-        self.current = BatchTable(
-            out.spark, out.table_path("current"), schema, upserted(["obs_id"]), range_by="obs_id", span=self.log.divisor
-        )
+        path, fold = out.table_path("current"), upserted_by_id("obs_id")
+        self.current = BatchTable(out.spark, path, schema, fold, range_by="obs_id", span=self.log.divisor)
+
+    def earlier(self, batch: DataFrame, batch_id: int) -> DataFrame:
+        return self.log.folded(self.log.around(batch.select("obs_id"), before=batch_id))
 
     def update(self, earlier: DataFrame, batch: DataFrame, batch_id: int) -> None:
-        versions = earlier.unionByName(batch.select(*earlier.columns)).distinct()
         history = [F.min("submitted_at").alias("first_submitted_at"), F.count("*").alias("n_versions")]
-        self.current.write(latest_with_history(versions, ["obs_id"], "submitted_at", *history), batch_id)
+
+        def changed(rows: DataFrame, keys: list[str]) -> DataFrame:
+            versions = rows.groupBy(*rows.drop("known").columns).agg(F.every("known").alias("known"))
+            latest = latest_with_history(versions, keys, "submitted_at", *history, F.every("known").alias("untouched"))
+            return latest.where("NOT untouched")
+
+        self.current.write(per_id(_all_versions(earlier, batch), "obs_id", changed), batch_id)
 
     def read(self) -> DataFrame:
         """One row per departure."""

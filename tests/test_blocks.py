@@ -80,3 +80,9 @@ def test_live_hourly_figures_are_tallied_and_summarized_by_route(run, odd_data):
     rows, shuffles = run("stream_hourly_summary")
     assert_same_rows(rows, stated("stream_hourly_summary", odd_data))
     assert shuffles.count(blocks.ID_BLOCK) == 3 and not scattering(shuffles, "headway")
+
+
+def test_an_upsert_deals_the_versions_once_per_batch_and_once_to_read_them(run, odd_data):
+    rows, shuffles = run("stream_departure_upsert")
+    assert_same_rows(rows, stated("stream_departure_upsert", odd_data))
+    assert shuffles.count(blocks.ID_BLOCK) == 3 + 1 and not scattering(shuffles)
