@@ -86,3 +86,9 @@ def test_an_upsert_deals_the_versions_once_per_batch_and_once_to_read_them(run,
     rows, shuffles = run("stream_departure_upsert")
     assert_same_rows(rows, stated("stream_departure_upsert", odd_data))
     assert shuffles.count(blocks.ID_BLOCK) == 3 + 1 and not scattering(shuffles)
+
+
+def test_further_waves_share_one_summary_that_is_made_in_blocks(run, odd_data):
+    rows, shuffles = run("further_waves_run")
+    assert_same_rows(rows, stated("further_waves_run", odd_data))
+    assert shuffles.count(blocks.ID_BLOCK) == 1 and not scattering(shuffles, "headway")
