@@ -92,3 +92,9 @@ def test_further_waves_share_one_summary_that_is_made_in_blocks(run, odd_data):
     rows, shuffles = run("further_waves_run")
     assert_same_rows(rows, stated("further_waves_run", odd_data))
     assert shuffles.count(blocks.ID_BLOCK) == 1 and not scattering(shuffles, "headway")
+
+
+def test_loading_takes_one_shuffle_that_keeps_neighbours_together(run, odd_data):
+    rows, shuffles = run("departure_ingest")
+    assert_same_rows(rows, stated("departure_ingest", odd_data))
+    assert shuffles == [blocks.ID_BLOCK]
