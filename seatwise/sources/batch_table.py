@@ -16,6 +16,7 @@ from pyspark.sql.types import LongType, StructField, StructType
 
 from seatwise.functions import ColumnOrName
 from seatwise.operators import no_rows
+from seatwise.operators.blocks import MAX_TASK_LOAD, Step, by_blocks
 from seatwise.operators.joins import MAX_BROADCAST_KEYS, restrict
 from seatwise.operators.versions import latest_by_id, latest_row, latest_rows
 from seatwise.sources.folders import SUCCESS_MARKER, folder_entries, write_folder
@@ -58,6 +59,16 @@ def summed(keys: Sequence[str], counters: Sequence[str]) -> Fold:
     return lambda rows: rows.groupBy(*keys).agg(*[F.sum(name).alias(name) for name in counters])
 
 
+def dealt_by_bytes(rows: DataFrame) -> DataFrame:
+    """Gather each layer's rows for writing, in tasks that Spark sizes by their compressed bytes."""
+    return rows.hint("rebalance", LAYER)
+
+
+def dealt_by_rows(rows: DataFrame) -> DataFrame:
+    """Size those tasks by rows, for rows that take far more room in memory. The batch is read once more for it."""
+    return by_blocks(rows, [LAYER], lambda dealt: dealt, dealt_by_bytes, load=MAX_TASK_LOAD)
+
+
 class BatchTable:
     """Each batch is a folder that is written once and never changed; ``fold`` says how batches combine.
 
@@ -81,11 +92,12 @@ class BatchTable:
         snapshot_every: int = SNAPSHOT_EVERY,
         range_by: str | None = None,
         span: Callable[[DataFrame], int] = lambda _: 1,
+        deal: Step = dealt_by_bytes,
     ) -> None:
         self.spark = spark
         self.path = path
         self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-        self.fold = fold
+        self.fold, self.deal = fold, deal
         self.bucket_by, self.range_by, self.span = bucket_by, range_by, span
         self.snapshot_every = snapshot_every
         self._scheme = "by" if range_by else "of"
@@ -136,7 +148,7 @@ class BatchTable:
         if due and self.fold is not appended:
             rows = rows.union(layer(self.fold(self._scan(list(chain(*due)))), "snapshot", last))
         if self.range_by or self.bucket_by is not None:
-            rows = rows.hint("rebalance", LAYER)
+            rows = self.deal(rows)
         write_folder(rows, f"{self.path}/{batch:018d}-{self._scheme}-{divisor}", partition_by=[LAYER])
 
     def divisor(self, first_batch: DataFrame) -> int:

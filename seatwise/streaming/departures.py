@@ -21,7 +21,7 @@ from seatwise.operators.quantiles import summarize_counts
 from seatwise.operators.summaries import ROUTE_HOUR
 from seatwise.operators.versions import latest_with_history
 from seatwise.plans.trial import PRICING_INPUTS, Trial, with_phase
-from seatwise.sources.batch_table import BatchTable, gathered, summed, upserted, upserted_by_id
+from seatwise.sources.batch_table import BatchTable, dealt_by_rows, gathered, summed, upserted, upserted_by_id
 from seatwise.sources.outputs import OutputFolder
 from seatwise.sources.schemas import INPUTS
 from seatwise.streaming.feeds import FILE_VERSION, FILE_VERSIONS, backfill
@@ -58,22 +58,18 @@ class DepartureTable(ABC):
 
     def __init__(self, out: OutputFolder, logged: tuple[str, ...]) -> None:
         self.out = out
-        schema = _departure_fields(*VERSION, *logged)
-        self.log = BatchTable(out.spark, out.table_path("versions"), schema, range_by="obs_id", span=_id_span)
+        path, schema = out.table_path("versions"), _departure_fields(*VERSION, *logged)
+        self.log = BatchTable(out.spark, path, schema, range_by="obs_id", span=_id_span, deal=dealt_by_rows)
 
     def absorb(self, batch: DataFrame, batch_id: int) -> None:
         """Log the batch, and update the result for the departures that it touches."""
         self.log.write(batch, batch_id)
         batch = self.log.written_by(batch_id)
-        self.update(self.earlier(batch, batch_id), batch, batch_id)
-
-    def earlier(self, batch: DataFrame, batch_id: int) -> DataFrame:
-        """The versions of the batch's departures that were logged before it."""
-        return self.log.read(before=batch_id, only=batch.select("obs_id"))
+        self.update(self.log.folded(self.log.around(batch.select("obs_id"), before=batch_id)), batch, batch_id)
 
     @abstractmethod
     def update(self, earlier: DataFrame, batch: DataFrame, batch_id: int) -> None:
-        """Store what ``batch`` changes, given the ``earlier`` versions of its departures."""
+        """Store what ``batch`` changes, given the ``earlier`` versions of its departures and perhaps of others."""
 
 
 class CurrentDepartures(DepartureTable):
@@ -87,9 +83,6 @@ class CurrentDepartures(DepartureTable):
         path, fold = out.table_path("current"), upserted_by_id("obs_id")
         self.current = BatchTable(out.spark, path, schema, fold, range_by="obs_id", span=self.log.divisor)
 
-    def earlier(self, batch: DataFrame, batch_id: int) -> DataFrame:
-        return self.log.folded(self.log.around(batch.select("obs_id"), before=batch_id))
-
     def update(self, earlier: DataFrame, batch: DataFrame, batch_id: int) -> None:
         history = [F.min("submitted_at").alias("first_submitted_at"), F.count("*").alias("n_versions")]
 
@@ -191,9 +184,6 @@ class HourlyFigures(TalliedFigures):
     def read(self) -> DataFrame:
         return super().read().drop("cohort")
 
-    def earlier(self, batch: DataFrame, batch_id: int) -> DataFrame:
-        return self.log.folded(self.log.around(batch.select("obs_id"), before=batch_id))
-
     def tally(self, earlier: DataFrame, batch: DataFrame) -> DataFrame:
         def counted(rows: DataFrame) -> DataFrame:
             return rows.groupBy(*ROUTE_HOUR, "headway").agg(F.sum("count").alias("count"))
@@ -280,16 +270,21 @@ class Intake(TalliedFigures):
 
     def tally(self, earlier: DataFrame, batch: DataFrame) -> DataFrame:
         """A file that was rewritten adds only the copies of a row beyond those that it held before."""
-        version = (*VERSION, "phase", "form_id", "departed_at")
+
+        def arrivals(rows: DataFrame, keys: list[str]) -> DataFrame:
+            version = (*keys, "submitted_at", "phase", "form_id", "departed_at")
+            return (
+                rows.groupBy(*version, *FILE_VERSION)
+                .agg(F.count("*").alias("copies"), F.count_if("known").alias("known"))
+                .groupBy(*version, "source_file")
+                .agg((F.max("copies") - F.max("known")).alias("added"), F.max("known").alias("known"))
+                .groupBy(*version)
+                .agg(F.sum("added").alias("added"), (F.max("known") == 0).alias("is_new"))
+            )
+
         return (
-            earlier.withColumn("known", F.lit(1))
-            .union(batch.withColumn("known", F.lit(0)))
-            .groupBy(*version, *FILE_VERSION)
-            .agg(F.count("*").alias("copies"), F.sum("known").alias("known"))
-            .groupBy(*version, "source_file")
-            .agg((F.max("copies") - F.max("known")).alias("added"), F.max("known").alias("known"))
-            .groupBy(*version)
-            .agg(F.sum("added").alias("added"), (F.max("known") == 0).alias("is_new"))
+            per_id(_all_versions(earlier, batch), "obs_id", arrivals)
+            .where("added > 0")
             .groupBy("phase", start_of_hour("submitted_at").alias("hour_start"), "form_id")
             .agg(
                 F.sum("added").alias("n_rows"),

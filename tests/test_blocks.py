@@ -98,3 +98,9 @@ def test_loading_takes_one_shuffle_that_keeps_neighbours_together(run, odd_data)
     rows, shuffles = run("departure_ingest")
     assert_same_rows(rows, stated("departure_ingest", odd_data))
     assert shuffles == [blocks.ID_BLOCK]
+
+
+def test_the_intake_counts_copies_files_and_versions_in_one_shuffle_per_batch(run, odd_data):
+    rows, shuffles = run("stream_survey_intake")
+    assert_same_rows(rows, stated("stream_survey_intake", odd_data))
+    assert shuffles.count(blocks.ID_BLOCK) == 3 and not scattering(shuffles)
