@@ -2,6 +2,7 @@
 
 import re
 from collections.abc import Iterator
+from datetime import datetime
 
 import pytest
 from pyspark.sql import DataFrameWriter
@@ -13,7 +14,7 @@ from seatwise.operators.ordering import MAX_GROUP_ROWS_SETTING
 from seatwise.operators.versions import latest_by_id, latest_row
 from seatwise.sources import batch_table
 from seatwise.workspace import materialize_table
-from tests.support import assert_same_rows, configured, stated
+from tests.support import assert_same_rows, configured, stated, write_inputs
 from tests.test_plan_shapes import plan_of
 
 
@@ -104,3 +105,19 @@ def test_the_intake_counts_copies_files_and_versions_in_one_shuffle_per_batch(ru
     rows, shuffles = run("stream_survey_intake")
     assert_same_rows(rows, stated("stream_survey_intake", odd_data))
     assert shuffles.count(blocks.ID_BLOCK) == 3 and not scattering(shuffles)
+
+
+def test_the_hourly_summary_takes_one_shuffle_by_id_block_and_one_by_route(run, odd_data):
+    rows, shuffles = run("hourly_summary")
+    assert_same_rows(rows, stated("hourly_summary", odd_data))
+    assert shuffles == ["route_code, phase", blocks.ID_BLOCK]
+
+
+def test_a_busy_route_is_reduced_before_it_is_dealt(spark, tmp_path):
+    # Made-up departures, half of them on one route.
+    seen = {"phase": "phase2", "departed_at": datetime(2025, 3, 3), "hr": 9}
+    rows = [{**seen, "obs_id": n, "route_code": f"r{n % 2 * n % 40}", "headway": n % 7} for n in range(1000)]
+    data_dir = write_inputs(tmp_path, departures=rows)
+    summary = jobs()["hourly_summary"](spark, data_dir)
+    assert re.search(r"(?s)Union.*Exchange hashpartitioning\(route_code[^\n]*headway", plan_of(summary))
+    assert_same_rows(summary, stated("hourly_summary", data_dir))
