@@ -226,8 +226,6 @@ class TargetCompliance(TalliedFigures):
         targets = self.targets.read(only=earlier.union(batch).select("route_code").distinct())
         return (
             accepted_changes(earlier, batch)
-            .groupBy(*self.group, "hr", "headway")
-            .agg(F.sum("count").alias("count"))
             .join(targets, list(ROUTE_HOUR))
             .groupBy(*self.group, F.expr("greatest(headway - target, 0D)").alias("excess"))
             .agg(F.sum("count").alias("count"))

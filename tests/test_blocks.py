@@ -121,3 +121,9 @@ def test_a_busy_route_is_reduced_before_it_is_dealt(spark, tmp_path):
     summary = jobs()["hourly_summary"](spark, data_dir)
     assert re.search(r"(?s)Union.*Exchange hashpartitioning\(route_code[^\n]*headway", plan_of(summary))
     assert_same_rows(summary, stated("hourly_summary", data_dir))
+
+
+def test_departures_meet_their_targets_without_a_shuffle_by_headway(run, odd_data):
+    rows, shuffles = run("stream_target_compliance")
+    assert_same_rows(rows, stated("stream_target_compliance", odd_data))
+    assert shuffles.count(blocks.ID_BLOCK) == 3 and not scattering(shuffles, "headway")
