@@ -127,3 +127,10 @@ def test_departures_meet_their_targets_without_a_shuffle_by_headway(run, odd_dat
     rows, shuffles = run("stream_target_compliance")
     assert_same_rows(rows, stated("stream_target_compliance", odd_data))
     assert shuffles.count(blocks.ID_BLOCK) == 3 and not scattering(shuffles, "headway")
+
+
+def test_park_sketches_count_every_accepted_departure_of_the_blocks(run, odd_data):
+    rows, shuffles = run("park_quartiles_rollup")
+    totals, n_accepted = rows.group_by("level").aggregate([("n", "sum")]), stated("departure_ingest", odd_data).num_rows
+    assert_same_rows(totals, [(level, n_accepted) for level in ("week", "park", "phase")])
+    assert shuffles.count(blocks.ID_BLOCK) == 1 and not scattering(shuffles)
