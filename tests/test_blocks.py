@@ -134,3 +134,15 @@ def test_park_sketches_count_every_accepted_departure_of_the_blocks(run, odd_dat
     totals, n_accepted = rows.group_by("level").aggregate([("n", "sum")]), stated("departure_ingest", odd_data).num_rows
     assert_same_rows(totals, [(level, n_accepted) for level in ("week", "park", "phase")])
     assert shuffles.count(blocks.ID_BLOCK) == 1 and not scattering(shuffles)
+
+
+@pytest.mark.parametrize("n_rows", [1000, 4000])
+def test_coverage_sorts_no_input_split_and_adds_tasks_as_the_survey_grows(spark, tmp_path, n_rows):
+    # Made-up departures of one route-hour.
+    seen = {"phase": "phase2", "route_code": "r", "departed_at": datetime(2025, 3, 3), "hr": 9, "headway": 5}
+    data_dir = write_inputs(tmp_path, departures=[{**seen, "obs_id": n} for n in range(n_rows)])
+    coverage = jobs()["survey_coverage_approx"](spark, data_dir)
+    first_shuffle = plan_of(coverage).rpartition("Exchange")[2]
+    n_tasks = max(spark.sparkContext.defaultParallelism, n_rows // 200)
+    assert f", {n_tasks})" in first_shuffle and "Sort" not in first_shuffle
+    assert_same_rows(coverage.select("n_departures", "n_routes"), [(n_rows, 1)])
