@@ -12,7 +12,7 @@ from seatwise.operators.rosters import STAGE_COLUMNS
 from seatwise.plans import delivery
 from seatwise.plans.fieldwork import hourly_summary
 from seatwise.plans.trial import HAND_KEPT_LISTS, PHASE_INPUTS, ROSTER_INPUTS, WORKBOOK_INPUTS, Trial, stack, with_phase
-from seatwise.sources.folders import folder_entries
+from seatwise.sources.folders import discard_at_exit, folder_entries
 from seatwise.sources.outputs import OutputFolder
 from seatwise.workspace import materialize, run_together
 
@@ -72,7 +72,7 @@ def further_waves_run(
     trial = Trial(spark, data_dir).require("departures", "roster_edits", *ROSTER_INPUTS, *HAND_KEPT_LISTS)
     hourly, roster = run_together(
         spark,
-        lambda: materialize(hourly_summary(spark, data_dir)),
+        lambda: _survey_statistics(spark, data_dir, waves),
         lambda: materialize(apply_edits(trial.table("route_roster"), trial.table("roster_edits"))),
     )
     inputs, root = {"hourly_stats": hourly, "route_roster": roster}, OutputFolder(spark, out_dir).root
@@ -110,6 +110,14 @@ def trial_from_workbooks(
     return stack(run_together(spark, *[partial(stages, wave) for wave in waves]))
 
 
+def _survey_statistics(spark: SparkSession, data_dir: str, waves: Sequence[Wave]) -> DataFrame:
+    """The waves' hourly summary as a Parquet scratch table, of which each reads only its own phase and columns."""
+    scratch, wanted = OutputFolder(spark), F.col("phase").isin([wave.source_phase for wave in waves])
+    hourly = scratch.store(hourly_summary(spark, data_dir).where(wanted), "hourly_stats", ["phase"])
+    discard_at_exit(spark, scratch.root)
+    return hourly
+
+
 def _open_run(out: OutputFolder, name: str, settings: str, resume: bool) -> set[str]:
     """The files and reports of a wave that the run being resumed has finished; none for a new run.
 

@@ -12,6 +12,7 @@ from seatwise.catalog import jobs
 from seatwise.operators import blocks
 from seatwise.operators.ordering import MAX_GROUP_ROWS_SETTING
 from seatwise.operators.versions import latest_by_id, latest_row
+from seatwise.plans import waves
 from seatwise.sources import batch_table
 from seatwise.workspace import materialize_table
 from tests.support import assert_same_rows, configured, stated, write_inputs
@@ -146,3 +147,13 @@ def test_coverage_sorts_no_input_split_and_adds_tasks_as_the_survey_grows(spark,
     n_tasks = max(spark.sparkContext.defaultParallelism, n_rows // 200)
     assert f", {n_tasks})" in first_shuffle and "Sort" not in first_shuffle
     assert_same_rows(coverage.select("n_departures", "n_routes"), [(n_rows, 1)])
+
+
+def test_a_further_wave_reads_only_its_phase_and_columns_of_the_summary(spark, odd_data, tmp_path, monkeypatch):
+    monkeypatch.setattr(waves, "run_wave", lambda *_, inputs, **__: inputs["hourly_stats"])
+    summary = waves.further_waves_run(spark, odd_data, str(tmp_path), waves=waves.FURTHER_WAVES[:1])
+    expected = stated("hourly_summary", odd_data)
+    assert_same_rows(summary, expected.filter([phase == "phase2" for phase in expected["phase"].to_pylist()]))
+    plan = plan_of(summary.where("phase = 'phase2'").select("p75"))
+    assert re.search(r"PartitionFilters: \[[^\]]*phase2", plan) and "ReadSchema: struct<p75:double>" in plan
+    assert not list(tmp_path.iterdir())
