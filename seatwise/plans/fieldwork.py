@@ -17,6 +17,8 @@ CLEAN_COLUMNS = (
     "departed_at", "survey_day", "hr", "headway",
 )
 BACKCHECK_ONE_IN = 10
+# The departures are by far the largest stored table, and Spark's default codec does little for ids and times.
+DEPARTURES_CODEC = "zstd"
 
 
 def departure_ingest(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -31,9 +33,9 @@ def departure_ingest(spark: SparkSession, data_dir: str, out_dir: str | None = N
 def store_departures(raw: DataFrame, out: OutputFolder) -> Screened:
     """Store the latest version of every departure by its status, and return the two parts as stored."""
     latest = departures.latest_versions(raw, "form_id", "observer_id", *summaries.ROUTE_LABELS)
-    status = F.when(F.isnull("reason"), "clean").otherwise("quarantine")
+    marked = latest.withColumn("status", F.when(F.isnull("reason"), "clean").otherwise("quarantine"))
     # A partition whose value is the empty text reads back as null.
-    stored = out.store(latest.withColumn("status", status), "departures", ["status", "phase"]).fillna({"phase": ""})
+    stored = out.store(marked, "departures", ["status", "phase"], compression=DEPARTURES_CODEC).fillna({"phase": ""})
     return Screened(*[stored.where(F.col("status") == part).drop("status") for part in ("clean", "quarantine")])
 
 

@@ -50,9 +50,9 @@ class OutputFolder:
         """Replace one CSV output of one phase."""
         write_csv(df.withColumnsRenamed(DISPLAY_HEADERS), self.path(phase, name), order_by)
 
-    def store(self, df: DataFrame, name: str, partition_by: Sequence[str] = ()) -> DataFrame:
-        """Replace a table and return it as stored."""
-        return write_table(df, self.table_path(name), partition_by)
+    def store(self, df: DataFrame, name: str, partition_by: Sequence[str] = (), **options) -> DataFrame:
+        """Replace a table and return it as stored. ``options`` are those of Spark's Parquet writer."""
+        return write_table(df, self.table_path(name), partition_by, **options)
 
     def report(self, df: DataFrame, *name: str) -> None:
         """Replace a report."""

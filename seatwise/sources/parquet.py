@@ -13,9 +13,9 @@ from seatwise.workspace import materialize
 UNSTORABLE_PHASES = ("", "__HIVE_DEFAULT_PARTITION__")
 
 
-def write_table(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
-    """Replace the table at ``path`` and return it as stored."""
-    write_folder(df, path, partition_by=partition_by)
+def write_table(df: DataFrame, path: str, partition_by: Sequence[str] = (), **options) -> DataFrame:
+    """Replace the table at ``path`` and return it as stored. ``options`` are those of Spark's Parquet writer."""
+    write_folder(df, path, partition_by=partition_by, **options)
     return read_stored(df.sparkSession, path, df.schema)
 
 

@@ -157,3 +157,11 @@ def test_a_further_wave_reads_only_its_phase_and_columns_of_the_summary(spark, o
     plan = plan_of(summary.where("phase = 'phase2'").select("p75"))
     assert re.search(r"PartitionFilters: \[[^\]]*phase2", plan) and "ReadSchema: struct<p75:double>" in plan
     assert not list(tmp_path.iterdir())
+
+
+def test_stored_departures_take_less_room_than_with_the_default_codec(spark, sample_data, tmp_path):
+    with configured(spark, {MAX_GROUP_ROWS_SETTING: 10_000}):
+        jobs()["departure_ingest"](spark, sample_data, str(tmp_path))
+    spark.read.parquet(f"{tmp_path}/tables/departures").write.parquet(f"{tmp_path}/plain", None, ["status", "phase"])
+    stored, plain = (sum(f.stat().st_size for f in (tmp_path / top).rglob("*.parquet")) for top in ("tables", "plain"))
+    assert stored < 0.85 * plain
