@@ -27,6 +27,11 @@ PROBED_ROWS = 1_000
 Step = Callable[[DataFrame], DataFrame]
 
 
+def is_small(df: DataFrame) -> bool:
+    """Whether ``df`` reads too little for dealing in blocks to pay."""
+    return input_bytes(df) <= max_group_rows(df.sparkSession) * SMALL_INPUT_BYTES
+
+
 def by_blocks(
     df: DataFrame,
     block: Sequence[str],
@@ -46,7 +51,7 @@ def by_blocks(
     """
     spark, sized_as = df.sparkSession, df if sized_as is None else sized_as
     limit, name = max_group_rows(spark), F.xxhash64(*block)
-    if input_bytes(sized_as) <= limit * SMALL_INPUT_BYTES:
+    if is_small(sized_as):
         return scattered(df)
     share = min(1.0, PROBED_ROWS / limit)
     sizes = sized_as.select(name.alias("name")).sample(share, seed=0).groupBy("name").count()

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from seatwise.functions.aggregates import varies
 from seatwise.functions.clock import is_hour_of_day, seconds_between
 from seatwise.functions.numbers import TOLERANCE, finite
+from seatwise.operators.blocks import is_small
 from seatwise.operators.ordering import largest_group, max_group_rows, with_previous
 from seatwise.operators.versions import latest_by_id, latest_row, latest_with_history
 from seatwise.workspace import materialize_table
@@ -14,6 +15,7 @@ LATE_AFTER_SECONDS = 24 * 60 * 60
 CLOCK_SLACK_SECONDS = 60
 # Observers who guess rather than time a headway write multiples of this many minutes.
 GUESSING_STEP = 5
+VERSION_COLUMNS = ("obs_id", "submitted_at", "phase", "route_code", "departed_at", "hr", "headway")
 
 
 def rejection_reason() -> Column:
@@ -42,13 +44,23 @@ def latest_versions(departures: DataFrame, *columns: str) -> DataFrame:
 
     Only the listed columns and those needed for judging are read and shuffled.
     """
-    needed = dict.fromkeys(("obs_id", "submitted_at", "phase", "route_code", "departed_at", "hr", "headway", *columns))
-    return judge(latest_by_id(departures.select(*needed), "obs_id", ["submitted_at"]))
+    return judge(latest_by_id(_versions(departures, *columns), "obs_id", ["submitted_at"]))
 
 
 def accepted_departures(departures: DataFrame, *columns: str) -> DataFrame:
-    """The valid ones among ``latest_versions``. An earlier version never stands in for an invalid one."""
-    return latest_versions(departures, *columns).where(F.isnull("reason")).drop("reason")
+    """The valid ones among ``latest_versions``. An earlier version never stands in for an invalid one.
+
+    A large table is judged before the latest versions are chosen, so that a column which only the judging reads is
+    neither shuffled nor sorted.
+    """
+    if is_small(departures):
+        return latest_versions(departures, *columns).where(F.isnull("reason")).drop("reason")
+    judged = judge(_versions(departures, *columns)).withColumn("_valid", F.isnull("reason")).drop("reason")
+    return latest_by_id(judged, "obs_id", ["submitted_at"]).where("_valid").drop("_valid")
+
+
+def _versions(departures: DataFrame, *columns: str) -> DataFrame:
+    return departures.select(*dict.fromkeys((*VERSION_COLUMNS, *columns)))
 
 
 def clock_issues(departures: DataFrame) -> DataFrame:

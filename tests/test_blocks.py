@@ -5,7 +5,7 @@ from collections.abc import Iterator
 from datetime import datetime
 
 import pytest
-from pyspark.sql import DataFrameWriter
+from pyspark.sql import DataFrame, DataFrameWriter
 from pyspark.sql import functions as F
 
 from seatwise.catalog import jobs
@@ -165,3 +165,24 @@ def test_stored_departures_take_less_room_than_with_the_default_codec(spark, sam
     spark.read.parquet(f"{tmp_path}/tables/departures").write.parquet(f"{tmp_path}/plain", None, ["status", "phase"])
     stored, plain = (sum(f.stat().st_size for f in (tmp_path / top).rglob("*.parquet")) for top in ("tables", "plain"))
     assert stored < 0.85 * plain
+
+
+def sorted_columns(df: DataFrame) -> set[str]:
+    """The columns that cross the shuffle by id block, to be sorted after it."""
+    plan = df._jdf.queryExecution().sparkPlan()
+    while not (plan.nodeName() == "Exchange" and blocks.ID_BLOCK in plan.outputPartitioning().toString()):
+        plan = plan.children().head()
+    return {name for name in plan.schema().fieldNames() if not name.startswith("_")}
+
+
+def test_the_hourly_summary_checks_departure_times_without_shuffling_them(spark, tmp_path):
+    # Made-up departures. The correction of the first loses its time, and that of the second supplies it.
+    time, seen = datetime(2025, 3, 3), {"phase": "phase2", "route_code": "r", "hr": 9}
+    sent = [(1, 4, time, 10), (1, 5, None, 20), (2, 4, None, 30), (2, 5, time, 40)]
+    rows = [
+        {**seen, "obs_id": obs_id, "submitted_at": datetime(2025, 3, day), "departed_at": at, "headway": headway}
+        for obs_id, day, at, headway in sent
+    ]
+    summary = jobs()["hourly_summary"](spark, write_inputs(tmp_path, departures=rows))
+    assert sorted_columns(summary).isdisjoint({"departed_at", "survey_day"})
+    assert_same_rows(summary.select("n", "mean"), [(1, 40.0)])
