@@ -1,10 +1,12 @@
 """Exact and sketched summaries of accepted departures."""
 
+import math
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from seatwise.design import HOURS_PER_DAY
-from seatwise.operators.blocks import by_blocks
+from seatwise.operators.blocks import MAX_TASK_LOAD, by_blocks
 from seatwise.operators.ordering import max_group_rows
 from seatwise.operators.quantiles import QUARTILES, summarize_counts
 from seatwise.workspace import materialize_table
@@ -17,6 +19,9 @@ ROUTE_LABELS = ("park_name", "stage", "route_name")
 PERCENTILE_ACCURACY = 1000
 QUANTILE_SKETCH_SIZE = 1024
 DISTINCT_SKETCH_BITS = 14
+# A quantile sketch keeps about this many headways at most. Its keys and header take the room of some more.
+SKETCH_MOST_VALUES = 3 * QUANTILE_SKETCH_SIZE
+SKETCH_OVERHEAD_VALUES = 12
 
 
 def count_headways(departures: DataFrame) -> int:
@@ -80,7 +85,8 @@ def roll_up_sketches(daily: DataFrame) -> DataFrame:
     level = F.expr("CASE grouping_id() WHEN 0 THEN 'week' WHEN 1 THEN 'park' ELSE 'phase' END")
     keys = ["phase", "park_name", "week_start"]
     return (
-        daily.withColumn("week_start", F.trunc("survey_day", "week"))
+        _dealt_by_park(daily)
+        .withColumn("week_start", F.trunc("survey_day", "week"))
         .groupingSets([keys, keys[:2], keys[:1]], *keys)
         .agg(
             level.alias("level"),
@@ -92,6 +98,19 @@ def roll_up_sketches(daily: DataFrame) -> DataFrame:
     )
 
 
+def _dealt_by_park(daily: DataFrame) -> DataFrame:
+    """Many daily sketches in tasks whose number grows with the headways that they keep; few as they lie.
+
+    To merge sketches, a task sorts all that it gets, once for each level. A whole input split is too much for that.
+    """
+    spark = daily.sparkSession
+    n_values = daily.agg(F.sum(F.least("n", F.lit(SKETCH_MOST_VALUES)) + SKETCH_OVERHEAD_VALUES)).first()[0] or 0
+    n_tasks = math.ceil(n_values / (max_group_rows(spark) * MAX_TASK_LOAD))
+    if n_tasks <= spark.sparkContext.defaultParallelism:
+        return daily
+    return daily.repartition(n_tasks, "park_name", "phase")
+
+
 def cumulative_coverage(accepted: DataFrame) -> DataFrame:
     """Per phase and day: departures so far, and estimates of the distinct stages, routes and route-hours."""
     # Values are hashed first, because a sketch takes one column and ignores empty text.

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, DataFrameWriter
 from pyspark.sql import functions as F
 
 from seatwise.catalog import jobs
-from seatwise.operators import blocks
+from seatwise.operators import blocks, summaries
 from seatwise.operators.ordering import MAX_GROUP_ROWS_SETTING
 from seatwise.operators.versions import latest_by_id, latest_row
 from seatwise.plans import waves
@@ -186,3 +186,19 @@ def test_the_hourly_summary_checks_departure_times_without_shuffling_them(spark,
     summary = jobs()["hourly_summary"](spark, write_inputs(tmp_path, departures=rows))
     assert sorted_columns(summary).isdisjoint({"departed_at", "survey_day"})
     assert_same_rows(summary.select("n", "mean"), [(1, 40.0)])
+
+
+@pytest.mark.parametrize("tasks_per_core", [2, 4])
+def test_the_rollup_adds_tasks_as_the_stored_sketches_grow(spark, tasks_per_core):
+    # Made-up headways of 0 to 87 minutes on ten days. Four parks of them fill a task.
+    n_tasks = tasks_per_core * spark.sparkContext.defaultParallelism
+    accepted = spark.range(n_tasks * 4 * 880).selectExpr(
+        "'phase2' AS phase", "string(nullif(id DIV 880, 0)) AS park_name", "double(id % 88) AS headway",
+        "date_add(DATE'2025-03-03', int(id DIV 88 % 10)) AS survey_day",
+    )
+    report = summaries.roll_up_sketches(materialize_table(summaries.daily_park_sketches(accepted)))
+    first_shuffle = plan_of(report).rpartition("Exchange")[2]
+    assert f", {n_tasks})" in first_shuffle and "Expand" not in first_shuffle
+    close = report.where("abs(p50 - 43) <= 2 AND abs(p75 - 65) <= 2").groupBy("level", "n").count()
+    per_park = [(level, n, n_tasks * 4) for level, n in [("week", 7 * 88), ("week", 3 * 88), ("park", 880)]]
+    assert_same_rows(close, [*per_park, ("phase", n_tasks * 4 * 880, 1)])
