@@ -202,3 +202,8 @@ def test_the_rollup_adds_tasks_as_the_stored_sketches_grow(spark, tasks_per_core
     close = report.where("abs(p50 - 43) <= 2 AND abs(p75 - 65) <= 2").groupBy("level", "n").count()
     per_park = [(level, n, n_tasks * 4) for level, n in [("week", 7 * 88), ("week", 3 * 88), ("park", 880)]]
     assert_same_rows(close, [*per_park, ("phase", n_tasks * 4 * 880, 1)])
+
+
+def test_coverage_sorts_only_the_columns_that_it_counts(spark, odd_data):
+    coverage = jobs()["survey_coverage_approx"](spark, odd_data)
+    assert sorted_columns(coverage) == {"obs_id", "submitted_at", "phase", "survey_day", "stage", "route_code", "hr"}
